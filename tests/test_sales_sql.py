@@ -1,0 +1,30 @@
+"""Every sales query that SQL can state agrees with DuckDB."""
+
+import pytest
+
+from drawsight.plans.sales import duckdb_sql, queries
+from tests.helpers import assert_matches_sql
+
+STATEMENTS = {
+    queries.job_forecast_arima: duckdb_sql.ARIMA_FORECASTS,
+    queries.job_forecast_trend: duckdb_sql.TREND_FORECASTS,
+    queries.job_forecast_short: duckdb_sql.SHORT_FORECASTS,
+    queries.job_daily_backtest: duckdb_sql.DAILY_BACKTEST,
+    queries.ols_trend_forecast: duckdb_sql.LINE_FORECASTS,
+    queries.next_draw_forecast: duckdb_sql.NEXT_DRAW_FORECASTS,
+    queries.forecast_province_rollup: duckdb_sql.PROVINCE_FORECASTS,
+    queries.forecast_method_backtest: duckdb_sql.RULE_ERRORS,
+    queries.forecast_best_method: duckdb_sql.BEST_RULES,
+    queries.forecast_interval_breaches: duckdb_sql.INTERVAL_BREACHES,
+    queries.series_differences: duckdb_sql.DIFFERENCES,
+    queries.series_coverage: duckdb_sql.COVERAGE,
+    queries.draw_lag_features: duckdb_sql.LAG_FEATURES,
+    queries.sales_fill_means: duckdb_sql.FILL_MEANS,
+    queries.city_dimension: duckdb_sql.CITIES,
+    queries.daily_sales_series: duckdb_sql.DAILY_SERIES,
+}
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_sql(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
