@@ -92,10 +92,11 @@ class OrderedGroups:
         return rows.withColumn(name, previous).drop("_place", "_handed")
 
     def with_runs(self, holds: Column) -> DataFrame:
-        """Add ``streak`` and ``run`` for the runs of consecutive rows in which a condition holds.
+        """Add ``position``, ``run`` and ``streak`` for the runs of consecutive rows in which a condition holds.
 
-        ``streak`` is a row's number within its run, or 0 where the condition fails. ``run`` is the same for
-        a run's rows and the row that ends it, and rises from one run of a group to the next.
+        ``position`` is a row's number within its group. ``run`` is the position of the last earlier row that
+        fails the condition, or 0, so a run shares it with the row that ends it. ``streak`` is a row's number
+        within its run, or 0 where the condition fails.
         """
         ends_run = F.when(holds, F.lit(None)).otherwise(F.col("_place"))
         earlier_rows = self._in_block.rowsBetween(Window.unboundedPreceding, -1)
@@ -109,10 +110,10 @@ class OrderedGroups:
             _before=F.col("_offset"),
             _earlier_end=F.max(F.col("_offset") + F.col("_last_end")).over(self._earlier_blocks),
         )
-        before = or_zero("_before")
-        run = F.coalesce(before + F.col("_end"), "_earlier_end", F.lit(0))
-        streak = F.when(holds, before + F.col("_place") - run).otherwise(0)
-        return rows.withColumns({"run": run, "streak": streak}).drop("_place", "_end", "_before", "_earlier_end")
+        position = or_zero("_before") + F.col("_place")
+        run = F.coalesce(or_zero("_before") + F.col("_end"), "_earlier_end", F.lit(0))
+        added = {"position": position, "run": run, "streak": F.when(holds, position - run).otherwise(0)}
+        return rows.withColumns(added).drop("_place", "_end", "_before", "_earlier_end")
 
     @property
     def _in_block(self) -> WindowSpec:

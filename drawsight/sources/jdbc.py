@@ -37,18 +37,19 @@ class Database:
         mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         return mark + column.replace(mark, mark * 2) + mark
 
-    def table(self, name: str, split_by: str | None = None) -> DatabaseTable:
-        """One of its tables. Reads are divided among connections by the integer column ``split_by``."""
-        return DatabaseTable(self, name, split_by)
-
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table in a database. Jobs take it wherever they take the path of a table."""
+    """A table in a database. Jobs take it wherever they take the path of a table.
+
+    Reads are divided among connections by the integer column ``split_by``. ``column_types``, such as
+    ``"account VARCHAR(32)"``, overrides the types with which a write creates the table.
+    """
 
     database: Database
     name: str
     split_by: str | None = None
+    column_types: str | None = None
 
     def exists(self, spark: SparkSession) -> bool:
         """False only if the database says so; a refused login or a lost connection raises."""
@@ -87,6 +88,8 @@ class DatabaseTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         database = self.database
         writer = rows.write.format("jdbc").options(numPartitions=database.connections, batchsize=10_000)
+        if self.column_types:
+            writer = writer.option("createTableColumnTypes", self.column_types)
         writer.options(url=database.url, dbtable=self.name, **database.options).save(mode=mode)
 
 

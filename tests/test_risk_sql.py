@@ -1,0 +1,29 @@
+"""Every risk query that SQL can state agrees with DuckDB."""
+
+import pytest
+
+from drawsight.plans.risk import duckdb_sql, queries
+from tests.helpers import assert_matches_sql
+
+STATEMENTS = {
+    queries.label_worst_metric: duckdb_sql.WORST_METRIC_LABELS,
+    queries.metric_band_counts: duckdb_sql.BAND_COUNTS,
+    queries.profile_join_audit: duckdb_sql.PAIR_AUDIT,
+    queries.rule_label_metrics: duckdb_sql.RULE_COMPARISON,
+    queries.rule_label_report: duckdb_sql.WORST_BAND_REPORT,
+    queries.risk_feature_table: duckdb_sql.SCALED_FEATURES,
+    queries.account_block_sample: duckdb_sql.ACCOUNT_BLOCK,
+    queries.severe_streak_rebuild: duckdb_sql.STREAKS,
+    queries.severe_episodes: duckdb_sql.EPISODES,
+    queries.level_transitions: duckdb_sql.TRANSITIONS,
+    queries.open_alert_accounts: duckdb_sql.OPEN_ALERTS,
+    queries.model_usage_audit: duckdb_sql.MODEL_USAGE,
+    queries.job_province_report: duckdb_sql.PROVINCE_REPORT,
+    queries.province_report_backfill: duckdb_sql.PAST_REPORTS,
+    queries.registry_renumber: duckdb_sql.RENUMBERED_REGISTRY,
+}
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_sql(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
