@@ -19,7 +19,7 @@ from drawsight.plans.risk.levels import ALERT_STREAK, is_severe, level_name
 from drawsight.sources.catalog import SCORINGS
 from drawsight.sources.keyed import KeyedTable
 from drawsight.sources.schema import BIGINT, INT, STRING, Table, columns
-from drawsight.sources.tables import append_new
+from drawsight.sources.tables import append_new, partitions_of
 from drawsight.workspace import materialize
 
 # Scorings of one account can share a second, so the id breaks ties.
@@ -135,17 +135,23 @@ def level_transitions(history: DataFrame) -> DataFrame:
 def archive_scorings(scorings: DataFrame, target: str, delivery: int) -> DataFrame:
     """Append a numbered delivery to the archive, which has a folder per day and holds each scoring once.
 
-    Deliveries may overlap. Only the days that a delivery spans are read to find out what is new.
+    Deliveries may overlap. Only the days that a delivery touches are read to find out what is new.
     """
     dated = scorings.distinct().withColumns({"preds_day": day_of(F.col("preds_time")), "delivery": F.lit(delivery)})
     return append_new(dated, target, ARCHIVE)
 
 
+def first_deliveries(scorings: DataFrame, archive: str, delivery: int) -> DataFrame:
+    """Archive a numbered delivery, and return the scorings that no other had brought before, also on a replay."""
+    days = partitions_of(scorings.select(day_of(F.col("preds_time")).alias("preds_day")), "preds_day")
+    return archive_scorings(scorings, archive, delivery).where(days & (F.col("delivery") == delivery))
+
+
 def update_account_status(scorings: DataFrame, target: str, delivery: int) -> DataFrame:
     """Upsert a numbered delivery into the table of each account's last scoring and count of scorings.
 
     Deliveries may come in any order and may be replayed, but two of them must not share a scoring; if they
-    can, pass on what ``archive_scorings`` stored for each.
+    can, pass them through ``first_deliveries``.
     """
     details = ("provincename", "prediction", "status", "delivery")
     delivered = scorings.withColumns({"delivery": F.lit(delivery), "scorings": F.lit(1)})

@@ -56,7 +56,13 @@ class KeyedTable:
     def upsert(self, change: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the stored rows with the same keys; returns the table."""
         key = list(self.table.key)
-        return self.apply(change, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows))
+        values = F.struct(*[name for name in self.table.columns if name not in key])
+
+        def upserted(stored: DataFrame) -> DataFrame:
+            both = stored.select(*key, values.alias("old")).join(rows.select(*key, values.alias("new")), key, "full")
+            return both.withColumn("current", F.coalesce("new", "old")).select(*key, "current.*")
+
+        return self.apply(change, upserted)
 
     def _discard_outdated(self) -> None:
         while len(self._written) > _COPIES_KEPT:

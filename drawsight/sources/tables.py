@@ -7,16 +7,18 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from drawsight.sources import files
 from drawsight.sources.jdbc import DatabaseTable
-from drawsight.sources.schema import SchemaError, Table
+from drawsight.sources.schema import SchemaError, Table, columns
 from drawsight.workspace import materialize
 
+MAX_LISTED_PARTITIONS = 5_000
+
 Location = str | DatabaseTable
 """Where a table is stored: the path of a Parquet file or folder, or a table in a database."""
 
@@ -69,6 +71,12 @@ def replace_table(rows: DataFrame, target: Location, table: Table) -> DataFrame:
     return read_back(spark, target, table)
 
 
+def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store a job's result under ``name`` in its output folder, in place of the previous one."""
+    table = Table(name, columns(**{field.name: field.dataType for field in rows.schema}))
+    return replace_table(rows, table.path(folder), table)
+
+
 def replace_partitions(rows: DataFrame, target: str, table: Table) -> DataFrame:
     """Replace the folders that ``rows`` has rows for, keep the others, and return what is now stored."""
     spark = rows.sparkSession
@@ -82,15 +90,14 @@ def append_new(rows: DataFrame, target: Location, table: Table) -> DataFrame:
     """Append the rows whose key is not stored yet, and return what is now stored.
 
     ``rows`` must be unique by the table's key. A rerun adds nothing, and a restart adds only what the
-    stopped run had not committed. Of a partitioned table, only the folders in reach of ``rows`` are read.
+    stopped run had not committed. Of a partitioned table, only the folders that ``rows`` belong in are read.
     """
     spark, rows = rows.sparkSession, table.conform(rows)
     stored = _read_own(spark, target, table)
     if stored is not None:
         if table.partition_by:
-            rows, folder = materialize(rows), F.col(table.partition_by)
-            low, high = rows.agg(F.min(folder), F.max(folder)).first()
-            stored = stored.where(folder.between(low, high) | folder.isNull())
+            rows = materialize(rows)
+            stored = stored.where(partitions_of(rows, table.partition_by))
         rows = rows.join(stored, list(table.key), "left_anti").select(*table.columns)
     if isinstance(target, DatabaseTable):
         target.append(materialize(rows))
@@ -101,6 +108,15 @@ def append_new(rows: DataFrame, target: Location, table: Table) -> DataFrame:
     return read_back(spark, target, table)
 
 
+def partitions_of(rows: DataFrame, column: str) -> Column:
+    """A filter that prunes a table to the folders that ``rows`` belong in, unless those are very many."""
+    values = [value for (value,) in rows.select(column).distinct().take(MAX_LISTED_PARTITIONS + 1)]
+    if len(values) > MAX_LISTED_PARTITIONS:
+        return F.lit(True)
+    # Empty text is stored in the folder for null.
+    return F.col(column).isin(values) | F.col(column).isNull()
+
+
 def run_sql(
     spark: SparkSession, statement: str, tables: Mapping[str, DataFrame], values: Mapping[str, Any]
 ) -> DataFrame:
