@@ -178,3 +178,15 @@ FROM (SELECT model_record_uuid, model_type, CAST(start_time AS DATE) AS run_date
              CAST(row_number() OVER (PARTITION BY model_type, run_date ORDER BY start_time, model_record_uuid)
                   AS INTEGER) AS serial
       FROM dm_modelinfo)"""
+
+CURRENT_STREAKS = f"""{WITH_SCORINGS}
+SELECT account, place AS scorings, preds_time, prediction, streak, streak > 2 AS alert
+FROM streaks WHERE next_prediction IS NULL"""
+
+DAILY_LEVELS = f"""
+SELECT preds_time[:10] AS run_date, provincename, {level_counts("true")}, count(*) FILTER (status > 2) AS day_alerts
+FROM (SELECT DISTINCT * FROM antiaddiction_result) WHERE provincename IS NOT NULL GROUP BY ALL"""
+
+LOCATED_LABELS = f"""
+SELECT x.account, i.account IS NOT NULL AS matched, provincename, list_max({BANDS}) AS label
+FROM user_index x LEFT JOIN userinfo i ON i.account = x.account AND i.gender = x.gender AND i.citytype = x.citytype"""

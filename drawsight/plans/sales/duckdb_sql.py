@@ -236,3 +236,10 @@ FROM ({_IDENTITIES})
 JOIN (SELECT cityname, count(DISTINCT cityid) AS city_ids, count(DISTINCT provincename) AS provinces,
              count(*) AS row_count
       FROM drawsalegrandtotal GROUP BY cityname) USING (cityname)"""
+
+DRAW_TOTALS = f"""{WITH_TOTALS}
+SELECT cityname, gameid, drawnum, CAST(sum(drawsaleamount) AS DECIMAL(28, 2)) AS amount, count(*) AS row_count,
+       max(reporttime) AS last_report
+FROM reports GROUP BY ALL"""
+
+RECENT_DRIFT = f"{WITH_TOTALS} SELECT cityname, gameid, points, first_draw, last_draw, forecast FROM coming"

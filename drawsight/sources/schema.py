@@ -38,13 +38,18 @@ def columns(**types: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns, the key that stored rows are unique by, and its folder column."""
+    """A table's name and columns, the key its rows are unique by, and the non-null text that names its folders."""
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
     partition_by: str | None = None
 
+    @classmethod
+    def like(cls, rows: DataFrame, name: str) -> Table:
+        """Declare a table with the columns of ``rows``."""
+        return cls(name, columns(**{field.name.lower(): field.dataType for field in rows.schema}))
+
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()

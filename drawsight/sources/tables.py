@@ -7,14 +7,14 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from drawsight.sources import files
 from drawsight.sources.jdbc import DatabaseTable
-from drawsight.sources.schema import SchemaError, Table, columns
+from drawsight.sources.schema import SchemaError, Table
 from drawsight.workspace import materialize
 
 MAX_LISTED_PARTITIONS = 5_000
@@ -48,7 +48,7 @@ def read_back(spark: SparkSession, target: Location, table: Table) -> DataFrame:
     """A table that the caller has just written, which needs no check."""
     if isinstance(target, DatabaseTable):
         return read_table(spark, target, table)
-    return spark.read.schema(table.schema).parquet(target).select(*table.columns)
+    return _read_parquet(spark, target, table.schema, table.partition_by).select(*table.columns)
 
 
 def read_or_empty(spark: SparkSession, source: Location, table: Table) -> DataFrame:
@@ -67,13 +67,13 @@ def replace_table(rows: DataFrame, target: Location, table: Table) -> DataFrame:
     if isinstance(target, DatabaseTable):
         target.replace(rows)
     else:
-        rows.write.parquet(target, mode="overwrite", partitionBy=table.partition_by)
+        _parquet_writer(rows, table).option("partitionOverwriteMode", "static").parquet(target, mode="overwrite")
     return read_back(spark, target, table)
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store a job's result under ``name`` in its output folder, in place of the previous one."""
-    table = Table(name, columns(**{field.name: field.dataType for field in rows.schema}))
+    table = Table.like(rows, name)
     return replace_table(rows, table.path(folder), table)
 
 
@@ -81,11 +81,17 @@ def replace_partitions(rows: DataFrame, target: str, table: Table) -> DataFrame:
     """Replace the folders that ``rows`` has rows for, keep the others, and return what is now stored."""
     spark = rows.sparkSession
     _read_own(spark, target, table)
-    writer = table.conform(rows).hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
+    writer = _parquet_writer(table.conform(rows), table)
     writer.option("partitionOverwriteMode", "dynamic").parquet(target, mode="overwrite")
     return read_back(spark, target, table)
 
 
+def append_all(rows: DataFrame, target: Location, table: Table) -> DataFrame:
+    """Append ``rows``, repeated ones included, and return what is now stored."""
+    _read_own(rows.sparkSession, target, table)
+    return _append(table.conform(rows), target, table)
+
+
 def append_new(rows: DataFrame, target: Location, table: Table) -> DataFrame:
     """Append the rows whose key is not stored yet, and return what is now stored.
 
@@ -99,22 +105,16 @@ def append_new(rows: DataFrame, target: Location, table: Table) -> DataFrame:
             rows = materialize(rows)
             stored = stored.where(partitions_of(rows, table.partition_by))
         rows = rows.join(stored, list(table.key), "left_anti").select(*table.columns)
-    if isinstance(target, DatabaseTable):
-        target.append(materialize(rows))
-    else:
-        if table.partition_by:
-            rows = rows.hint("rebalance", table.partition_by)
-        rows.write.parquet(target, mode="append", partitionBy=table.partition_by)
-    return read_back(spark, target, table)
+        if isinstance(target, DatabaseTable):
+            # Unlike a list of files, a database table would change under the join while it is written to.
+            rows = materialize(rows)
+    return _append(rows, target, table)
 
 
 def partitions_of(rows: DataFrame, column: str) -> Column:
     """A filter that prunes a table to the folders that ``rows`` belong in, unless those are very many."""
     values = [value for (value,) in rows.select(column).distinct().take(MAX_LISTED_PARTITIONS + 1)]
-    if len(values) > MAX_LISTED_PARTITIONS:
-        return F.lit(True)
-    # Empty text is stored in the folder for null.
-    return F.col(column).isin(values) | F.col(column).isNull()
+    return F.col(column).isin(values) if len(values) <= MAX_LISTED_PARTITIONS else F.lit(True)
 
 
 def run_sql(
@@ -127,6 +127,20 @@ def run_sql(
     return spark.sql(statement, args=dict(values), **tables)
 
 
+def _append(rows: DataFrame, target: Location, table: Table) -> DataFrame:
+    if isinstance(target, DatabaseTable):
+        target.append(rows)
+    else:
+        _parquet_writer(rows, table).parquet(target, mode="append")
+    return read_back(rows.sparkSession, target, table)
+
+
+def _parquet_writer(rows: DataFrame, table: Table) -> DataFrameWriter:
+    """Rebalancing gives each folder a few large files, and still splits a folder that gets most of the rows."""
+    folder = table.partition_by
+    return rows.hint("rebalance", folder).write.partitionBy(folder) if folder else rows.write
+
+
 def _read_if_present(spark: SparkSession, source: Location) -> DataFrame | None:
     if isinstance(source, DatabaseTable):
         return source.read(spark) if source.exists(spark) else None
@@ -156,5 +170,11 @@ def _as_declared(stored: DataFrame, source: Location, table: Table) -> DataFrame
     if isinstance(source, str) and table.partition_by in stored.columns:
         # Spark guesses the type of a folder column from the folder names unless it is told.
         fields = [table.schema[f.name] if f.name == table.partition_by else f for f in stored.schema]
-        stored = stored.sparkSession.read.schema(StructType(fields)).parquet(source)
+        stored = _read_parquet(stored.sparkSession, source, StructType(fields), table.partition_by)
     return table.conform(stored)
+
+
+def _read_parquet(spark: SparkSession, path: str, schema: StructType, partition_by: str | None) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(path)
+    # Spark stores empty text in the folder for null.
+    return rows.fillna({partition_by: ""}) if partition_by else rows

@@ -1,10 +1,13 @@
 """The Spark session and the sample tables that all tests share."""
 
+import itertools
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from drawsight.session import build_session
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +36,28 @@ def small_dir():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def stop_at():
+    """A context in which a job dies instead of making a given call to a function, as if its process were killed."""
+
+    @contextmanager
+    def stopping(owner, name, call=1):
+        original, calls = getattr(owner, name), itertools.count(1)
+
+        def stop_or_continue(*args, **kwargs):
+            if next(calls) == call:
+                raise InterruptedError("stopped by the test")
+            return original(*args, **kwargs)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(owner, name, stop_or_continue)
+            yield
+
+    return stopping

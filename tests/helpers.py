@@ -96,3 +96,11 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def forget_last_commit(target):
+    """Leave a stream as if it had stopped after storing its last batch but before recording that."""
+    commits = Path(target) / "_checkpoint" / "commits"
+    last = max((path for path in commits.iterdir() if path.name.isdigit()), key=lambda path: int(path.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
