@@ -108,14 +108,15 @@ def test_deliveries_merge_once_also_after_a_stop(spark, tmp_path, stop_at):
 def test_a_refresh_marks_what_late_reports_changed(spark, tmp_path):
     early = [report(2017009, 100, city) for city in ("same", "late lag", "late actual")]
     late = [report(2017009, 2, "late lag"), report(2017010, 3, "late actual"), report(2017009, 100, "new")]
+    first = 100 + (100 - 4700) / 2
     intake.refresh_forecasts(sales(spark, *early), str(tmp_path), ["双色球"], [2017010], "early")
     for _ in range(2):
         stored = intake.refresh_forecasts(sales(spark, *early, *late), str(tmp_path), ["双色球"], [2017010], "complete")
         assert tuples(stored.drop("gamename", "drawnum")) == [
-            ("late actual", -2100, 3, -2100, "updated"),
-            ("late lag", -2097, None, -2100, "updated"),
-            ("new", -2100, None, None, "inserted"),
-            ("same", -2100, None, -2100, "unchanged"),
+            ("late actual", first, 3, first, "updated"),
+            ("late lag", 102 + (102 - 4700) / 2, None, first, "updated"),
+            ("new", first, None, None, "inserted"),
+            ("same", first, None, first, "unchanged"),
         ]
 
 
