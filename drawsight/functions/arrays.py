@@ -18,10 +18,14 @@ def count_at_most(ascending: Column, length: int, value: Column) -> Column:
     """How many of the ``length`` sorted elements are at most ``value``, by binary search."""
     strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(ascending, found + stride) <= value, found + stride).otherwise(found)
+    def search(sought: Column) -> Column:
+        def advance(found: Column, stride: Column) -> Column:
+            return F.when(F.try_element_at(ascending, found + stride) <= sought, found + stride).otherwise(found)
 
-    return F.aggregate(strides, F.lit(0), advance)
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # Passing the value through a lambda evaluates it once instead of at every step.
+    return F.transform(F.array(value), search)[0]
 
 
 def decode_one_hot(weights: Column, vocabulary: Sequence[str]) -> Column:

@@ -67,6 +67,10 @@ class Encoder:
         stored = {NUMBERS: F.array(*numbers), SLOTS: F.array(*map(slot, self.vocabularies))}
         return Points(rows.withColumns(stored), width, key)
 
+    def value_number(self, category: str) -> Column:
+        """The place of an encoded row's value in the category's vocabulary, from 0."""
+        return F.col(SLOTS)[list(self.vocabularies).index(category)] - self.positions[category].start
+
     def unscale(self, points: np.ndarray) -> np.ndarray:
         """Points with their numbers in original units again. One-hot coordinates remain shares."""
         low, high = np.array(list(self.ranges.values())).T

@@ -44,8 +44,7 @@ def fit(points: Points, count: int, ks: Sequence[int], seed: int) -> dict[int, C
     """Cluster ``count`` points once per k. No segment is empty if there are k distinct points."""
     if min(ks) < 1:
         raise ValueError("k must be at least 1.")
-    sampled = points.rows.where(points.luck(seed, "seeding") < SEEDING_SAMPLE / count)
-    (sample,) = replace(points, rows=sampled).take(2 * SEEDING_SAMPLE)
+    (sample,) = points.sample(SEEDING_SAMPLE / count, seed, "seeding").take(2 * SEEDING_SAMPLE)
     tolerance = max(TIE, TOLERANCE * np.sqrt(sample.var(axis=0).sum()))
     moving = {k: _starting_centres(sample, k, seed) for k in ks}
     fitted: dict[int, Clustering] = {}
@@ -106,7 +105,7 @@ def _clustering(centres: np.ndarray, sums: np.ndarray) -> Clustering:
 
 
 def _farthest(points: Points, centres: np.ndarray) -> np.ndarray:
-    remote_first = points.rows.orderBy(nearest_centre(points, centres)["distance"].desc(), "id")
+    remote_first = points.rows.orderBy(nearest_centre(points, centres)["distance"].desc(), points.key)
     return replace(points, rows=remote_first).take(1)[0]
 
 

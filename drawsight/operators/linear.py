@@ -23,6 +23,7 @@ MAX_PASSES = 200
 LANDMARKS = 400
 # The hinge loss has a corner, which Newton's method cannot take; it is smoothed over this width.
 HINGE_SOFTNESS = 0.1
+_WARM_UPS = ((5_000, 1.0), (5_000, 0.4), (50_000, 0.2), (250_000, HINGE_SOFTNESS), (10_000_000, HINGE_SOFTNESS))
 _JITTER = 1e-8
 _NEGLIGIBLE_BEND = 1e-6
 
@@ -62,18 +63,20 @@ class KernelSvm:
     @classmethod
     def fit(cls, points: Points, count: int, cost: float, seed: int) -> KernelSvm:
         """Learn the ``label`` of ``count`` points; ``cost`` is the usual C."""
-        chosen = points.rows.where(points.luck(seed, "landmark") < LANDMARKS / count)
-        landmarks = np.unique(replace(points, rows=chosen).take(2 * LANDMARKS)[0], axis=0)
+        landmarks = np.unique(points.sample(LANDMARKS / count, seed, "landmark").take(2 * LANDMARKS)[0], axis=0)
 
         def kernels(matrix: np.ndarray) -> np.ndarray:
             return _kernel(squared_distances(matrix, landmarks), landmarks.shape[1])
 
-        problem = _Problem(points, kernels, kernels(landmarks), cost, margin=1.0, softness=1.0)
-        # A nearly sharp hinge is only tractable close to the optimum, so softer ones lead there.
+        # A nearly sharp hinge is only tractable close to the optimum. Softer ones on growing samples lead there
+        # cheaply, so that few passes over all rows remain.
+        problem = _Problem(points, kernels, kernels(landmarks), cost, margin=1.0, softness=HINGE_SOFTNESS)
         solution = np.zeros(len(landmarks) + 1)
-        for softness in (1.0, 0.5, 0.25):
-            solution = replace(problem, softness=softness).solve(solution, tolerance=0.2)
-        solution = replace(problem, softness=HINGE_SOFTNESS).solve(solution, tolerance=1e-3)
+        for size, softness in _WARM_UPS:
+            if size < count or softness > HINGE_SOFTNESS:
+                easier = replace(problem, points=points.sample(size / count, seed, "warm up"), softness=softness)
+                solution = easier.solve(solution, tolerance=0.1)
+        solution = problem.solve(solution, tolerance=1e-3)
         return cls(landmarks, solution[:-1], float(solution[-1]))
 
     def margin(self, points: Points) -> Column:
@@ -90,7 +93,8 @@ class KernelSvm:
 
 def _kernel(squared: np.ndarray, features: int) -> np.ndarray:
     # Far smaller values than exp(-100) change nothing, and subnormal numbers are very slow.
-    return np.exp(np.clip(squared / -features, -100, 0))
+    exponent = squared * (-1 / features)
+    return np.exp(exponent.clip(-100, 0, out=exponent), out=exponent)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ Rows are numbered within blocks, and each block starts where the earlier ones en
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawsight.functions.arrays import constant_array
-from drawsight.operators.ordered import BLOCK, most_blocks, range_block
+from drawsight.operators.ordered import BLOCK, Cuts, most_blocks
 from drawsight.workspace import materialize
 
 REPEATS_PER_TASK = 100_000
@@ -23,8 +23,7 @@ REPEATS_PER_TASK = 100_000
 
 def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number the rows from 1 along a unique ``order``; also returns their count."""
-    block, _ = range_block(rows, order)
-    return _accumulate(rows, block, order, F.lit(1), name)
+    return _accumulate(rows, Cuts.of(rows, order).block, order, F.lit(1), name)
 
 
 def running_total(rows: DataFrame, key: Sequence[str], weight: Column, name: str) -> tuple[DataFrame, int]:
@@ -69,15 +68,14 @@ def share_of(count: int, share: float) -> int:
     return int(Fraction(str(share)) * count)
 
 
-def last_of_first_share(rows: DataFrame, column: str, share: float) -> tuple[int | None, int]:
-    """The value of a unique ``column`` at which the first ``share`` of the rows ends, and their count.
+def last_of_first(rows: DataFrame, column: str, how_many: Callable[[int], int]) -> tuple[int | None, int]:
+    """The value of a unique ``column`` at which the first ``how_many(all rows)`` rows end, and their count.
 
-    Only the block that holds the value is sorted. The value is None if the share holds no row.
+    Only the block that holds the value is sorted. The value is None if there are no such rows.
     """
-    block, _ = range_block(rows, [column])
-    blocked = rows.select(column, block.alias(BLOCK))
+    blocked = rows.select(column, Cuts.of(rows, [column]).block.alias(BLOCK))
     starts = _block_starts(blocked, F.lit(1))
-    count = share_of(starts[-1], share)
+    count = min(how_many(starts[-1]), starts[-1])
     if count == 0:
         return None, 0
     home = bisect_left(starts, count) - 1

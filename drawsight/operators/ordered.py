@@ -1,21 +1,22 @@
 """Exact ranks, predecessors and runs within groups of any size.
 
-A window sends each group to one task, which stalls when one account or province holds a third of the
-table. Here the ordered table is cut into blocks of similar size, wherever group borders lie. Windows run
-within a block, and a group that continues into the next block hands on a one-row summary. There are
-fewer summaries than blocks, so they are safe to broadcast.
+A window sends each group to one task, which stalls when one account or province holds a third of the table. Here
+a large group is cut along its order into blocks of similar size. Windows run within a block, and each block hands
+a one-row summary on to the next. There are fewer summaries than blocks, so they are safe to broadcast.
 
 A row's block is a function of its own columns, so a retried task puts it in the same block again.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from drawsight.functions.arrays import count_at_most
 from drawsight.functions.numbers import or_zero
@@ -32,25 +33,45 @@ def most_blocks(spark: SparkSession) -> int:
     return min(MAX_BLOCKS, _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def range_block(rows: DataFrame, order: Sequence[str]) -> tuple[Column, set]:
-    """A block number that never falls along ``order``, and the first column's values at the cuts.
+@dataclass(frozen=True)
+class Cuts:
+    """Keys that divide an ordered table into blocks, each as its first column's value and as JSON.
 
-    A sample places the cuts. It decides how even the blocks are and has no effect on any result.
+    A sample places them. It decides how even the blocks are and has no effect on any result.
     """
-    size = rows.count()
-    blocks = min(most_blocks(rows.sparkSession), size // MIN_BLOCK_ROWS)
-    wanted = blocks * _SAMPLES_PER_BLOCK
-    keys, key = rows.select(*order), F.struct(*order)
-    cuts = []
-    if blocks > 1:
-        sample = keys.sample(fraction=min(1.0, wanted / size), seed=0).orderBy(*order).limit(2 * wanted)
-        sampled = sample.select(order[0], F.to_json(key)).collect()
-        stride = max(1, len(sampled) // blocks)
-        cuts = sampled[stride::stride][: blocks - 1]
-    if not cuts:
-        return F.lit(0), set()
-    bounds = F.from_json(F.lit(f"[{','.join(text for _, text in cuts)}]"), ArrayType(keys.schema))
-    return count_at_most(bounds, len(cuts), key), {first for first, _ in cuts}
+
+    schema: StructType
+    keys: Sequence[tuple[Any, str]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: Sequence[str]) -> Cuts:
+        """Cut ``rows`` along the columns of ``order``. A small table is one block."""
+        keys, size = rows.select(*order), rows.count()
+        blocks = min(most_blocks(rows.sparkSession), size // MIN_BLOCK_ROWS)
+        if blocks < 2:
+            return cls(keys.schema, [])
+        wanted = blocks * _SAMPLES_PER_BLOCK
+        sample = keys.sample(fraction=wanted / size, seed=0).orderBy(*order).limit(2 * wanted)
+        sampled = sample.select(order[0], F.to_json(F.struct(*order))).collect()
+        return cls(keys.schema, [sampled[len(sampled) * block // blocks] for block in range(1, blocks) if sampled])
+
+    @property
+    def block(self) -> Column:
+        """A row's block number, which never falls along the order."""
+        if not self.keys:
+            return F.lit(0)
+        bounds = F.from_json(F.lit(f"[{','.join(text for _, text in self.keys)}]"), ArrayType(self.schema))
+        return count_at_most(bounds, len(self.keys), F.struct(*self.schema.fieldNames()))
+
+    @property
+    def large_groups(self) -> frozenset:
+        """The values of the first column that fill a block or more."""
+        return frozenset(first for first, cuts in Counter(first for first, _ in self.keys).items() if cuts > 1)
+
+    @property
+    def has_large_tie(self) -> bool:
+        """Whether the copies of a single key fill a block or more."""
+        return len(set(self.keys)) < len(self.keys)
 
 
 @dataclass(frozen=True)
@@ -60,23 +81,24 @@ class OrderedGroups:
     rows: DataFrame
     group: str
     order: Sequence[str]
-    split_groups: frozenset
+    cuts: Cuts
 
     @classmethod
     def of(cls, rows: DataFrame, group: str, order: Sequence[str]) -> OrderedGroups:
-        """Cut ``rows`` into blocks. They are read several times, so materialize them if they are costly."""
-        block, split_groups = range_block(rows, [group, *order])
-        return cls(rows.withColumn(BLOCK, block), group, order, frozenset(split_groups))
+        """Cut the large groups into blocks. ``rows`` are read several times, so materialize them if they are costly."""
+        uncut = cls(rows, group, order, Cuts.of(rows, [group, *order]))
+        return replace(uncut, rows=rows.withColumn(BLOCK, F.when(uncut._is_large, uncut.cuts.block).otherwise(0)))
 
     def distinct(self) -> OrderedGroups:
-        """Count copies of a row once. They are combined before the shuffle, however many there are."""
-        return replace(self, rows=self.rows.distinct())
+        """Count copies of a row once. That costs no shuffle of its own unless one row has very many."""
+        if self.cuts.has_large_tie:
+            return replace(self, rows=self.rows.distinct())
+        first_copy = F.row_number().over(self._in_block) == F.rank().over(self._in_block)
+        return replace(self, rows=self.rows.withColumn("_first", first_copy).where("_first").drop("_first"))
 
     def with_rank(self, name: str) -> DataFrame:
         """Add each row's number within its group, from 1."""
-        ranked = self.rows.withColumn(name, F.row_number().over(self._in_block).cast("bigint"))
-        if not self.split_groups:
-            return ranked
+        ranked = self.rows.withColumn(name, F.row_number().over(self._in_block))
         summaries = self._summarize(self.rows, F.count("*").alias("_rows"))
         ranked = self._hand_on(ranked, summaries, _before=F.sum("_rows").over(self._earlier_blocks))
         return ranked.withColumn(name, F.col(name) + or_zero("_before")).drop("_before")
@@ -123,13 +145,15 @@ class OrderedGroups:
     def _earlier_blocks(self) -> WindowSpec:
         return Window.partitionBy(self.group).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
+    @property
+    def _is_large(self) -> Column:
+        """Without large groups this is a constant, and the optimizer drops the summaries and their join."""
+        group, large = F.col(self.group), self.cuts.large_groups
+        return group.isin(sorted(large - {None})) | (group.isNull() & (None in large)) if large else F.lit(False)
+
     def _summarize(self, rows: DataFrame, *summaries: Column) -> DataFrame:
-        """One row per block of each split group. The filter reaches the scan, so other groups cost little."""
-        group = F.col(self.group)
-        is_split = group.isin(sorted(self.split_groups - {None}))
-        if None in self.split_groups:
-            is_split |= group.isNull()
-        return rows.where(is_split).groupBy(self.group, BLOCK).agg(*summaries)
+        """One row per block of each large group. The filter reaches the scan, so other groups cost little."""
+        return rows.where(self._is_large).groupBy(self.group, BLOCK).agg(*summaries)
 
     def _hand_on(self, rows: DataFrame, summaries: DataFrame, **handed: Column) -> DataFrame:
         """Attach ``handed`` to the rows of a group that began in an earlier block: one row per cut at most."""

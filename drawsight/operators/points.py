@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -17,12 +18,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drawsight import workspace
 from drawsight.functions.arrays import constant_array
 from drawsight.functions.randomness import Dice
 
 NUMBERS, SLOTS = "_numbers", "_slots"
 MAX_COLLECTED_CELLS = 4_000_000
-_ROWS_AT_A_TIME = 2_048
+# Small enough for a batch's distances to stay in the processor's cache.
+_ROWS_AT_A_TIME = 512
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,16 @@ class Points:
         stored = {NUMBERS: F.array(*coordinates), SLOTS: F.array().cast("array<int>")}
         return cls(rows.withColumns(stored), len(coordinates))
 
+    @contextmanager
+    def cached(self, also: Sequence[str] = ()) -> Iterator[Points]:
+        """Keep only the points, and the columns named in ``also``, in memory for several passes.
+
+        The passes cost far more than their bytes suggest, so a table of few files is first spread over all cores.
+        """
+        rows, cores = self.rows.select(self.key, NUMBERS, SLOTS, *also), self.rows.sparkSession.sparkContext.defaultParallelism
+        with workspace.cached(rows.repartition(cores, self.key) if self._tasks < cores // 2 else rows) as kept:
+            yield replace(self, rows=kept)
+
     def dot(self, weights: np.ndarray) -> Column:
         """Each point's inner product with ``weights``, computed in the JVM."""
         table = constant_array([*weights.tolist(), 0.0], "double")
@@ -82,21 +95,22 @@ class Points:
                     part = batch.slice(start, _ROWS_AT_A_TIME)
                     extra = [part[name].to_numpy() for name in also]
                     sums += measure(_matrix(part[NUMBERS], part[SLOTS], width), *extra)
-            cells = np.flatnonzero(sums)
-            yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
+            yield pa.record_batch({"sums": pa.ListArray.from_arrays([0, sums.size], sums.ravel())})
 
-        cells = self.rows.select(NUMBERS, SLOTS, *also).mapInArrow(add_up, "cell bigint, value double")
-        size = math.prod(shape)
-        if self._tasks * size > MAX_COLLECTED_CELLS:
-            cells = cells.groupBy("cell").agg(F.sum("value").alias("value"))
-        collected = cells.toArrow()
-        sums = np.bincount(collected["cell"].to_numpy(), collected["value"].to_numpy(), minlength=size)
-        return sums.reshape(shape).astype(float)
+        partial = self.rows.select(NUMBERS, SLOTS, *also).mapInArrow(add_up, "sums array<double>")
+        if self._tasks * math.prod(shape) <= MAX_COLLECTED_CELLS:
+            return partial.toArrow()["sums"].combine_chunks().flatten().to_numpy().reshape(-1, *shape).sum(axis=0)
+        cells = partial.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum"))
+        return cells.toArrow().sort_by("pos")["sum"].to_numpy().reshape(shape)
 
     def luck(self, seed: int, purpose: str) -> Column:
         """A uniform number in [0, 1) per point, for samples that do not depend on how the rows are stored."""
         return Dice(seed, [self.key]).fraction(purpose)
 
+    def sample(self, fraction: float, seed: int, purpose: str) -> Points:
+        """About that fraction of the points, or all of them."""
+        return replace(self, rows=self.rows.where(self.luck(seed, purpose) < fraction))
+
     def take(self, limit: int, also: Sequence[str] = ()) -> tuple[np.ndarray, ...]:
         """Collect at most ``limit`` points as a matrix, followed by the columns named in ``also``."""
         taken = self.rows.select(NUMBERS, SLOTS, self.key, *also).limit(limit).toArrow().sort_by(self.key)

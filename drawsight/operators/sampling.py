@@ -9,22 +9,23 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drawsight.operators.numbering import number_in_order, repeat, running_total
+from drawsight.operators.numbering import last_of_first, repeat, running_total
 from drawsight.operators.ordered import most_blocks
 from drawsight.workspace import materialize
 
-MAX_TOP_ROWS = 100_000
+MAX_GATHERED_ROWS = 1_000_000
 
 
-def first_rows(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
-    """The first ``limit`` rows along a unique ``order``.
+def first_rows(rows: DataFrame, column: str, limit: int) -> DataFrame:
+    """The ``limit`` rows with the least values of a unique ``column``.
 
-    Spark gathers an ordered limit in one task, so a large one is taken by numbering instead.
+    For an ordered limit, Spark gathers that many rows from every task in a single one. If those would be too many,
+    the last value is found first and becomes a filter on the scan.
     """
-    if limit <= MAX_TOP_ROWS:
-        return rows.orderBy(*order).limit(limit)
-    numbered, _ = number_in_order(rows, order, "_position")
-    return numbered.where(F.col("_position") <= limit).drop("_position")
+    if limit * rows.rdd.getNumPartitions() <= MAX_GATHERED_ROWS:
+        return rows.orderBy(column).limit(limit)
+    last, _ = last_of_first(rows, column, lambda _: limit)
+    return rows.where(F.col(column) <= last)
 
 
 def number_block(rows: DataFrame, number: Column, width: int, position: float) -> DataFrame:

@@ -1,0 +1,72 @@
+"""Equi-joins that stay even when one key holds a large part of a table.
+
+Adaptive execution splits a hot partition only in some plans: not if a side is an aggregate, and not if an
+aggregate on the key follows. These joins measure the skew and salt it themselves.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from drawsight.functions.arrays import constant_array
+from drawsight.operators.ordered import MIN_BLOCK_ROWS, most_blocks
+
+_BUCKETS_PER_BLOCK = 8
+
+
+@dataclass(frozen=True)
+class KeySpread:
+    """Into how many portions the rows of each hash bucket of ``keys`` must be split, where that is more than one."""
+
+    keys: Sequence[str]
+    buckets: int
+    portions: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeySpread:
+        """Count the rows per bucket. That reads only the keys, and collects a bounded number of counts."""
+        blocks = most_blocks(rows.sparkSession)
+        buckets = blocks * _BUCKETS_PER_BLOCK
+        counts = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
+        portion = max(MIN_BLOCK_ROWS, sum(counts.values()) / blocks)
+        return cls(keys, buckets, {bucket: math.ceil(n / portion) for bucket, n in counts.items() if n > portion})
+
+    def salt(self, crowded: DataFrame, other: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """Deal the hot rows of ``crowded`` to portions by their content, and give each portion all its partners.
+
+        Portions add up to twice the number of blocks at most, so ``other`` grows by no more than a quarter unless
+        it is crowded in the same place.
+        """
+        sizes = constant_array([self.portions.get(bucket, 1) for bucket in range(self.buckets)], "bigint")
+        portions = F.get(sizes, _bucket(self.keys, self.buckets))
+        return (
+            crowded.withColumn(name, F.pmod(F.xxhash64(F.lit(name), *crowded.columns), portions)),
+            other.withColumn(name, F.explode(F.sequence(F.lit(0), portions - 1))),
+        )
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, left_spread: KeySpread, right_spread: KeySpread | None = None, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join on the spread's keys. Only an inner join can also split its right side.
+
+    Identical rows get the same salt, so count or drop copies first. A spread may come from cheaper rows with the
+    same keys, such as the table before that step.
+    """
+    salts = []
+    if left_spread.portions:
+        salts.append("_left_salt")
+        left, right = left_spread.salt(left, right, salts[-1])
+    if how == "inner" and right_spread and right_spread.portions:
+        salts.append("_right_salt")
+        right, left = right_spread.salt(right, left, salts[-1])
+    return left.join(right, [*left_spread.keys, *salts], how).drop(*salts)
+
+
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

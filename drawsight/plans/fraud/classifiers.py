@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from drawsight.operators import metrics
 from drawsight.operators.encoding import Encoder
 from drawsight.operators.linear import KernelSvm, Logistic
-from drawsight.operators.points import NUMBERS, SLOTS, Points
+from drawsight.operators.points import Points
 from drawsight.plans.fraud.records import CATEGORIES, Split, split
 from drawsight.sources import files
 from drawsight.sources.catalog import ACTIVITY_FIGURES
 from drawsight.sources.schema import DOUBLE, STRING, columns
 from drawsight.sources.tables import literal_table
-from drawsight.workspace import cached, side_by_side
+from drawsight.workspace import side_by_side
 
 # C: how much the training loss counts against the size of the weights.
 LOGISTIC_COST = 0.001
@@ -115,9 +115,8 @@ def training(records: DataFrame) -> Iterator[Training]:
     """Split and encode activity records, keeping the training part in memory for the passes that follow."""
     parts = split(records)
     encoder = Encoder.fit_unscaled(parts.train, (*ACTIVITY_FIGURES, "gender"), list(CATEGORIES))
-    points = encoder.encode(parts.train, "row_id")
-    with cached(points.rows.select("row_id", "label", NUMBERS, SLOTS)) as rows:
-        yield Training(parts, encoder, replace(points, rows=rows))
+    with encoder.encode(parts.train, "row_id").cached(also=["label"]) as points:
+        yield Training(parts, encoder, points)
 
 
 def _as_vectors(points: Points) -> DataFrame:

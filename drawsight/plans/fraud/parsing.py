@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from drawsight.functions.clock import epoch_millis, parse_stamp
 from drawsight.functions.numbers import or_zero
 from drawsight.functions.text import whole_number
+from drawsight.operators.skew import KeySpread, salted_join
 
 ACCEPTED = "accepted"
 LOOK_BACK_DAYS = 7
@@ -39,7 +40,7 @@ def trade_times(trades: DataFrame, members: DataFrame) -> DataFrame:
     timed = trades.select("tradeid", "userid", parse_stamp(F.col("tradetime")).alias("time")).distinct()
     registered = members.where(F.col("registertime") > 0).select(F.col("id").alias("userid"), "registertime")
     millis = epoch_millis(F.col("time"))
-    return timed.join(registered, "userid", "left").select(
+    return salted_join(timed, registered, KeySpread.of(trades, ["userid"]), how="left").select(
         "tradeid",
         F.col("time").isNotNull().alias("well_formed"),
         or_zero(millis).alias("epoch_ms"),

@@ -61,7 +61,7 @@ def fraud_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_working_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid records, as the working set of a quick trial."""
     valid = records.valid_records(load(spark, data_dir, ACTIVITY))
-    return first_rows(valid.select("row_id", *records.CATEGORIES, "gender", records.FLAG), ["row_id"], TRIAL_RECORDS)
+    return first_rows(valid.select("row_id", *records.CATEGORIES, "gender", records.FLAG), "row_id", TRIAL_RECORDS)
 
 
 def phrase_split(spark: SparkSession, data_dir: str) -> DataFrame:

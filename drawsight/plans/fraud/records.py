@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from drawsight.functions.numbers import or_zero, ratio
 from drawsight.functions.text import decimal_number
 from drawsight.operators import vocabulary
-from drawsight.operators.numbering import last_of_first_share, number_in_order, share_of
+from drawsight.operators.numbering import last_of_first, number_in_order, share_of
 from drawsight.sources.catalog import ACTIVITY_FIGURES
 
 FLAG = "incomplete_flag"
@@ -47,7 +47,7 @@ def clean(records: DataFrame) -> DataFrame:
 
 def split(records: DataFrame) -> Split:
     """The first 80% of the clean records by ``row_id``, and the rest. Each part is a filter on the scan."""
-    last_id, count = last_of_first_share(valid_records(records), "row_id", TRAINING_SHARE)
+    last_id, count = last_of_first(valid_records(records), "row_id", lambda rows: share_of(rows, TRAINING_SHARE))
     if last_id is None:
         raise ValueError("There are too few valid activity records to learn from.")
     cleaned = clean(records)

@@ -130,7 +130,7 @@ def silhouette_sweep(spark: SparkSession, source: Location, output: str, ks: Seq
 @contextmanager
 def _customers(spark: SparkSession, source: Location, output: str, limit: int | None = None) -> Iterator[CustomerBase]:
     customers = read_table(spark, source, CUSTOMERS.only("id", *FIELDS))
-    with customer_base(customers if limit is None else first_rows(customers, ["id"], limit)) as base:
+    with customer_base(customers if limit is None else first_rows(customers, "id", limit)) as base:
         report = f"{output}/quality/{base.fingerprint}.json"
         if not files.exists(spark, report):
             files.write_json(spark, report, {"usable_rows": base.usable, "unusable_rows": base.unusable})

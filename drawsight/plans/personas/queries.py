@@ -82,7 +82,7 @@ def persona_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persona_first_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first customers by id, as the working set of a trial segmentation."""
-    first = first_rows(load(spark, data_dir, CUSTOMERS), ["id"], TRIAL_CUSTOMERS)
+    first = first_rows(load(spark, data_dir, CUSTOMERS), "id", TRIAL_CUSTOMERS)
     # The window sees only the limited rows.
     position = F.row_number().over(Window.orderBy("id")).alias("position")
     return first.select("id", position, "name", "gender", "age", "login_date")

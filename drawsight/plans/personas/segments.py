@@ -11,17 +11,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawsight.functions.arrays import constant_array
 from drawsight.operators import kmeans
 from drawsight.operators.encoding import Encoder
 from drawsight.operators.pca import Components, principal_components
 from drawsight.operators.points import Points
 from drawsight.operators.silhouette import silhouettes
-from drawsight.plans.personas.profiles import NUMBER_FIELDS, ONE_HOT_FIELDS, prepare
+from drawsight.plans.personas.profiles import FIELDS, NUMBER_FIELDS, ONE_HOT_FIELDS, prepare, usable_profiles
 from drawsight.sources import files
 from drawsight.sources.schema import BIGINT, DOUBLE, INT, STRING, columns
 from drawsight.sources.tables import literal_table
-from drawsight.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -55,14 +53,13 @@ class CustomerBase:
 @contextmanager
 def customer_base(customers: DataFrame) -> Iterator[CustomerBase]:
     """Encode the usable customers and keep them in memory for the passes that follow."""
-    with cached(prepare(customers)) as profiles:
-        usable, total, checksum = profiles.agg(
-            F.count_if("usable"), F.count("*"), F.hex(F.bit_xor(F.xxhash64(*profiles.columns)))
-        ).first()
-        log.info("%d of %d customers are unusable", total - usable, total)
-        profiles = profiles.where("usable")
-        encoder = Encoder.fit(profiles, NUMBER_FIELDS, ONE_HOT_FIELDS)
-        yield CustomerBase(encoder.encode(profiles), encoder, usable, total - usable, checksum.lower())
+    checksum = F.lower(F.hex(F.bit_xor(F.xxhash64("id", *FIELDS))))
+    usable, total, fingerprint = prepare(customers).agg(F.count_if("usable"), F.count("*"), checksum).first()
+    log.info("%d of %d customers are unusable", total - usable, total)
+    profiles = usable_profiles(customers)
+    encoder = Encoder.fit(profiles, NUMBER_FIELDS, ONE_HOT_FIELDS)
+    with encoder.encode(profiles).cached() as points:
+        yield CustomerBase(points, encoder, usable, total - usable, fingerprint)
 
 
 @dataclass(frozen=True)
@@ -110,8 +107,7 @@ def category_silhouette(customers: DataFrame, category: str, seed: int) -> DataF
     """How well an existing ``category`` separates customers: each value's members and their mean silhouette."""
     with customer_base(customers) as base:
         values = base.encoder.vocabularies[category]
-        group = (F.array_position(constant_array(values, "string"), F.col(category)) - 1).cast("int")
-        grouped = replace(base.points, rows=base.points.rows.withColumn("group", group))
+        grouped = replace(base.points, rows=base.points.rows.withColumn("group", base.encoder.value_number(category)))
         sizes, sums = silhouettes(grouped, {"group": len(values)}, seed)["group"]
     schema = columns(**{category: STRING}, members=BIGINT, silhouette=DOUBLE)
     return literal_table(customers.sparkSession, zip(values, sizes, sums / sizes), schema)

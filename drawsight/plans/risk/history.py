@@ -15,6 +15,7 @@ from drawsight.functions.clock import day_of
 from drawsight.functions.numbers import or_zero, ratio
 from drawsight.functions.randomness import record_id
 from drawsight.operators.ordered import OrderedGroups, rank_within
+from drawsight.operators.skew import KeySpread, salted_join
 from drawsight.plans.risk.levels import ALERT_STREAK, is_severe, level_name
 from drawsight.sources.catalog import SCORINGS
 from drawsight.sources.keyed import KeyedTable
@@ -28,7 +29,7 @@ SCORING_ORDER = ("preds_time", "result_uuid")
 ARCHIVE = Table(
     "scoring_archive",
     columns(**SCORINGS.types, preds_day=STRING, delivery=INT),
-    key=SCORINGS.key,
+    key=("preds_day", "result_uuid"),
     partition_by="preds_day",
 )
 
@@ -65,13 +66,15 @@ def next_scorings(scored: DataFrame, history: DataFrame, model: Row, clock: date
     continues from the scorings before it, not from its own.
     """
     now = F.lit(f"{clock:%Y-%m-%d %H:%M:%S}")
-    scorings = scored.withColumn("result_uuid", record_id("scoring", now, "id", "account"))
+    scorings = scored.select("id", "account", "provinceid", "provincename", level_name(F.col("level")).alias("prediction"))
+    scorings = scorings.withColumn("result_uuid", record_id("scoring", now, "id", "account"))
     same_time = history.where(F.col("preds_time") == now).join(scorings, "result_uuid", "left_anti")
     earlier = history.where(F.col("preds_time") != now).unionByName(same_time)
-    # Stored first, because the caller appends to the history; it also lets Spark split a hot account in the join.
+    # Stored first, because the caller goes on to append to the history.
     statuses = materialize(latest_scorings(earlier, "status").select("account", "status"))
     previous = or_zero("status")
-    return scorings.join(statuses, "account", "left").withColumn("prediction", level_name(F.col("level"))).select(
+    continued = salted_join(scorings, statuses, KeySpread.of(scored, ["account"]), how="left")
+    return continued.select(
         "id",
         "result_uuid",
         F.lit(model.model_record_uuid).alias("model_uuid"),
@@ -137,8 +140,8 @@ def archive_scorings(scorings: DataFrame, target: str, delivery: int) -> DataFra
 
     Deliveries may overlap. Only the days that a delivery touches are read to find out what is new.
     """
-    dated = scorings.distinct().withColumns({"preds_day": day_of(F.col("preds_time")), "delivery": F.lit(delivery)})
-    return append_new(dated, target, ARCHIVE)
+    dated = scorings.withColumns({"preds_day": day_of(F.col("preds_time")), "delivery": F.lit(delivery)})
+    return append_new(dated.dropDuplicates(list(ARCHIVE.key)), target, ARCHIVE)
 
 
 def first_deliveries(scorings: DataFrame, archive: str, delivery: int) -> DataFrame:

@@ -22,6 +22,7 @@ from drawsight.workspace import cached, materialize, side_by_side
 FEATURES = ("age", "gender", *METRICS)
 HELD_OUT_SHARE = 0.3
 SPLIT_BINS = 32
+MAX_GENDERS = 100_000
 
 
 class Forest(NamedTuple):
@@ -45,9 +46,7 @@ def fit_several(labelled: DataFrame, seed: int, forests: Sequence[Forest]) -> li
     """One model per forest size. They share one gender index and scaler, fitted once."""
     label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(LEVELS)}})
     with cached(_with_numbers(labelled.where(has_level())).select(label, "gender", *_NUMBER_COLUMNS)) as rows:
-        if rows.isEmpty():
-            raise ValueError("There are no labelled accounts to learn from.")
-        encoder = _encoder().fit(rows)
+        encoder = _fit_encoder(rows)
         encoded = encoder.transform(rows)
 
         def grow(forest: Forest) -> PipelineModel:
@@ -79,7 +78,7 @@ def known_genders(model: PipelineModel) -> list[str]:
 def feature_table(labelled: DataFrame) -> DataFrame:
     """What the forest would see of each row: every feature scaled from 0 to 1, or 0.5 if it never varies."""
     rows = _with_numbers(labelled)
-    encoded = _encoder().fit(rows).transform(rows).withColumn("scaled", vector_to_array("features"))
+    encoded = _fit_encoder(rows).transform(rows).withColumn("scaled", vector_to_array("features"))
     return encoded.select(
         "id",
         "label",
@@ -122,11 +121,15 @@ def _with_numbers(accounts: DataFrame) -> DataFrame:
     return accounts.withColumns({name: finite_or_zero(F.col(feature)) for name, feature in _NUMBER_COLUMNS.items()})
 
 
-def _encoder() -> Pipeline:
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="gender", outputCol="_gender", handleInvalid="keep"),
-            VectorAssembler(inputCols=[f"_{feature}" for feature in FEATURES], outputCol="unscaled"),
-            MinMaxScaler(inputCol="unscaled", outputCol="features"),
-        ]
-    )
+def _fit_encoder(rows: DataFrame) -> PipelineModel:
+    count, genders = rows.agg(F.count("*"), F.approx_count_distinct("gender", rsd=0.2)).first()
+    if count == 0:
+        raise ValueError("There are no labelled accounts to learn from.")
+    if genders > MAX_GENDERS:
+        raise ValueError(f"gender has over {MAX_GENDERS} values, too many to keep in a model.")
+    stages = [
+        StringIndexer(inputCol="gender", outputCol="_gender", handleInvalid="keep"),
+        VectorAssembler(inputCols=[f"_{feature}" for feature in FEATURES], outputCol="unscaled"),
+        MinMaxScaler(inputCol="unscaled", outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(rows)

@@ -12,6 +12,7 @@ from drawsight.functions.clock import day_of
 from drawsight.functions.numbers import ratio
 from drawsight.functions.randomness import record_id
 from drawsight.operators.ordered import rank_within
+from drawsight.operators.skew import KeySpread, salted_join
 from drawsight.plans.risk.history import latest_scorings
 from drawsight.plans.risk.levels import LEVEL_NAMES, in_alert, is_severe
 from drawsight.plans.risk.registry import terms_of_office
@@ -19,6 +20,7 @@ from drawsight.workspace import materialize
 
 LEVEL_COLUMNS = ("normalnum", "mildlynum", "moderatenum", "heavynum")
 MAX_REPORT_DAYS = 100_000
+MAX_BROADCAST_MODELS = 100_000
 # Sketches of 2^14 registers count distinct accounts with a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -116,10 +118,14 @@ def model_usage(history: DataFrame, registry: DataFrame) -> DataFrame:
     A scoring is checked against its own model's term of office, so this is a plain join on the model.
     """
     scorings = history.select("result_uuid", "model_uuid", "account", "preds_time", "prediction").distinct()
-    terms = materialize(terms_of_office(registry).withColumn("registered", F.lit(True)))
+    terms = terms_of_office(registry).withColumn("registered", F.lit(True))
+    if registry.count() <= MAX_BROADCAST_MODELS:
+        scorings = scorings.join(F.broadcast(terms), "model_uuid", "left")
+    else:
+        scorings = salted_join(scorings, terms, KeySpread.of(history, ["model_uuid"]), how="left")
     time, until = F.col("preds_time"), F.col("newest_until")
     current = (time >= F.col("newest_from")) & (until.isNull() | (time < until))
-    per_account = scorings.join(terms, "model_uuid", "left").groupBy("model_uuid", "registered", "account").agg(
+    per_account = scorings.groupBy("model_uuid", "registered", "account").agg(
         F.count("*").alias("scorings"), F.count_if(is_severe()).alias("severe"), F.count_if(current).alias("current")
     )
     return per_account.groupBy("model_uuid", F.col("registered").isNotNull().alias("registered")).agg(

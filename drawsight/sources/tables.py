@@ -102,7 +102,6 @@ def append_new(rows: DataFrame, target: Location, table: Table) -> DataFrame:
     stored = _read_own(spark, target, table)
     if stored is not None:
         if table.partition_by:
-            rows = materialize(rows)
             stored = stored.where(partitions_of(rows, table.partition_by))
         rows = rows.join(stored, list(table.key), "left_anti").select(*table.columns)
         if isinstance(target, DatabaseTable):

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawsight.operators.skew import KeySpread, salted_join
 from drawsight.plans.risk.history import SCORING_ORDER, first_deliveries, latest
 from drawsight.plans.risk.levels import in_alert, is_severe
 from drawsight.plans.risk.reports import LEVEL_COLUMNS, daily_counts, located
@@ -19,7 +20,6 @@ from drawsight.sources.catalog import SCORINGS
 from drawsight.sources.keyed import KeyedTable
 from drawsight.sources.schema import BIGINT, BOOLEAN, INT, STRING, Table, columns
 from drawsight.streaming.runner import Inbox
-from drawsight.workspace import materialize
 
 _COUNTS = (*LEVEL_COLUMNS, "day_alerts")
 
@@ -80,10 +80,9 @@ def _for_new_scorings(spark: SparkSession, inbox: Inbox, target: str, store: Cal
 
 
 def _open_runs(scorings: DataFrame) -> DataFrame:
-    # Stored first, because Spark splits a hot account in a join only if neither side is an aggregate.
-    breaks = materialize(scorings.where(~is_severe()).groupBy("account").agg(latest()))
+    breaks = scorings.where(~is_severe()).groupBy("account").agg(latest())
     is_open = F.col("latest").isNull() | (F.struct(*SCORING_ORDER) >= F.col("latest"))
-    return scorings.join(breaks, "account", "left").where(is_open)
+    return salted_join(scorings, breaks, KeySpread.of(scorings, ["account"]), how="left").where(is_open)
 
 
 def _streaks(stored: DataFrame, new_scorings: DataFrame, open_runs: DataFrame) -> DataFrame:
