@@ -48,6 +48,11 @@ def harmonic_mean(first: Column, second: Column) -> Column:
     return or_zero(ratio(2 * first * second, first + second))
 
 
+def polynomial(value: Column, coefficients: Sequence[float]) -> Column:
+    """A polynomial, given with its constant term first."""
+    return reduce(lambda rest, coefficient: rest * value + coefficient, reversed(coefficients), F.lit(0.0))
+
+
 def band(value: Column, cuts: Sequence[float]) -> Column:
     """How many of the ascending ``cuts`` the value strictly exceeds; null and NaN exceed none.
 
@@ -71,3 +76,9 @@ def chi_squared_tail(statistic: Column) -> Column:
     series = F.aggregate(terms, F.lit(1.0), lambda rest, n: 1 + rest * statistic / (2 * n + 1))
     fraction = F.aggregate(terms, z, lambda rest, n: z + F.try_divide(n, rest))
     return F.when(z < 3, 1 - twice_density * z * series).otherwise(F.try_divide(twice_density, fraction))
+
+
+def normal_cdf(value: Column) -> Column:
+    """The chance that a standard normal variable is below ``value``."""
+    tail = chi_squared_tail(value * value) / 2
+    return F.when(value < 0, tail).otherwise(1 - tail)

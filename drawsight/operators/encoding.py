@@ -16,6 +16,8 @@ from drawsight.operators.vocabulary import value_counts
 
 # Weights, centres and landmarks are sent to every task, so their width must have a bound.
 MAX_ONE_HOT_FEATURES = 2_000
+# The range that leaves a number as it is.
+UNSCALED = (0.0, 1.0)
 
 
 @dataclass(frozen=True)
@@ -25,16 +27,6 @@ class Encoder:
     ranges: Mapping[str, Sequence[float]]
     vocabularies: Mapping[str, Sequence[str | None]]
 
-    @classmethod
-    def fit(cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> Encoder:
-        """Learn the ranges of ``numbers``, which must be finite, and the values of ``categories``."""
-        return cls(value_ranges(rows, numbers), _vocabularies(rows, categories))
-
-    @classmethod
-    def fit_unscaled(cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> Encoder:
-        """Learn only the vocabularies, and leave the numbers as they are."""
-        return cls(dict.fromkeys(numbers, (0.0, 1.0)), _vocabularies(rows, categories))
-
     @property
     def features(self) -> list[str]:
         """The name of each coordinate: a number's own, ``category=value``, or the bare category for null."""
@@ -90,6 +82,14 @@ def value_ranges(rows: DataFrame, fields: Sequence[str]) -> dict[str, list]:
     return rows.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in fields]).first().asDict()
 
 
+def vocabularies_of(rows: DataFrame, categories: Sequence[str]) -> dict[str, list[str | None]]:
+    """The sorted values of each category, from one pass; raises if they are too many for a model."""
+    values = value_counts(rows, categories).select("field", "value").orderBy("value").take(MAX_ONE_HOT_FEATURES + 1)
+    if len(values) > MAX_ONE_HOT_FEATURES:
+        raise ValueError(f"The categories have over {MAX_ONE_HOT_FEATURES} values; one of them must be free text.")
+    return {name: [value for field, value in values if field == name] for name in categories}
+
+
 def sparse_matrix(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
     """One row per ``id`` and ``feature`` whose ``scaled`` value is not 0, with the range to scale it back.
 
@@ -108,12 +108,3 @@ def sparse_matrix(rows: DataFrame, numbers: Sequence[str], categories: Sequence[
 
 def _scaled(name: str, low: float | None, high: float | None) -> Column:
     return F.lit(0.0) if low == high else (F.col(name) - low) / (high - low)
-
-
-def _vocabularies(rows: DataFrame, categories: Sequence[str]) -> dict[str, list[str | None]]:
-    values = value_counts(rows, categories).select("field", "value").orderBy("value").take(MAX_ONE_HOT_FEATURES + 1)
-    if not values:
-        raise ValueError("There are no usable rows to learn from.")
-    if len(values) > MAX_ONE_HOT_FEATURES:
-        raise ValueError(f"The categories have over {MAX_ONE_HOT_FEATURES} values; one of them must be free text.")
-    return {name: [value for field, value in values if field == name] for name in categories}

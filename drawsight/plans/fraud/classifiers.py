@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawsight.operators import metrics
-from drawsight.operators.encoding import Encoder
+from drawsight.operators.encoding import UNSCALED, Encoder, vocabularies_of
 from drawsight.operators.linear import KernelSvm, Logistic
 from drawsight.operators.points import Points
 from drawsight.plans.fraud.records import CATEGORIES, Split, split
@@ -24,6 +24,7 @@ from drawsight.sources.schema import DOUBLE, STRING, columns
 from drawsight.sources.tables import literal_table
 from drawsight.workspace import side_by_side
 
+NUMBER_FEATURES = (*ACTIVITY_FIGURES, "gender")
 # C: how much the training loss counts against the size of the weights.
 LOGISTIC_COST = 0.001
 SVM_COST = 1.0
@@ -114,7 +115,7 @@ class Training:
 def training(records: DataFrame) -> Iterator[Training]:
     """Split and encode activity records, keeping the training part in memory for the passes that follow."""
     parts = split(records)
-    encoder = Encoder.fit_unscaled(parts.train, (*ACTIVITY_FIGURES, "gender"), list(CATEGORIES))
+    encoder = Encoder(dict.fromkeys(NUMBER_FEATURES, UNSCALED), vocabularies_of(parts.train, list(CATEGORIES)))
     with encoder.encode(parts.train, "row_id").cached(also=["label"]) as points:
         yield Training(parts, encoder, points)
 

@@ -20,7 +20,6 @@ from drawsight.functions.text import joined
 from drawsight.operators import kmeans
 from drawsight.operators.encoding import Encoder
 from drawsight.operators.points import Points
-from drawsight.operators.sampling import first_rows
 from drawsight.operators.silhouette import silhouettes
 from drawsight.plans.personas.profiles import FIELDS, describe_centres
 from drawsight.plans.personas.segments import MAP_AXES, CustomerBase, Segmentation, assignments, customer_base
@@ -130,7 +129,7 @@ def silhouette_sweep(spark: SparkSession, source: Location, output: str, ks: Seq
 @contextmanager
 def _customers(spark: SparkSession, source: Location, output: str, limit: int | None = None) -> Iterator[CustomerBase]:
     customers = read_table(spark, source, CUSTOMERS.only("id", *FIELDS))
-    with customer_base(customers if limit is None else first_rows(customers, "id", limit)) as base:
+    with customer_base(customers, limit) as base:
         report = f"{output}/quality/{base.fingerprint}.json"
         if not files.exists(spark, report):
             files.write_json(spark, report, {"usable_rows": base.usable, "unusable_rows": base.unusable})

@@ -54,6 +54,11 @@ def persona_kmeans_from_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refine_segments(spark, *_source_and_output(spark, data_dir), SEGMENTS)
 
 
+def persona_segment_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sets each segment apart: its centre in original units beside the mean of all customers."""
+    return segments.segment_centres(load(spark, data_dir, CUSTOMERS), SEGMENTS, SEED)
+
+
 def persona_pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the axes of the customer map mean."""
     return segments.map_loadings(load(spark, data_dir, CUSTOMERS))

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawsight.operators import kmeans
-from drawsight.operators.encoding import Encoder
+from drawsight.operators.encoding import Encoder, value_ranges, vocabularies_of
 from drawsight.operators.pca import Components, principal_components
 from drawsight.operators.points import Points
+from drawsight.operators.sampling import first_rows
 from drawsight.operators.silhouette import silhouettes
 from drawsight.plans.personas.profiles import FIELDS, NUMBER_FIELDS, ONE_HOT_FIELDS, prepare, usable_profiles
 from drawsight.sources import files
@@ -51,13 +52,19 @@ class CustomerBase:
 
 
 @contextmanager
-def customer_base(customers: DataFrame) -> Iterator[CustomerBase]:
-    """Encode the usable customers and keep them in memory for the passes that follow."""
+def customer_base(customers: DataFrame, limit: int | None = None) -> Iterator[CustomerBase]:
+    """Encode the usable customers and keep them in memory for the passes that follow.
+
+    A trial on the first ``limit`` by id keeps the vocabularies of all, so its centres have the same columns.
+    """
+    chosen = customers if limit is None else first_rows(customers, "id", limit)
     checksum = F.lower(F.hex(F.bit_xor(F.xxhash64("id", *FIELDS))))
-    usable, total, fingerprint = prepare(customers).agg(F.count_if("usable"), F.count("*"), checksum).first()
+    usable, total, fingerprint = prepare(chosen).agg(F.count_if("usable"), F.count("*"), checksum).first()
     log.info("%d of %d customers are unusable", total - usable, total)
-    profiles = usable_profiles(customers)
-    encoder = Encoder.fit(profiles, NUMBER_FIELDS, ONE_HOT_FIELDS)
+    if not usable:
+        raise ValueError("There are no usable customers.")
+    profiles = usable_profiles(chosen)
+    encoder = Encoder(value_ranges(profiles, NUMBER_FIELDS), vocabularies_of(usable_profiles(customers), ONE_HOT_FIELDS))
     with encoder.encode(profiles).cached() as points:
         yield CustomerBase(points, encoder, usable, total - usable, fingerprint)
 
@@ -89,6 +96,24 @@ def assignments(points: Points, centres: np.ndarray) -> DataFrame:
     return points.rows.withColumn("placed", kmeans.nearest_centre(points, centres)).select("id", "placed.*")
 
 
+def segment_centres(customers: DataFrame, k: int, seed: int) -> DataFrame:
+    """Each segment's ``centre`` per feature in original units, beside the ``overall`` mean.
+
+    For a one-hot feature both are the share of customers who have that value.
+    """
+    with customer_base(customers) as base:
+        clustering = kmeans.fit(base.points, base.usable, [k], seed)[k]
+    centres = base.encoder.unscale(clustering.means)
+    overall = np.average(centres, axis=0, weights=clustering.sizes)
+    cells = [
+        (segment, members, *cell)
+        for segment, members in enumerate(clustering.sizes)
+        for cell in zip(base.encoder.features, centres[segment], overall)
+    ]
+    schema = columns(segment=INT, members=BIGINT, feature=STRING, centre=DOUBLE, overall=DOUBLE)
+    return literal_table(customers.sparkSession, cells, schema)
+
+
 def map_loadings(customers: DataFrame) -> DataFrame:
     """How much each feature that varies contributes to each axis of the map."""
     with customer_base(customers) as base:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from drawsight.functions.clock import day_of
 from drawsight.functions.numbers import or_zero, ratio
 from drawsight.functions.randomness import record_id
+from drawsight.functions.text import whole_number
 from drawsight.operators.ordered import OrderedGroups, rank_within
+from drawsight.operators.sampling import number_block
 from drawsight.operators.skew import KeySpread, salted_join
 from drawsight.plans.risk.levels import ALERT_STREAK, is_severe, level_name
 from drawsight.sources.catalog import SCORINGS
@@ -25,6 +27,7 @@ from drawsight.workspace import materialize
 
 # Scorings of one account can share a second, so the id breaks ties.
 SCORING_ORDER = ("preds_time", "result_uuid")
+SPOT_CHECK_WIDTH = 10_000
 
 ARCHIVE = Table(
     "scoring_archive",
@@ -59,6 +62,11 @@ def latest_scorings(history: DataFrame, *names: str) -> DataFrame:
     return history.groupBy("account").agg(latest(*names)).select("account", "latest.*")
 
 
+def account_block(accounts: DataFrame, position: float) -> DataFrame:
+    """The accounts of a spot check: a block of neighbouring numbers, at a ``position`` from 0 to 1 in their range."""
+    return number_block(accounts, whole_number(F.col("account")), SPOT_CHECK_WIDTH, position)
+
+
 def next_scorings(scored: DataFrame, history: DataFrame, model: Row, clock: datetime) -> DataFrame:
     """Turn accounts with a predicted ``level`` into scorings that continue each account's severe streak.
 

@@ -11,9 +11,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawsight.functions.text import whole_number
-from drawsight.operators.sampling import number_block
+from drawsight.operators import metrics
 from drawsight.plans.risk import history, jobs, labels, model, registry, reports
+from drawsight.plans.risk.levels import LEVELS
 from drawsight.sources.catalog import BEHAVIOUR, LABELLED_ACCOUNTS, PROFILES, REGISTRY, SCORINGS
 from drawsight.sources.models import save_pipeline
 from drawsight.sources.schema import Table
@@ -24,7 +24,7 @@ SEED = 42
 REPORT_DATE = date(2017, 6, 10)
 TRAINING_TIME = datetime(2017, 6, 11, 1)
 SCORING_TIMES = tuple(datetime(2017, 6, day, 2) for day in (11, 12, 13))
-SPOT_CHECK_WIDTH, SPOT_CHECK_POSITION = 10_000, 0.25
+SPOT_CHECK_POSITION = 0.25
 CUT_PERCENTS = (70, 85, 95)
 
 
@@ -46,11 +46,12 @@ def job_train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly scoring of the labelled accounts with a newly registered model."""
-    folder = new_folder(spark, "scoring")
-    _train_newest_model(spark, data_dir, folder)
-    _copy(spark, SCORINGS, data_dir, folder)
-    accounts = LABELLED_ACCOUNTS.path(data_dir)
-    return jobs.score_accounts(spark, accounts, REGISTRY.path(folder), SCORINGS.path(folder), SCORING_TIMES[0])
+    return _train_and_score(spark, data_dir)
+
+
+def job_score_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A scoring run over one random block of account numbers, to try a new model before the nightly run."""
+    return _train_and_score(spark, data_dir, spot_check_seed=SEED)
 
 
 def job_province_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +73,12 @@ def province_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.backfill_reports(spark, SCORINGS.path(data_dir), new_folder(spark, "past-reports"))
 
 
+def risk_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a newly trained model goes wrong on held-out accounts, level by level."""
+    held_out = _train_newest_model(spark, data_dir, new_folder(spark, "risk-model")).predictions.where("held_out")
+    return metrics.classification_report(metrics.confusion(held_out), LEVELS).withColumnRenamed("label", "level")
+
+
 def risk_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether larger forests predict better than the small default one."""
     return jobs.tune_forest(spark, LABELLED_ACCOUNTS.path(data_dir), new_folder(spark, "best-forest"), SEED)
@@ -127,7 +134,7 @@ def rule_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_block_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A block of neighbouring account numbers for a spot check."""
     accounts = load(spark, data_dir, LABELLED_ACCOUNTS.only("id", "account", "label"))
-    return number_block(accounts, whole_number(F.col("account")), SPOT_CHECK_WIDTH, SPOT_CHECK_POSITION)
+    return history.account_block(accounts, SPOT_CHECK_POSITION)
 
 
 def severe_streak_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,3 +181,11 @@ def _train_newest_model(spark: SparkSession, data_dir: str, folder: str) -> jobs
     clock = max(TRAINING_TIME, last_start + timedelta(seconds=1))
     source = LABELLED_ACCOUNTS.path(data_dir)
     return jobs.train_model(spark, source, f"{folder}/models", REGISTRY.path(folder), clock, SEED)
+
+
+def _train_and_score(spark: SparkSession, data_dir: str, spot_check_seed: int | None = None) -> DataFrame:
+    folder = new_folder(spark, "scoring")
+    _train_newest_model(spark, data_dir, folder)
+    _copy(spark, SCORINGS, data_dir, folder)
+    tables = LABELLED_ACCOUNTS.path(data_dir), REGISTRY.path(folder), SCORINGS.path(folder)
+    return jobs.score_accounts(spark, *tables, SCORING_TIMES[0], spot_check_seed)

@@ -98,6 +98,11 @@ def series_adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.dickey_fuller(_sales_series(spark, data_dir))
 
 
+def series_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit-root tests with p-values and verdicts, which tell whether differencing once is right."""
+    return diagnostics.stationarity(_sales_series(spark, data_dir))
+
+
 def series_ljung_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each series' changes are white noise."""
     return diagnostics.ljung_box(_sales_series(spark, data_dir))

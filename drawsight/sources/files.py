@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,11 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides. A missing folder has none."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, folder))
+
+
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with something in it that Spark does not hide."""
+    return any(_visible_names(spark, path))
 
 
 def mark(spark: SparkSession, path: str) -> None:
@@ -59,3 +61,10 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def _visible_names(spark: SparkSession, path: str) -> Iterator[str]:
+    system, location = locate(spark, path)
+    statuses = system.listStatus(location) if system.exists(location) else []
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith(("_", ".")))

@@ -26,7 +26,9 @@ class Database:
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
         """A reader for this database that keeps timestamps without a zone as they are."""
-        return spark.read.format("jdbc").options(url=self.url, preferTimestampNTZ="true", **self.options)
+        # Derby cannot compare the type that Spark stores text in, so its filters stay in Spark.
+        defaults = {"preferTimestampNTZ": True, "pushDownPredicate": not self.url.startswith("jdbc:derby")}
+        return spark.read.format("jdbc").options(url=self.url, **{**defaults, **self.options})
 
     def query(self, spark: SparkSession, statement: str) -> DataFrame:
         """Have the database run ``statement``; only its result is transferred."""

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -143,15 +142,8 @@ def _parquet_writer(rows: DataFrame, table: Table) -> DataFrameWriter:
 def _read_if_present(spark: SparkSession, source: Location) -> DataFrame | None:
     if isinstance(source, DatabaseTable):
         return source.read(spark) if source.exists(spark) else None
-    if not files.exists(spark, source):
-        return None
-    try:
-        return spark.read.parquet(source)
-    except AnalysisException as error:
-        # A folder without data files is what a stopped or empty first write leaves behind.
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return None
-        raise
+    # A folder with only hidden entries is what a stopped or empty first write leaves behind.
+    return spark.read.parquet(source) if files.has_content(spark, source) else None
 
 
 def _read_own(spark: SparkSession, target: Location, table: Table) -> DataFrame | None:

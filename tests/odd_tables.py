@@ -150,7 +150,7 @@ def scorings(rng):
             "status": rng.randrange(-1, 6),
         }
 
-    rows = [scoring(index) for index in range(2_500)]
+    rows = [scoring(index) for index in range(6_000)]
     rows = [{**row, "prediction": LEVEL_NAMES[3]} if row["account"] == "always severe" else row for row in rows]
     nowhere = {**scoring(len(rows)), "preds_time": "2017-01-01 00:00:00", "provincename": None}
     return with_copies(rng, [*rows, nowhere])

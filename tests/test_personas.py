@@ -139,6 +139,18 @@ def test_personas_describe_the_members_of_their_segments(spark, base, tmp_path):
     assert len(lines) == 5 and all(line in written.read_text(encoding="utf-8") for line in lines)
 
 
+def test_centres_in_original_units_average_to_the_mean_customer(spark, base):
+    cells = records(queries.persona_segment_centres(spark, base.folder))
+    expected = {
+        "income": np.mean([row["income"] for row in base.rows]),
+        "login_time=08-15": np.mean([row["login_time"] == "08-15" for row in base.rows]),
+    }
+    for feature, mean in expected.items():
+        own = [cell for cell in cells if cell["feature"] == feature]
+        assert [cell["overall"] for cell in own] == pytest.approx([mean] * 5)
+        assert sum(cell["centre"] * cell["members"] for cell in own) == pytest.approx(mean * len(base.rows))
+
+
 def test_the_elbow_is_exact_for_one_segment_and_good_for_more(spark, base):
     curve = {row["k"]: row for row in records(queries.job_persona_elbow(spark, base.folder))}
     spread = np.linalg.norm(base.matrix - base.matrix.mean(axis=0), axis=1)
@@ -218,4 +230,4 @@ def test_rare_points_get_segments_even_if_the_seeding_sample_misses_them(spark):
 def test_a_free_text_category_is_refused(spark):
     rows = spark.range(encoding.MAX_ONE_HOT_FEATURES + 1).withColumn("text", F.col("id").cast("string"))
     with pytest.raises(ValueError, match="free text"):
-        encoding.Encoder.fit(rows, ["id"], ["text"])
+        encoding.vocabularies_of(rows, ["text"])

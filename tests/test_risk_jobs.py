@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 import uuid
 from collections import Counter
 from datetime import date, datetime
@@ -172,6 +173,22 @@ def test_scoring_continues_streaks_once_per_run(spark, trained, tmp_path):
     assert len(stored) == len(set(stored)) == 12
 
 
+def test_a_spot_check_scores_one_whole_block_of_account_numbers(spark, odd_dir):
+    scored = {row["id"] for row in records(queries.job_score_spot_check(spark, odd_dir))}
+    rows = [row for row in stored_records(odd_dir, LABELLED_ACCOUNTS) if re.fullmatch("[0-9]{1,18}", row["account"])]
+    numbers = [int(row["account"]) for row in rows if row["id"] in scored]
+    assert 9_000 < max(numbers) - min(numbers) < 10_000
+    assert scored == {row["id"] for row in rows if min(numbers) <= int(row["account"]) <= max(numbers)}
+
+
+def test_the_model_beats_the_worst_metric_rule_on_held_out_accounts(spark, data_dir):
+    learnt = {row["level"]: row for row in records(queries.risk_model_report(spark, data_dir))}
+    ruled = {row["level"]: row for row in records(queries.rule_label_report(spark, data_dir))}
+    assert learnt.keys() == ruled.keys()
+    assert learnt["weighted"]["support"] == pytest.approx(0.3 * ruled["weighted"]["support"], rel=0.2)
+    assert learnt["weighted"]["f1"] > ruled["weighted"]["f1"]
+
+
 @pytest.mark.parametrize("entry", [{"model_type": "聚类模型"}, {}, {"model_file_path": "/nowhere/"}])
 def test_scoring_without_a_usable_model_fails_clearly(spark, small_dir, tmp_path, entry):
     stored = store(tmp_path, REGISTRY, [{"model_type": "分类模型", "start_time": NIGHT, **entry}])

@@ -91,6 +91,13 @@ def test_a_target_that_holds_another_table_is_left_alone(spark, target, write):
     assert tuples(tables.read_stored(spark, target)) == tuples(other)
 
 
+def test_a_folder_of_other_tables_is_not_taken_for_an_empty_target(spark, tmp_path):
+    tables.publish(notes(spark, (1, "a", "precious")), str(tmp_path), "notes")
+    with pytest.raises(SPARK_FAILURE):
+        tables.replace_table(notes(spark, (2, "b", "new")), str(tmp_path), NOTES)
+    assert tables.load(spark, str(tmp_path), NOTES).count() == 1
+
+
 def test_a_database_read_in_ranges_loses_and_repeats_nothing(spark):
     rows = [(None, None, ""), (None, None, ""), (-7, "a ", "男"), *((index, "A", None) for index in range(20))]
     table = DatabaseTable(embedded_database(), "notes", split_by="id")
