@@ -35,11 +35,6 @@ def joined(separator: str, *columns: str) -> Column:
     return F.concat_ws(separator, *[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns])
 
 
-def one_hot_name(column: str) -> Column:
-    """The name of the one-hot feature that a row sets: ``column=value``, or ``column`` for null."""
-    return F.concat_ws("=", F.lit(column), F.col(column))
-
-
 def pieces(line: Column) -> Column:
     """A line of prose split at every phrase separator, empty pieces included."""
     return F.split(line, f"[{PHRASE_SEPARATORS}]")

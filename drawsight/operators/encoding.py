@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawsight.functions.arrays import constant_array
-from drawsight.functions.text import one_hot_name
 from drawsight.operators.points import NUMBERS, SLOTS, Points
 from drawsight.operators.vocabulary import value_counts
 
@@ -52,10 +51,11 @@ class Encoder:
 
         def slot(name: str) -> Column:
             values = self.vocabularies[name]
-            place = F.coalesce(F.array_position(constant_array(values, "string"), F.col(name)), F.lit(int(None in values)))
+            place_of_null = F.lit(1 if None in values else 0)
+            place = F.coalesce(F.array_position(constant_array(values, "string"), F.col(name)), place_of_null)
             return F.get(constant_array([width, *positions[name]], "int"), place.cast("int"))
 
-        numbers = [F.coalesce(_scaled(name, *span), F.lit(0.0)) for name, span in self.ranges.items()]
+        numbers = [F.coalesce(scaled(name, *ends), F.lit(0.0)) for name, ends in self.ranges.items()]
         stored = {NUMBERS: F.array(*numbers), SLOTS: F.array(*map(slot, self.vocabularies))}
         return Points(rows.withColumns(stored), width, key)
 
@@ -77,9 +77,14 @@ class Encoder:
         return adopted
 
 
-def value_ranges(rows: DataFrame, fields: Sequence[str]) -> dict[str, list]:
-    """The least and greatest value of each field, from one pass."""
-    return rows.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in fields]).first().asDict()
+def span(value: Column) -> Column:
+    """Aggregate to an array of the least and the greatest value."""
+    return F.array(F.min(value), F.max(value))
+
+
+def scaled(name: str, low: float | None, high: float | None, constant: float = 0.0) -> Column:
+    """A column's place from 0 to 1 in its range, or ``constant`` if the range is a single value."""
+    return F.lit(constant) if low == high else (F.col(name) - low) / (high - low)
 
 
 def vocabularies_of(rows: DataFrame, categories: Sequence[str]) -> dict[str, list[str | None]]:
@@ -95,16 +100,13 @@ def sparse_matrix(rows: DataFrame, numbers: Sequence[str], categories: Sequence[
 
     A feature that never varies is 0. No vocabulary is collected, so categories may have any number of values.
     """
-    ranges = value_ranges(rows, [*numbers, *categories])
+    ranges = rows.agg(*[span(F.col(name)).alias(name) for name in (*numbers, *categories)]).first()
 
-    def cell(feature: Column, scaled: Column, low: float | None, high: float | None) -> Column:
+    def cell(feature: Column, value: Column, low: float | None, high: float | None) -> Column:
         bounds = [F.lit(low).cast("double").alias("min_value"), F.lit(high).cast("double").alias("max_value")]
-        return F.struct(feature.alias("feature"), scaled.alias("scaled"), *bounds)
+        return F.struct(feature.alias("feature"), value.alias("scaled"), *bounds)
 
-    cells = [cell(F.lit(name), _scaled(name, *ranges[name]), *ranges[name]) for name in numbers]
-    cells += [cell(one_hot_name(name), F.lit(1.0), 0, 1) for name in categories if len(set(ranges[name])) > 1]
+    cells = [cell(F.lit(name), scaled(name, *ranges[name]), *ranges[name]) for name in numbers]
+    varying = [name for name in categories if len(set(ranges[name])) > 1]
+    cells += [cell(F.concat(F.lit(f"{name}="), name), F.lit(1.0), 0, 1) for name in varying]
     return rows.select("id", F.inline(F.array(*cells))).where(F.col("scaled") != 0)
-
-
-def _scaled(name: str, low: float | None, high: float | None) -> Column:
-    return F.lit(0.0) if low == high else (F.col(name) - low) / (high - low)

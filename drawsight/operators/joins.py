@@ -1,7 +1,7 @@
-"""Equi-joins that stay even when one key holds a large part of a table.
+"""Joins that stay even when one key holds a large part of a table: by a checked broadcast, or by salting.
 
 Adaptive execution splits a hot partition only in some plans: not if a side is an aggregate, and not if an
-aggregate on the key follows. These joins measure the skew and salt it themselves.
+aggregate on the key follows. So the skew is measured and salted here.
 """
 
 from __future__ import annotations
@@ -15,10 +15,24 @@ from pyspark.sql import functions as F
 
 from drawsight.functions.arrays import constant_array
 from drawsight.operators.ordered import MIN_BLOCK_ROWS, most_blocks
+from drawsight.workspace import materialize
 
+MAX_BROADCAST_BYTES = 32 << 20
 _BUCKETS_PER_BLOCK = 8
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is small enough to send to every executor, measured generously by its size as JSON."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute a derived lookup table once. Joins broadcast it if it measures small, and shuffle it otherwise."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 @dataclass(frozen=True)
 class KeySpread:
     """Into how many portions the rows of each hash bucket of ``keys`` must be split, where that is more than one."""

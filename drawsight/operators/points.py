@@ -51,7 +51,8 @@ class Points:
 
         The passes cost far more than their bytes suggest, so a table of few files is first spread over all cores.
         """
-        rows, cores = self.rows.select(self.key, NUMBERS, SLOTS, *also), self.rows.sparkSession.sparkContext.defaultParallelism
+        rows = self.rows.select(self.key, NUMBERS, SLOTS, *also)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         with workspace.cached(rows.repartition(cores, self.key) if self._tasks < cores // 2 else rows) as kept:
             yield replace(self, rows=kept)
 

@@ -7,13 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drawsight.functions.numbers import or_zero
+from drawsight.operators.joins import as_lookup
 from drawsight.operators.ordered import rank_within
 from drawsight.workspace import materialize
 
-MAX_BROADCAST_BYTES = 16 << 20
-_BYTES_PER_ENTRY = 64
-
 
 def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per ``field`` and ``value`` with its ``row_count``, from one pass. Null is a value."""
@@ -33,16 +30,10 @@ def with_frequency_ranks(counts: DataFrame) -> DataFrame:
 
 
 def replace_by_slots(rows: DataFrame, slots: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Replace each of ``fields`` by its value's slot; null for a value that has none.
-
-    The vocabulary is broadcast if its measured size allows, and joined by shuffle otherwise.
-    """
-    slots = materialize(slots)
-    size = slots.agg(F.sum(or_zero(F.octet_length("value")) + _BYTES_PER_ENTRY)).first()[0] or 0
+    """Replace each of ``fields`` by its value's slot; null for a value that has none."""
+    slots = as_lookup(slots)
     for field in fields:
         lookup = slots.where(F.col("field") == field).select("value", "slot").toDF("_value", "_slot")
-        if size <= MAX_BROADCAST_BYTES:
-            lookup = F.broadcast(lookup)
         rows = rows.join(lookup, F.col(field).eqNullSafe(F.col("_value")), "left")
         rows = rows.withColumn(field, F.col("_slot")).drop("_value", "_slot")
     return rows

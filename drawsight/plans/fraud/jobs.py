@@ -43,10 +43,10 @@ def save_logistic_model(spark: SparkSession, source: Location, path: str) -> Dat
 
 def load_account_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace the tables ``accounts`` and ``quarantined_lines`` from text files, and return the rows of both."""
-    judged = parsing.account_lines(_read_lines(spark, source))
+    checked = parsing.account_lines(_read_lines(spark, source))
     is_accepted = F.col("verdict") == parsing.ACCEPTED
-    accounts = publish(judged.where(is_accepted).drop("verdict"), output, "accounts")
-    quarantined = publish(judged.where(~is_accepted).select("line_text", "verdict"), output, "quarantined_lines")
+    accounts = publish(checked.where(is_accepted).drop("verdict"), output, "accounts")
+    quarantined = publish(checked.where(~is_accepted).select("line_text", "verdict"), output, "quarantined_lines")
     return quarantined.unionByName(accounts.withColumn("verdict", F.lit(parsing.ACCEPTED)), allowMissingColumns=True)
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from drawsight.functions.clock import epoch_millis, parse_stamp
 from drawsight.functions.numbers import or_zero
 from drawsight.functions.text import whole_number
-from drawsight.operators.skew import KeySpread, salted_join
+from drawsight.operators.joins import KeySpread, salted_join
 
 ACCEPTED = "accepted"
 LOOK_BACK_DAYS = 7
 
 
 def account_lines(lines: DataFrame) -> DataFrame:
-    """Judge each ``id|ip|phone|tokenid`` line, and give the fields of those whose ``verdict`` is accepted."""
+    """Check each ``id|ip|phone|tokenid`` line, and give the fields of those whose ``verdict`` is accepted."""
     number, ip, phone, token = (F.get("fields", index) for index in range(4))
     verdict = (
         F.when(F.col("line_text") == "", "empty")
@@ -30,9 +30,9 @@ def account_lines(lines: DataFrame) -> DataFrame:
         "phone": F.nullif(phone, F.lit("")),
         "tokenid": token,
     }
-    judged = lines.withColumn("fields", F.split("line_text", r"\|")).withColumn("verdict", verdict)
+    checked = lines.withColumn("fields", F.split("line_text", r"\|")).withColumn("verdict", verdict)
     accepted = [F.when(F.col("verdict") == ACCEPTED, value).alias(name) for name, value in values.items()]
-    return judged.select("line_text", "verdict", *accepted)
+    return checked.select("line_text", "verdict", *accepted)
 
 
 def trade_times(trades: DataFrame, members: DataFrame) -> DataFrame:

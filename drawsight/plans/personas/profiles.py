@@ -49,7 +49,9 @@ def vocabularies(customers: DataFrame) -> DataFrame:
 def describe_groups(profiles: DataFrame, by: str) -> DataFrame:
     """The typical customer for each value of the category ``by``: mean numbers and commonest values."""
     others = [name for name in ONE_HOT_FIELDS if name != by]
-    means = profiles.groupBy(by).agg(F.count("*").alias("members"), *[F.avg(name).alias(name) for name in NUMBER_FIELDS])
+    means = profiles.groupBy(by).agg(
+        F.count("*").alias("members"), *[F.avg(name).alias(name) for name in NUMBER_FIELDS]
+    )
     counts = profiles.unpivot(by, others, "field", "value").groupBy(by, "field", "value").count()
     commonest_first = F.struct(-F.col("count"), "value")
     modes = counts.groupBy(by).agg(

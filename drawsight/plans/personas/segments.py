@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawsight.operators import kmeans
-from drawsight.operators.encoding import Encoder, value_ranges, vocabularies_of
+from drawsight.operators.encoding import Encoder, span, vocabularies_of
 from drawsight.operators.pca import Components, principal_components
 from drawsight.operators.points import Points
 from drawsight.operators.sampling import first_rows
@@ -59,13 +59,15 @@ def customer_base(customers: DataFrame, limit: int | None = None) -> Iterator[Cu
     """
     chosen = customers if limit is None else first_rows(customers, "id", limit)
     checksum = F.lower(F.hex(F.bit_xor(F.xxhash64("id", *FIELDS))))
-    usable, total, fingerprint = prepare(chosen).agg(F.count_if("usable"), F.count("*"), checksum).first()
+    spans = [span(F.when(F.col("usable"), F.col(name))) for name in NUMBER_FIELDS]
+    summary = prepare(chosen).agg(F.count_if("usable"), F.count("*"), checksum, *spans)
+    usable, total, fingerprint, *ranges = summary.first()
     log.info("%d of %d customers are unusable", total - usable, total)
     if not usable:
         raise ValueError("There are no usable customers.")
-    profiles = usable_profiles(chosen)
-    encoder = Encoder(value_ranges(profiles, NUMBER_FIELDS), vocabularies_of(usable_profiles(customers), ONE_HOT_FIELDS))
-    with encoder.encode(profiles).cached() as points:
+    vocabularies = vocabularies_of(usable_profiles(customers), ONE_HOT_FIELDS)
+    encoder = Encoder(dict(zip(NUMBER_FIELDS, ranges)), vocabularies)
+    with encoder.encode(usable_profiles(chosen)).cached() as points:
         yield CustomerBase(points, encoder, usable, total - usable, fingerprint)
 
 

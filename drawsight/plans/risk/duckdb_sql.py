@@ -82,7 +82,8 @@ FROM levels GROUP BY rule"""
 WORST_BAND_REPORT = f"""
 WITH levels AS (
     SELECT CAST(band AS VARCHAR) AS level,
-           count(*) FILTER (label = band AND worst = band) AS tp, count(*) FILTER (label <> band AND worst = band) AS fp,
+           count(*) FILTER (label = band AND worst = band) AS tp,
+           count(*) FILTER (label <> band AND worst = band) AS fp,
            count(*) FILTER (label = band AND worst <> band) AS fn,
            count(*) FILTER (label <> band AND worst <> band) AS tn, tp + fn AS support,
            coalesce(tp / nullif(tp + fp, 0), 0) AS "precision", coalesce(tp / nullif(support, 0), 0) AS recall,

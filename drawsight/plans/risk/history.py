@@ -15,9 +15,9 @@ from drawsight.functions.clock import day_of
 from drawsight.functions.numbers import or_zero, ratio
 from drawsight.functions.randomness import record_id
 from drawsight.functions.text import whole_number
+from drawsight.operators.joins import KeySpread, salted_join
 from drawsight.operators.ordered import OrderedGroups, rank_within
 from drawsight.operators.sampling import number_block
-from drawsight.operators.skew import KeySpread, salted_join
 from drawsight.plans.risk.levels import ALERT_STREAK, is_severe, level_name
 from drawsight.sources.catalog import SCORINGS
 from drawsight.sources.keyed import KeyedTable
@@ -74,8 +74,9 @@ def next_scorings(scored: DataFrame, history: DataFrame, model: Row, clock: date
     continues from the scorings before it, not from its own.
     """
     now = F.lit(f"{clock:%Y-%m-%d %H:%M:%S}")
-    scorings = scored.select("id", "account", "provinceid", "provincename", level_name(F.col("level")).alias("prediction"))
-    scorings = scorings.withColumn("result_uuid", record_id("scoring", now, "id", "account"))
+    scorings = scored.select("id", "account", "provinceid", "provincename", "level").withColumns(
+        {"prediction": level_name(F.col("level")), "result_uuid": record_id("scoring", now, "id", "account")}
+    )
     same_time = history.where(F.col("preds_time") == now).join(scorings, "result_uuid", "left_anti")
     earlier = history.where(F.col("preds_time") != now).unionByName(same_time)
     # Stored first, because the caller goes on to append to the history.

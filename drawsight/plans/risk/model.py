@@ -8,13 +8,13 @@ from typing import NamedTuple
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawsight.functions.numbers import finite_or_zero
 from drawsight.functions.randomness import Dice
-from drawsight.operators import metrics
+from drawsight.operators import metrics, vocabulary
+from drawsight.operators.encoding import scaled, span
 from drawsight.plans.risk.levels import LEVELS, has_level
 from drawsight.sources.catalog import METRICS
 from drawsight.workspace import cached, materialize, side_by_side
@@ -24,6 +24,8 @@ HELD_OUT_SHARE = 0.3
 SPLIT_BINS = 32
 MAX_GENDERS = 100_000
 
+_NUMBER_COLUMNS = {f"_{feature}": feature for feature in FEATURES if feature != "gender"}
+
 
 class Forest(NamedTuple):
     """The size of a random forest."""
@@ -76,15 +78,19 @@ def known_genders(model: PipelineModel) -> list[str]:
 
 
 def feature_table(labelled: DataFrame) -> DataFrame:
-    """What the forest would see of each row: every feature scaled from 0 to 1, or 0.5 if it never varies."""
-    rows = _with_numbers(labelled)
-    encoded = _fit_encoder(rows).transform(rows).withColumn("scaled", vector_to_array("features"))
-    return encoded.select(
-        "id",
-        "label",
-        F.col("_gender").cast("int").alias("gender_index"),
-        *[F.col("scaled")[index].alias(feature) for index, feature in enumerate(FEATURES)],
-    )
+    """What the forest would see of each row: every feature scaled from 0 to 1, or 0.5 if it never varies.
+
+    It equals the output of the pipeline's first stages, without packing each row into a vector and out again.
+    """
+    counts = vocabulary.value_counts(labelled, ["gender"])
+    # Counting null as the rarest value gives it the rank after the last.
+    counts = counts.withColumn("row_count", F.when(F.isnull("value"), 0).otherwise(F.col("row_count")))
+    ranks = vocabulary.with_frequency_ranks(counts).withColumnRenamed("frequency_rank", "slot")
+    rows = _with_numbers(vocabulary.replace_by_slots(labelled, ranks, ["gender"]))
+    rows = rows.withColumn("_gender", F.col("gender").cast("double"))
+    ranges = rows.agg(*[span(F.col(f"_{feature}")) for feature in FEATURES]).first()
+    features = [scaled(f"_{name}", *ends, constant=0.5).alias(name) for name, ends in zip(FEATURES, ranges)]
+    return rows.select("id", "label", F.col("gender").alias("gender_index"), *features)
 
 
 def compare_forests(labelled: DataFrame, seed: int, forests: Sequence[Forest]) -> tuple[DataFrame, PipelineModel]:
@@ -114,9 +120,6 @@ def compare_forests(labelled: DataFrame, seed: int, forests: Sequence[Forest]) -
     return comparison, models[list(forests).index(Forest(*winner))]
 
 
-_NUMBER_COLUMNS = {f"_{feature}": feature for feature in FEATURES if feature != "gender"}
-
-
 def _with_numbers(accounts: DataFrame) -> DataFrame:
     return accounts.withColumns({name: finite_or_zero(F.col(feature)) for name, feature in _NUMBER_COLUMNS.items()})
 

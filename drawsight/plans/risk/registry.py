@@ -108,7 +108,8 @@ def newest_in_database(spark: SparkSession, registry: DatabaseTable) -> DataFram
 def renumber(registry: DataFrame) -> DataFrame:
     """Every run's correct ``serial`` and ``new_number``, and whether the stored number differs."""
     one_day = Window.partitionBy("model_type", "run_date").orderBy("start_time", "model_record_uuid")
-    numbered = registry.withColumn("run_date", F.to_date("start_time")).withColumn("serial", F.row_number().over(one_day))
+    dated = registry.withColumn("run_date", F.to_date("start_time"))
+    numbered = dated.withColumn("serial", F.row_number().over(one_day))
     number = _model_number(F.substring_index("modelnumber", NUMBER_SEPARATOR, 1), F.col("run_date"), F.col("serial"))
     return numbered.select(
         "model_record_uuid",

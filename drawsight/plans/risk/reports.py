@@ -11,8 +11,8 @@ from drawsight.functions.arrays import constant_array
 from drawsight.functions.clock import day_of
 from drawsight.functions.numbers import ratio
 from drawsight.functions.randomness import record_id
+from drawsight.operators.joins import KeySpread, fits_broadcast, salted_join
 from drawsight.operators.ordered import rank_within
-from drawsight.operators.skew import KeySpread, salted_join
 from drawsight.plans.risk.history import latest_scorings
 from drawsight.plans.risk.levels import LEVEL_NAMES, in_alert, is_severe
 from drawsight.plans.risk.registry import terms_of_office
@@ -20,7 +20,6 @@ from drawsight.workspace import materialize
 
 LEVEL_COLUMNS = ("normalnum", "mildlynum", "moderatenum", "heavynum")
 MAX_REPORT_DAYS = 100_000
-MAX_BROADCAST_MODELS = 100_000
 # Sketches of 2^14 registers count distinct accounts with a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -119,7 +118,7 @@ def model_usage(history: DataFrame, registry: DataFrame) -> DataFrame:
     """
     scorings = history.select("result_uuid", "model_uuid", "account", "preds_time", "prediction").distinct()
     terms = terms_of_office(registry).withColumn("registered", F.lit(True))
-    if registry.count() <= MAX_BROADCAST_MODELS:
+    if fits_broadcast(registry):
         scorings = scorings.join(F.broadcast(terms), "model_uuid", "left")
     else:
         scorings = salted_join(scorings, terms, KeySpread.of(history, ["model_uuid"]), how="left")

@@ -60,14 +60,14 @@ def load_sales_files(spark: SparkSession, inbox: str, target: str) -> DataFrame:
     """
 
     def store(rows: DataFrame, load: int) -> None:
-        judged = rows.withColumn("verdict", _verdict())
+        checked = rows.withColumn("verdict", _verdict())
         accepted = F.col("verdict") == ACCEPTED
         folders = {
             "area": F.when(accepted, ACCEPTED).otherwise(QUARANTINE),
             "game": F.when(accepted, F.url_encode("gameid")).otherwise("any"),
             "load": F.lit(load),
         }
-        writer = judged.withColumns(folders).write.partitionBy(*folders)
+        writer = checked.withColumns(folders).write.partitionBy(*folders)
         writer.option("partitionOverwriteMode", "dynamic").parquet(target, mode="overwrite")
 
     delivered = spark.readStream.options(**CSV_DIALECT).csv(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from drawsight.functions.numbers import or_zero, ratio, total
 from drawsight.functions.text import matches
+from drawsight.operators.joins import as_lookup
 from drawsight.operators.series import Series
 from drawsight.workspace import materialize
 
@@ -56,7 +57,7 @@ def lag_features(totals: DataFrame, lags: int) -> DataFrame:
     counts those lags.
     """
     totals = materialize(totals.select(*TOTAL_KEY, "amount"))
-    calendar = draw_calendar(totals)
+    calendar = as_lookup(draw_calendar(totals))
     in_time = Window.partitionBy(*SERIES_KEY).orderBy("place")
     placed = totals.join(calendar, ["gameid", "drawnum"]).select(
         *SERIES_KEY,
@@ -96,7 +97,8 @@ def coverage(totals: DataFrame) -> DataFrame:
     """Each series' span, the calendar draws it has and lacks, and how far it lags behind its game."""
     totals = materialize(totals.select(*TOTAL_KEY))
     skipped = F.col("place") - F.lag("place").over(Window.partitionBy(*SERIES_KEY).orderBy("place")) - 1
-    placed = totals.join(draw_calendar(totals), ["gameid", "drawnum"]).withColumn("gap", or_zero(skipped))
+    calendar = as_lookup(draw_calendar(totals))
+    placed = totals.join(calendar, ["gameid", "drawnum"]).withColumn("gap", or_zero(skipped))
     return placed.groupBy(*SERIES_KEY).agg(
         F.min("drawnum").alias("first_draw"),
         F.max("drawnum").alias("last_draw"),

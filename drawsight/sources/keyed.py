@@ -16,6 +16,11 @@ from drawsight.sources.tables import literal_table, read_back
 _COPIES_KEPT = 3
 
 
+def applied_changes(spark: SparkSession, path: str) -> list[list[str]]:
+    """The copy and the name of each change of a keyed table, oldest first. The last copy is the table."""
+    return [name.split(".", 1) for name in files.list_names(spark, f"{path}/_applied")]
+
+
 class KeyedTable:
     """A table that one writer updates by named changes, each of which takes effect exactly once.
 
@@ -27,7 +32,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, table: Table) -> None:
         self.spark, self.path, self.table = spark, path, table
-        markers = [name.split(".", 1) for name in files.list_names(spark, f"{path}/_applied")]
+        markers = applied_changes(spark, path)
         self._current = markers[-1][0] if markers else None
         self._applied = {change for _, change in markers}
         self._written: list[str] = []

@@ -24,7 +24,8 @@ def label_behaviour(spark: SparkSession, inbox: Inbox, profiles: Location, targe
     """Label behaviour records by their worst metric, and add the province of each matching profile."""
     known = read_table(spark, profiles, PROFILES.only(*PAIR_KEY, "provincename")).withColumn("found", F.lit(True))
     labelled = label_by_worst_metric(inbox.read(spark, BEHAVIOUR)).join(known, PAIR_KEY, "left")
-    return inbox.append(labelled.select("account", F.isnotnull("found").alias("matched"), "provincename", "label"), target)
+    matched = F.isnotnull("found").alias("matched")
+    return inbox.append(labelled.select("account", matched, "provincename", "label"), target)
 
 
 def score_behaviour(spark: SparkSession, inbox: Inbox, model: str, target: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawsight.operators.skew import KeySpread, salted_join
+from drawsight.operators.joins import KeySpread, salted_join
 from drawsight.plans.risk.history import SCORING_ORDER, first_deliveries, latest
 from drawsight.plans.risk.levels import in_alert, is_severe
 from drawsight.plans.risk.reports import LEVEL_COLUMNS, daily_counts, located
@@ -86,7 +86,8 @@ def _open_runs(scorings: DataFrame) -> DataFrame:
 
 
 def _streaks(stored: DataFrame, new_scorings: DataFrame, open_runs: DataFrame) -> DataFrame:
-    counts = stored.select("account", "scorings").unionByName(new_scorings.select("account", F.lit(1).alias("scorings")))
+    added = new_scorings.select("account", F.lit(1).alias("scorings"))
+    counts = stored.select("account", "scorings").unionByName(added)
     per_account = open_runs.unionByName(counts, allowMissingColumns=True).groupBy("account").agg(
         F.sum("scorings").alias("scorings"), latest("prediction"), F.count_if(is_severe()).alias("streak")
     )

@@ -13,7 +13,7 @@ from drawsight.sources import catalog
 from tests.helpers import store
 
 DRAWS = [*range(2016149, 2016154), *range(2017040, 2017067)]
-ODD_NAMES = [None, "", " ", "a ", "A", 'say "hi", \\', "two\nlines", "😀", "￮", "a=b/c"]
+ODD_NAMES = [None, "", " ", "a ", "A", 'say "hi", \\', "two\nlines", "😀", "\uffee", "a=b/c"]
 
 # Totals as a function of the draw's place, for series that trip up statistics.
 SHAPES = {
@@ -77,7 +77,8 @@ def draw_sales(rng):
 
     games = [("10001", "双色球"), ("10003", "七乐彩")]
     odd_games = [(None, "双色球"), ("10001", None), ("010", "七乐彩"), ("", "双色球 "), ("游戏/1 ", "x' OR '1'='1")]
-    odd_draws = [None, "", "NA", " 2017052", "2017052\n", "２０１７０５２", "170510065", "170510066", "0000007", "+201705"]
+    odd_draws = [None, "", "NA", " 2017052", "2017052\n", "２０１７０５２", "+201705"]
+    odd_draws += ["170510065", "170510066", "0000007"]
     noisy = [
         report(
             mostly(rng, rng.choice(["首都", "首都", "甲市", "乙市"]), ODD_NAMES, 0.3),
@@ -122,7 +123,8 @@ def account(rng):
         "citytype": mostly(rng, "一线", [None, "二线"], 0.2),
     }
     for metric, cuts in CUTS.items():
-        row[metric] = mostly(rng, rng.uniform(0, cuts[0]), [None, math.nan, math.inf, -math.inf, *map(float, cuts)], 0.2)
+        odd_values = [None, math.nan, math.inf, -math.inf, *map(float, cuts)]
+        row[metric] = mostly(rng, rng.uniform(0, cuts[0]), odd_values, 0.2)
     return row
 
 
@@ -181,6 +183,7 @@ def customers(rng):
 
         numbers = ("income", "stay_time", "bounce_rate", "amount")
         categories = ("job", "address", "payment", "risk")
+        times = ("07:59", "08:00:00", "15:59", "16:00", "24:00", "99")
         return {
             "name": rng.choice(ODD_NAMES),
             "gender": usually(rng.choice("男女"), "未知"),
@@ -189,7 +192,7 @@ def customers(rng):
             "family_size": usually(rng.randrange(1, 4)),
             "kids_num": 2,
             "active_degree": -3.5,
-            "login_time": usually(rng.choice(["07:59", "08:00:00", "15:59", "16:00", "24:00", "99"]), "7:00", "", "０8"),
+            "login_time": usually(rng.choice(times), "7:00", "", "０8"),
             "trade_time": usually(f"{4 * kind:02d}:00"),
             "education": "only one",
             "game_id": usually(rng.choice(["1", "2"])),
@@ -203,16 +206,17 @@ def customers(rng):
 
 
 def activity(rng):
-    odd_numbers = [None, "", "  ", "NA", " NA ", "NaN", "n/a", " 7 ", "12+", "1e3", ".5", "5.", "-2.50", "3\n", "\t4", "１"]
+    odd_numbers = [None, "", "  ", "NA", " NA ", "NaN", "n/a"]
+    odd_numbers += [" 7 ", "12+", "1e3", ".5", "5.", "-2.50", "3\n", "\t4", "１"]
 
     def record():
-        flagged = rng.random() < 0.3
+        flagged, figures = rng.random() < 0.3, catalog.ACTIVITY_FIGURES
         return {
             "course_id": mostly(rng, "course", ODD_NAMES, 0.3),
             "final_cc_cname_di": mostly(rng, "Velania", [None, "NA", "Tarvania"], 0.3),
             "loe_di": mostly(rng, "Degree", [None, "NA", "na", ""], 0.3),
             "gender": mostly(rng, rng.choice("mf"), [None, "M", "o", "m "]),
-            **{name: mostly(rng, str(rng.randrange(3) + 3 * flagged), odd_numbers) for name in catalog.ACTIVITY_FIGURES},
+            **{name: mostly(rng, str(rng.randrange(3) + 3 * flagged), odd_numbers) for name in figures},
             "nforum_posts": rng.choice([None, "none"]),
             "incomplete_flag": rng.choice(["1", " 1", "1.0", "01"] if flagged else [None, "0", "2", "NA", "1+"]),
         }
@@ -223,8 +227,8 @@ def activity(rng):
 
 
 def members(rng):
-    times = [None, 0, -5, 1_400_000_000, 1_600_000_000]
-    return [{"id": index, "registertime": rng.choice(times), "tokenid": rng.choice([None, "", "t"])} for index in range(60)]
+    times, tokens = [None, 0, -5, 1_400_000_000, 1_600_000_000], [None, "", "t"]
+    return [{"id": index, "registertime": rng.choice(times), "tokenid": rng.choice(tokens)} for index in range(60)]
 
 
 def trades(rng):
@@ -249,11 +253,12 @@ def trades(rng):
 
 def file_lines(rng):
     account_lines = [
-        *("﻿1|192.0.2.1|000|t", "", " ", "id|ip|phone|tokenid", "7|||t", "7|a|b|", "7|a|b", "7|a|b|c|", "|||"),
+        *("\ufeff1|192.0.2.1|000|t", "", " ", "id|ip|phone|tokenid", "7|||t", "7|a|b|", "7|a|b", "7|a|b|c|", "|||"),
         *('8|"a|b"|t', "007| a | b | t ", "1" * 18 + "|a|b|t", "1" * 19 + "|a|b|t", "9|a\nb|c|t", "9|a\rb|c|t"),
     ]
     prose = ["", "，、： ,", "a,b", "字", "é,é", "甲乙，丙、丁：戊 己,庚。辛:壬\t癸　子", "😀 |", "长，" * 300]
-    lines = [*(("accounts", line) for line in account_lines), *(("phrases", line) for line in prose), ("phrases ", "别的")]
+    lines = [*(("accounts", line) for line in account_lines), *(("phrases", line) for line in prose)]
+    lines.append(("phrases ", "别的"))
     return [
         {"line_id": index, "file_name": name, "line_text": text}
         for index, (name, text) in enumerate(with_copies(rng, lines))

@@ -6,9 +6,9 @@ import uuid
 import pytest
 
 from drawsight import cli
-from drawsight.sources.catalog import DRAW_SALES, PROFILES
+from drawsight.sources.catalog import DRAW_SALES, PROFILES, SCORINGS
 from drawsight.sources.tables import load
-from tests.helpers import store, stored_records, tuples
+from tests.helpers import in_order, store, stored_records, tuples
 
 
 @pytest.mark.parametrize("command", [[], *([name] for name in cli.commands())], ids=str)
@@ -40,3 +40,24 @@ def test_a_table_goes_to_a_database_and_is_queried_there(spark, small_dir, tmp_p
     cli.main(["sql", *question, "--tables", f"people={table}", "--save", str(tmp_path / "women"), *access], spark)
     expected = load(spark, small_dir, PROFILES).where("gender = '女'")
     assert tuples(spark.read.parquet(str(tmp_path / "women"))) == tuples(expected)
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "options", "repeats"),
+    [
+        ("merge-sales-delivery", DRAW_SALES, ["--delivery", "1"], 1),
+        ("refresh-stored-forecasts", DRAW_SALES, ["--draws", "2017053", "--run", "monday"], 1),
+        ("archive-delivery", SCORINGS, ["--delivery", "1"], 1),
+        ("update-statuses", SCORINGS, ["--delivery", "1"], 1),
+        ("report-provinces", SCORINGS, ["--run-date", "2017-06-10"], 1),
+        ("append-table", PROFILES, [], 2),
+    ],
+)
+def test_only_a_plain_append_repeats_rows_on_a_rerun(spark, small_dir, tmp_path, command, table, options, repeats):
+    source = ["--history" if command == "report-provinces" else "--source", table.path(small_dir)]
+    results = []
+    for run in ("first", "second"):
+        saved = str(tmp_path / run)
+        cli.main([command, *source, "--target", str(tmp_path / "target"), *options, "--save", saved], spark)
+        results.append(tuples(spark.read.parquet(saved)))
+    assert results[0] and results[1] == in_order(results[0] * repeats)

@@ -89,7 +89,8 @@ def test_held_out_labels_do_not_reach_the_models(spark, odd_dir):
 
 def labelled_points(spark, places, labels):
     rows = [(index, *place, int(label)) for index, (place, label) in enumerate(zip(places, labels))]
-    return Points.from_columns(literal_table(spark, rows, columns(id=BIGINT, x=DOUBLE, y=DOUBLE, label=INT)), ["x", "y"])
+    schema = columns(id=BIGINT, x=DOUBLE, y=DOUBLE, label=INT)
+    return Points.from_columns(literal_table(spark, rows, schema), ["x", "y"])
 
 
 def test_the_kernel_separates_concentric_rings(spark):
@@ -126,7 +127,7 @@ def as_line(*fields):
     return "|".join("" if field is None else str(field) for field in fields)
 
 
-def test_account_lines_are_judged_by_the_first_fault(spark, tmp_path):
+def test_account_lines_get_the_verdict_of_their_first_fault(spark, tmp_path):
     # Made-up account lines, most of them deliberately broken.
     expected = [
         ("007| a ||t", "accepted", 7, " a ", None, "t"),
@@ -153,10 +154,12 @@ def test_registrations_are_uniform_and_repeated_lines_draw_separately(spark, tmp
     assert all(re.fullmatch(pattern, device) for device in devices)
     assert_counts_near(Counter(int(device[:4]) for device in devices), dict.fromkeys(range(2000, 2017), 400))
     for position in (14, 21, 22, 61):
-        assert_counts_near(Counter(int(device[position], 36) for device in devices), dict.fromkeys(range(36), 6_800 / 36))
+        characters = Counter(int(device[position], 36) for device in devices)
+        assert_counts_near(characters, dict.fromkeys(range(36), 6_800 / 36))
     first, last = feeds.REGISTRATION_TIMES
     assert [datetime.fromtimestamp(time, UTC).year for time in (first, last)] == [1996, 2016]
-    assert_counts_near(Counter(10 * (time - first) // (last - first + 1) for time in times), dict.fromkeys(range(10), 680))
+    tenths = Counter(10 * (time - first) // (last - first + 1) for time in times)
+    assert_counts_near(tenths, dict.fromkeys(range(10), 680))
     assert written_lines(tmp_path / "feed") == sorted(as_line(time, device, text) for text, time, device, _ in feed)
 
 
@@ -178,14 +181,16 @@ def test_a_phrase_is_as_likely_as_drawing_its_line_and_then_its_piece(spark):
     texts = ["甲", "甲", "乙，丙", "丁,,x,", "", "a b"]
     lines, members = make(spark, FILE_LINES, [{"line_text": text} for text in texts]), spark.range(26_000)
     feed = feeds.texts(members.withColumn("tokenid", F.lit("t")), lines, seed=1)
-    assert_counts_near(dict(feed.groupBy("phrase").count().collect()), {"甲": 16_000, "乙": 4_000, "丙": 4_000, "丁": 2_000})
+    drawn = dict(feed.groupBy("phrase").count().collect())
+    assert_counts_near(drawn, {"甲": 16_000, "乙": 4_000, "丙": 4_000, "丁": 2_000})
 
 
 @pytest.mark.parametrize("file_name", ["phrases", "no such file"])
 def test_every_member_gets_one_text(spark, odd_dir, tmp_path, file_name):
     members = stored_records(odd_dir, MEMBERS)
+    sources = MEMBERS.path(odd_dir), FILE_LINES.path(odd_dir)
     for _ in range(2):
-        feed = tuples(jobs.text_feed(spark, MEMBERS.path(odd_dir), FILE_LINES.path(odd_dir), str(tmp_path), 1, file_name))
+        feed = tuples(jobs.text_feed(spark, *sources, str(tmp_path), 1, file_name))
     assert sorted(row[0] for row in feed) == list(range(len(members)))
     assert {row[1:3] for row in feed} == {(member["id"], member["tokenid"]) for member in members}
     assert {row[3] is None for row in feed} == {file_name != "phrases"}

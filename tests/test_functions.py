@@ -35,11 +35,13 @@ def test_unknown_levels_are_named_severe(spark):
 
 def test_only_plain_decimal_numbers_are_numbers(spark):
     assert evaluate(spark, text.decimal_number, ["3", " -2.50 ", "007"]) == [3, -2.5, 7]
-    assert set(evaluate(spark, text.decimal_number, [None, "", " ", "NA", "NaN", "1e3", "12+", "3\n", "\t3", "３"])) == {None}
+    others = [None, "", " ", "NA", "NaN", "1e3", "12+", "3\n", "\t3", "３"]
+    assert set(evaluate(spark, text.decimal_number, others)) == {None}
 
 
 def test_whole_numbers_have_at_most_18_digits(spark):
-    assert evaluate(spark, text.whole_number, ["007", "9" * 18, "1" * 19, "1 ", "-1"]) == [7, 10**18 - 1, None, None, None]
+    assert evaluate(spark, text.whole_number, ["007", "9" * 18]) == [7, 10**18 - 1]
+    assert set(evaluate(spark, text.whole_number, ["1" * 19, "1 ", "-1"])) == {None}
 
 
 def test_day_parts(spark):

@@ -24,7 +24,8 @@ from tests.helpers import assert_same_rows, records, stored_records, tuples
 
 def as_profile(row):
     """The row with numbers for the two-valued fields and parts of the day for times, or None if it is unusable."""
-    row = row | {"gender": {"男": 0, "女": 1}.get(row["gender"]), "marriage": {"已婚": 0, "未婚": 1}.get(row["marriage"])}
+    gender, marriage = {"男": 0, "女": 1}.get(row["gender"]), {"已婚": 0, "未婚": 1}.get(row["marriage"])
+    row = row | {"gender": gender, "marriage": marriage}
     for name in TIMES:
         hour = re.match("[0-9]{2}", row[name] or "")
         row[name] = hour and ["00-07", "08-15", "other"][min(2, int(hour[0]) // 8)]
@@ -112,7 +113,8 @@ def test_segments_are_good_and_their_centres_are_appended_once(spark, base, tmp_
 
     (written,) = (tmp_path / "centres_k5.csv").glob("*/*.csv")
     ages = np.array([row["age"] for row in base.rows])
-    assert np.loadtxt(written, delimiter=",")[:, 1] == pytest.approx([ages[segments == s].mean() for s in range(5)], abs=1)
+    mean_ages = [ages[segments == segment].mean() for segment in range(5)]
+    assert np.loadtxt(written, delimiter=",")[:, 1] == pytest.approx(mean_ages, abs=1)
     (quality,) = (tmp_path / "quality").glob("*.json")
     assert json.loads(quality.read_text()) == {"usable_rows": len(base.rows), "unusable_rows": base.unusable}
 
@@ -130,7 +132,8 @@ def test_personas_describe_the_members_of_their_segments(spark, base, tmp_path):
     for persona in personas:
         members = [row for row, segment in zip(base.rows, segments) if segment == persona["segment"]]
         expected = {name: np.mean([row[name] for row in members]) for name in NUMBER_FIELDS}
-        expected |= {name: Counter(sorted(row[name] for row in members)).most_common(1)[0][0] for name in ONE_HOT_FIELDS}
+        for name in ONE_HOT_FIELDS:
+            expected[name] = Counter(sorted(row[name] for row in members)).most_common(1)[0][0]
         expected["gender"] = "男" if expected["gender"] < 0.5 else "女"
         expected["marriage"] = "未婚" if expected["marriage"] > 0.5 else "已婚"
         assert persona == pytest.approx({"segment": persona["segment"], "members": len(members), **expected})
@@ -175,7 +178,8 @@ def test_silhouettes_of_the_map_match_all_pairs(spark, base, tmp_path):
     for k in range(2, 6):
         segments, rows = by_id(placed, f"segment_k{k}"), [row for row in sweep if row["k"] == k]
         assert {row["segment"]: row["members"] for row in rows} == Counter(segments)
-        assert [row["silhouette"] for row in rows] == [pytest.approx(silhouette_scores(base.plane, segments).mean(), abs=0.005)] * k
+        exact = silhouette_scores(base.plane, segments).mean()
+        assert [row["silhouette"] for row in rows] == pytest.approx([exact] * k, abs=0.005)
 
 
 def test_silhouettes_of_risk_groups_match_all_pairs(spark, base):

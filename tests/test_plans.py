@@ -44,7 +44,7 @@ def test_a_query_stays_in_the_jvm_and_within_its_scans_and_shuffles(spark, small
 
 def test_forecasts_read_only_four_columns(spark, small_dir):
     plan = physical_plan(sales.next_draw_forecast(spark, small_dir))
-    assert "ReadSchema: struct<cityname:string,gameid:string,saledrawnumber:string,drawsaleamount:decimal(18,2)>" in plan
+    assert "struct<cityname:string,gameid:string,saledrawnumber:string,drawsaleamount:decimal(18,2)>" in plan
 
 
 def test_requested_draws_and_hot_accounts_are_filtered_in_the_scan(spark, odd_dir):

@@ -13,7 +13,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from drawsight.plans.risk import duckdb_sql, history, jobs, labels, queries, registry, reports
+from drawsight.plans.risk import duckdb_sql, history, jobs, labels, model, queries, registry, reports
 from drawsight.plans.risk.levels import CUTS, LEVEL_NAMES, LEVELS
 from drawsight.sources import files
 from drawsight.sources.catalog import BEHAVIOUR, LABELLED_ACCOUNTS, METRICS, PROFILES, REGISTRY, SCORINGS
@@ -144,6 +144,17 @@ def test_held_out_labels_do_not_reach_the_model_and_only_a_saved_model_is_regist
     assert tuples(jobs.train_model(*arguments).predictions.drop("label")) == tuples(expected.drop("label"))
 
 
+def test_the_feature_table_uses_the_index_and_ranges_of_the_pipeline(spark, odd_dir):
+    labelled = load(spark, odd_dir, LABELLED_ACCOUNTS).where(F.col("label").isin(*LEVELS))
+    fitted, table = model.fit(labelled, seed=1), {row["id"]: row for row in records(model.feature_table(labelled))}
+    genders, scaler = [*model.known_genders(fitted), None], fitted.stages[2]
+    for row in records(labelled):
+        values = np.array([(row | {"gender": genders.index(row["gender"])})[name] for name in model.FEATURES], float)
+        shares = np.array([table[row["id"]][name] for name in model.FEATURES])
+        restored = scaler.originalMin.toArray() + shares * (scaler.originalMax - scaler.originalMin).toArray()
+        assert restored == pytest.approx(np.nan_to_num(values, posinf=0, neginf=0), abs=1e-9)
+
+
 def test_a_model_never_replaces_a_folder_of_something_else(spark, trained, tmp_path):
     (tmp_path / "notes.txt").write_text("precious")
     with pytest.raises(FileExistsError):
@@ -198,7 +209,10 @@ def test_scoring_without_a_usable_model_fails_clearly(spark, small_dir, tmp_path
 
 @pytest.mark.parametrize(("earlier", "serial"), [(9, "010"), (999, "1000")])
 def test_a_run_is_registered_once_with_the_next_serial(spark, tmp_path, earlier, serial):
-    others = [{"model_type": "分类模型 ", "start_time": NIGHT}, {"model_type": "分类模型", "start_time": datetime(2017, 6, 12)}]
+    others = [
+        {"model_type": "分类模型 ", "start_time": NIGHT},
+        {"model_type": "分类模型", "start_time": datetime(2017, 6, 12)},
+    ]
     same_day = [{"model_type": "分类模型", "start_time": datetime(2017, 6, 11)}] * earlier
     replace_table(make(spark, REGISTRY, others + same_day), str(tmp_path), REGISTRY)
     for _ in range(2):
@@ -272,11 +286,13 @@ def test_overlapping_deliveries_are_archived_once_in_a_folder_per_day(spark, tmp
 
 
 def test_a_late_scoring_is_counted_but_does_not_replace_a_newer_one(spark, tmp_path):
-    newest, late = scoring("a", "1", "2017-06-09", MILD), [scoring("z", "1", "2017-06-01"), scoring("y", "2", "2017-06-01")]
+    newest = scoring("a", "1", "2017-06-09", MILD)
+    late = [scoring("z", "1", "2017-06-01"), scoring("y", "2", "2017-06-01")]
     history.update_account_status(make(spark, SCORINGS, [newest, newest]), str(tmp_path), 1)
     for _ in range(2):
         stored = history.update_account_status(make(spark, SCORINGS, late), str(tmp_path), 2)
-        assert tuples(stored.select("account", "prediction", "delivery", "scorings")) == [("1", MILD, 1, 2), ("2", SEVERE, 2, 1)]
+        found = tuples(stored.select("account", "prediction", "delivery", "scorings"))
+        assert found == [("1", MILD, 1, 2), ("2", SEVERE, 2, 1)]
 
 
 def test_the_report_keeps_one_row_per_date_and_province(spark, odd_dir, tmp_path):

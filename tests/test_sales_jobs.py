@@ -134,7 +134,8 @@ def test_csv_rows_are_stored_or_quarantined_exactly_once(spark, tmp_path):
     # Made-up reports, most of them deliberately broken.
     good = '1,p,1," a,""b""\n ",10001,g,2017001,1.50,1,2017-01-01 20:00:00'
     broken = ["1,p,1,,10001,g,2017001,2,1,", "1,p,1,c,,g,2017001,3,1,", "1,p,1,c,10001,g,NA,4,1,"]
-    deliver(inbox, "a.csv", good, good, *broken, "1,p,1,c,10001,g,2017001,much,1,", "1,p,1,c,10001,g,2017001,5,1,,extra")
+    unreadable = ["1,p,1,c,10001,g,2017001,much,1,", "1,p,1,c,10001,g,2017001,5,1,,extra"]
+    deliver(inbox, "a.csv", good, good, *broken, *unreadable)
     expected = [
         ("", "no_game", 1, 3),
         ("10001", "accepted", 2, 3),

@@ -13,6 +13,7 @@ from drawsight import workspace
 from drawsight.functions.text import joined
 from drawsight.sources import exports, files, tables
 from drawsight.sources.jdbc import Database, DatabaseTable
+from drawsight.sources.jobs import list_copies
 from drawsight.sources.keyed import KeyedTable
 from drawsight.sources.schema import BIGINT, STRING, SchemaError, Table, columns
 from tests.helpers import in_order, physical_plan, tuples
@@ -116,7 +117,8 @@ def test_folder_names_come_back_as_the_text_they_were(spark, tmp_path):
 
 
 def test_replacing_some_folders_keeps_the_others(spark, tmp_path):
-    tables.replace_partitions(notes(spark, (1, "a", "old"), (2, "b", "old"), (3, "b", "old")), str(tmp_path), DAILY_NOTES)
+    old = notes(spark, (1, "a", "old"), (2, "b", "old"), (3, "b", "old"))
+    tables.replace_partitions(old, str(tmp_path), DAILY_NOTES)
     stored = tables.replace_partitions(notes(spark, (4, "b", "new")), str(tmp_path), DAILY_NOTES)
     assert tuples(stored) == [(1, "a", "old"), (4, "b", "new")]
 
@@ -174,7 +176,9 @@ def test_a_writer_discards_only_its_own_outdated_copies(spark, tmp_path):
     for number in range(1, 6):
         table.upsert(str(number), notes(spark, (number, "a", "")))
     assert [int(name.split("-")[0]) for name in files.list_names(spark, str(tmp_path))] == [1, 4, 5, 6]
-    assert table.read().count() == 6
+    *outdated, (current, state) = tuples(list_copies(spark, str(tmp_path)))
+    assert [state for _, state in outdated] == ["outdated"] * 3
+    assert state == "current" and spark.read.parquet(current).count() == 6
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):

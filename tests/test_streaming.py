@@ -64,8 +64,8 @@ def test_a_late_scoring_lengthens_or_cuts_a_streak(spark, tmp_path):
     sender = Sender(tmp_path, SCORINGS)
 
     def after(**levels):
-        rows = [{"result_uuid": day, "preds_time": day, "prediction": LEVEL_NAMES[level]} for day, level in levels.items()]
-        sender.send([row | {"account": "1"} for row in rows])
+        rows = [{"preds_time": day, "prediction": LEVEL_NAMES[level]} for day, level in levels.items()]
+        sender.send([row | {"account": "1", "result_uuid": row["preds_time"]} for row in rows])
         streaks = scorings.track_streaks(spark, sender.inbox, str(tmp_path / "target"))
         return tuples(streaks.select("scorings", "streak", "alert"))
 
@@ -92,8 +92,9 @@ def test_streamed_labels(spark, odd_dir, tmp_path):
 def test_streamed_risk_levels(spark, odd_dir, tmp_path):
     fitted, saved = model.fit(load(spark, odd_dir, LABELLED_ACCOUNTS), seed=1), str(tmp_path / "model")
     save_pipeline(spark, fitted, saved)
-    expected = model.score(fitted, load(spark, odd_dir, BEHAVIOUR)).select("account", "level", level_name(F.col("level")))
-    assert tuples(run_with_a_stop(spark, inference.score_behaviour, odd_dir, BEHAVIOUR, tmp_path, saved)) == tuples(expected)
+    at_once = model.score(fitted, load(spark, odd_dir, BEHAVIOUR))
+    streamed = run_with_a_stop(spark, inference.score_behaviour, odd_dir, BEHAVIOUR, tmp_path, saved)
+    assert tuples(streamed) == tuples(at_once.select("account", "level", level_name(F.col("level"))))
 
 
 def test_streamed_fraud_scores(spark, odd_dir, tmp_path):
@@ -110,4 +111,5 @@ def test_streamed_segments(spark, odd_dir, tmp_path):
     streamed = run_with_a_stop(spark, inference.assign_customers, odd_dir, CUSTOMERS, tmp_path, saved)
     assert streamed.count() == len(stored_records(odd_dir, CUSTOMERS))
     assert {row[2:] for row in tuples(streamed.where("NOT usable"))} == {(None, None)}
-    assert_same_rows(tuples(streamed.where("usable").drop("usable")), tuples(persona_jobs.segment_customers(*arguments)))
+    at_once = persona_jobs.segment_customers(*arguments)
+    assert_same_rows(tuples(streamed.where("usable").drop("usable")), tuples(at_once))
