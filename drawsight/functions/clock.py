@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,12 @@ def day_of(stamp_text: Column) -> Column:
     return F.substring(stamp_text, 1, 10)
 
 
+def in_period(day: Column, start: date | None, end: date | None) -> Column:
+    """Whether a date, or its ISO text, lies from ``start`` to ``end``. Either end may be open."""
+    after_start = day >= start.isoformat() if start else F.lit(True)
+    return after_start & (day <= end.isoformat()) if end else after_start
+
+
 def parse_stamp(text: Column) -> Column:
     """The time that an exact ``yyyy-MM-dd HH:mm:ss`` names; null for other forms and for 30 February."""
     return F.when(matches(text, _STAMP_PATTERN), text.try_cast("timestamp_ntz"))

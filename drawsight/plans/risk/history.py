@@ -6,8 +6,6 @@ one task: the latest is an aggregate, and sequences use ``OrderedGroups``.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -67,20 +65,21 @@ def account_block(accounts: DataFrame, position: float) -> DataFrame:
     return number_block(accounts, whole_number(F.col("account")), SPOT_CHECK_WIDTH, position)
 
 
-def next_scorings(scored: DataFrame, history: DataFrame, model: Row, clock: datetime) -> DataFrame:
+def next_scorings(scored: DataFrame, history: DataFrame, model: Row, preds_time: str) -> DataFrame:
     """Turn accounts with a predicted ``level`` into scorings that continue each account's severe streak.
 
-    A scoring's id follows from the clock and the row, so a repeated run recognizes what it has stored and
+    A scoring's id follows from the time and the row, so a repeated run recognizes what it has stored and
     continues from the scorings before it, not from its own.
     """
-    now = F.lit(f"{clock:%Y-%m-%d %H:%M:%S}")
+    now = F.lit(preds_time)
     scorings = scored.select("id", "account", "provinceid", "provincename", "level").withColumns(
         {"prediction": level_name(F.col("level")), "result_uuid": record_id("scoring", now, "id", "account")}
     )
-    same_time = history.where(F.col("preds_time") == now).join(scorings, "result_uuid", "left_anti")
-    earlier = history.where(F.col("preds_time") != now).unionByName(same_time)
-    # Stored first, because the caller goes on to append to the history.
-    statuses = materialize(latest_scorings(earlier, "status").select("account", "status"))
+    same_time = history.where(F.col("preds_time") == now)
+    if not same_time.isEmpty():
+        not_own = same_time.join(scorings, "result_uuid", "left_anti")
+        history = history.where(F.col("preds_time") != now).unionByName(not_own)
+    statuses = latest_scorings(history, "status").select("account", "status")
     previous = or_zero("status")
     continued = salted_join(scorings, statuses, KeySpread.of(scored, ["account"]), how="left")
     return continued.select(
@@ -149,14 +148,13 @@ def archive_scorings(scorings: DataFrame, target: str, delivery: int) -> DataFra
 
     Deliveries may overlap. Only the days that a delivery touches are read to find out what is new.
     """
-    dated = scorings.withColumns({"preds_day": day_of(F.col("preds_time")), "delivery": F.lit(delivery)})
-    return append_new(dated.dropDuplicates(list(ARCHIVE.key)), target, ARCHIVE)
+    return _archive(scorings, target, delivery)[0]
 
 
 def first_deliveries(scorings: DataFrame, archive: str, delivery: int) -> DataFrame:
     """Archive a numbered delivery, and return the scorings that no other had brought before, also on a replay."""
-    days = partitions_of(scorings.select(day_of(F.col("preds_time")).alias("preds_day")), "preds_day")
-    return archive_scorings(scorings, archive, delivery).where(days & (F.col("delivery") == delivery))
+    archived, delivered_days = _archive(scorings, archive, delivery)
+    return archived.where(delivered_days & (F.col("delivery") == delivery))
 
 
 def update_account_status(scorings: DataFrame, target: str, delivery: int) -> DataFrame:
@@ -179,3 +177,9 @@ def update_account_status(scorings: DataFrame, target: str, delivery: int) -> Da
 def _in_order(history: DataFrame, *names: str) -> OrderedGroups:
     scorings = history.select("account", *SCORING_ORDER, "prediction", *names)
     return OrderedGroups.of(scorings, "account", SCORING_ORDER).distinct()
+
+
+def _archive(scorings: DataFrame, target: str, delivery: int) -> tuple[DataFrame, Column]:
+    dated = scorings.withColumns({"preds_day": day_of(F.col("preds_time")), "delivery": F.lit(delivery)})
+    days = partitions_of(dated, "preds_day")
+    return append_new(dated.dropDuplicates(list(ARCHIVE.key)), target, ARCHIVE, within=days), days

@@ -1,4 +1,7 @@
-"""The model registry: one row per training run, numbered per model type and day."""
+"""The model registry: one row per training run, numbered per model type and day.
+
+It grows with the number of runs and not with the data, so plain windows over it are safe.
+"""
 
 from __future__ import annotations
 

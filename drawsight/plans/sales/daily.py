@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from drawsight.functions.clock import in_period
 from drawsight.functions.numbers import ratio
 
 SERIES_KEY = ("cityname", "gamename")
@@ -15,7 +16,7 @@ WEEK = 7
 
 def daily_series(day_sales: DataFrame, start: date, days: int) -> DataFrame:
     """Mean sales per city, game and day for ``days`` days from ``start``, beside those of a week earlier."""
-    in_range = day_sales.where((F.col("saletime") >= start) & (F.col("saletime") < F.date_add(F.lit(start), days)))
+    in_range = day_sales.where(in_period(F.col("saletime"), start, start + timedelta(days=days - 1)))
     means = _day_sums(in_range).withColumn("mean_amount", ratio(F.col("amount"), F.col("row_count")))
     return means.select(
         *SERIES_KEY,
@@ -35,11 +36,8 @@ def daily_backtest(day_sales: DataFrame, start: date | None, end: date | None, w
     """
     if window < 2:
         raise ValueError("A drift needs a window of at least two days.")
-    if start:
-        day_sales = day_sales.where(F.col("saletime") >= F.date_sub(F.lit(start), window))
-    if end:
-        day_sales = day_sales.where(F.col("saletime") <= end)
-    values = _day_sums(day_sales).withColumn("true_value", F.expr("amount div row_count"))
+    needed = day_sales.where(in_period(F.col("saletime"), start and start - timedelta(days=window), end))
+    values = _day_sums(needed).withColumn("true_value", F.expr("amount div row_count"))
     before = _days_back(window, 1)
     replayed = values.withColumns(
         {
@@ -47,10 +45,8 @@ def daily_backtest(day_sales: DataFrame, start: date | None, end: date | None, w
             "oldest": F.first("true_value").over(before),
             "newest": F.last("true_value").over(before).cast("decimal(20,0)"),
         }
-    ).where(F.col("days_used") >= 2)
-    if start:
-        replayed = replayed.where(F.col("saletime") >= start)
-    return replayed.select(
+    )
+    return replayed.where((F.col("days_used") >= 2) & in_period(F.col("saletime"), start, end)).select(
         *SERIES_KEY,
         F.col("saletime").alias("forecast_date"),
         "days_used",

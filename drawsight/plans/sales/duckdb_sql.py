@@ -212,6 +212,9 @@ SELECT p.cityname, p.gameid, c.drawnum, CAST(sum(amount) FILTER (p.place = c.pla
 FROM placed p JOIN calendar c ON c.gameid = p.gameid AND c.place >= p.place
 GROUP BY p.cityname, p.gameid, c.drawnum HAVING min(p.drawnum) < c.drawnum"""
 
+CALENDAR_FORECASTS = f"""
+SELECT cityname, gameid, drawnum, s1 + (s1 - s10) / 9 AS forecast, amount, filled FROM ({LAG_FEATURES})"""
+
 FILL_MEANS = """
 WITH sold AS (
     SELECT * FROM drawsalegrandtotal WHERE cityname IS NOT NULL AND drawsaleamount IS NOT NULL

@@ -58,6 +58,11 @@ def next_draw_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_calendar_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past draw's forecast from what was known before it, across year ends, beside the actual."""
+    return forecasts.calendar_forecasts(load(spark, data_dir, DRAW_SALES))
+
+
 def forecast_province_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coming draw per province and game, with its share of the national forecast."""
     return forecasts.province_forecasts(load(spark, data_dir, DRAW_SALES))

@@ -91,17 +91,17 @@ def append_all(rows: DataFrame, target: Location, table: Table) -> DataFrame:
     return _append(table.conform(rows), target, table)
 
 
-def append_new(rows: DataFrame, target: Location, table: Table) -> DataFrame:
+def append_new(rows: DataFrame, target: Location, table: Table, within: Column | None = None) -> DataFrame:
     """Append the rows whose key is not stored yet, and return what is now stored.
 
-    ``rows`` must be unique by the table's key. A rerun adds nothing, and a restart adds only what the
-    stopped run had not committed. Of a partitioned table, only the folders that ``rows`` belong in are read.
+    ``rows`` must be unique by the table's key. A rerun adds nothing, and a restart adds only what the stopped run
+    had not committed. ``within`` is a condition that all ``rows`` meet, such as their date; only stored rows that
+    meet it are compared, so the cost does not grow with the table.
     """
-    spark, rows = rows.sparkSession, table.conform(rows)
-    stored = _read_own(spark, target, table)
-    if stored is not None:
-        if table.partition_by:
-            stored = stored.where(partitions_of(rows, table.partition_by))
+    rows, stored = table.conform(rows), _read_own(rows.sparkSession, target, table)
+    if stored is not None and within is not None:
+        stored = stored.where(within)
+    if stored is not None and not stored.isEmpty():
         rows = rows.join(stored, list(table.key), "left_anti").select(*table.columns)
         if isinstance(target, DatabaseTable):
             # Unlike a list of files, a database table would change under the join while it is written to.
