@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value evaluated once. Within a loop over an array, Spark would repeat it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def count_at_most(ascending: Column, length: int, value: Column) -> Column:
     """How many of the ``length`` sorted elements are at most ``value``, by binary search."""
     strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
@@ -24,8 +29,7 @@ def count_at_most(ascending: Column, length: int, value: Column) -> Column:
 
         return F.aggregate(strides, F.lit(0), advance)
 
-    # Passing the value through a lambda evaluates it once instead of at every step.
-    return F.transform(F.array(value), search)[0]
+    return once(value, search)
 
 
 def decode_one_hot(weights: Column, vocabulary: Sequence[str]) -> Column:

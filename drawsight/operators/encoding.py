@@ -48,15 +48,17 @@ class Encoder:
     def encode(self, rows: DataFrame, key: str = "id") -> Points:
         """Rows of a table or a stream as points. An unseen value sets none of its category's coordinates."""
         width, positions = len(self.features), self.positions
+        blocks = [{"values": values, "slots": [width, *positions[name]]} for name, values in self.vocabularies.items()]
 
-        def slot(name: str) -> Column:
-            values = self.vocabularies[name]
-            place_of_null = F.lit(1 if None in values else 0)
-            place = F.coalesce(F.array_position(constant_array(values, "string"), F.col(name)), place_of_null)
-            return F.get(constant_array([width, *positions[name]], "int"), place.cast("int"))
+        def slot(value: Column, block: Column) -> Column:
+            place_of_null = F.isnull(F.get(block["values"], 0)).cast("bigint")
+            place = F.coalesce(F.array_position(block["values"], value), place_of_null)
+            return F.get(block["slots"], place.cast("int"))
 
         numbers = [F.coalesce(scaled(name, *ends), F.lit(0.0)) for name, ends in self.ranges.items()]
-        stored = {NUMBERS: F.array(*numbers), SLOTS: F.array(*map(slot, self.vocabularies))}
+        # One loop over the categories; an expression for each would make a method too long for the JVM to compile.
+        lookups = constant_array(blocks, "struct<values:array<string>,slots:array<int>>")
+        stored = {NUMBERS: F.array(*numbers), SLOTS: F.zip_with(F.array(*self.vocabularies), lookups, slot)}
         return Points(rows.withColumns(stored), width, key)
 
     def value_number(self, category: str) -> Column:

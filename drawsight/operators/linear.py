@@ -23,9 +23,9 @@ MAX_PASSES = 200
 LANDMARKS = 400
 # The hinge loss has a corner, which Newton's method cannot take; it is smoothed over this width.
 HINGE_SOFTNESS = 0.1
+# The number of rows and the softness of each easier problem that is solved first.
 _WARM_UPS = ((5_000, 1.0), (5_000, 0.4), (50_000, 0.2), (250_000, HINGE_SOFTNESS), (10_000_000, HINGE_SOFTNESS))
 _JITTER = 1e-8
-_NEGLIGIBLE_BEND = 1e-6
 
 
 @dataclass(frozen=True)
@@ -70,12 +70,12 @@ class KernelSvm:
 
         # A nearly sharp hinge is only tractable close to the optimum. Softer ones on growing samples lead there
         # cheaply, so that few passes over all rows remain.
-        problem = _Problem(points, kernels, kernels(landmarks), cost, margin=1.0, softness=HINGE_SOFTNESS)
+        problem = _Problem(points, kernels, kernels(landmarks), cost, margin=1.0, softness=HINGE_SOFTNESS, caution=0.1)
         solution = np.zeros(len(landmarks) + 1)
         for size, softness in _WARM_UPS:
             if size < count or softness > HINGE_SOFTNESS:
                 easier = replace(problem, points=points.sample(size / count, seed, "warm up"), softness=softness)
-                solution = easier.solve(solution, tolerance=0.1)
+                solution = easier.solve(solution, tolerance=0.03)
         solution = problem.solve(solution, tolerance=1e-3)
         return cls(landmarks, solution[:-1], float(solution[-1]))
 
@@ -99,7 +99,11 @@ def _kernel(squared: np.ndarray, features: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Problem:
-    """Minimize w' penalty w / 2 + cost * sum(softness * softplus((margin - signed score) / softness))."""
+    """Minimize w' penalty w / 2 + cost * sum(softness * softplus((margin - signed score) / softness)).
+
+    Away from the margin the loss is almost straight, which tempts Newton's method into huge steps. ``caution`` adds
+    that share of an upper bound on the curvature; it shortens the steps and leaves the optimum where it is.
+    """
 
     points: Points
     features: Callable[[np.ndarray], np.ndarray]
@@ -107,6 +111,7 @@ class _Problem:
     cost: float
     margin: float
     softness: float
+    caution: float = 0.0
 
     def solve(self, weights: np.ndarray, tolerance: float) -> np.ndarray:
         """Take Newton steps, shortening any that does not help, until the relative gain left is within tolerance."""
@@ -124,16 +129,16 @@ class _Problem:
         return weights
 
     def _evaluate(self, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        features, margin, softness = self.features, self.margin, self.softness
+        features, margin, softness, caution = self.features, self.margin, self.softness, self.caution
 
         def sums(matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
             design, signs = np.column_stack([features(matrix), np.ones(len(matrix))]), 2.0 * labels - 1
             shortfall = (margin - signs * (design @ weights)) / softness
             loss = np.logaddexp(0, shortfall)
-            slope, bend = np.exp(shortfall - loss), np.exp(shortfall - 2 * loss) / softness
-            matters = bend > _NEGLIGIBLE_BEND * bend.max()
-            bent = design[matters] * np.sqrt(bend[matters])[:, None]
-            return np.concatenate([[softness * loss.sum()], -(signs * slope) @ design, (bent.T @ bent).ravel()])
+            gradient = -(signs * np.exp(shortfall - loss)) @ design
+            bend = np.exp(shortfall - 2 * loss) + caution / np.maximum(2 * np.abs(shortfall), 4)
+            design *= np.sqrt(bend / softness)[:, None]
+            return np.concatenate([[softness * loss.sum()], gradient, (design.T @ design).ravel()])
 
         size = len(weights)
         totals = self.cost * self.points.total(sums, (1 + size + size * size,), ["label"])

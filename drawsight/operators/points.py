@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawsight import workspace
-from drawsight.functions.arrays import constant_array
+from drawsight.functions.arrays import constant_array, once
 from drawsight.functions.randomness import Dice
 
 NUMBERS, SLOTS = "_numbers", "_slots"
@@ -68,8 +68,8 @@ class Points:
     def vector(self) -> Column:
         """Each point as the vector that Spark ML's estimators take."""
         one_hot = F.slice(F.sequence(F.lit(0), F.lit(self.width)), F.size(NUMBERS) + 1, self.width - F.size(NUMBERS))
-        ones = F.transform(one_hot, lambda position: F.array_contains(SLOTS, position).cast("double"))
-        return array_to_vector(F.concat(NUMBERS, ones))
+        ones = once(F.col(SLOTS), lambda slots: F.transform(one_hot, lambda place: F.array_contains(slots, place)))
+        return array_to_vector(F.concat(NUMBERS, ones.cast("array<double>")))
 
     def apply(self, compute: Callable[[np.ndarray], pa.Array], result_type: str) -> Column:
         """A column that ``compute`` derives from a matrix of points, on a table or a stream."""
