@@ -21,30 +21,30 @@ from drawsight.plans.personas import jobs as persona_jobs
 from drawsight.plans.personas import queries as persona_queries
 from drawsight.plans.risk import jobs as risk_jobs
 from drawsight.plans.risk import queries as risk_queries
+from drawsight.plans.risk.registry import NoModelError
 from drawsight.plans.sales import intake
 from drawsight.plans.sales import jobs as sales_jobs
 from drawsight.plans.sales import queries as sales_queries
 from drawsight.session import build_session
 from drawsight.sources import jobs as table_jobs
 from drawsight.sources.jdbc import Database, DatabaseTable
+from drawsight.sources.schema import SchemaError
 from drawsight.sources.tables import Location
 from drawsight.streaming import inference, sales, scorings
 
-COMMAND_MODULES = (
-    *(sales_jobs, intake, risk_jobs, persona_jobs, fraud_jobs, table_jobs),
-    *(sales, scorings, inference),
-    *(sales_queries, risk_queries, persona_queries, fraud_queries),
-)
+JOB_MODULES = (sales_jobs, intake, risk_jobs, persona_jobs, fraud_jobs, table_jobs)
+STREAM_MODULES = (sales, scorings, inference)
+QUERY_MODULES = (sales_queries, risk_queries, persona_queries, fraud_queries)
 
 _EPILOG = "A table is a Parquet path, or JDBC_URL#TABLE, or JDBC_URL#TABLE:COLUMN to read it in ranges of a column."
 _PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def commands() -> dict[str, Callable]:
-    """The public functions of the command modules that start from a session, by command name."""
+    """The public functions of those modules that start from a session, by command name."""
     return {
         name.replace("_", "-"): function
-        for module in COMMAND_MODULES
+        for module in (*JOB_MODULES, *STREAM_MODULES, *QUERY_MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -74,7 +74,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("drawsight").setLevel(logging.INFO)
     function = commands()[given["command"]]
-    result = function(spark or build_session(), **_values(function, given))
+    values = _values(function, given)
+    try:
+        result = function(spark or build_session(), **values)
+    except (SchemaError, NoModelError, FileExistsError) as refusal:
+        raise SystemExit(f"drawsight: {refusal}") from refusal
     if isinstance(result, DataFrame) and given["save"]:
         result.write.parquet(given["save"])
     elif isinstance(result, DataFrame):

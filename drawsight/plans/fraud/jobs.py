@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawsight.operators import metrics
+from drawsight.operators.sampling import first_rows
 from drawsight.plans.fraud import classifiers, feeds, parsing
+from drawsight.plans.fraud.records import valid_records
 from drawsight.sources.catalog import ACTIVITY, FILE_LINES, MEMBERS, TRADES
 from drawsight.sources.exports import append_lines
 from drawsight.sources.tables import Location, publish, read_table
@@ -20,12 +22,16 @@ from drawsight.workspace import materialize
 PHRASE_FILE = "phrases"
 
 
-def compare_classifiers(spark: SparkSession, source: Location, output: str, seed: int) -> DataFrame:
+def compare_classifiers(
+    spark: SparkSession, source: Location, output: str, seed: int, limit: int | None = None
+) -> DataFrame:
     """Train three classifiers on one split and return their test results.
 
-    The output folder gets that ``comparison`` and a ``classification_report`` with every label's scores.
+    The output folder gets that ``comparison`` and a ``classification_report`` with every label's scores. A quick
+    trial can use just the first ``limit`` valid records.
     """
-    with classifiers.training(read_table(spark, source, ACTIVITY)) as training:
+    records = valid_records(read_table(spark, source, ACTIVITY))
+    with classifiers.training(records if limit is None else first_rows(records, "row_id", limit)) as training:
         counts = materialize(training.confusion_by_model(seed))
     publish(metrics.classification_report(counts, (0, 1), by=["model"]), output, "classification_report")
     summary = metrics.binary_summary(counts, by=["model"])

@@ -16,6 +16,12 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A form of ``path`` that means the same from any working directory."""
+    system, location = locate(spark, path)
+    return path if location.isUriPathAbsolute() else system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)
@@ -42,7 +48,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a new small document, which appears under its name only when it is complete."""
     system, location = locate(spark, path)
     if system.exists(location):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} exists already.")
     _, draft = locate(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:

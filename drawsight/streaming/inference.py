@@ -21,7 +21,10 @@ from drawsight.streaming.runner import Inbox
 
 
 def label_behaviour(spark: SparkSession, inbox: Inbox, profiles: Location, target: str) -> DataFrame:
-    """Label behaviour records by their worst metric, and add the province of each matching profile."""
+    """Label behaviour records by their worst metric, and add the province of each matching profile.
+
+    A stream's keys cannot be measured in advance, but this is a plain join, in which Spark splits a hot key itself.
+    """
     known = read_table(spark, profiles, PROFILES.only(*PAIR_KEY, "provincename")).withColumn("found", F.lit(True))
     labelled = label_by_worst_metric(inbox.read(spark, BEHAVIOUR)).join(known, PAIR_KEY, "left")
     matched = F.isnotnull("found").alias("matched")

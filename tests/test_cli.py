@@ -25,6 +25,12 @@ def test_a_job_takes_lists_and_mappings(spark, small_dir, tmp_path):
     assert tuples(stored) == [(2017060, "10007", "weekly"), (2017061, "10007", "weekly")]
 
 
+def test_the_wrong_table_ends_with_a_plain_message(spark, small_dir, tmp_path):
+    places = ["--source", PROFILES.path(small_dir), "--target", str(tmp_path)]
+    with pytest.raises(SystemExit, match="drawsight: Not a valid daysalegrandtotal table"):
+        cli.main(["backtest-days", *places], spark)
+
+
 def test_a_stream_takes_its_inbox_and_prints_the_table(spark, small_dir, tmp_path, capsys):
     store(tmp_path / "inbox", DRAW_SALES, stored_records(small_dir, DRAW_SALES))
     cli.main(["track-forecasts", "--inbox-path", str(tmp_path / "inbox"), "--target", str(tmp_path / "live")], spark)

@@ -76,6 +76,11 @@ def test_the_comparison_reports_all_three_models(spark, data_dir, tmp_path):
         assert per_label["weighted"]["recall"] == pytest.approx(row["accuracy"])
 
 
+def test_a_trial_comparison_splits_the_first_records(spark, odd_dir, tmp_path):
+    compared = jobs.compare_classifiers(spark, ACTIVITY.path(odd_dir), str(tmp_path), seed=1, limit=101)
+    assert tuples(compared.select("train_rows", "test_rows")) == [(80, 21)] * 3
+
+
 def test_held_out_labels_do_not_reach_the_models(spark, odd_dir):
     def predictions(activity):
         with classifiers.training(activity) as training:

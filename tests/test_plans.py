@@ -47,6 +47,11 @@ def test_forecasts_read_only_four_columns(spark, small_dir):
     assert "struct<cityname:string,gameid:string,saledrawnumber:string,drawsaleamount:decimal(18,2)>" in plan
 
 
+def test_the_join_audit_reads_only_the_keys(spark, small_dir):
+    plan = physical_plan(risk.profile_join_audit(spark, small_dir))
+    assert plan.count("struct<account:string,gender:string,citytype:string>") == 2
+
+
 def test_requested_draws_and_hot_accounts_are_filtered_in_the_scan(spark, odd_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         requested = physical_plan(lookup.answer_requests(load(spark, odd_dir, DRAW_SALES), [("a", "1"), ("b", "2")]))

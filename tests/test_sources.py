@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -139,6 +140,11 @@ def test_exports_append_each_run_once_also_after_a_stop(spark, tmp_path):
     assert [row.value for row in spark.read.text(str(tmp_path)).collect()] == ['1||"a" '] * 2
 
 
+def test_relative_paths_are_made_absolute(spark):
+    assert files.absolute(spark, "/models/") == "/models/"
+    assert files.absolute(spark, "models") == f"file:{Path.cwd()}/models"
+
+
 def test_documents_are_never_overwritten(spark, tmp_path):
     path, document = str(tmp_path / "deep" / "model.json"), {"名": [0.1 + 0.2, None]}
     files.write_json(spark, path, document)

@@ -20,7 +20,15 @@ from drawsight.sources.schema import Table
 from drawsight.sources.tables import load
 from drawsight.streaming import inference, sales, scorings
 from drawsight.streaming.runner import Inbox
-from tests.helpers import assert_matches_sql, assert_same_rows, forget_last_commit, store, stored_records, tuples
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    forget_last_commit,
+    settings,
+    store,
+    stored_records,
+    tuples,
+)
 
 
 class Sender:
@@ -89,6 +97,25 @@ def test_streamed_labels(spark, odd_dir, tmp_path):
     assert_matches_sql(streamed, odd_dir, LOCATED_LABELS)
 
 
+def test_a_hot_account_in_a_stream_is_joined_by_several_tasks(spark, tmp_path):
+    key = {"gender": "男", "citytype": "一线"}
+    sender = Sender(tmp_path, BEHAVIOUR, [key | {"account": str(n % 2 * n)} for n in range(40_000)], parts=8)
+    while sender.parts:
+        sender.send()
+    profiles = store(tmp_path, PROFILES, [key | {"account": str(n)} for n in range(40_000)])
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    with settings(spark, scaled_down):
+        labelled = inference.label_behaviour(spark, Inbox(sender.inbox.path), profiles, str(tmp_path / "target"))
+    assert labelled.count() == 40_000
+    assert labelled.where("account = '0'").select(F.input_file_name()).distinct().count() > 1
+
+
 def test_streamed_risk_levels(spark, odd_dir, tmp_path):
     fitted, saved = model.fit(load(spark, odd_dir, LABELLED_ACCOUNTS), seed=1), str(tmp_path / "model")
     save_pipeline(spark, fitted, saved)
