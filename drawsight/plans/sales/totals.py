@@ -20,6 +20,7 @@ from drawsight.workspace import materialize
 SERIES_KEY = ("cityname", "gameid")
 TOTAL_KEY = (*SERIES_KEY, "drawnum")
 CITY_IDENTITY = ("provinceid", "provincename", "cityid")
+FILL_MEANS = ("game_row_mean", "game_draw_mean", "city_row_mean", "city_draw_mean")
 
 
 def is_draw_number(text: Column) -> Column:
@@ -109,37 +110,56 @@ def coverage(totals: DataFrame) -> DataFrame:
     )
 
 
-def summarize(sales: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Scan the reports once into a stored summary: the ``amount`` and the number of ``amounts`` per ``by``."""
-    return materialize(
-        sales.groupBy(*by).agg(F.sum("drawsaleamount").alias("amount"), F.count("drawsaleamount").alias("amounts"))
+def summarize(sales: DataFrame, *also: str) -> DataFrame:
+    """The ``amount`` and the number of ``amounts`` per city, game and draw as reported, nulls and junk included."""
+    return sales.groupBy("cityname", "gameid", "gamename", "saledrawnumber", *also).agg(
+        F.sum("drawsaleamount").alias("amount"), F.count("drawsaleamount").alias("amounts")
     )
 
 
-def mean_report() -> Column:
-    """Aggregate a summary to the mean amount of a single report."""
-    return ratio(F.sum("amount"), F.sum("amounts"))
+def city_games(summary: DataFrame, game: str, games: Sequence[str], draws: Sequence[str] = ()) -> DataFrame:
+    """A row for every city of a summary and each of ``games``, sold or not, where ``game`` is their column.
 
+    ``totals`` maps those of ``draws`` that were sold to their sums, and ``FILL_MEANS`` can stand in for the others:
+    the mean report and the mean draw total, of the game and of all the city's games. Each game is a set of
+    conditional sums, so the grid needs no join.
+    """
+    games, keys = sorted(set(games)), ["cityname", "saledrawnumber"]
+    game_sums = [
+        F.sum(F.when(F.col(game) == value, F.col(measure))).alias(f"{measure}{index}")
+        for index, value in enumerate(games)
+        for measure in ("amount", "amounts")
+    ]
+    # Partitioning first saves the distinct count a shuffle of its own.
+    per_draw = summary.where(F.isnotnull("cityname")).repartition(*keys).groupBy(*keys).agg(
+        F.sum("amount").alias("amount"),
+        F.sum("amounts").alias("amounts"),
+        F.count_distinct(F.when(F.col("amounts") > 0, F.struct("gamename"))).alias("games_sold"),
+        *game_sums,
+    )
 
-def mean_total(*per: str) -> Column:
-    """Aggregate a summary to the mean of its sums ``per`` some columns, in which null is a value."""
-    return ratio(F.sum("amount"), F.count_distinct(F.when(F.col("amounts") > 0, F.struct(*per))))
+    def of_game(index: int, value: str) -> Column:
+        amount, draw = F.col(f"amount{index}"), F.col("saledrawnumber")
+        kept = F.when(draw.isin(list(draws)) & amount.isNotNull(), F.struct(draw, amount))
+        return F.struct(
+            F.lit(value).alias(game),
+            F.map_from_entries(F.collect_list(kept)).alias("totals"),
+            ratio(F.sum(amount), F.sum(f"amounts{index}")).alias("game_row_mean"),
+            ratio(F.sum(amount), F.count(amount)).alias("game_draw_mean"),
+        )
+
+    per_city = per_draw.groupBy("cityname").agg(
+        F.array(*[of_game(*entry) for entry in enumerate(games)]).alias("games"),
+        ratio(F.sum("amount"), F.sum("amounts")).alias("city_row_mean"),
+        ratio(F.sum("amount"), F.sum("games_sold")).alias("city_draw_mean"),
+    )
+    return per_city.select("cityname", F.inline("games"), "city_row_mean", "city_draw_mean")
 
 
 def fill_means(sales: DataFrame, game_ids: Sequence[str]) -> DataFrame:
-    """Per city and game, the four means that can stand in for a missing draw."""
-    sold = sales.where(F.col("cityname").isNotNull() & F.col("drawsaleamount").isNotNull())
-    summary = summarize(sold, ["cityname", "gameid", "gamename", "saledrawnumber"])
-    by_game = summary.where(F.col("gameid").isin(*game_ids)).groupBy(*SERIES_KEY).agg(
-        mean_report().alias("game_row_mean"), mean_total("saledrawnumber").alias("game_draw_mean")
-    )
-    by_city = summary.groupBy("cityname").agg(
-        mean_report().alias("city_row_mean"), mean_total("gamename", "saledrawnumber").alias("city_draw_mean")
-    )
-    cells = by_city.withColumn("gameid", F.explode(F.array_distinct(F.lit(list(game_ids)))))
-    return cells.join(by_game, list(SERIES_KEY), "left").select(
-        *SERIES_KEY, "game_row_mean", "game_draw_mean", "city_row_mean", "city_draw_mean"
-    )
+    """For every city with an amount and each game, the four means that can stand in for a missing draw."""
+    sold = summarize(sales.where(F.isnotnull("drawsaleamount")))
+    return city_games(sold, "gameid", game_ids).select(*SERIES_KEY, *FILL_MEANS)
 
 
 def least_identity() -> Column:

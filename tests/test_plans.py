@@ -14,6 +14,7 @@ from tests.helpers import physical_plan, settings
 
 # The scans and shuffles that each query needs when no key is hot.
 BUDGETS = {
+    sales.sales_fill_means: (1, 3),
     sales.next_draw_forecast: (1, 2),
     sales.forecast_best_method: (1, 2),
     sales.forecast_interval_breaches: (1, 2),
