@@ -99,10 +99,14 @@ def _add_options(command: argparse.ArgumentParser, function: Callable, prefix: s
         if dataclasses.is_dataclass(hint):
             _add_options(command, hint, f"{name}_")
             continue
+        option = f"--{prefix}{name}".replace("_", "-")
+        if hint is bool:
+            command.add_argument(option, action="store_true")
+            continue
         container, element = typing.get_origin(hint), (typing.get_args(hint) or [hint])[0]
         required = default is inspect.Parameter.empty
         command.add_argument(
-            f"--{prefix}{name}".replace("_", "-"),
+            option,
             type=_PARSERS.get(element, str),
             nargs="+" if container in (Sequence, Mapping) else None,
             metavar="NAME=VALUE" if container is Mapping else None,

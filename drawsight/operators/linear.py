@@ -39,7 +39,7 @@ class Logistic:
     def fit(cls, points: Points, cost: float) -> Logistic:
         """Minimize half the squared weights plus ``cost`` times the summed logistic loss of ``label``."""
         problem = _Problem(points, lambda matrix: matrix, np.eye(points.width), cost, margin=0.0, softness=1.0)
-        solution = problem.solve(np.zeros(points.width + 1), tolerance=1e-9)
+        solution = problem.solve(np.zeros(points.width + 1), tolerance=1e-12)
         return cls(solution[:-1], float(solution[-1]))
 
     def probability(self, points: Points) -> Column:

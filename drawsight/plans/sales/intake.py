@@ -17,6 +17,7 @@ from drawsight.sources.schema import BIGINT, DOUBLE, INT, MONEY_SUM, STRING, Tab
 from drawsight.sources.tables import read_back
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
+FILES_PER_LOAD = 10_000
 
 LOADED_SALES = Table("loaded_sales", columns(**DRAW_SALES.types, raw_record=STRING, verdict=STRING, area=STRING))
 
@@ -49,7 +50,7 @@ CURRENT_FORECASTS = Table(
 )
 
 
-def load_sales_files(spark: SparkSession, inbox: str, target: str) -> DataFrame:
+def load_sales_files(spark: SparkSession, inbox: str, target: str, single_lines: bool = False) -> DataFrame:
     """Load the CSV files in ``inbox`` that are not loaded yet, and return all stored rows with their verdict.
 
     Good rows go to the table ``<target>/area=accepted``, with a folder per game, and the rest to
@@ -57,6 +58,9 @@ def load_sales_files(spark: SparkSession, inbox: str, target: str) -> DataFrame:
 
     Spark's file stream remembers which files each load took. A restarted load gets the same files and
     replaces its own folders, so no row is stored twice.
+
+    Quoted values may hold line breaks, which makes each file one task. If every record is on a single line, say
+    ``single_lines``, and large files are split.
     """
 
     def store(rows: DataFrame, load: int) -> None:
@@ -70,13 +74,13 @@ def load_sales_files(spark: SparkSession, inbox: str, target: str) -> DataFrame:
         writer = checked.withColumns(folders).write.partitionBy(*folders)
         writer.option("partitionOverwriteMode", "dynamic").parquet(target, mode="overwrite")
 
-    delivered = spark.readStream.options(**CSV_DIALECT).csv(
+    delivered = spark.readStream.options(**CSV_DIALECT, maxFilesPerTrigger=FILES_PER_LOAD).csv(
         inbox,
         schema=columns(**DRAW_SALES.types, raw_record=STRING),
         columnNameOfCorruptRecord="raw_record",
         header=True,
         enforceSchema=False,
-        multiLine=True,
+        multiLine=not single_lines,
     )
     loading = delivered.writeStream.foreachBatch(store).option("checkpointLocation", f"{target}/_checkpoint")
     loading.trigger(availableNow=True).start().awaitTermination()

@@ -16,10 +16,15 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system's scheme."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """A form of ``path`` that means the same from any working directory."""
-    system, location = locate(spark, path)
-    return path if location.isUriPathAbsolute() else system.makeQualified(location).toString()
+    return path if locate(spark, path)[1].isUriPathAbsolute() else qualified(spark, path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

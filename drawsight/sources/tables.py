@@ -59,10 +59,12 @@ def read_or_empty(spark: SparkSession, source: Location, table: Table) -> DataFr
 def replace_table(rows: DataFrame, target: Location, table: Table) -> DataFrame:
     """Replace an older copy of ``table`` as a whole, and return what is now stored.
 
-    A target that holds anything else is refused. After a stop, run the job again.
+    A target that holds anything else is refused, and the older copy stays until the new rows are fully computed.
+    After a stop during the write itself, run the job again.
     """
     spark, rows = rows.sparkSession, table.conform(rows)
-    _read_own(spark, target, table)
+    if _read_own(spark, target, table) is not None:
+        rows = materialize(rows)
     if isinstance(target, DatabaseTable):
         target.replace(rows)
     else:

@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from drawsight.sources.files import qualified
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 4
 
@@ -42,8 +44,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from that copy."""
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    folder = qualified(spark, shared_folder(spark))
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(folder):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

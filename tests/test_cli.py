@@ -8,7 +8,7 @@ import pytest
 from drawsight import cli
 from drawsight.sources.catalog import DRAW_SALES, PROFILES, SCORINGS
 from drawsight.sources.tables import load
-from tests.helpers import in_order, store, stored_records, tuples
+from tests.helpers import in_order, settings, store, stored_records, tuples
 
 
 @pytest.mark.parametrize("command", [[], *([name] for name in cli.commands())], ids=str)
@@ -31,6 +31,18 @@ def test_the_wrong_table_ends_with_a_plain_message(spark, small_dir, tmp_path):
         cli.main(["backtest-days", *places], spark)
 
 
+def test_a_large_file_of_single_lines_is_loaded_by_several_tasks(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    lines = [",".join(DRAW_SALES.columns), *(f"1,p,1,city{n},10001,g,2017001,9,1," for n in range(2_000))]
+    (tmp_path / "inbox" / "large.csv").write_text("\n".join(lines))
+    places = ["--inbox", str(tmp_path / "inbox"), "--target", str(tmp_path / "sales")]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        cli.main(["load-sales-files", *places, "--single-lines"], spark)
+    stored = spark.read.parquet(str(tmp_path / "sales"))
+    assert tuples(stored.groupBy("verdict").count()) == [("accepted", 2_000)]
+    assert len(stored.inputFiles()) > 1
+
+
 def test_a_stream_takes_its_inbox_and_prints_the_table(spark, small_dir, tmp_path, capsys):
     store(tmp_path / "inbox", DRAW_SALES, stored_records(small_dir, DRAW_SALES))
     cli.main(["track-forecasts", "--inbox-path", str(tmp_path / "inbox"), "--target", str(tmp_path / "live")], spark)

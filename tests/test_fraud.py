@@ -118,6 +118,15 @@ def test_newton_agrees_with_spark_ml_and_copes_with_a_single_label(spark):
     assert harmless.rows.agg(F.max(Logistic.fit(harmless, 0.1).probability(harmless))).first()[0] < 1e-6
 
 
+def test_one_enormous_value_does_not_stall_the_fit(spark):
+    rng = np.random.default_rng(3)
+    places = rng.normal(size=(500, 2))
+    labels = places.sum(axis=1) + rng.normal(size=500) > 0
+    expected = Logistic.fit(labelled_points(spark, places, labels), 0.1)
+    fitted = Logistic.fit(labelled_points(spark, [*places, (1e10, 0.0)], [*labels, True]), 0.1)
+    assert fitted.weights == pytest.approx(expected.weights)
+
+
 def assert_counts_near(found, expected):
     assert set(found) <= set(expected)
     assert all(abs(found[value] - count) <= 6 * math.sqrt(count) + 10 for value, count in expected.items())

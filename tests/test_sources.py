@@ -77,6 +77,14 @@ def test_replacing_leaves_only_the_new_rows(spark, target):
     assert tuples(tables.replace_table(notes(spark, (3, None, "")), target, NOTES)) == [(3, None, "")]
 
 
+def test_a_failing_computation_leaves_the_old_table(spark, target):
+    tables.replace_table(notes(spark, (1, "a", "old")), target, NOTES)
+    failing = notes(spark, (2, "a", "new")).repartition(2).withColumn("text", F.raise_error("stop").cast("string"))
+    with pytest.raises(SPARK_FAILURE):
+        tables.replace_table(failing, target, NOTES)
+    assert tuples(tables.read_table(spark, target, NOTES)) == [(1, "a", "old")]
+
+
 def test_appending_skips_stored_keys_and_never_changes_them(spark, target):
     tables.append_new(notes(spark, (1, "a", "first")), target, NOTES)
     for _ in range(2):
@@ -187,8 +195,9 @@ def test_a_writer_discards_only_its_own_outdated_copies(spark, tmp_path):
     assert state == "current" and spark.read.parquet(current).count() == 6
 
 
-def test_intermediate_results_go_to_the_configured_shared_folder(spark):
+def test_intermediate_results_go_to_the_configured_shared_folder(spark, tmp_path):
     shared = spark.conf.get("spark.checkpoint.dir")
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     assert workspace.new_folder(spark, "test").startswith(f"{shared}/test-")
     assert workspace.materialize(spark.range(3)).count() == 3
     assert shared in spark.sparkContext.getCheckpointDir()
