@@ -171,7 +171,8 @@ def update_account_status(scorings: DataFrame, target: str, delivery: int) -> Da
         per_account = both.groupBy("account").agg(latest(*details), F.sum("scorings").alias("scorings"))
         return per_account.select("account", "latest.*", "scorings")
 
-    return KeyedTable(scorings.sparkSession, target, ACCOUNT_STATUS).apply(f"delivery-{delivery}", updated)
+    table = KeyedTable(scorings.sparkSession, target, ACCOUNT_STATUS)
+    return table.apply(f"delivery-{delivery}", updated, table.scope_of(scorings.select("account")))
 
 
 def _in_order(history: DataFrame, *names: str) -> OrderedGroups:

@@ -107,7 +107,8 @@ def merge_totals(reports: DataFrame, target: str, delivery: int) -> DataFrame:
             F.max("last_delivery").alias("last_delivery"),
         )
 
-    return KeyedTable(reports.sparkSession, target, MERGED_TOTALS).apply(f"delivery-{delivery}", merged)
+    table = KeyedTable(reports.sparkSession, target, MERGED_TOTALS)
+    return table.apply(f"delivery-{delivery}", merged, table.scope_of(added.select("drawnum")))
 
 
 def refresh_forecasts(

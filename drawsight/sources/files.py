@@ -43,6 +43,12 @@ def has_content(spark: SparkSession, path: str) -> bool:
     return any(_visible_names(spark, path))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in a folder and all below it."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file. It either exists or does not, also on an object store."""
     system, location = locate(spark, path)

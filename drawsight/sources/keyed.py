@@ -9,10 +9,13 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawsight.operators.joins import fits_broadcast
 from drawsight.sources import files
 from drawsight.sources.schema import Table
 from drawsight.sources.tables import literal_table, read_back
+from drawsight.workspace import materialize
 
+LARGE_TABLE_BYTES = 256 << 20
 _COPIES_KEPT = 3
 
 
@@ -37,21 +40,35 @@ class KeyedTable:
         self._applied = {change for _, change in markers}
         self._written: list[str] = []
 
-    def read(self) -> DataFrame:
-        """The rows after the last complete change; empty before the first."""
+    def read(self, scope: DataFrame | None = None) -> DataFrame:
+        """The rows after the last complete change, or those of them in a ``scope``; empty before the first."""
         if self._current is None:
             return literal_table(self.spark, [], self.table.schema)
-        return read_back(self.spark, f"{self.path}/{self._current}", self.table)
+        rows = read_back(self.spark, f"{self.path}/{self._current}", self.table)
+        return rows if scope is None else rows.join(scope, scope.columns, "left_semi")
+
+    def scope_of(self, keys: DataFrame) -> DataFrame | None:
+        """The keys that a change touches, if they are few enough to broadcast and the table is large; else None."""
+        if self._current is None or files.size(self.spark, f"{self.path}/{self._current}") < LARGE_TABLE_BYTES:
+            return None
+        keys = materialize(keys.distinct())
+        return F.broadcast(keys) if fits_broadcast(keys) else None
 
     def has_applied(self, change: str) -> bool:
         """Whether the change of that name is part of the table."""
         return quote(change, safe="") in self._applied
 
-    def apply(self, change: str, update: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Make ``update(current rows)`` the table, unless ``change`` is applied already; returns the table."""
+    def apply(self, change: str, update: Callable[[DataFrame], DataFrame], scope: DataFrame | None = None) -> DataFrame:
+        """Make ``update(current rows)`` the table, unless ``change`` is applied already; returns the table.
+
+        With a ``scope``, ``update`` sees only the rows in it, and the others are copied without a shuffle.
+        """
         if not self.has_applied(change):
             copy, name = f"{len(self._applied) + 1:010d}-{uuid.uuid4().hex}", quote(change, safe="")
-            update(self.read()).to(self.table.schema).write.parquet(f"{self.path}/{copy}")
+            rows = update(self.read(scope)).to(self.table.schema)
+            if scope is not None:
+                rows = rows.unionByName(self.read().join(scope, scope.columns, "left_anti"))
+            rows.write.parquet(f"{self.path}/{copy}")
             files.mark(self.spark, f"{self.path}/_applied/{copy}.{name}")
             self._current = copy
             self._applied.add(name)

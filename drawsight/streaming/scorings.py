@@ -64,9 +64,9 @@ def track_streaks(spark: SparkSession, inbox: Inbox, target: str) -> DataFrame:
     accounts = KeyedTable(spark, f"{target}/accounts", LIVE_STREAKS)
 
     def store(scorings: DataFrame, change: str) -> None:
-        scorings = OPEN_RUNS.conform(scorings)
-        runs = open_runs.apply(change, lambda stored: _open_runs(stored.unionByName(scorings)))
-        accounts.apply(change, lambda stored: _streaks(stored, scorings, runs))
+        scorings, scope = OPEN_RUNS.conform(scorings), accounts.scope_of(scorings.select("account"))
+        open_runs.apply(change, lambda stored: _open_runs(stored.unionByName(scorings)), scope)
+        accounts.apply(change, lambda stored: _streaks(stored, scorings, open_runs.read(scope)), scope)
 
     _for_new_scorings(spark, inbox, target, store)
     return accounts.read()

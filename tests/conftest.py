@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import pytest
 
 from drawsight.session import build_session
+from drawsight.sources import keyed
 from tests import odd_tables
 
 
@@ -61,3 +62,10 @@ def stop_at():
             yield
 
     return stopping
+
+
+@pytest.fixture(params=["small table", "large table"])
+def either_table_size(request, monkeypatch):
+    """Runs a test twice, because an update of a large keyed table recomputes only the keys that it touches."""
+    if request.param == "large table":
+        monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", 0)

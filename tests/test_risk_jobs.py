@@ -285,6 +285,7 @@ def test_overlapping_deliveries_are_archived_once_in_a_folder_per_day(spark, tmp
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
+@pytest.mark.usefixtures("either_table_size")
 def test_a_late_scoring_is_counted_but_does_not_replace_a_newer_one(spark, tmp_path):
     newest = scoring("a", "1", "2017-06-09", MILD)
     late = [scoring("z", "1", "2017-06-01"), scoring("y", "2", "2017-06-01")]

@@ -94,15 +94,17 @@ def test_every_request_gets_an_answer(spark):
     assert [row[3:] for row in tuples(answers)] == [(3, 1, 17), (0, 0, 0), (0, 0, 0)]
 
 
+@pytest.mark.usefixtures("either_table_size")
 def test_deliveries_merge_once_also_after_a_stop(spark, tmp_path, stop_at):
     target, late = str(tmp_path), sales(spark, report(2016001, 5), report(2017001, 7))
-    first = tuples(intake.merge_totals(sales(spark, report(2016001, 10), report(2016001, 10)), target, 1))
+    early = sales(spark, report(2015001, 1), report(2016001, 10), report(2016001, 10))
+    first = tuples(intake.merge_totals(early, target, 1))
     with stop_at(files, "mark"):
         intake.merge_totals(late, target, 2)
     assert tuples(KeyedTable(spark, target, intake.MERGED_TOTALS).read()) == first
     for _ in range(2):
         merged = intake.merge_totals(late, target, 2).drop(*totals.SERIES_KEY)
-        assert tuples(merged) == [(2016001, 25, 3, 1, 2), (2017001, 7, 1, 2, 2)]
+        assert tuples(merged) == [(2015001, 1, 1, 1, 1), (2016001, 25, 3, 1, 2), (2017001, 7, 1, 2, 2)]
 
 
 def test_a_refresh_marks_what_late_reports_changed(spark, tmp_path):

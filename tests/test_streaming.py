@@ -13,7 +13,7 @@ from drawsight.plans.risk import model
 from drawsight.plans.risk.duckdb_sql import CURRENT_STREAKS, DAILY_LEVELS, LOCATED_LABELS
 from drawsight.plans.risk.levels import LEVEL_NAMES, level_name
 from drawsight.plans.sales.duckdb_sql import DRAW_TOTALS, RECENT_DRIFT
-from drawsight.sources import files
+from drawsight.sources import files, keyed
 from drawsight.sources.catalog import ACTIVITY, BEHAVIOUR, CUSTOMERS, DRAW_SALES, LABELLED_ACCOUNTS, PROFILES, SCORINGS
 from drawsight.sources.models import save_pipeline
 from drawsight.sources.schema import Table
@@ -68,6 +68,15 @@ def test_keyed_streams_survive_stops_before_and_after_storing_a_batch(
     assert_matches_sql(job(spark, sender.inbox, target), odd_dir, statement)
 
 
+def test_small_batches_leave_the_other_accounts_of_a_large_table_intact(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", 0)
+    sender = Sender(tmp_path, SCORINGS, stored_records(odd_dir, SCORINGS), parts=1)
+    (rows,) = sender.parts
+    for batch in (rows[200:], rows[100:200], rows[:100]):
+        sender.send(batch)
+    assert_matches_sql(scorings.track_streaks(spark, sender.inbox, str(tmp_path / "target")), odd_dir, CURRENT_STREAKS)
+
+
 def test_a_late_scoring_lengthens_or_cuts_a_streak(spark, tmp_path):
     sender = Sender(tmp_path, SCORINGS)
 
