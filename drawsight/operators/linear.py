@@ -7,6 +7,7 @@ These models have few enough weights for a pass to sum the whole Hessian, and th
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -23,8 +24,9 @@ MAX_PASSES = 200
 LANDMARKS = 400
 # The hinge loss has a corner, which Newton's method cannot take; it is smoothed over this width.
 HINGE_SOFTNESS = 0.1
-# The number of rows and the softness of each easier problem that is solved first.
-_WARM_UPS = ((5_000, 1.0), (5_000, 0.4), (50_000, 0.2), (250_000, HINGE_SOFTNESS), (10_000_000, HINGE_SOFTNESS))
+# The easier problems that are solved first: for samples of this many rows, the hinge's softnesses.
+_WARM_UPS = {5_000: (1.0, 0.4), 50_000: (0.2,), 250_000: (HINGE_SOFTNESS,), 10_000_000: (HINGE_SOFTNESS,)}
+_WARM_UP_ROWS_PER_TASK = 5_000
 _JITTER = 1e-8
 
 
@@ -72,10 +74,12 @@ class KernelSvm:
         # cheaply, so that few passes over all rows remain.
         problem = _Problem(points, kernels, kernels(landmarks), cost, margin=1.0, softness=HINGE_SOFTNESS, caution=0.1)
         solution = np.zeros(len(landmarks) + 1)
-        for size, softness in _WARM_UPS:
-            if size < count or softness > HINGE_SOFTNESS:
-                easier = replace(problem, points=points.sample(size / count, seed, "warm up"), softness=softness)
-                solution = easier.solve(solution, tolerance=0.03)
+        for size, softnesses in _WARM_UPS.items():
+            if size < count or max(softnesses) > HINGE_SOFTNESS:
+                tasks = math.ceil(min(size, count) / _WARM_UP_ROWS_PER_TASK)
+                with points.sample(size / count, seed, "warm up").cached(["label"], tasks) as sample:
+                    for softness in softnesses:
+                        solution = replace(problem, points=sample, softness=softness).solve(solution, tolerance=0.03)
         solution = problem.solve(solution, tolerance=1e-3)
         return cls(landmarks, solution[:-1], float(solution[-1]))
 

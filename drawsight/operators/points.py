@@ -46,14 +46,16 @@ class Points:
         return cls(rows.withColumns(stored), len(coordinates))
 
     @contextmanager
-    def cached(self, also: Sequence[str] = ()) -> Iterator[Points]:
-        """Keep only the points, and the columns named in ``also``, in memory for several passes.
+    def cached(self, also: Sequence[str] = (), tasks: int | None = None) -> Iterator[Points]:
+        """Keep only the points, and the columns named in ``also``, in memory for several passes by ``tasks`` tasks.
 
-        The passes cost far more than their bytes suggest, so a table of few files is first spread over all cores.
+        The passes cost far more than their bytes suggest, so by default a table of few files is spread over all cores.
         """
         rows = self.rows.select(self.key, NUMBERS, SLOTS, *also)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        with workspace.cached(rows.repartition(cores, self.key) if self._tasks < cores // 2 else rows) as kept:
+        if tasks or self._tasks < cores // 2:
+            rows = rows.repartition(tasks or cores, self.key)
+        with workspace.cached(rows) as kept:
             yield replace(self, rows=kept)
 
     def dot(self, weights: np.ndarray) -> Column:

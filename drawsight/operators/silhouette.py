@@ -9,7 +9,7 @@ score is typically within 0.003.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from drawsight.functions.arrays import constant_array
-from drawsight.operators.points import Points, group_sums, squared_distances
+from drawsight.operators.points import NUMBERS, Points, group_sums, squared_distances
+from drawsight.workspace import materialize
 
 WITNESSES_PER_GROUP = 512
 MAX_WITNESS_CELLS = 50_000_000
@@ -33,8 +34,14 @@ class GroupScores(NamedTuple):
     sums: np.ndarray
 
 
-def silhouettes(points: Points, groupings: Mapping[str, int], seed: int) -> dict[str, GroupScores]:
-    """Score several groupings in shared passes. Each is a column of group numbers below the given count."""
+def silhouettes(
+    points: Points, groupings: Mapping[str, int], seed: int, cell_size: float | None = None
+) -> dict[str, GroupScores]:
+    """Score several groupings in shared passes. Each is a column of group numbers below the given count.
+
+    For points of a few numbers, give a ``cell_size`` far below the groups' spread. Members of a group that share a
+    cell of that grid are then scored once, at their mean, and scoring costs the same however many they are.
+    """
     names, counts = list(groupings), list(groupings.values())
     borders = np.cumsum(counts)[:-1]
 
@@ -45,13 +52,32 @@ def silhouettes(points: Points, groupings: Mapping[str, int], seed: int) -> dict
     moments = np.split(points.total(moments_of, (sum(counts), 2 + points.width), names), borders)
     witnesses = _witnesses(points, dict(zip(names, (sums[:, 0] for sums in moments))), seed)
 
-    def scores_of(matrix: np.ndarray, *labels: np.ndarray) -> np.ndarray:
-        return np.concatenate([_score_sums(matrix, *grouping) for grouping in zip(labels, moments, witnesses)])
+    def scores_of(matrix: np.ndarray, weights: np.ndarray, *labels: np.ndarray) -> np.ndarray:
+        sums = [
+            np.bincount(groups, weights * _scores(matrix, groups, *known), minlength=count)
+            for groups, count, *known in zip(labels, counts, moments, witnesses)
+        ]
+        return np.concatenate(sums)
 
-    scores = np.split(points.total(scores_of, (sum(counts),), names), borders)
+    scored = _merge_cells(points, names, cell_size)
+    scores = np.split(scored.total(scores_of, (sum(counts),), ["_weight", *names]), borders)
     return {name: GroupScores(sums[:, 0].astype(np.int64), score) for name, sums, score in zip(names, moments, scores)}
 
 
+def _merge_cells(points: Points, names: Sequence[str], cell_size: float | None) -> Points:
+    if not cell_size:
+        return replace(points, rows=points.rows.withColumn("_weight", F.lit(1)))
+    axes = {f"_axis{index}": F.col(NUMBERS)[index] for index in range(points.width)}
+    cells = points.rows.groupBy(*names, *[F.floor(value / cell_size) for value in axes.values()]).agg(
+        F.min(points.key).alias("id"),
+        F.count("*").alias("_weight"),
+        *[F.avg(value).alias(axis) for axis, value in axes.items()],
+    )
+    # Few bytes but much work, which adaptive execution would leave to one task.
+    spread = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, "id")
+    return Points.from_columns(materialize(spread), list(axes))
+
+
 def _witnesses(points: Points, sizes: Mapping[str, np.ndarray], seed: int) -> list[list[np.ndarray]]:
     """For each group of each grouping, a uniform sample of its points, or all of them."""
     most = int(sum(np.minimum(size, 2 * WITNESSES_PER_GROUP).sum() for size in sizes.values()))
@@ -68,7 +94,7 @@ def _witnesses(points: Points, sizes: Mapping[str, np.ndarray], seed: int) -> li
     ]
 
 
-def _score_sums(matrix: np.ndarray, groups: np.ndarray, moments: np.ndarray, witnesses: list[np.ndarray]) -> np.ndarray:
+def _scores(matrix: np.ndarray, groups: np.ndarray, moments: np.ndarray, witnesses: list[np.ndarray]) -> np.ndarray:
     distances = np.column_stack([_mean_distances(matrix, *group) for group in zip(moments, witnesses)])
     own, fellows = (np.arange(len(matrix)), groups), moments[groups, 0] - 1
     within = distances[own] * (fellows + 1) / np.maximum(fellows, 1)
@@ -76,8 +102,7 @@ def _score_sums(matrix: np.ndarray, groups: np.ndarray, moments: np.ndarray, wit
     between = distances.min(axis=1)
     larger = np.maximum(within, between)
     defined = (fellows > 0) & (larger > 0) & np.isfinite(larger)
-    scores = np.divide(between - within, larger, out=np.zeros(len(matrix)), where=defined)
-    return np.bincount(groups, scores, minlength=len(moments))
+    return np.divide(between - within, larger, out=np.zeros(len(matrix)), where=defined)
 
 
 def _mean_distances(matrix: np.ndarray, moments: np.ndarray, witnesses: np.ndarray) -> np.ndarray:

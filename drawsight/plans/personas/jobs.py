@@ -30,6 +30,7 @@ from drawsight.sources.schema import BIGINT, DOUBLE, INT, columns
 from drawsight.sources.tables import Location, literal_table, publish, read_table
 from drawsight.workspace import cached
 
+_CELLS_PER_SPREAD = 20
 _MAP_CENTRES = columns(k=INT, segment=INT, members=BIGINT, centre_x=DOUBLE, centre_y=DOUBLE)
 
 
@@ -120,7 +121,8 @@ def silhouette_sweep(spark: SparkSession, source: Location, output: str, ks: Seq
         names = {k: f"segment_k{k}" for k in fitted}
         segments = {names[k]: kmeans.nearest_centre(plane, fitted[k].centres)["segment"] for k in fitted}
         placed = publish(plane.rows.withColumns(segments).select("id", *MAP_AXES, *segments), output, "sweep_points")
-    scores = silhouettes(Points.from_columns(placed, MAP_AXES), {name: k for k, name in names.items()}, seed)
+    cell_size = min(result.mean_distance for result in fitted.values()) / _CELLS_PER_SPREAD
+    scores = silhouettes(Points.from_columns(placed, MAP_AXES), {name: k for k, name in names.items()}, seed, cell_size)
     means = F.map_from_arrays(F.lit(list(names)), F.lit([float(s.sums.sum()) / base.usable for s in scores.values()]))
     sweep = _map_centres(spark, fitted).withColumn("silhouette", F.element_at(means, F.col("k")))
     return publish(sweep, output, "sweep")
