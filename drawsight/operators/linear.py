@@ -27,7 +27,8 @@ HINGE_SOFTNESS = 0.1
 # The easier problems that are solved first: for samples of this many rows, the hinge's softnesses.
 _WARM_UPS = {5_000: (1.0, 0.4), 50_000: (0.2,), 250_000: (HINGE_SOFTNESS,), 10_000_000: (HINGE_SOFTNESS,)}
 _WARM_UP_ROWS_PER_TASK = 5_000
-_JITTER = 1e-8
+# Keeps the Hessian invertible when two landmarks or features are almost the same.
+_JITTER = 1e-12
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ class _Problem:
                 step /= 4
                 continue
             weights, best = weights + step, value
-            step = -np.linalg.solve(hessian + _JITTER * np.eye(len(weights)), gradient)
+            step = -np.linalg.solve(hessian + np.diag(_JITTER * hessian.diagonal() + np.finfo(float).tiny), gradient)
             if -gradient @ step / 2 <= tolerance * max(value, self.cost):
                 return weights + step
         log.warning("Newton's method had not converged after %d passes", MAX_PASSES)

@@ -107,7 +107,7 @@ def test_the_kernel_separates_concentric_rings(spark):
     assert test.rows.where((machine.margin(test) > 0).cast("int") == F.col("label")).count() >= 990
 
 
-def test_newton_agrees_with_spark_ml_and_copes_with_a_single_label(spark):
+def test_newton_agrees_with_spark_ml_and_copes_with_a_single_label(spark, caplog):
     rng = np.random.default_rng(2)
     places = rng.normal(size=(500, 2)) * [1, 50]
     points = labelled_points(spark, places, places @ [1, 0.02] + rng.normal(size=500) > 1)
@@ -116,6 +116,7 @@ def test_newton_agrees_with_spark_ml_and_copes_with_a_single_label(spark):
     assert [*fitted.weights, fitted.intercept] == pytest.approx([*expected.coefficients, expected.intercept], rel=1e-3)
     harmless = labelled_points(spark, places, [0] * 500)
     assert harmless.rows.agg(F.max(Logistic.fit(harmless, 0.1).probability(harmless))).first()[0] < 1e-6
+    assert "not converged" not in caplog.text
 
 
 def test_one_enormous_value_does_not_stall_the_fit(spark):
