@@ -7,9 +7,9 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Generic, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from drawsight.sources.files import qualified
@@ -50,6 +50,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: compact, readable by column, and of a size the optimizer knows."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+class Shared(Generic[Item]):
+    """An object of bounded size that goes to each executor once and stays loaded between a worker's tasks.
+
+    Unlike a plain broadcast it carries its classes along, so executors need not have this package.
+    """
+
+    def __init__(self, spark: SparkSession, value: Item):
+        self._broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    @property
+    def value(self) -> Item:
+        """This process's copy of the object."""
+        box = self._broadcast.value
+        if "value" not in box:
+            box["value"] = cloudpickle.loads(box.pop("pickled"))
+        return box["value"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor memory for several passes. Lost parts are recomputed."""
