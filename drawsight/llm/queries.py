@@ -8,11 +8,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawsight.llm import packing, quality_rules, token_files
+from drawsight.llm import (
+    language_id,
+    language_model,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    sentence_pieces,
+    simhash,
+    token_files,
+    vector_join,
+)
+from drawsight.llm.sampling import held_out
 from drawsight.llm.tokenizer import Tokenizer, vocabulary_file
 from drawsight.workspace import new_folder, stored
 
 END_ID = 2
+LANGUAGE_FOLDS = 3
+LANGUAGE_MODEL_FOLDS = 5
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -43,6 +57,64 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measurements, base_failed.alias("base_failed"), "kept", "failures", "policy")
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of others at a cosine of 0.95 or more, and the group that such links put it in."""
+    return vector_join.near_duplicates(read(spark, data_dir, "embeddings"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return packed_with_checksums(read(spark, data_dir)).drop("ids")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200 bytes that occur twice in the corpus, and a digest of the rest."""
+    return repeats.remove_repeats(read(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of four-word shingles, and its group at four differing bits or fewer."""
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return simhash.near_duplicates(read(spark, data_dir)).withColumn("fingerprint", digits)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade from toxic (0) to good (2), its chance of being good, and whether it is kept."""
+    documents = read(spark, data_dir)
+    model = quality_classifier.fit(documents, quality_classifier.grades_from_flags(read(spark, data_dir, "labels")))
+    kept = quality_classifier.is_selected(F.col("tail_probability")).alias("kept")
+    return quality_classifier.score(documents, model).select("doc_id", "expected_grade", "tail_probability", kept)
+
+
+def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids, and of the text that they decode to."""
+    model = sentence_pieces.PieceModel(vocabulary_file("piece_bpe_32k.model"))
+    return sentence_pieces.round_trip(read(spark, data_dir), model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from two thirds of them so that the rest show the accuracy."""
+    documents, unseen = read(spark, data_dir), held_out(LANGUAGE_FOLDS)
+    identified = language_id.identify(documents, language_id.fit(documents.where(~unseen)))
+    kept = F.col("score") >= language_id.MIN_SCORE
+    return identified.select("doc_id", unseen.alias("held_out"), "lang_pred", "score", kept.alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by word counts and by a recurrent model, both from four fifths of them."""
+    documents, unseen = read(spark, data_dir), held_out(LANGUAGE_MODEL_FOLDS)
+    model = language_model.fit(documents.where(~unseen))
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    scores = language_model.score(documents, model)
+    return scores.select("doc_id", unseen.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
