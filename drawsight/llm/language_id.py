@@ -85,7 +85,9 @@ class LanguageSamples:
         """Each raw text's best language, the first by name on a tie, and that language's share of the likelihood."""
         texts = normalised(texts)
         entropies = self.entropies(texts)
-        excess = (entropies - entropies.min(axis=1, keepdims=True)) * np.minimum(texts.lengths, _EVIDENCE_BYTES)[:, None]
+        # Languages that do no better than spelling the bytes out explain a text equally badly.
+        useful = np.minimum(entropies, math.log(256))
+        excess = (useful - useful.min(axis=1, keepdims=True)) * np.minimum(texts.lengths, _EVIDENCE_BYTES)[:, None]
         best = pa.array(list(self.samples), pa.string()).take(entropies.argmin(axis=1))
         return struct_of(language=best, score=1 / np.exp(-excess).sum(axis=1))
 

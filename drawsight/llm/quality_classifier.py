@@ -13,6 +13,7 @@ import zlib
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from drawsight.llm.ragged import Ragged, changes
 from drawsight.llm.sampling import lottery_order, texts_of
 from drawsight.llm.texts import folding, per_text, struct_of, words
+from drawsight.operators.quasi_newton import descent_step, dot
 from drawsight.workspace import Shared, stored
 
 TOXIC, POOR, GOOD = 0, 1, 2
@@ -146,7 +148,7 @@ def fit_examples(examples: Ragged, ratings: np.ndarray, penalty: float) -> Ordin
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first threshold and the logarithms of the gaps are free, which keeps the thresholds in order."""
         free, weights = np.split(point * scales, [cuts])
-        return np.cumsum(np.append(free[:1], np.exp(free[1:]))) + means @ weights, weights
+        return np.cumsum(np.append(free[:1], np.exp(free[1:]))) + dot(means, weights), weights
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         thresholds, weights = unpack(point)
@@ -188,28 +190,23 @@ def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
     memory, values = deque(maxlen=_REMEMBERED_STEPS), deque([np.inf, value], maxlen=_REMEMBERED_STEPS)
     while values[0] - values[-1] > _TOLERANCE * _REMEMBERED_STEPS * (1 + values[-1]):
         slope = np.where(point != 0, gradient + costs * np.sign(point), gradient - gradient.clip(-costs, costs))
-        direction, shares = -slope, []
-        for step, change in reversed(memory):
-            shares.append(step @ direction / (step @ change))
-            direction = direction - shares[-1] * change
-        direction *= memory[-1][0] @ memory[-1][1] / (memory[-1][1] @ memory[-1][1]) if memory else 1
-        for step, change in memory:
-            direction += step * (shares.pop() - change @ direction / (step @ change))
+        scale = dot(*memory[-1]) / dot(memory[-1][1], memory[-1][1]) if memory else max(1, dot(slope, slope)) ** -0.5
+        direction = descent_step(slope, memory, partial(np.multiply, scale))
         direction[(point == 0) & (direction * slope >= 0)] = 0
         orthant = np.where(point != 0, np.sign(point), -np.sign(slope))
 
-        for rate in 0.5 ** np.arange(30) / max(1, 0 if memory else np.linalg.norm(direction)):
+        for rate in 0.5 ** np.arange(30):
             trial = point + rate * direction
             trial[(costs > 0) & (trial * orthant < 0)] = 0
             with np.errstate(all="ignore"):
                 value, trial_gradient = loss(trial)
-            value += costs @ np.abs(trial)
-            if value < values[-1] + 1e-4 * slope @ (trial - point):
+            value += dot(costs, np.abs(trial))
+            if value < values[-1] + 1e-4 * dot(slope, trial - point):
                 break
         else:
             return point
         moved = trial != point
-        if (trial - point) @ (trial_gradient - gradient) > 0:
+        if dot(trial - point, trial_gradient - gradient) > 0:
             memory.append((trial - point, (trial_gradient - gradient) * moved))
         point, gradient = trial, trial_gradient
         values.append(value)

@@ -53,13 +53,13 @@ def test_ordinal_regression_recovers_planted_weights_and_thresholds():
     assert model.thresholds == pytest.approx(thresholds, abs=0.2)
 
 
-def test_the_classifier_tells_held_out_documents_apart(spark, data_dir):
-    source = queries.read(spark, data_dir)
-    ratings = quality_classifier.grades_from_flags(queries.read(spark, data_dir, "labels"))
+def test_the_classifier_tells_held_out_documents_apart(spark, large_dir):
+    source = queries.read(spark, large_dir)
+    ratings = quality_classifier.grades_from_flags(queries.read(spark, large_dir, "labels"))
     kept = set(by_id(quality_classifier.select(source, quality_classifier.fit(source, ratings.where(~held_out(4))))))
     unseen = records(ratings.where(held_out(4)))
     share = [np.mean([row["doc_id"] in kept for row in unseen if row["grade"] == grade]) for grade in range(3)]
-    assert share[quality_classifier.GOOD] >= 0.97 and max(share[:2]) <= 0.25
+    assert share[quality_classifier.GOOD] >= 0.99 and max(share[:2]) <= 0.15
 
 
 @pytest.mark.parametrize("grades", [[0, 2, None], [2], [None]])
