@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,10 @@ from drawsight.functions.arrays import constant_array
 from drawsight.operators.points import NUMBERS, SLOTS, Points
 from drawsight.operators.vocabulary import value_counts
 
-# Weights, centres and landmarks are sent to every task, so their width must have a bound.
-MAX_ONE_HOT_FEATURES = 2_000
+# What the widest pass collects per category value: a number for each of some 128 centres or directions.
+COLLECTED_BYTES_PER_VALUE = 1024
+# A longer vocabulary is searched by bisection instead of from its start.
+_SHORT_VOCABULARY = 256
 # The range that leaves a number as it is.
 UNSCALED = (0.0, 1.0)
 
@@ -48,18 +51,28 @@ class Encoder:
     def encode(self, rows: DataFrame, key: str = "id") -> Points:
         """Rows of a table or a stream as points. An unseen value sets none of its category's coordinates."""
         width, positions = len(self.features), self.positions
-        blocks = [{"values": values, "slots": [width, *positions[name]]} for name, values in self.vocabularies.items()]
+        longest, blocks = max(map(len, self.vocabularies.values())), []
+        for name, values in self.vocabularies.items():
+            slots = dict(zip(values, positions[name]))
+            null_slot = slots.pop(None, width)
+            blocks.append({"values": list(slots), "slots": [width, *slots.values()], "null_slot": null_slot})
+
+        is_long = longest > _SHORT_VOCABULARY
+        position = partial(_bisect, longest) if is_long else F.array_position
 
         def slot(value: Column, block: Column) -> Column:
-            place_of_null = F.isnull(F.get(block["values"], 0)).cast("bigint")
-            place = F.coalesce(F.array_position(block["values"], value), place_of_null)
-            return F.get(block["slots"], place.cast("int"))
+            found = F.get(block["slots"], position(block["values"], value).cast("int"))
+            return F.when(value.isNull(), block["null_slot"]).otherwise(found)
 
         numbers = [F.coalesce(scaled(name, *ends), F.lit(0.0)) for name, ends in self.ranges.items()]
-        # One loop over the categories; an expression for each would make a method too long for the JVM to compile.
-        lookups = constant_array(blocks, "struct<values:array<string>,slots:array<int>>")
-        stored = {NUMBERS: F.array(*numbers), SLOTS: F.zip_with(F.array(*self.vocabularies), lookups, slot)}
-        return Points(rows.withColumns(stored), width, key)
+        lookups = partial(constant_array, element_type="struct<values:array<string>,slots:array<int>,null_slot:int>")
+        if is_long:
+            # A bisection is a loop, and Spark cannot hand the result of nested loops to Python.
+            slots = F.array(*(slot(F.col(name), lookups([block])[0]) for name, block in zip(self.vocabularies, blocks)))
+        else:
+            # One loop over the categories; an expression for each would make a method too long for the JVM to compile.
+            slots = F.zip_with(F.array(*self.vocabularies), lookups(blocks), slot)
+        return Points(rows.withColumns({NUMBERS: F.array(*numbers), SLOTS: slots}), width, key)
 
     def value_number(self, category: str) -> Column:
         """The place of an encoded row's value in the category's vocabulary, from 0."""
@@ -90,11 +103,19 @@ def scaled(name: str, low: float | None, high: float | None, constant: float = 0
 
 
 def vocabularies_of(rows: DataFrame, categories: Sequence[str]) -> dict[str, list[str | None]]:
-    """The sorted values of each category, from one pass; raises if they are too many for a model."""
-    values = value_counts(rows, categories).select("field", "value").orderBy("value").take(MAX_ONE_HOT_FEATURES + 1)
-    if len(values) > MAX_ONE_HOT_FEATURES:
-        raise ValueError(f"The categories have over {MAX_ONE_HOT_FEATURES} values; one of them must be free text.")
-    return {name: [value for field, value in values if field == name] for name in categories}
+    """The sorted values of each category, from one pass.
+
+    A model has numbers for every value, so this raises if those would exceed ``spark.driver.maxResultSize``.
+    """
+    allowed = rows.sparkSession.sparkContext._jsc.getConf().getSizeAsBytes("spark.driver.maxResultSize", "1g")
+    limit = allowed // COLLECTED_BYTES_PER_VALUE if allowed else 1 << 30
+    values = value_counts(rows, categories).select("field", "value").limit(limit + 1).toArrow()
+    if len(values) > limit:
+        raise ValueError(
+            f"The categories have over {limit} values. Unless one is free text, raise spark.driver.maxResultSize."
+        )
+    pairs = sorted(zip(*values.to_pydict().values()), key=lambda pair: (pair[1] is not None, pair[1] or ""))
+    return {name: [value for field, value in pairs if field == name] for name in categories}
 
 
 def sparse_matrix(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
@@ -112,3 +133,13 @@ def sparse_matrix(rows: DataFrame, numbers: Sequence[str], categories: Sequence[
     varying = [name for name in categories if len(set(ranges[name])) > 1]
     cells += [cell(F.concat(F.lit(f"{name}="), name), F.lit(1.0), 0, 1) for name in varying]
     return rows.select("id", F.inline(F.array(*cells))).where(F.col("scaled") != 0)
+
+
+def _bisect(longest: int, ascending: Column, value: Column) -> Column:
+    """The value's place among at most ``longest`` sorted ones, from 1, or 0 if it is not there."""
+    return F.aggregate(
+        F.lit([1 << bit for bit in reversed(range(longest.bit_length()))]),
+        F.lit(0),
+        lambda found, stride: F.when(F.get(ascending, found + stride - 1) <= value, found + stride).otherwise(found),
+        lambda found: F.when(F.get(ascending, found - 1) == value, found).otherwise(0),
+    )

@@ -7,7 +7,6 @@ over all rows, each pass serving every k that has not converged.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
@@ -16,14 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from drawsight.operators.points import Points, group_sums, squared_distances
-
-log = logging.getLogger(__name__)
+from drawsight.operators.points import Batch, Points
 
 SEEDING_SAMPLE = 2_000
 SEEDING_RESTARTS = 10
 SEEDING_ITERATIONS = 15
-MAX_PASSES = 100
 # A centre has settled when it is this close to its members' mean, relative to the spread of the points.
 TOLERANCE = 0.005
 # Squared distances this close are equal but for floating-point error, and count as a tie.
@@ -45,10 +41,12 @@ def fit(points: Points, count: int, ks: Sequence[int], seed: int) -> dict[int, C
     if min(ks) < 1:
         raise ValueError("k must be at least 1.")
     (sample,) = points.sample(SEEDING_SAMPLE / count, seed, "seeding").take(2 * SEEDING_SAMPLE)
-    tolerance = max(TIE, TOLERANCE * np.sqrt(sample.var(axis=0).sum()))
+    mean = sample.weighted_sums(np.ones((1, len(sample)))) / len(sample)
+    tolerance = max(TIE, TOLERANCE * np.sqrt(_remoteness(sample, mean).mean()))
     moving = {k: _starting_centres(sample, k, seed) for k in ks}
     fitted: dict[int, Clustering] = {}
-    for _ in range(MAX_PASSES):
+    # Every pass that moves a centre lowers the summed squared distances by a set amount, so this ends.
+    while moving:
         fitted.update(zip(moving, measure(points, list(moving.values()))))
         for k in list(moving):
             centres, sizes, means, _, mean_squared = fitted[k]
@@ -58,17 +56,14 @@ def fit(points: Points, count: int, ks: Sequence[int], seed: int) -> dict[int, C
                 moving[k] = means
             else:
                 del moving[k]
-        if not moving:
-            return fitted
-    log.warning("k-means had not settled after %d passes for k in %s", MAX_PASSES, list(moving))
     return fitted
 
 
 def measure(points: Points, candidates: Sequence[np.ndarray]) -> list[Clustering]:
     """One iteration's pass: assign all points to each candidate set of centres."""
 
-    def sums(matrix: np.ndarray) -> np.ndarray:
-        return np.vstack([_segment_sums(matrix, centres) for centres in candidates])
+    def sums(batch: Batch) -> np.ndarray:
+        return np.vstack([_segment_sums(batch, centres) for centres in candidates])
 
     ends = np.cumsum([len(centres) for centres in candidates])
     totals = np.split(points.total(sums, (ends[-1], 3 + points.width)), ends[:-1])
@@ -78,24 +73,28 @@ def measure(points: Points, candidates: Sequence[np.ndarray]) -> list[Clustering
 def nearest_centre(points: Points, centres: np.ndarray) -> Column:
     """A struct of each point's ``segment``, ties going to the lower number, and its ``distance`` to the centre."""
 
-    def assign(matrix: np.ndarray) -> pa.Array:
-        segments = _nearest(matrix, centres)
-        distances = np.linalg.norm(matrix - centres[segments], axis=1)
+    def assign(batch: Batch) -> pa.Array:
+        segments = _nearest(batch, centres)
+        distances = np.sqrt(batch.squared_offsets(centres, segments))
         return pa.StructArray.from_arrays([segments.astype(np.int32), distances], ["segment", "distance"])
 
     return points.apply(assign, "struct<segment:int,distance:double>")
 
 
-def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    scores = np.vecdot(centres, centres)[:, None] - 2 * centres @ matrix.T
+def _nearest(batch: Batch, centres: np.ndarray) -> np.ndarray:
+    scores = np.vecdot(centres, centres)[:, None] - 2 * np.ascontiguousarray(batch.products(centres).T)
     return (scores <= scores.min(axis=0) + TIE).argmax(axis=0)
 
 
-def _segment_sums(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    segments = _nearest(matrix, centres)
-    offsets = matrix - centres[segments]
-    squared = np.vecdot(offsets, offsets)
-    return group_sums(segments, len(centres), np.sqrt(squared), squared, matrix)
+def _remoteness(batch: Batch, centres: np.ndarray) -> np.ndarray:
+    return batch.squared_offsets(centres, _nearest(batch, centres))
+
+
+def _segment_sums(batch: Batch, centres: np.ndarray) -> np.ndarray:
+    segments, k = _nearest(batch, centres), len(centres)
+    squared = batch.squared_offsets(centres, segments)
+    totals = [np.bincount(segments, weights, k) for weights in (None, np.sqrt(squared), squared)]
+    return np.column_stack([*totals, batch.group_sums(segments, k)])
 
 
 def _clustering(centres: np.ndarray, sums: np.ndarray) -> Clustering:
@@ -106,25 +105,26 @@ def _clustering(centres: np.ndarray, sums: np.ndarray) -> Clustering:
 
 def _farthest(points: Points, centres: np.ndarray) -> np.ndarray:
     remote_first = points.rows.orderBy(nearest_centre(points, centres)["distance"].desc(), points.key)
-    return replace(points, rows=remote_first).take(1)[0]
+    return replace(points, rows=remote_first).take(1)[0].dense()
 
 
-def _starting_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+def _starting_centres(sample: Batch, k: int, seed: int) -> np.ndarray:
     """The best of several k-means++ starts (Arthur and Vassilvitskii, 2007), each refined on the sample."""
     random = np.random.default_rng([abs(seed), k])
 
     def attempt() -> np.ndarray:
-        centres = sample[random.integers(len(sample), size=1)]
+        chosen, remoteness = random.integers(len(sample), size=1), np.inf
         for _ in range(k - 1):
-            remoteness = squared_distances(centres, sample).min(axis=0) + TIE
-            centres = np.vstack([centres, random.choice(sample, p=remoteness / remoteness.sum())])
+            remoteness = np.minimum(remoteness, sample[chosen[-1:]].squared_distances(sample)[0] + TIE)
+            chosen = np.append(chosen, random.choice(len(sample), p=remoteness / remoteness.sum()))
+        centres = sample[chosen].dense()
         for _ in range(SEEDING_ITERATIONS):
-            members = _nearest(sample, centres) == np.arange(k)[:, None]
-            sizes = members.sum(axis=1, keepdims=True)
-            previous, centres = centres, np.divide(members @ sample, sizes, out=centres.copy(), where=sizes > 0)
+            segments = _nearest(sample, centres)
+            sums, sizes = sample.group_sums(segments, k), np.bincount(segments, minlength=k)[:, None]
+            previous, centres = centres, np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
             if np.array_equal(previous, centres):
                 break
         return centres
 
     attempts = [attempt() for _ in range(SEEDING_RESTARTS)]
-    return min(attempts, key=lambda centres: squared_distances(centres, sample).min(axis=0).sum())
+    return min(attempts, key=lambda centres: _remoteness(sample, centres).sum())

@@ -1,13 +1,14 @@
 """Regularized binary classifiers fitted by Newton's method, one pass over the rows per step.
 
 On unscaled features with rare one-hot values, Spark ML's first-order solvers need several hundred passes.
-These models have few enough weights for a pass to sum the whole Hessian, and then about ten suffice.
+With the Hessian about ten suffice. A pass sums it whole for a bounded number of features and only its diagonal for
+the rarer one-hot values; L-BFGS makes up for what that leaves out, and for a Hessian that is a few steps old.
 """
 
 from __future__ import annotations
 
-import logging
 import math
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -16,17 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from drawsight.operators.points import Points, squared_distances
+from drawsight.operators.points import Batch, Points
+from drawsight.operators.quasi_newton import descent_step
 
-log = logging.getLogger(__name__)
-
-MAX_PASSES = 200
+WHOLE_HESSIAN_FEATURES = 256
 LANDMARKS = 400
 # The hinge loss has a corner, which Newton's method cannot take; it is smoothed over this width.
 HINGE_SOFTNESS = 0.1
 # The easier problems that are solved first: for samples of this many rows, the hinge's softnesses.
 _WARM_UPS = {5_000: (1.0, 0.4), 50_000: (0.2,), 250_000: (HINGE_SOFTNESS,), 10_000_000: (HINGE_SOFTNESS,)}
 _WARM_UP_ROWS_PER_TASK = 5_000
+_STEPS_PER_KERNEL_HESSIAN = 4
+_REMEMBERED_STEPS = 20
 # Keeps the Hessian invertible when two landmarks or features are almost the same.
 _JITTER = 1e-12
 
@@ -41,9 +43,19 @@ class Logistic:
     @classmethod
     def fit(cls, points: Points, cost: float) -> Logistic:
         """Minimize half the squared weights plus ``cost`` times the summed logistic loss of ``label``."""
-        problem = _Problem(points, lambda matrix: matrix, np.eye(points.width), cost, margin=0.0, softness=1.0)
-        solution = problem.solve(np.zeros(points.width + 1), tolerance=1e-12)
-        return cls(solution[:-1], float(solution[-1]))
+        width, common = points.width, min(points.width, WHOLE_HESSIAN_FEATURES)
+        places = np.arange(width + 1)
+        if width > common:
+            uses = points.total(_uses, (width,))
+            places[np.argsort(-uses, kind="stable")], common = np.arange(width), max(common, np.isinf(uses).sum())
+
+        def features(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+            slots = places[batch.slots]
+            return replace(batch, slots=slots).dense(common), np.where(slots < common, width, slots) - common
+
+        problem = _Problem(points, features, np.eye(common), cost, margin=0.0, softness=1.0)
+        solution = problem.solve(np.zeros(width + 1), tolerance=1e-12)
+        return cls(solution[1:][places[:-1]], float(solution[0]))
 
     def probability(self, points: Points) -> Column:
         """Each point's probability of label 1."""
@@ -59,21 +71,23 @@ class KernelSvm:
     primal form of Chapelle, 2007).
     """
 
-    landmarks: np.ndarray
+    landmarks: Batch
     weights: np.ndarray
     intercept: float
 
     @classmethod
     def fit(cls, points: Points, count: int, cost: float, seed: int) -> KernelSvm:
         """Learn the ``label`` of ``count`` points; ``cost`` is the usual C."""
-        landmarks = np.unique(points.sample(LANDMARKS / count, seed, "landmark").take(2 * LANDMARKS)[0], axis=0)
+        (drawn,) = points.sample(LANDMARKS / count, seed, "landmark").take(2 * LANDMARKS)
+        landmarks = drawn[np.unique(np.hstack([drawn.numbers, drawn.slots]), axis=0, return_index=True)[1]]
 
-        def kernels(matrix: np.ndarray) -> np.ndarray:
-            return _kernel(squared_distances(matrix, landmarks), landmarks.shape[1])
+        def kernels(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+            return _kernel(batch.squared_distances(landmarks), batch.width), batch.slots[:, :0]
 
         # A nearly sharp hinge is only tractable close to the optimum. Softer ones on growing samples lead there
         # cheaply, so that few passes over all rows remain.
-        problem = _Problem(points, kernels, kernels(landmarks), cost, margin=1.0, softness=HINGE_SOFTNESS, caution=0.1)
+        penalty = kernels(landmarks)[0]
+        problem = _Problem(points, kernels, penalty, cost, margin=1.0, softness=HINGE_SOFTNESS, caution=0.1)
         solution = np.zeros(len(landmarks) + 1)
         for size, softnesses in _WARM_UPS.items():
             if size < count or max(softnesses) > HINGE_SOFTNESS:
@@ -81,21 +95,26 @@ class KernelSvm:
                 with points.sample(size / count, seed, "warm up").cached(["label"], tasks) as sample:
                     for softness in softnesses:
                         solution = replace(problem, points=sample, softness=softness).solve(solution, tolerance=0.03)
-        solution = problem.solve(solution, tolerance=1e-3)
-        return cls(landmarks, solution[:-1], float(solution[-1]))
+        solution = problem.solve(solution, tolerance=1e-3, hessian_steps=_STEPS_PER_KERNEL_HESSIAN)
+        return cls(landmarks, solution[1:], float(solution[0]))
 
     def margin(self, points: Points) -> Column:
         """Each point's signed decision value; positive means label 1."""
 
-        def decide(matrix: np.ndarray) -> pa.Array:
-            # Row by row, because the last digit of a matrix product depends on a row's place in its batch.
-            norms = np.vecdot(matrix, matrix)[:, None] + np.vecdot(self.landmarks, self.landmarks)
-            kernels = _kernel(norms - 2 * np.matvec(self.landmarks, matrix), matrix.shape[1])
+        def decide(batch: Batch) -> pa.Array:
+            kernels = _kernel(batch.squared_distances(self.landmarks, repeatable=True), batch.width)
             return pa.array(np.vecdot(kernels, self.weights) + self.intercept)
 
         return points.apply(decide, "double")
 
 
+def _uses(batch: Batch) -> np.ndarray:
+    """How many rows have each one-hot value. Numbers come before them all."""
+    uses = batch.weighted_sums(np.ones((1, len(batch))))[0]
+    uses[: batch.numbers.shape[1]] = np.inf
+    return uses
+
+
 def _kernel(squared: np.ndarray, features: int) -> np.ndarray:
     # Far smaller values than exp(-100) change nothing, and subnormal numbers are very slow.
     exponent = squared * (-1 / features)
@@ -106,48 +125,76 @@ def _kernel(squared: np.ndarray, features: int) -> np.ndarray:
 class _Problem:
     """Minimize w' penalty w / 2 + cost * sum(softness * softplus((margin - signed score) / softness)).
 
+    The weights are the intercept, those of a matrix of ``features``, and those of rare one-hot ones. ``features`` gives
+    the latter as slots; their penalty is 1.
+
     Away from the margin the loss is almost straight, which tempts Newton's method into huge steps. ``caution`` adds
     that share of an upper bound on the curvature; it shortens the steps and leaves the optimum where it is.
     """
 
     points: Points
-    features: Callable[[np.ndarray], np.ndarray]
+    features: Callable[[Batch], tuple[np.ndarray, np.ndarray]]
     penalty: np.ndarray
     cost: float
     margin: float
     softness: float
     caution: float = 0.0
 
-    def solve(self, weights: np.ndarray, tolerance: float) -> np.ndarray:
-        """Take Newton steps, shortening any that does not help, until the relative gain left is within tolerance."""
-        best, step = np.inf, np.zeros_like(weights)
-        for _ in range(MAX_PASSES):
-            value, gradient, hessian = self._evaluate(weights + step)
-            if not value <= best:
+    def solve(self, weights: np.ndarray, tolerance: float, hessian_steps: int = 1) -> np.ndarray:
+        """Take steps, shortening any that does not help, until the relative gain left is within ``tolerance``.
+
+        Each Hessian serves ``hessian_steps`` steps.
+        """
+        best, gradient, divide = self._evaluate(weights, with_hessian=True)
+        if not np.isfinite(best + gradient.sum()):
+            raise ValueError("The features are too large to learn from.")
+        memory, age, is_whole = deque(maxlen=_REMEMBERED_STEPS), 1, len(weights) == len(self.penalty) + 1
+        step = descent_step(gradient, memory, divide)
+        while (promised := -gradient @ step / 2) > tolerance * max(best, self.cost):
+            value, new_gradient, fresh = self._evaluate(weights + step, with_hessian=age >= hessian_steps)
+            if not value <= best - 1e-4 * promised:
                 step /= 4
                 continue
-            weights, best = weights + step, value
-            step = -np.linalg.solve(hessian + np.diag(_JITTER * hessian.diagonal() + np.finfo(float).tiny), gradient)
-            if -gradient @ step / 2 <= tolerance * max(value, self.cost):
-                return weights + step
-        log.warning("Newton's method had not converged after %d passes", MAX_PASSES)
-        return weights
-
-    def _evaluate(self, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+            if fresh and is_whole:
+                memory.clear()
+            elif step @ (new_gradient - gradient) > 0:
+                memory.append((step, new_gradient - gradient))
+            weights, best, gradient = weights + step, value, new_gradient
+            divide, age = (fresh, 1) if fresh else (divide, age + 1)
+            step = descent_step(gradient, memory, divide)
+        return weights + step
+
+    def _evaluate(self, weights: np.ndarray, with_hessian: bool) -> tuple[float, np.ndarray, Callable | None]:
+        """One pass: the objective, its gradient, and if asked a function that solves with its Hessian."""
         features, margin, softness, caution = self.features, self.margin, self.softness, self.caution
+        size = len(self.penalty) + 1
+        rare, rare_weights = len(weights) - size, np.append(weights[size:], 0)
+
+        def sums(batch: Batch, labels: np.ndarray) -> np.ndarray:
+            matrix, slots = features(batch)
+            design, signs = np.column_stack([np.ones(len(batch)), matrix]), 2.0 * labels - 1
+
+            def per_slot(values: np.ndarray) -> np.ndarray:
+                return np.bincount(slots.ravel(), values.repeat(slots.shape[1]), rare + 1)[:rare]
 
-        def sums(matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
-            design, signs = np.column_stack([features(matrix), np.ones(len(matrix))]), 2.0 * labels - 1
-            shortfall = (margin - signs * (design @ weights)) / softness
+            shortfall = (margin - signs * (design @ weights[:size] + rare_weights[slots].sum(axis=1))) / softness
             loss = np.logaddexp(0, shortfall)
-            gradient = -(signs * np.exp(shortfall - loss)) @ design
-            bend = np.exp(shortfall - 2 * loss) + caution / np.maximum(2 * np.abs(shortfall), 4)
-            design *= np.sqrt(bend / softness)[:, None]
-            return np.concatenate([[softness * loss.sum()], gradient, (design.T @ design).ravel()])
-
-        size = len(weights)
-        totals = self.cost * self.points.total(sums, (1 + size + size * size,), ["label"])
-        loss, gradient, hessian = np.split(totals, [1, 1 + size])
-        penalty = np.pad(self.penalty, (0, 1))
-        pull = penalty @ weights
-        return loss[0] + weights @ pull / 2, gradient + pull, hessian.reshape(size, size) + penalty
+            slope = -signs * np.exp(shortfall - loss)
+            parts = [[softness * loss.sum()], slope @ design, per_slot(slope)]
+            if with_hessian:
+                bend = (np.exp(shortfall - 2 * loss) + caution / np.maximum(2 * np.abs(shortfall), 4)) / softness
+                design *= np.sqrt(bend)[:, None]
+                parts += [per_slot(bend), (design.T @ design).ravel()]
+            return np.concatenate(parts)
+
+        totals = self.cost * self.points.total(sums, (1 + len(weights) + with_hessian * (rare + size**2),), ["label"])
+        loss, gradient, diagonal, block = np.split(totals, np.cumsum([1, len(weights), rare]))
+        penalty = np.pad(self.penalty, (1, 0))
+        pull = np.append(penalty @ weights[:size], weights[size:])
+
+        def divide(vector: np.ndarray) -> np.ndarray:
+            hessian = block.reshape(size, size) + penalty
+            hessian += np.diag(_JITTER * hessian.diagonal() + np.finfo(float).tiny)
+            return np.append(np.linalg.solve(hessian, vector[:size]), vector[size:] / (1 + diagonal))
+
+        return loss[0] + weights @ pull / 2, gradient + pull, divide if with_hessian else None

@@ -1,4 +1,8 @@
-"""Principal components from one pass, with centred coordinates and a fixed sign."""
+"""Principal components with centred coordinates and a fixed sign, without ever forming the covariance matrix.
+
+A pass multiplies the covariance with a block of directions. The best components within all directions so far show,
+by their residuals, which ones to add next (Davidson, 1975). With few features the first block spans them all.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,12 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column
 
-from drawsight.operators.points import Points
+from drawsight.operators.points import Batch, Points
 
+FIRST_DIRECTIONS = 128
+FURTHER_DIRECTIONS = 8
+# A component is final when its residual is this small, relative to the size of the points.
+TOLERANCE = 1e-12
 _EQUAL_LOADINGS = 1e-9
 
 
@@ -30,16 +38,34 @@ def principal_components(points: Points, features: Sequence[str], count: int) ->
 
     A component's largest loading is positive; of equally large ones, that of the least feature name.
     """
-
-    def products(matrix: np.ndarray) -> np.ndarray:
-        with_ones = np.column_stack([np.ones(len(matrix)), matrix])
-        return with_ones.T @ with_ones
-
-    sums = points.total(products, (points.width + 1, points.width + 1))
-    mean = sums[0, 1:] / sums[0, 0]
-    variances, vectors = np.linalg.eigh(sums[1:, 1:] / sums[0, 0] - np.outer(mean, mean))
-    loadings = vectors.T[::-1][:count].copy()
+    width, basis = points.width, np.eye(points.width, min(points.width, FIRST_DIRECTIONS))
+    if width > FIRST_DIRECTIONS:
+        basis = np.linalg.qr(np.random.default_rng(0).normal(size=(width, max(count, FIRST_DIRECTIONS))))[0]
+    mean, total_variance, images = _covariance_times(points, basis)
+    while True:
+        variances, mixtures = np.linalg.eigh(basis.T @ images)
+        leading = slice(-1, -1 - max(count, FURTHER_DIRECTIONS), -1)
+        variances, directions = variances[leading], basis @ mixtures[:, leading]
+        residuals = images @ mixtures[:, leading] - directions * variances
+        room = width - basis.shape[1]
+        if not room or np.linalg.norm(residuals[:, :count]) <= TOLERANCE * max(variances[0], mean @ mean):
+            break
+        added = np.linalg.qr(np.hstack([basis, residuals[:, :room]]))[0][:, basis.shape[1] :]
+        basis, images = np.hstack([basis, added]), np.hstack([images, _covariance_times(points, added)[2]])
+    loadings = directions.T[:count].copy()
     for loading in loadings:
         largest = np.flatnonzero(np.abs(loading) >= np.abs(loading).max() - _EQUAL_LOADINGS)
         loading *= np.sign(loading[min(largest, key=lambda position: features[position])])
-    return Components(mean, loadings, variances[::-1][:count] / (variances.sum() or 1.0))
+    return Components(mean, loadings, variances[:count] / (total_variance or 1.0))
+
+
+def _covariance_times(points: Points, directions: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+    """One pass: the mean point, the summed variance, and the covariance times each column of ``directions``."""
+
+    def sums(batch: Batch) -> np.ndarray:
+        weights = np.vstack([np.ones(len(batch)), batch.products(directions.T).T])
+        return np.concatenate([[len(batch), batch.squared_norms().sum()], batch.weighted_sums(weights).ravel()])
+
+    totals = points.total(sums, (2 + points.width + directions.size,))
+    mean, *products = totals[2:].reshape(-1, points.width) / totals[0]
+    return mean, totals[1] / totals[0] - mean @ mean, np.transpose(products) - np.outer(mean, mean @ directions)

@@ -1,7 +1,7 @@
 """Rows as points in a feature space, and passes over them that do their arithmetic in NumPy.
 
-A row stores only its numbers and the positions of its one-hot ones, several times less to cache and to send
-to Python than the full vector. Tasks expand a batch at a time.
+A row stores only its numbers and the positions of its one-hot ones, and tasks compute on that form. So the cost of a
+row does not depend on how many values its categories have.
 """
 
 from __future__ import annotations
@@ -14,18 +14,91 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from drawsight import workspace
-from drawsight.functions.arrays import constant_array, once
+from drawsight.functions.arrays import constant_array
 from drawsight.functions.randomness import Dice
+from drawsight.operators.sums import sum_over_tasks
 
 NUMBERS, SLOTS = "_numbers", "_slots"
-MAX_COLLECTED_CELLS = 4_000_000
 # Small enough for a batch's distances to stay in the processor's cache.
-_ROWS_AT_A_TIME = 512
+ROWS_AT_A_TIME = 512
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Points within a task: their leading ``numbers``, and per category the coordinate that is one, or ``width``."""
+
+    numbers: np.ndarray
+    slots: np.ndarray
+    width: int
+
+    @classmethod
+    def of(cls, numbers: pa.Array, slots: pa.Array, width: int) -> Batch:
+        """From the two columns that ``Points`` stores."""
+        flat = (column.flatten().to_numpy() for column in (numbers, slots))
+        return cls(*(values.reshape(len(numbers), len(values) // max(1, len(numbers))) for values in flat), width)
+
+    def __len__(self) -> int:
+        return len(self.numbers)
+
+    def __getitem__(self, rows: slice | np.ndarray) -> Batch:
+        return Batch(self.numbers[rows], self.slots[rows], self.width)
+
+    def dense(self, width: int | None = None) -> np.ndarray:
+        """The points as a matrix, or its first ``width`` columns; for few points or few columns."""
+        width = self.width if width is None else width
+        matrix = np.zeros((len(self), width + 1))
+        matrix[:, : self.numbers.shape[1]] = self.numbers
+        np.put_along_axis(matrix, np.minimum(self.slots, width), 1.0, axis=1)
+        return matrix[:, :width]
+
+    def products(self, vectors: np.ndarray) -> np.ndarray:
+        """The inner product of each point with each row of ``vectors``."""
+        by_slot = np.ascontiguousarray(np.vstack([vectors.T, np.zeros(len(vectors))]))
+        return self.numbers @ by_slot[: self.numbers.shape[1]] + by_slot.take(self.slots.T, axis=0).sum(axis=0)
+
+    def weighted_sums(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the points under each row of ``weights``."""
+        slots, categories = self.slots.ravel().astype(np.intp), self.slots.shape[1]
+        sums = np.array([np.bincount(slots, row.repeat(categories), self.width + 1)[:-1] for row in weights], float)
+        sums[:, : self.numbers.shape[1]] = weights @ self.numbers
+        return sums
+
+    def group_sums(self, groups: np.ndarray, count: int) -> np.ndarray:
+        """The sum of the points of each group number below ``count``."""
+        cells = (groups[:, None] * np.intp(self.width + 1) + self.slots).ravel()
+        sums = np.bincount(cells, minlength=count * (self.width + 1)).reshape(count, -1)[:, :-1].astype(float)
+        sums[:, : self.numbers.shape[1]] = (groups == np.arange(count)[:, None]) @ self.numbers
+        return sums
+
+    def squared_offsets(self, centres: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Each point's squared distance to the centre numbered in ``own``. It is exactly 0 for a point on it."""
+        leading = self.numbers.shape[1]
+        offsets, shares = self.numbers - centres[own, :leading], centres[:, leading:]
+        matched = (1 - 2 * centres[own[:, None], self.slots % self.width]) * (self.slots < self.width)
+        return np.vecdot(offsets, offsets) + np.maximum(np.vecdot(shares, shares)[own] + matched.sum(axis=1), 0)
+
+    def squared_distances(self, others: Batch, repeatable: bool = False) -> np.ndarray:
+        """From each point to each of ``others``. Unless ``repeatable``, last digits depend on a row's place."""
+        scaled = -2 * others.numbers
+        distances = np.matvec(scaled, self.numbers) if repeatable else self.numbers @ scaled.T
+        distances += self.squared_norms()[:, None]
+        distances += others.squared_norms()
+        if self.slots.size:
+            shared = np.zeros(distances.shape, np.min_scalar_type(2 * self.slots.shape[1]))
+            for ours, theirs in zip(self.slots.T, np.where(others.slots < self.width, others.slots, -1).T.copy()):
+                shared += ours[:, None] == theirs
+            distances -= 2 * shared
+        return np.maximum(distances, 0, out=distances)
+
+    def squared_norms(self) -> np.ndarray:
+        """Each point's squared distance from the origin."""
+        return np.vecdot(self.numbers, self.numbers) + (self.slots < self.width).sum(axis=1)
 
 
 @dataclass(frozen=True)
@@ -68,43 +141,42 @@ class Points:
         return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
 
     def vector(self) -> Column:
-        """Each point as the vector that Spark ML's estimators take."""
-        one_hot = F.slice(F.sequence(F.lit(0), F.lit(self.width)), F.size(NUMBERS) + 1, self.width - F.size(NUMBERS))
-        ones = once(F.col(SLOTS), lambda slots: F.transform(one_hot, lambda place: F.array_contains(slots, place)))
-        return array_to_vector(F.concat(NUMBERS, ones.cast("array<double>")))
+        """Each point as the sparse vector that Spark ML's estimators take. Only parsing makes one inside the JVM."""
+        ones = F.array_remove(SLOTS, self.width)
+        fields = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(self.width).alias("size"),
+            F.concat(F.transform(NUMBERS, lambda _, position: position), ones).alias("indices"),
+            F.concat(NUMBERS, F.array_repeat(F.lit(1.0), F.size(ones))).alias("values"),
+        )
+        return F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0]
 
-    def apply(self, compute: Callable[[np.ndarray], pa.Array], result_type: str) -> Column:
-        """A column that ``compute`` derives from a matrix of points, on a table or a stream."""
+    def apply(self, compute: Callable[..., pa.Array], result_type: str, also: Sequence[str] = ()) -> Column:
+        """A column that ``compute(batch, *also)`` derives from the points, on a table or a stream."""
         width = self.width
 
         @F.arrow_udf(result_type)
-        def per_batch(numbers: pa.Array, slots: pa.Array) -> pa.Array:
-            return compute(_matrix(numbers, slots, width))
+        def per_batch(numbers: pa.Array, slots: pa.Array, *extra: pa.Array) -> pa.Array:
+            return compute(Batch.of(numbers, slots, width), *(column.to_numpy() for column in extra))
 
-        return per_batch(NUMBERS, SLOTS)
+        return per_batch(NUMBERS, SLOTS, *also)
 
     def total(self, measure: Callable[..., np.ndarray], shape: Sequence[int], also: Sequence[str] = ()) -> np.ndarray:
-        """The sum over all rows of ``measure(matrix, *also)``, an array of the given ``shape``.
+        """The sum over all rows of ``measure(batch, *also)``, an array of the given ``shape``."""
+        # Wider sums are added up for more rows at once, which keeps their cost per row the same.
+        width, also, stride = self.width, list(also), max(ROWS_AT_A_TIME, self.width)
 
-        Each task adds up its own batches. If there are too many tasks to collect an array from each, Spark adds
-        those up first.
-        """
-        width, also = self.width, list(also)
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             sums = np.zeros(shape)
             for batch in batches:
-                for start in range(0, len(batch), _ROWS_AT_A_TIME):
-                    part = batch.slice(start, _ROWS_AT_A_TIME)
+                for start in range(0, len(batch), stride):
+                    part = batch.slice(start, stride)
                     extra = [part[name].to_numpy() for name in also]
-                    sums += measure(_matrix(part[NUMBERS], part[SLOTS], width), *extra)
-            yield pa.record_batch({"sums": pa.ListArray.from_arrays([0, sums.size], sums.ravel())})
+                    sums += measure(Batch.of(part[NUMBERS], part[SLOTS], width), *extra)
+            return sums
 
-        partial = self.rows.select(NUMBERS, SLOTS, *also).mapInArrow(add_up, "sums array<double>")
-        if self._tasks * math.prod(shape) <= MAX_COLLECTED_CELLS:
-            return partial.toArrow()["sums"].combine_chunks().flatten().to_numpy().reshape(-1, *shape).sum(axis=0)
-        cells = partial.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum"))
-        return cells.toArrow().sort_by("pos")["sum"].to_numpy().reshape(shape)
+        rows = self.rows.select(NUMBERS, SLOTS, *also)
+        return sum_over_tasks(rows, add_up, math.prod(shape), self._tasks).reshape(shape)
 
     def luck(self, seed: int, purpose: str) -> Column:
         """A uniform number in [0, 1) per point, for samples that do not depend on how the rows are stored."""
@@ -114,34 +186,12 @@ class Points:
         """About that fraction of the points, or all of them."""
         return replace(self, rows=self.rows.where(self.luck(seed, purpose) < fraction))
 
-    def take(self, limit: int, also: Sequence[str] = ()) -> tuple[np.ndarray, ...]:
-        """Collect at most ``limit`` points as a matrix, followed by the columns named in ``also``."""
+    def take(self, limit: int, also: Sequence[str] = ()) -> tuple[Batch, *tuple[np.ndarray, ...]]:
+        """Collect at most ``limit`` points, followed by the columns named in ``also``."""
         taken = self.rows.select(NUMBERS, SLOTS, self.key, *also).limit(limit).toArrow().sort_by(self.key)
-        matrix = _matrix(taken[NUMBERS].combine_chunks(), taken[SLOTS].combine_chunks(), self.width)
-        return matrix, *(taken[name].to_numpy() for name in also)
+        batch = Batch.of(taken[NUMBERS].combine_chunks(), taken[SLOTS].combine_chunks(), self.width)
+        return batch, *(taken[name].to_numpy() for name in also)
 
     @cached_property
     def _tasks(self) -> int:
         return self.rows.select(self.key).rdd.getNumPartitions()
-
-
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The squared Euclidean distance from each of ``points`` to each of ``others``."""
-    distances = points @ (-2 * others.T)
-    distances += np.vecdot(points, points)[:, None]
-    distances += np.vecdot(others, others)
-    return np.maximum(distances, 0, out=distances)
-
-
-def group_sums(groups: np.ndarray, count: int, *values: np.ndarray) -> np.ndarray:
-    """Per group number below ``count``: how many rows it has, then the column sums of ``values``."""
-    return (groups == np.arange(count)[:, None]) @ np.column_stack([np.ones(len(groups)), *values])
-
-
-def _matrix(numbers: pa.Array, slots: pa.Array, width: int) -> np.ndarray:
-    matrix = np.zeros((len(numbers), width + 1))
-    if len(numbers):
-        leading, ones = (column.flatten().to_numpy().reshape(len(column), -1) for column in (numbers, slots))
-        matrix[:, : leading.shape[1]] = leading
-        np.put_along_axis(matrix, ones, 1.0, axis=1)
-    return matrix[:, :width]

@@ -1,30 +1,30 @@
 """The Euclidean silhouette (Rousseeuw, 1987) in time proportional to the number of points.
 
 The definition compares all pairs of points, and Spark's ``ClusteringEvaluator`` avoids that only for squared
-distances, which give much rosier scores. Here every point is scored. Its mean distance to a group is measured
-on a few hundred of the group's members, and corrected by its mean squared distance to all of them, which the
-group's sums give exactly. Small groups are measured whole, so their scores are exact; otherwise a group's mean
-score is typically within 0.003.
+distances, which give much rosier scores. Here every point is scored, against weighted witnesses of each group.
+
+A member's chance of being a witness grows with its distance from the group's mean (Langberg and Schulman, 2010). Far
+points, and all points of a small group, are thus measured exactly, and no other witness can move a mean distance by
+much. Its relative error then falls with the root of their number whatever the group's shape, which sets that number.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from drawsight.functions.arrays import constant_array
-from drawsight.operators.points import NUMBERS, Points, group_sums, squared_distances
+from drawsight.operators.points import NUMBERS, Batch, Points
 from drawsight.workspace import materialize
 
-WITNESSES_PER_GROUP = 512
-MAX_WITNESS_CELLS = 50_000_000
-# A larger correction comes from rare outliers, which weigh far more on squared distances than on distances.
-_CORRECTION_RANGE = (0.9, 1.1)
+ALLOWED_ERROR = 0.02
 _SAME_POINT = 1e-12
+_SCORED_AT_A_TIME = 32
 
 
 class GroupScores(NamedTuple):
@@ -34,34 +34,66 @@ class GroupScores(NamedTuple):
     sums: np.ndarray
 
 
+class _Groups(NamedTuple):
+    """Each group's number of points, their mean, and their summed distance from it."""
+
+    sizes: np.ndarray
+    means: np.ndarray
+    spreads: np.ndarray
+
+    def radii(self, batch: Batch, groups: np.ndarray) -> np.ndarray:
+        return np.sqrt(batch.squared_offsets(self.means, groups))
+
+    def chances(self, batch: Batch, groups: np.ndarray, witnesses: int) -> np.ndarray:
+        """Half of the witnesses are drawn evenly, and half by their distance from the mean."""
+        shares = 1 / self.sizes[groups] + self.radii(batch, groups) / np.maximum(self.spreads[groups], _SAME_POINT)
+        return np.minimum(1, witnesses * shares / 2)
+
+
 def silhouettes(
-    points: Points, groupings: Mapping[str, int], seed: int, cell_size: float | None = None
+    points: Points,
+    groupings: Mapping[str, int],
+    seed: int,
+    cell_size: float | None = None,
+    error: float = ALLOWED_ERROR,
 ) -> dict[str, GroupScores]:
     """Score several groupings in shared passes. Each is a column of group numbers below the given count.
 
+    A group has about 1 / ``error`` squared witnesses, with which its mean score is typically off by a tenth of that.
     For points of a few numbers, give a ``cell_size`` far below the groups' spread. Members of a group that share a
     cell of that grid are then scored once, at their mean, and scoring costs the same however many they are.
     """
     names, counts = list(groupings), list(groupings.values())
-    borders = np.cumsum(counts)[:-1]
-
-    def moments_of(matrix: np.ndarray, *labels: np.ndarray) -> np.ndarray:
-        norms = np.vecdot(matrix, matrix)
-        return np.vstack([group_sums(groups, count, norms, matrix) for groups, count in zip(labels, counts)])
+    described = _describe(points, names, counts)
+    witnesses = _witnesses(points, dict(zip(names, described)), math.ceil(error**-2), seed)
 
-    moments = np.split(points.total(moments_of, (sum(counts), 2 + points.width), names), borders)
-    witnesses = _witnesses(points, dict(zip(names, (sums[:, 0] for sums in moments))), seed)
-
-    def scores_of(matrix: np.ndarray, weights: np.ndarray, *labels: np.ndarray) -> np.ndarray:
+    def scores_of(batch: Batch, weights: np.ndarray, *labels: np.ndarray) -> np.ndarray:
         sums = [
-            np.bincount(groups, weights * _scores(matrix, groups, *known), minlength=count)
-            for groups, count, *known in zip(labels, counts, moments, witnesses)
+            np.bincount(groups, weights * _scores(batch, groups, known.sizes, some), len(some))
+            for groups, known, some in zip(labels, described, witnesses)
         ]
         return np.concatenate(sums)
 
     scored = _merge_cells(points, names, cell_size)
-    scores = np.split(scored.total(scores_of, (sum(counts),), ["_weight", *names]), borders)
-    return {name: GroupScores(sums[:, 0].astype(np.int64), score) for name, sums, score in zip(names, moments, scores)}
+    scores = np.split(scored.total(scores_of, (sum(counts),), ["_weight", *names]), np.cumsum(counts)[:-1])
+    return {name: GroupScores(known.sizes, score) for name, known, score in zip(names, described, scores)}
+
+
+def _describe(points: Points, names: Sequence[str], counts: Sequence[int]) -> list[_Groups]:
+    def sums_of(batch: Batch, *labels: np.ndarray) -> np.ndarray:
+        each = zip(labels, counts)
+        return np.vstack([np.column_stack([np.bincount(of, None, n), batch.group_sums(of, n)]) for of, n in each])
+
+    borders = np.cumsum(counts)[:-1]
+    sums = np.split(points.total(sums_of, (sum(counts), 1 + points.width), names), borders)
+    centred = [_Groups(of[:, 0].astype(np.int64), of[:, 1:] / np.maximum(of[:, :1], 1), np.zeros(0)) for of in sums]
+
+    def radii_of(batch: Batch, *labels: np.ndarray) -> np.ndarray:
+        each = zip(labels, centred, counts)
+        return np.concatenate([np.bincount(groups, known.radii(batch, groups), n) for groups, known, n in each])
+
+    spreads = np.split(points.total(radii_of, (sum(counts),), names), borders)
+    return [known._replace(spreads=spread) for known, spread in zip(centred, spreads)]
 
 
 def _merge_cells(points: Points, names: Sequence[str], cell_size: float | None) -> Points:
@@ -78,38 +110,53 @@ def _merge_cells(points: Points, names: Sequence[str], cell_size: float | None)
     return Points.from_columns(materialize(spread), list(axes))
 
 
-def _witnesses(points: Points, sizes: Mapping[str, np.ndarray], seed: int) -> list[list[np.ndarray]]:
-    """For each group of each grouping, a uniform sample of its points, or all of them."""
-    most = int(sum(np.minimum(size, 2 * WITNESSES_PER_GROUP).sum() for size in sizes.values()))
-    if most * points.width > MAX_WITNESS_CELLS:
-        raise ValueError("There are too many groups to compare every point with each of them.")
-    shares = {name: WITNESSES_PER_GROUP / np.maximum(size, 1) for name, size in sizes.items()}
-    wanted = [F.get(constant_array(share.tolist(), "double"), name) for name, share in shares.items()]
-    lucky = points.rows.withColumn("_luck", points.luck(seed, "witness"))
-    lucky = lucky.where(F.col("_luck") < F.array_max(F.array(*wanted)))
-    matrix, luck, *labels = replace(points, rows=lucky).take(most, ["_luck", *sizes])
-    return [
-        [matrix[(groups == group) & (luck < limit)] for group, limit in enumerate(share)]
-        for groups, share in zip(labels, shares.values())
-    ]
+def _witnesses(
+    points: Points, described: Mapping[str, _Groups], count: int, seed: int
+) -> list[list[tuple[Batch, np.ndarray]]]:
+    """For each group of each grouping, about ``count`` of its points and the share of the group that each stands for."""
 
+    def best_chance(batch: Batch, *labels: np.ndarray) -> pa.Array:
+        return pa.array(np.max([known.chances(batch, of, count) for known, of in zip(described.values(), labels)], 0))
 
-def _scores(matrix: np.ndarray, groups: np.ndarray, moments: np.ndarray, witnesses: list[np.ndarray]) -> np.ndarray:
-    distances = np.column_stack([_mean_distances(matrix, *group) for group in zip(moments, witnesses)])
-    own, fellows = (np.arange(len(matrix)), groups), moments[groups, 0] - 1
+    lucky = points.rows.withColumn("_luck", points.luck(seed, "witness"))
+    lucky = lucky.where(F.col("_luck") < points.apply(best_chance, "double", list(described)))
+    most = int(sum(np.minimum(known.sizes, 2 * count + 100).sum() for known in described.values()))
+    drawn, luck, *labels = replace(points, rows=lucky).take(most, ["_luck", *described])
+
+    def of_group(known: _Groups, groups: np.ndarray, group: int) -> tuple[Batch, np.ndarray]:
+        rows = np.flatnonzero(groups == group)
+        chances = known.chances(drawn[rows], groups[rows], count)
+        rows, chances = rows[luck[rows] < chances], chances[luck[rows] < chances]
+        # The weights are adjusted to give the group's known size, spread and mean (Deville and Särndal, 1992).
+        offsets = drawn.numbers[rows] - known.means[group, : drawn.numbers.shape[1]]
+        facts = np.column_stack([np.ones(len(rows)), known.radii(drawn[rows], groups[rows]), offsets])
+        totals = np.pad([known.sizes[group], known.spreads[group]], (0, offsets.shape[1]))
+        weights, leeway = 1 / chances, facts * (1 / chances - 1)[:, None]
+        weights += leeway @ np.linalg.lstsq(facts.T @ leeway, totals - weights @ facts, rcond=1e-10)[0]
+        return drawn[rows], weights / max(known.sizes[group], 1)
+
+    each = zip(described.values(), labels)
+    return [[of_group(known, groups, group) for group in range(len(known.sizes))] for known, groups in each]
+
+
+def _scores(
+    batch: Batch, groups: np.ndarray, sizes: np.ndarray, witnesses: list[tuple[Batch, np.ndarray]]
+) -> np.ndarray:
+    distances = np.column_stack([_mean_distances(batch, *group) for group in witnesses])
+    own, fellows = (np.arange(len(batch)), groups), sizes[groups] - 1
     within = distances[own] * (fellows + 1) / np.maximum(fellows, 1)
     distances[own] = np.inf
     between = distances.min(axis=1)
     larger = np.maximum(within, between)
     defined = (fellows > 0) & (larger > 0) & np.isfinite(larger)
-    return np.divide(between - within, larger, out=np.zeros(len(matrix)), where=defined)
+    return np.divide(between - within, larger, out=np.zeros(len(batch)), where=defined)
 
 
-def _mean_distances(matrix: np.ndarray, moments: np.ndarray, witnesses: np.ndarray) -> np.ndarray:
-    if not len(witnesses):
-        return np.full(len(matrix), np.inf)
-    squared = squared_distances(matrix, witnesses)
-    squared[squared < _SAME_POINT] = 0
-    exact = np.vecdot(matrix, matrix) + (moments[1] - 2 * matrix @ moments[2:]) / moments[0]
-    correction = np.sqrt(np.maximum(exact, _SAME_POINT) / np.maximum(squared.mean(axis=1), _SAME_POINT))
-    return np.sqrt(squared, out=squared).mean(axis=1) * correction.clip(*_CORRECTION_RANGE)
+def _mean_distances(batch: Batch, witnesses: Batch, shares: np.ndarray) -> np.ndarray:
+    means = np.full(len(batch), np.inf)
+    for first in range(0, len(batch) if len(witnesses) else 0, _SCORED_AT_A_TIME):
+        rows = slice(first, first + _SCORED_AT_A_TIME)
+        squared = batch[rows].squared_distances(witnesses)
+        squared[squared < _SAME_POINT] = 0
+        means[rows] = np.sqrt(squared, out=squared) @ shares
+    return means

@@ -145,8 +145,8 @@ def _run_name(base: CustomerBase, seed: int) -> str:
 def _append_centres(spark: SparkSession, centres: np.ndarray, encoder: Encoder, folder: str, run: str) -> None:
     """One line per centre in original units: the fields in stored order, a category as its values' shares."""
     order = [position for name in FIELDS for position in encoder.positions[name]]
-    schema = columns(**{f"feature{position}": DOUBLE for position in order})
-    append_csv(literal_table(spark, encoder.unscale(centres)[:, order], schema).coalesce(1), folder, run)
+    lines = [(centre,) for centre in encoder.unscale(centres)[:, order].tolist()]
+    append_csv(literal_table(spark, lines, columns(centre=ArrayType(DOUBLE))).coalesce(1), folder, run)
 
 
 def _saved_centres(spark: SparkSession, path: str, encoder: Encoder, k: int) -> np.ndarray:

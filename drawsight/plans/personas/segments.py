@@ -48,7 +48,7 @@ class CustomerBase:
 
     def first_points(self, count: int) -> np.ndarray:
         """The customers of least id."""
-        return replace(self.points, rows=self.points.rows.orderBy("id")).take(count)[0]
+        return replace(self.points, rows=self.points.rows.orderBy("id")).take(count)[0].dense()
 
 
 @contextmanager

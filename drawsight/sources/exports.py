@@ -1,4 +1,4 @@
-"""Text and CSV outputs that grow by one folder per run.
+"""Outputs that grow by one folder per run.
 
 Lines have no key to compare, so the run is the unit of repetition: a finished run is never written
 again, and a stopped one starts its own folder afresh. ``spark.read.text(folder)`` reads all runs.
@@ -9,6 +9,7 @@ from __future__ import annotations
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from drawsight.sources import files
 
@@ -27,8 +28,20 @@ def append_lines(rows: DataFrame, line: Column | str, folder: str, run: str) ->
 
 
 def append_csv(rows: DataFrame, folder: str, run: str) -> None:
-    """Append ``rows`` as CSV without a header, unless ``run`` has been appended already."""
-    _write_once(rows, folder, run, "csv", **CSV_DIALECT)
+    """Append ``rows`` as CSV without a header, unless ``run`` has been appended already.
+
+    If their only column is an array of doubles, each element is a field. That takes more fields than columns could.
+    """
+    if [kind for _, kind in rows.dtypes] == ["array<double>"]:
+        # With another separator, the writer leaves the joined numbers unquoted.
+        _write_once(rows.select(F.array_join(rows[0].cast("array<string>"), ",", "")), folder, run, "csv", sep=";")
+    else:
+        _write_once(rows, folder, run, "csv", **CSV_DIALECT)
+
+
+def append_parquet(rows: DataFrame, folder: str, run: str) -> None:
+    """Append ``rows``, which need have no key, unless ``run`` has been appended already."""
+    _write_once(rows, folder, run, "parquet")
 
 
 def _write_once(rows: DataFrame, folder: str, run: str, file_format: str, **options: str) -> None:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from drawsight.operators import encoding, kmeans, points
+from drawsight.operators import encoding, kmeans, sums
 from drawsight.operators.points import Points
 from drawsight.operators.silhouette import silhouettes
 from drawsight.plans.personas import jobs, queries
@@ -33,7 +33,7 @@ def as_profile(row):
     return row if usable else None
 
 
-@pytest.fixture(scope="module", params=["data_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "wide_dir"])
 def base(request):
     folder = request.getfixturevalue(request.param)
     stored = sorted(stored_records(folder, CUSTOMERS), key=lambda row: row["id"])
@@ -43,7 +43,7 @@ def base(request):
         features |= {f"{name}={value}": [row[name] == value for row in rows] for value in {row[name] for row in rows}}
     features = {name: np.array(values, float) for name, values in sorted(features.items()) if len(set(values)) > 1}
     matrix = np.column_stack([(values - values.min()) / np.ptp(values) for values in features.values()])
-    _, singular, axes = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)
+    places, singular, axes = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)
     axes = np.array([axis * np.sign(axis[np.abs(axis).round(10).argmax()]) for axis in axes[:2]])
     return SimpleNamespace(
         folder=folder,
@@ -51,7 +51,8 @@ def base(request):
         rows=rows,
         unusable=len(stored) - len(rows),
         names=list(features),
-        matrix=matrix,
+        # The same distances in fewer columns, where there are more features than rows.
+        matrix=matrix if len(matrix) > len(features) else places * singular,
         axes=axes,
         shares=singular[:2] ** 2 / (singular @ singular),
         plane=(matrix - matrix.mean(axis=0)) @ axes.T,
@@ -69,7 +70,7 @@ def distances(matrix, others):
 
 def lloyd(matrix, centres, iterations):
     for _ in range(iterations):
-        nearest = distances(matrix, centres).argmin(axis=1)
+        nearest = (np.vecdot(centres, centres) - 2 * matrix @ centres.T).round(11).argmin(axis=1)
         moved = np.array([matrix[nearest == j].mean(axis=0) if j in nearest else old for j, old in enumerate(centres)])
         if np.array_equal(moved, centres):
             break
@@ -84,11 +85,12 @@ def best_of_ten(matrix, k):
 
 
 def silhouette_scores(matrix, groups):
-    apart, members = distances(matrix, matrix), np.unique(groups)[:, None] == groups
-    sums, sizes = members @ apart, members.sum(axis=1)[:, None]
+    products, members = matrix @ matrix.T, np.unique(groups)[:, None] == groups
+    apart = np.sqrt((products.diagonal()[:, None] + products.diagonal() - 2 * products).clip(min=0))
+    totals, sizes = members @ apart, members.sum(axis=1)[:, None]
     own_size = (members * sizes).sum(axis=0)
-    within = (members * sums).sum(axis=0) / np.maximum(own_size - 1, 1)
-    between = np.where(members, np.inf, sums / sizes).min(axis=0)
+    within = (members * totals).sum(axis=0) / np.maximum(own_size - 1, 1)
+    between = np.where(members, np.inf, totals / sizes).min(axis=0)
     return np.where(own_size > 1, (between - within) / np.maximum(within, between), 0)
 
 
@@ -212,9 +214,9 @@ def on_a_line(spark, *places_and_groups):
     return Points.from_columns(literal_table(spark, rows, columns(id=BIGINT, x=DOUBLE, group=INT)), ["x"])
 
 
-@pytest.mark.parametrize("collected_cells", [0, points.MAX_COLLECTED_CELLS])
+@pytest.mark.parametrize("collected_cells", [0, sums.MAX_COLLECTED_CELLS])
 def test_known_answers_for_two_pairs_of_points(spark, monkeypatch, collected_cells):
-    monkeypatch.setattr(points, "MAX_COLLECTED_CELLS", collected_cells)
+    monkeypatch.setattr(sums, "MAX_COLLECTED_CELLS", collected_cells)
     pairs = on_a_line(spark, (0, 0), (1, 0), (10, 1), (11, 1))
     assert [result.mean_distance for result in kmeans.fit(pairs, 4, [1, 2, 6], seed=1).values()] == [5, 0.5, 0]
     assert silhouettes(pairs, {"group": 2}, seed=1)["group"].sums.sum() / 4 == pytest.approx(0.899749)
@@ -231,7 +233,28 @@ def test_rare_points_get_segments_even_if_the_seeding_sample_misses_them(spark):
     assert sorted(fitted.sizes) == [1, 1, 1, 1, 99_996]
 
 
-def test_a_free_text_category_is_refused(spark):
-    rows = spark.range(encoding.MAX_ONE_HOT_FEATURES + 1).withColumn("text", F.col("id").cast("string"))
+def test_a_sampled_start_gives_segments_as_good_as_ten_full_runs(spark, base, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEEDING_SAMPLE", len(base.rows) // 5)
+    reported = by_id(queries.job_persona_segments(spark, base.folder), "distance")
+    assert np.mean(reported**2) <= 1.1 * best_of_ten(base.matrix, 5)
+
+
+def test_a_few_far_points_do_not_bias_the_silhouette(spark):
+    rng, groups = np.random.default_rng(0), np.arange(8_004) % 2
+    places = rng.normal(size=(8_004, 2)) + 5 * groups[:, None] * [1, 0]
+    places[:4] = [[300, 0], [0, -250], [-40, 40], [1_000, 1_000]]
+    mean_distances = np.array([np.bincount(groups, np.hypot(*(places - place).T)) for place in places]) / 4_002
+    within, between = mean_distances[range(8_004), groups] * 4_002 / 4_001, mean_distances[range(8_004), 1 - groups]
+    exact = np.bincount(groups, (between - within) / np.maximum(within, between)) / 4_002
+    rows = literal_table(spark, zip(range(8_004), *places.T, groups), columns(id=BIGINT, x=DOUBLE, y=DOUBLE, group=INT))
+    with Points.from_columns(rows, ["x", "y"]).cached(["group"]) as points:
+        for seed in range(38, 48):
+            assert silhouettes(points, {"group": 2}, seed)["group"].sums / 4_002 == pytest.approx(exact, abs=0.005)
+
+
+def test_a_category_too_large_for_the_sessions_memory_is_refused(spark, monkeypatch):
+    rows = spark.range(2_001).withColumn("text", F.col("id").cast("string"))
+    assert len(encoding.vocabularies_of(rows, ["text"])["text"]) == 2_001
+    monkeypatch.setattr(encoding, "COLLECTED_BYTES_PER_VALUE", 1 << 20)
     with pytest.raises(ValueError, match="free text"):
         encoding.vocabularies_of(rows, ["text"])
