@@ -36,7 +36,10 @@ JOB_MODULES = (sales_jobs, intake, risk_jobs, persona_jobs, fraud_jobs, table_jo
 STREAM_MODULES = (sales, scorings, inference)
 QUERY_MODULES = (sales_queries, risk_queries, persona_queries, fraud_queries)
 
-_EPILOG = "A table is a Parquet path, or JDBC_URL#TABLE, or JDBC_URL#TABLE:COLUMN to read it in ranges of a column."
+_EPILOG = (
+    "A table is a Parquet path or JDBC_URL#TABLE. To choose how a read is divided, add :COLUMN or :CONDITION;CONDITION."
+    " A database is a JDBC_URL."
+)
 _PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -65,6 +68,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="print that many rows (default: 20)")
         command.add_argument("--jdbc-options", metavar="FILE", help="a JSON file with the database user and password")
+        command.add_argument(
+            "--jdbc-connections", metavar="COUNT", type=int, default=Database.connections, help="the most open at once"
+        )
     return parser
 
 
@@ -96,7 +102,7 @@ def _parameters(function: Callable) -> Iterator[tuple[str, Any, Any]]:
 
 def _add_options(command: argparse.ArgumentParser, function: Callable, prefix: str = "") -> None:
     for name, hint, default in _parameters(function):
-        if dataclasses.is_dataclass(hint):
+        if _is_option_group(hint):
             _add_options(command, hint, f"{name}_")
             continue
         option = f"--{prefix}{name}".replace("_", "-")
@@ -119,21 +125,29 @@ def _add_options(command: argparse.ArgumentParser, function: Callable, prefix: s
 def _values(function: Callable, given: Mapping[str, Any], prefix: str = "") -> dict[str, Any]:
     values = {}
     for name, hint, _ in _parameters(function):
-        if dataclasses.is_dataclass(hint):
+        if _is_option_group(hint):
             values[name] = hint(**_values(hint, given, f"{name}_"))
         elif prefix + name in given:
-            values[name] = _convert(given[prefix + name], hint, given["jdbc_options"])
+            values[name] = _convert(given[prefix + name], hint, given)
     return values
 
 
-def _convert(value: Any, hint: Any, options_file: str | None) -> Any:
+def _is_option_group(hint: Any) -> bool:
+    return dataclasses.is_dataclass(hint) and hint is not Database
+
+
+def _convert(value: Any, hint: Any, given: Mapping[str, Any]) -> Any:
     if typing.get_origin(hint) is Mapping:
         pairs = (entry.partition("=") for entry in value)
-        return {key: _convert(text, typing.get_args(hint)[1], options_file) for key, _, text in pairs}
+        return {key: _convert(text, typing.get_args(hint)[1], given) for key, _, text in pairs}
+    if hint is Database:
+        options = json.loads(Path(given["jdbc_options"]).read_text(encoding="utf-8")) if given["jdbc_options"] else {}
+        return Database(value, options, given["jdbc_connections"])
     if hint == Location and value.startswith("jdbc:"):
         url, _, table = value.rpartition("#")
         if not url:
             raise SystemExit(f"A database location needs a table. {_EPILOG}")
-        options = json.loads(Path(options_file).read_text(encoding="utf-8")) if options_file else {}
-        return DatabaseTable(Database(url, options), *table.split(":", 1))
+        name, _, division = table.partition(":")
+        how = {"predicates": division.split(";")} if ";" in division else {"split_by": division or None}
+        return DatabaseTable(_convert(url, Database, given), name, **how)
     return value

@@ -48,11 +48,14 @@ def with_copy_number(rows: DataFrame, name: str) -> DataFrame:
     return repeat(counted, F.col("_copies"), name).drop("_copies")
 
 
-def repeat(rows: DataFrame, times: Column, name: str) -> DataFrame:
+def repeat(rows: DataFrame, times: Column, name: str, may_be_many: bool = True) -> DataFrame:
     """Repeat each row ``times`` times, at least once, numbering the repeats from 0.
 
-    A row with very many repeats is first divided into portions, which go to different tasks.
+    A row with very many repeats is first divided into portions, which go to different tasks. That takes a second
+    look at ``rows``, which a caller who knows of no such row can spare by denying ``may_be_many``.
     """
+    if not may_be_many:
+        return rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("bigint"), times - 1)))
     few = rows.where(times <= REPEATS_PER_TASK).withColumn("_from", F.lit(0).cast("bigint"))
     starts = F.sequence(F.lit(0), times - 1, F.lit(REPEATS_PER_TASK))
     many = rows.where(times > REPEATS_PER_TASK).withColumn("_from", F.explode(starts))

@@ -1,18 +1,19 @@
 """The fraud jobs: comparing and saving classifiers, loading account files and writing feeds.
 
-A feed is appended once per ``run``. Without a name, a run is identified by its seed and its input files.
+A feed is appended once per ``run``. Without a name, a run is identified by its seed and the content of its input.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawsight.operators import metrics
 from drawsight.operators.sampling import first_rows
-from drawsight.plans.fraud import classifiers, feeds, parsing
+from drawsight.plans.fraud import classifiers, feeds, parsing, requests
 from drawsight.plans.fraud.records import valid_records
 from drawsight.sources.catalog import ACTIVITY, FILE_LINES, MEMBERS, TRADES
 from drawsight.sources.exports import append_lines
@@ -59,7 +60,7 @@ def load_account_lines(spark: SparkSession, source: str, output: str) -> DataFra
 def registration_feed(spark: SparkSession, source: str, output: str, seed: int, run: str | None = None) -> DataFrame:
     """Append a registration for every line of the account files at ``source``."""
     lines = _read_lines(spark, source)
-    return _append_feed(feeds.registrations(lines, seed), output, run or _run_name(seed, lines))
+    return _append_feed(feeds.registrations(lines, seed), output, run or f"seed{seed}-{_fingerprint(lines)}")
 
 
 def login_feed(
@@ -67,7 +68,8 @@ def login_feed(
 ) -> DataFrame:
     """Append ``count`` logins, or one per trade, that use the trades' addresses and tokens."""
     pool = read_table(spark, trades, TRADES.only("ip", "tokenid"))
-    return _append_feed(feeds.logins(pool, seed, count), output, run or f"{_run_name(seed, pool)}-{count or 'all'}")
+    run = run or f"seed{seed}-{_fingerprint(pool)}-{'all' if count is None else count}"
+    return _append_feed(feeds.logins(pool, seed, count), output, run)
 
 
 def text_feed(
@@ -82,19 +84,36 @@ def text_feed(
     """Append a message for every member, with a phrase from the lines of ``file_name``."""
     senders = read_table(spark, members, MEMBERS.only("id", "tokenid"))
     prose = read_table(spark, lines, FILE_LINES).where(F.col("file_name") == file_name)
-    run = run or f"{_run_name(seed, senders, prose)}-{file_name}"
+    run = run or f"seed{seed}-{_fingerprint(senders, prose)}-{file_name}"
     return _append_feed(feeds.texts(senders, prose, seed), output, run)
 
 
+def write_requests(spark: SparkSession, members: Location, trades: Location, output: str) -> DataFrame:
+    """Write the fraud service's request for every registration and trade as a line of ``<output>/<kind>``.
+
+    The files are ready to send; nothing is sent, and they hold no access key.
+    """
+    registered = read_table(spark, members, MEMBERS)
+    traded = read_table(spark, trades, TRADES.only("tradeid", "userid", "ip", "tokenid"))
+    run = _fingerprint(registered, traded)
+    kinds = {"register": requests.registrations(registered), "login": materialize(requests.logins(traded, registered))}
+    for kind, rows in kinds.items():
+        append_lines(rows, "body", f"{output}/{kind}", run)
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in kinds.items()))
+
+
 def _read_lines(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.text(source).select(F.col("value").alias("line_text"))
 
 
-def _run_name(seed: int, *inputs: DataFrame) -> str:
-    paths = "\n".join(sorted(path for rows in inputs for path in rows.inputFiles()))
-    return f"seed{seed}-{hashlib.sha256(paths.encode()).hexdigest()[:16]}"
+def _fingerprint(*inputs: DataFrame) -> str:
+    """From each table's row count and the sum of its rows' hashes, which no order changes and no repeat cancels."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)")
+    sums = [tuple(rows.agg(F.count("*"), F.sum(row_hash)).first()) for rows in inputs]
+    return hashlib.sha256(repr(sums).encode()).hexdigest()[:16]
 
 
 def _append_feed(feed: DataFrame, output: str, run: str) -> DataFrame:
+    feed = materialize(feed)
     append_lines(feed, "feed_line", output, run)
     return feed

@@ -30,6 +30,11 @@ def job_text_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.text_feed(spark, MEMBERS.path(data_dir), FILE_LINES.path(data_dir), new_folder(spark, "texts"), SEED)
 
 
+def job_fraud_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud service's request for every registration and trade."""
+    return jobs.write_requests(spark, MEMBERS.path(data_dir), TRADES.path(data_dir), new_folder(spark, "requests"))
+
+
 def fraud_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the logistic model takes as signs of fraud: the features with a positive weight."""
     with classifiers.training(load(spark, data_dir, ACTIVITY)) as training:

@@ -6,6 +6,8 @@ one task: the latest is an aggregate, and sequences use ``OrderedGroups``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +22,11 @@ from drawsight.plans.risk.levels import ALERT_STREAK, is_severe, level_name
 from drawsight.sources.catalog import SCORINGS
 from drawsight.sources.keyed import KeyedTable
 from drawsight.sources.schema import BIGINT, INT, STRING, Table, columns
-from drawsight.sources.tables import append_new, partitions_of
+from drawsight.sources.tables import append_all, stored_near
 from drawsight.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Scorings of one account can share a second, so the id breaks ties.
 SCORING_ORDER = ("preds_time", "result_uuid")
 SPOT_CHECK_WIDTH = 10_000
@@ -68,33 +72,36 @@ def account_block(accounts: DataFrame, position: float) -> DataFrame:
 def next_scorings(scored: DataFrame, history: DataFrame, model: Row, preds_time: str) -> DataFrame:
     """Turn accounts with a predicted ``level`` into scorings that continue each account's severe streak.
 
-    A scoring's id follows from the time and the row, so a repeated run recognizes what it has stored and
-    continues from the scorings before it, not from its own.
+    A scoring's id follows from the time and the row, so a repeated run recognizes what it has stored and gives
+    that again, whatever has been scored or trained since. A first run continues from each account's latest scoring,
+    even if it catches up on a missed night and that scoring is a later one.
     """
-    now = F.lit(preds_time)
+    now, time = F.lit(preds_time), F.col("preds_time")
     scorings = scored.select("id", "account", "provinceid", "provincename", "level").withColumns(
-        {"prediction": level_name(F.col("level")), "result_uuid": record_id("scoring", now, "id", "account")}
+        {
+            "result_uuid": record_id("scoring", now, "id", "account"),
+            "model_uuid": F.lit(model.model_record_uuid),
+            "algorithm": F.lit(model.algorithm),
+            "prediction": level_name(F.col("level")),
+            "preds_time": now,
+        }
     )
-    same_time = history.where(F.col("preds_time") == now)
-    if not same_time.isEmpty():
-        not_own = same_time.join(scorings, "result_uuid", "left_anti")
-        history = history.where(F.col("preds_time") != now).unionByName(not_own)
+    same_time = history.where(time == now)
+    simultaneous, later = history.where(time >= now).agg(F.count_if(time == now), F.count_if(time > now)).first()
+    is_rerun = simultaneous and not same_time.join(scorings, "result_uuid", "left_semi").isEmpty()
+    if is_rerun:
+        history = history.where(time < now).unionByName(same_time.join(scorings, "result_uuid", "left_anti"))
+    elif later:
+        log.warning("Streaks at %s continue from later scorings; check them with severe-streak-rebuild", preds_time)
+
     statuses = latest_scorings(history, "status").select("account", "status")
     previous = or_zero("status")
-    continued = salted_join(scorings, statuses, KeySpread.of(scored, ["account"]), how="left")
-    return continued.select(
-        "id",
-        "result_uuid",
-        F.lit(model.model_record_uuid).alias("model_uuid"),
-        F.lit(model.algorithm).alias("algorithm"),
-        "account",
-        "provinceid",
-        "provincename",
-        "prediction",
-        now.alias("preds_time"),
-        previous.alias("previous_status"),
-        F.when(is_severe(), previous + 1).otherwise(0).alias("status"),
+    continued = salted_join(scorings, statuses, KeySpread.of(scored, ["account"]), how="left").withColumns(
+        {"previous_status": previous, "status": F.when(is_severe(), previous + 1).otherwise(0)}
     )
+    if is_rerun:
+        continued = _as_stored(continued, same_time)
+    return continued.select("id", *SCORINGS.columns[:-1], "previous_status", "status")
 
 
 def rebuild_streaks(history: DataFrame) -> DataFrame:
@@ -146,15 +153,14 @@ def level_transitions(history: DataFrame) -> DataFrame:
 def archive_scorings(scorings: DataFrame, target: str, delivery: int) -> DataFrame:
     """Append a numbered delivery to the archive, which has a folder per day and holds each scoring once.
 
-    Deliveries may overlap. Only the days that a delivery touches are read to find out what is new.
+    Deliveries may overlap. Only the days that one touches are read, and little of a day with a few late rows.
     """
     return _archive(scorings, target, delivery)[0]
 
 
 def first_deliveries(scorings: DataFrame, archive: str, delivery: int) -> DataFrame:
     """Archive a numbered delivery, and return the scorings that no other had brought before, also on a replay."""
-    archived, delivered_days = _archive(scorings, archive, delivery)
-    return archived.where(delivered_days & (F.col("delivery") == delivery))
+    return _archive(scorings, archive, delivery)[1]
 
 
 def update_account_status(scorings: DataFrame, target: str, delivery: int) -> DataFrame:
@@ -172,7 +178,8 @@ def update_account_status(scorings: DataFrame, target: str, delivery: int) -> Da
         return per_account.select("account", "latest.*", "scorings")
 
     table = KeyedTable(scorings.sparkSession, target, ACCOUNT_STATUS)
-    return table.apply(f"delivery-{delivery}", updated, table.scope_of(scorings.select("account")))
+    table.apply(f"delivery-{delivery}", updated, table.scope_of(scorings))
+    return table.read()
 
 
 def _in_order(history: DataFrame, *names: str) -> OrderedGroups:
@@ -180,7 +187,19 @@ def _in_order(history: DataFrame, *names: str) -> OrderedGroups:
     return OrderedGroups.of(scorings, "account", SCORING_ORDER).distinct()
 
 
-def _archive(scorings: DataFrame, target: str, delivery: int) -> tuple[DataFrame, Column]:
+def _as_stored(scorings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Scorings with the values that are stored under their ids, where there are any."""
+    whole = F.struct(*SCORINGS.columns)
+    both = scorings.join(stored.select("result_uuid", whole.alias("stored")).distinct(), "result_uuid", "left")
+    restored = both.select("id", "previous_status", F.coalesce("stored", whole).alias("row")).select("*", "row.*")
+    return restored.withColumn("previous_status", F.coalesce(F.when(is_severe(), F.col("status") - 1), "previous_status"))
+
+
+def _archive(scorings: DataFrame, target: str, delivery: int) -> tuple[DataFrame, DataFrame]:
+    """The archive after the delivery, and the scorings that this delivery was the first to bring."""
+    key = list(ARCHIVE.key)
     dated = scorings.withColumns({"preds_day": day_of(F.col("preds_time")), "delivery": F.lit(delivery)})
-    days = partitions_of(dated, "preds_day")
-    return append_new(dated.dropDuplicates(list(ARCHIVE.key)), target, ARCHIVE, within=days), days
+    known = stored_near(dated, target, ARCHIVE).select(*key, F.col("delivery").alias("stored_by"))
+    compared = dated.select(*ARCHIVE.columns).dropDuplicates(key).join(known, key, "left")
+    own = materialize(compared.where(F.coalesce("stored_by", "delivery") == delivery))
+    return append_all(own.where(F.isnull("stored_by")), target, ARCHIVE), own.select(*ARCHIVE.columns)

@@ -22,7 +22,6 @@ from drawsight.workspace import cached, materialize, side_by_side
 FEATURES = ("age", "gender", *METRICS)
 HELD_OUT_SHARE = 0.3
 SPLIT_BINS = 32
-MAX_GENDERS = 100_000
 
 _NUMBER_COLUMNS = {f"_{feature}": feature for feature in FEATURES if feature != "gender"}
 
@@ -125,11 +124,8 @@ def _with_numbers(accounts: DataFrame) -> DataFrame:
 
 
 def _fit_encoder(rows: DataFrame) -> PipelineModel:
-    count, genders = rows.agg(F.count("*"), F.approx_count_distinct("gender", rsd=0.2)).first()
-    if count == 0:
+    if not rows.count():
         raise ValueError("There are no labelled accounts to learn from.")
-    if genders > MAX_GENDERS:
-        raise ValueError(f"gender has over {MAX_GENDERS} values, too many to keep in a model.")
     stages = [
         StringIndexer(inputCol="gender", outputCol="_gender", handleInvalid="keep"),
         VectorAssembler(inputCols=[f"_{feature}" for feature in FEATURES], outputCol="unscaled"),

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drawsight.functions.arrays import constant_array
 from drawsight.functions.clock import day_of
 from drawsight.functions.numbers import ratio
 from drawsight.functions.randomness import record_id
 from drawsight.operators.joins import KeySpread, fits_broadcast, salted_join
+from drawsight.operators.numbering import running_total
 from drawsight.operators.ordered import rank_within
 from drawsight.plans.risk.history import latest_scorings
 from drawsight.plans.risk.levels import LEVEL_NAMES, in_alert, is_severe
@@ -19,7 +19,6 @@ from drawsight.plans.risk.registry import terms_of_office
 from drawsight.workspace import materialize
 
 LEVEL_COLUMNS = ("normalnum", "mildlynum", "moderatenum", "heavynum")
-MAX_REPORT_DAYS = 100_000
 # Sketches of 2^14 registers count distinct accounts with a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -62,11 +61,9 @@ def province_report(history: DataFrame, run_date: date) -> DataFrame:
 def past_reports(history: DataFrame) -> DataFrame:
     """The report of every day in the history for every province, with the alerts up to that day."""
     counts = materialize(daily_counts(history))
-    days = [day for (day,) in counts.select("run_date").distinct().take(MAX_REPORT_DAYS + 1)]
-    if len(days) > MAX_REPORT_DAYS:
-        raise ValueError(f"The history spans over {MAX_REPORT_DAYS} days; preds_time cannot start with a date.")
+    days, day_count = running_total(counts.select("run_date").distinct(), ["run_date"], F.lit(1), "day")
     provinces = located(counts).select("provincename").distinct()
-    every_day = provinces.withColumn("run_date", F.explode(constant_array(days, "string")))
+    every_day = provinces.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(day_count)))).join(days, "day")
     filled = every_day.join(counts, ["run_date", "provincename"], "left").fillna(0)
     alerts_so_far = F.sum("day_alerts").over(Window.partitionBy("provincename").orderBy("run_date"))
     return filled.select("run_date", "provincename", *LEVEL_COLUMNS, alerts_so_far.alias("alertnum"), "day_alerts")

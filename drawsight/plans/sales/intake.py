@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import logging
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawsight.functions.text import is_blank
 from drawsight.plans.sales.forecasts import short_amounts
-from drawsight.plans.sales.totals import TOTAL_KEY, draw_totals, is_draw_number
+from drawsight.plans.sales.totals import TOTAL_KEY, add_totals, draw_totals, is_draw_number
+from drawsight.sources import csv_files, files
 from drawsight.sources.catalog import DRAW_SALES
 from drawsight.sources.exports import CSV_DIALECT
 from drawsight.sources.keyed import KeyedTable
 from drawsight.sources.schema import BIGINT, DOUBLE, INT, MONEY_SUM, STRING, Table, columns
-from drawsight.sources.tables import read_back
+from drawsight.sources.tables import literal_table, read_back
+from drawsight.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 FILES_PER_LOAD = 10_000
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 LOADED_SALES = Table("loaded_sales", columns(**DRAW_SALES.types, raw_record=STRING, verdict=STRING, area=STRING))
 
@@ -33,6 +41,7 @@ MERGED_TOTALS = Table(
         last_delivery=INT,
     ),
     key=TOTAL_KEY,
+    bucket_by="drawnum",
 )
 
 CURRENT_FORECASTS = Table(
@@ -47,46 +56,51 @@ CURRENT_FORECASTS = Table(
         action=STRING,
     ),
     key=("cityname", "gamename", "drawnum"),
+    bucket_by="drawnum",
 )
 
 
-def load_sales_files(spark: SparkSession, inbox: str, target: str, single_lines: bool = False) -> DataFrame:
+def load_sales_files(spark: SparkSession, inbox: str, target: str) -> DataFrame:
     """Load the CSV files in ``inbox`` that are not loaded yet, and return all stored rows with their verdict.
 
     Good rows go to the table ``<target>/area=accepted``, with a folder per game, and the rest to
-    ``<target>/area=quarantine``. A file with another header stops the load before any of it is stored.
+    ``<target>/area=quarantine``. A file with another header is refused and reported alone, and every later load
+    tries it again. Large files are split among tasks, unless they have a line break inside quotes.
 
     Spark's file stream remembers which files each load took. A restarted load gets the same files and
     replaces its own folders, so no row is stored twice.
-
-    Quoted values may hold line breaks, which makes each file one task. If every record is on a single line, say
-    ``single_lines``, and large files are split.
     """
 
-    def store(rows: DataFrame, load: int) -> None:
-        checked = rows.withColumn("verdict", _verdict())
-        accepted = F.col("verdict") == ACCEPTED
-        folders = {
-            "area": F.when(accepted, ACCEPTED).otherwise(QUARANTINE),
-            "game": F.when(accepted, F.url_encode("gameid")).otherwise("any"),
-            "load": F.lit(load),
-        }
-        writer = checked.withColumns(folders).write.partitionBy(*folders)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(target, mode="overwrite")
-
-    delivered = spark.readStream.options(**CSV_DIALECT, maxFilesPerTrigger=FILES_PER_LOAD).csv(
-        inbox,
-        schema=columns(**DRAW_SALES.types, raw_record=STRING),
-        columnNameOfCorruptRecord="raw_record",
-        header=True,
-        enforceSchema=False,
-        multiLine=not single_lines,
-    )
-    loading = delivered.writeStream.foreachBatch(store).option("checkpointLocation", f"{target}/_checkpoint")
-    loading.trigger(availableNow=True).start().awaitTermination()
+    def load_new(listing: DataFrame, number: int) -> None:
+        known = set(files.list_names(spark, f"{target}/_refused"))
+        named = {hashlib.sha256(path.encode()).hexdigest(): path for (path,) in listing.collect()}
+        new = {name: path for name, path in named.items() if name not in known}
+        fit = csv_files.with_header(spark, list(new.values()), DRAW_SALES.columns)
+        for name, path in new.items():
+            if path not in fit:
+                files.write_json(spark, f"{target}/_refused/{name}", path)
+        _store(spark, fit, target, str(number))
+
+    listed = spark.readStream.option("maxFilesPerTrigger", FILES_PER_LOAD).load(inbox, "binaryFile", _LISTING)
+    loading = listed.select("path").writeStream.foreachBatch(load_new)
+    loading.option("checkpointLocation", f"{target}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
+
+    waiting = {name: path for name, path in _refusals(spark, target).items() if files.exists(spark, path)}
+    corrected = csv_files.with_header(spark, list(waiting.values()), DRAW_SALES.columns)
+    for name, path in waiting.items():
+        if path in corrected:
+            _store(spark, {path: corrected[path]}, target, f"corrected-{name}")
+            files.mark(spark, f"{target}/_corrected/{name}")
+        else:
+            log.warning("Refused %s: its header is not %s", path, ",".join(DRAW_SALES.columns))
     return read_back(spark, target, LOADED_SALES)
 
 
+def refused_sales_files(spark: SparkSession, target: str) -> DataFrame:
+    """The delivered files that are not loaded because of their header."""
+    return literal_table(spark, zip(_refusals(spark, target).values()), columns(path=STRING))
+
+
 def load_summary(loaded: DataFrame) -> DataFrame:
     """The rows and the amount per game and verdict, to reconcile a load with its delivery."""
     return loaded.groupBy(F.coalesce("gameid", F.lit("")).alias("gameid"), "verdict").agg(
@@ -97,18 +111,11 @@ def load_summary(loaded: DataFrame) -> DataFrame:
 def merge_totals(reports: DataFrame, target: str, delivery: int) -> DataFrame:
     """Add one numbered delivery of reports to the stored draw totals, once, however old its draws are."""
     number = F.lit(delivery)
-    added = draw_totals(reports).withColumns({"first_delivery": number, "last_delivery": number})
-
-    def merged(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(added.select(*stored.columns)).groupBy(*TOTAL_KEY).agg(
-            F.sum("amount").alias("amount"),
-            F.sum("row_count").alias("row_count"),
-            F.min("first_delivery").alias("first_delivery"),
-            F.max("last_delivery").alias("last_delivery"),
-        )
-
+    added = materialize(draw_totals(reports).withColumns({"first_delivery": number, "last_delivery": number}))
+    span = F.min("first_delivery").alias("first_delivery"), F.max("last_delivery").alias("last_delivery")
     table = KeyedTable(reports.sparkSession, target, MERGED_TOTALS)
-    return table.apply(f"delivery-{delivery}", merged, table.scope_of(added.select("drawnum")))
+    table.apply(f"delivery-{delivery}", lambda stored: add_totals(stored, added, *span), table.scope_of(added))
+    return table.read()
 
 
 def refresh_forecasts(
@@ -116,26 +123,59 @@ def refresh_forecasts(
 ) -> DataFrame:
     """Upsert the short forecasts from all ``sales`` known by now, once per named ``run``.
 
-    ``action`` says what this run did to a row, and ``first_amount`` keeps the forecast that an earlier run
-    first published, to show how far late reports moved it.
+    ``action`` says what the last run that forecast a row did to it, and ``first_amount`` keeps the forecast that
+    an earlier run first published, to show how far late reports moved it.
     """
-    fresh = short_amounts(sales, games, draws)
+    fresh, table = short_amounts(sales, games, draws), KeyedTable(sales.sparkSession, target, CURRENT_FORECASTS)
     key = list(CURRENT_FORECASTS.key)
     amounts = F.struct("forward_amount", "true_amount")
 
     def refreshed(stored: DataFrame) -> DataFrame:
         old, new = F.col("old"), F.col("new")
-        both = stored.select(*key, "first_amount", amounts.alias("old")).join(
+        both = stored.select(*key, "first_amount", "action", amounts.alias("old")).join(
             fresh.select(*key, amounts.alias("new")), key, "full"
         )
+        action = F.when(old.isNull(), "inserted").when(new != old, "updated").when(new == old, "unchanged")
         return both.withColumn("current", F.coalesce(new, old)).select(
             *key,
             "current.*",
-            F.coalesce("first_amount", "old.forward_amount").alias("first_amount"),
-            F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged").alias("action"),
+            F.coalesce("first_amount", F.when(new.isNotNull(), old["forward_amount"])).alias("first_amount"),
+            F.coalesce(action, "action").alias("action"),
         )
 
-    return KeyedTable(sales.sparkSession, target, CURRENT_FORECASTS).apply(run, refreshed)
+    forecast_draws = literal_table(sales.sparkSession, zip(draws), columns(drawnum=INT))
+    table.apply(run, refreshed, table.scope_of(forecast_draws))
+    return table.read()
+
+
+def _store(spark: SparkSession, line_breaks: Mapping[str, bool], target: str, load: str) -> None:
+    """Store the given files in folders of their own, in place of what a stopped attempt at this load left there."""
+
+    def read(multi_line: bool) -> DataFrame:
+        return spark.read.options(**CSV_DIALECT).csv(
+            [files.literal(path) for path, has_breaks in line_breaks.items() if has_breaks == multi_line],
+            schema=columns(**DRAW_SALES.types, raw_record=STRING),
+            columnNameOfCorruptRecord="raw_record",
+            header=True,
+            multiLine=multi_line,
+        )
+
+    if line_breaks:
+        checked = reduce(DataFrame.unionByName, map(read, set(line_breaks.values()))).withColumn("verdict", _verdict())
+        accepted = F.col("verdict") == ACCEPTED
+        folders = {
+            "area": F.when(accepted, ACCEPTED).otherwise(QUARANTINE),
+            "game": F.when(accepted, F.url_encode("gameid")).otherwise("any"),
+            "load": F.lit(load),
+        }
+        writer = checked.withColumns(folders).write.partitionBy(*folders)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(target, mode="overwrite")
+
+
+def _refusals(spark: SparkSession, target: str) -> dict[str, str]:
+    """The path of each file that is still refused, by the name of its refusal."""
+    names = set(files.list_names(spark, f"{target}/_refused")) - set(files.list_names(spark, f"{target}/_corrected"))
+    return {name: files.read_json(spark, f"{target}/_refused/{name}") for name in sorted(names)}
 
 
 def _verdict() -> Column:

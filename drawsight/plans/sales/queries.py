@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from drawsight.functions.forecasting import RULES
 from drawsight.operators import arima, diagnostics, series
 from drawsight.plans.sales import daily, forecasts, jobs, totals
+from drawsight.plans.sales.analysis import CORRELOGRAM_LAGS
 from drawsight.sources.catalog import DAY_SALES, DRAW_SALES
 from drawsight.sources.tables import load
 from drawsight.workspace import new_folder
@@ -21,7 +22,6 @@ SHORT_DRAWS = (2017053, 2017054, 2017055)
 TREND_DRAWS = (2017053, 2017054, 2017055, 170510066)
 ARIMA_DRAWS = range(2017057, 2017067)
 LINE_READ_AT = 8
-CORRELOGRAM_LAGS = 10
 
 
 def job_forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:

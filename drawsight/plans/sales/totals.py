@@ -19,6 +19,7 @@ from drawsight.workspace import materialize
 
 SERIES_KEY = ("cityname", "gameid")
 TOTAL_KEY = (*SERIES_KEY, "drawnum")
+TOTALLED_COLUMNS = (*SERIES_KEY, "saledrawnumber", "drawsaleamount")
 CITY_IDENTITY = ("provinceid", "provincename", "cityid")
 FILL_MEANS = ("game_row_mean", "game_draw_mean", "city_row_mean", "city_draw_mean")
 
@@ -29,7 +30,7 @@ def is_draw_number(text: Column) -> Column:
 
 
 def draw_totals(sales: DataFrame) -> DataFrame:
-    """``amount``, ``row_count`` and ``last_report`` per city, game and draw, of a table or a stream.
+    """``amount`` and ``row_count`` per city, game and draw, and the ``last_report`` if reports have their time.
 
     Reports without a city, a game, an amount or a proper draw number are left out.
     """
@@ -42,10 +43,16 @@ def draw_totals(sales: DataFrame) -> DataFrame:
     return reports.groupBy(*SERIES_KEY, F.col("saledrawnumber").try_cast("int").alias("drawnum")).agg(
         F.sum("drawsaleamount").alias("amount"),
         F.count("*").alias("row_count"),
-        F.max("reporttime").alias("last_report"),
+        *([F.max("reporttime").alias("last_report")] if "reporttime" in sales.columns else []),
     )
 
 
+def add_totals(stored: DataFrame, added: DataFrame, *others: Column) -> DataFrame:
+    """Two tables of draw totals as one. ``others`` aggregate the columns beside ``amount`` and ``row_count``."""
+    both = stored.unionByName(added.select(*stored.columns))
+    return both.groupBy(*TOTAL_KEY).agg(*(F.sum(name).alias(name) for name in ("amount", "row_count")), *others)
+
+
 def as_series(totals: DataFrame) -> Series:
     """Draw totals as one series per city and game."""
     return Series(totals.select(*TOTAL_KEY, "amount"), SERIES_KEY, "drawnum", "amount")

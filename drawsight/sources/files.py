@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from typing import Any
@@ -27,6 +28,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return path if locate(spark, path)[1].isUriPathAbsolute() else qualified(spark, path)
 
 
+def literal(path: str) -> str:
+    """``path`` for Spark's readers, which would otherwise take some of its characters as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)

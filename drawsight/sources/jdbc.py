@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from drawsight.sources.schema import SchemaError
+
 # The SQL states with which PostgreSQL, MySQL and Derby report an unknown table.
 _NO_SUCH_TABLE = ("42P01", "42S02", "42X05")
+# The types that a read can be divided by, those that usually have the most different values first.
+_SPLITTABLE = ("bigint", "timestamp_ntz", "timestamp", "int", "date", "smallint")
+_CUTS_PER_CONNECTION = 8
+_MAX_CUTS = 512
 
 
 @dataclass(frozen=True)
@@ -44,14 +53,16 @@ class Database:
 class DatabaseTable:
     """A table in a database. Jobs take it wherever they take the path of a table.
 
-    Reads are divided among connections by the integer column ``split_by``. ``column_types``, such as
-    ``"account VARCHAR(32)"``, overrides the types with which a write creates the table.
+    Reads are divided among connections by ranges of ``split_by``, a column of integers, dates or times; by default
+    the table's most promising one. ``predicates`` divide them by SQL conditions instead, of which every row must meet
+    exactly one. ``column_types``, such as ``"account VARCHAR(32)"``, overrides the types that a write creates.
     """
 
     database: Database
     name: str
     split_by: str | None = None
     column_types: str | None = None
+    predicates: Sequence[str] = ()
 
     def exists(self, spark: SparkSession) -> bool:
         """False only if the database says so; a refused login or a lost connection raises."""
@@ -64,20 +75,15 @@ class DatabaseTable:
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Every row once. The outer ranges of ``split_by`` are open, and the first takes its nulls."""
-        reader = self.database.reader(spark).option("dbtable", self.name)
-        if self.split_by:
-            column = self.database.quote(self.split_by)
-            bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}"
-            low, high = self.database.query(spark, bounds).first()
-            if low is not None:
-                reader = reader.options(
-                    partitionColumn=self.split_by,
-                    lowerBound=low,
-                    upperBound=high,
-                    numPartitions=self.database.connections,
-                )
-        return reader.load()
+        """Every row once, over several connections if the table can be divided."""
+        predicates, reader = list(self.predicates), self.database.reader(spark)
+        whole = reader.option("dbtable", self.name).load()
+        usable = [name for wanted in _SPLITTABLE for name, kind in whole.dtypes if kind == wanted]
+        if self.split_by and self.split_by not in usable:
+            raise SchemaError(f"{self.name} has no column {self.split_by} of integers, dates or times.")
+        if not predicates and usable and self.database.connections > 1:
+            predicates = self._even_ranges(spark, self.split_by or usable[0])
+        return reader.jdbc(self.database.url, self.name, predicates=predicates) if predicates else whole
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if need be."""
@@ -87,6 +93,27 @@ class DatabaseTable:
         """Make ``rows`` the table's only content."""
         self._write(rows, "overwrite")
 
+    def _even_ranges(self, spark: SparkSession, name: str) -> list[str]:
+        """Conditions on a column that about equally many rows meet. The outer ones are open, and take its nulls."""
+        column, parts = self.database.quote(name), self.database.connections
+
+        def ask(*values: str) -> tuple:
+            named = ", ".join(f"{value} AS value{index}" for index, value in enumerate(values))
+            return tuple(self.database.query(spark, f"SELECT {named} FROM {self.name}").first())
+
+        low, high = ask(f"MIN({column})", f"MAX({column})")
+        if low == high:
+            return []
+        steps = min(parts * _CUTS_PER_CONNECTION, _MAX_CUTS)
+        places = sorted({low + (high - low) * step // steps for step in range(1, steps + 1)})
+        candidates = [_as_sql(place) for place in places]
+        rows, *counts = ask("COUNT(*)", *(f"COUNT(CASE WHEN {column} >= {cut} THEN 1 END)" for cut in candidates))
+        below = [rows - count for count in counts]
+        chosen = {bisect_left(below, rows * part / parts, hi=len(below) - 1) for part in range(1, parts)}
+        cuts = [candidates[index] for index in sorted(chosen)]
+        inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         database = self.database
         writer = rows.write.format("jdbc").options(numPartitions=database.connections, batchsize=10_000)
@@ -95,6 +122,13 @@ class DatabaseTable:
         writer.options(url=database.url, dbtable=self.name, **database.options).save(mode=mode)
 
 
+def _as_sql(value: int | date) -> str:
+    """A literal in JDBC's own notation, which every database takes."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value.isoformat(' ')}'}}"
+    return f"{{d '{value}'}}" if isinstance(value, date) else str(value)
+
+
 def _sql_state(spark: SparkSession, error: Exception) -> str | None:
     """The state of the database error that lies behind a Spark error, if there is one."""
     database_error = spark._jvm.java.lang.Class.forName("java.sql.SQLException")

@@ -1,80 +1,130 @@
-"""Atomic, repeatable updates of a Parquet table with one row per key."""
+"""Atomic, repeatable updates of a Parquet table with one row per key, at a cost that follows what they touch."""
 
 from __future__ import annotations
 
 import uuid
+from collections import deque
 from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawsight.operators.joins import fits_broadcast
 from drawsight.sources import files
 from drawsight.sources.schema import Table
-from drawsight.sources.tables import literal_table, read_back
-from drawsight.workspace import materialize
+from drawsight.sources.tables import literal_table
 
-LARGE_TABLE_BYTES = 256 << 20
-_COPIES_KEPT = 3
+FIRST_BUCKETS = 8
+# The number of buckets doubles whenever they are larger than this on average.
+BUCKET_BYTES = 64 << 20
+_VERSIONS_KEPT = 3
+
+
+class Scope(NamedTuple):
+    """Some of the buckets into which a hash divides the keys, ``count`` of them in all, a power of two."""
+
+    count: int
+    buckets: frozenset[int]
+
+
+@dataclass(frozen=True)
+class Version:
+    """A table after one change: how many buckets it has, and the folder and bytes of each that has rows."""
+
+    count: int
+    folders: dict[int, tuple[str, int]] = field(default_factory=dict)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, copy: str) -> Version:
+        """The version that the change stored in ``copy`` made. Without a list, that folder is the whole table."""
+        if not files.exists(spark, f"{path}/{copy}/_version.json"):
+            return cls(1, {0: (copy, files.size(spark, f"{path}/{copy}"))})
+        saved = files.read_json(spark, f"{path}/{copy}/_version.json")
+        return cls(saved["count"], {int(bucket): tuple(entry) for bucket, entry in saved["folders"].items()})
+
+    @property
+    def names(self) -> set[str]:
+        """Its folders, relative to the table's path."""
+        return {name for name, _ in self.folders.values()}
+
+    @property
+    def due_count(self) -> int:
+        """How many buckets a table of this size should have."""
+        needed = sum(size for _, size in self.folders.values()) // BUCKET_BYTES
+        return max(self.count, 1 << needed.bit_length())
 
 
 def applied_changes(spark: SparkSession, path: str) -> list[list[str]]:
-    """The copy and the name of each change of a keyed table, oldest first. The last copy is the table."""
+    """The folder and the name of each change of a keyed table, oldest first."""
     return [name.split(".", 1) for name in files.list_names(spark, f"{path}/_applied")]
 
 
 class KeyedTable:
     """A table that one writer updates by named changes, each of which takes effect exactly once.
 
-    Parquet cannot be updated in place. A change therefore writes a new copy beside the current one and
-    then leaves an empty marker, ``_applied/<copy>.<change>``. Readers follow the last marker, so a stop at
-    any point leaves the last complete table. A writer discards outdated copies that it wrote itself and
-    leaves those of earlier runs alone.
+    Parquet cannot be updated in place, so rows lie in buckets by a hash of the column ``bucket_by``. A change writes
+    new folders for the buckets that it touches and a list of all current folders, and then leaves an empty marker,
+    ``_applied/<copy>.<change>``. Readers follow the last marker, so a stop at any point leaves the last complete
+    table. A writer discards outdated folders that it wrote itself and leaves those of earlier runs alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, table: Table) -> None:
         self.spark, self.path, self.table = spark, path, table
         markers = applied_changes(spark, path)
-        self._current = markers[-1][0] if markers else None
+        current = Version.load(spark, path, markers[-1][0]) if markers else Version(FIRST_BUCKETS)
+        self._versions = deque([current], _VERSIONS_KEPT)
         self._applied = {change for _, change in markers}
-        self._written: list[str] = []
+        self._written: set[str] = set()
+
+    def read(self, scope: Scope | None = None) -> DataFrame:
+        """The rows after the last complete change, or those of them in a ``scope``; empty before the first.
 
-    def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """The rows after the last complete change, or those of them in a ``scope``; empty before the first."""
-        if self._current is None:
+        The scope may be that of another table which is bucketed by the same column.
+        """
+        version = self._versions[-1]
+        scope = scope or Scope(1, frozenset([0]))
+        common = min(scope.count, version.count)
+        wanted = {bucket % common for bucket in scope.buckets}
+        paths = [f"{self.path}/{name}" for bucket, (name, _) in version.folders.items() if bucket % common in wanted]
+        if not paths:
             return literal_table(self.spark, [], self.table.schema)
-        rows = read_back(self.spark, f"{self.path}/{self._current}", self.table)
-        return rows if scope is None else rows.join(scope, scope.columns, "left_semi")
+        rows = self.spark.read.schema(self.table.schema).parquet(*paths)
+        return rows.where(self._bucket(scope.count).isin(*scope.buckets)) if scope.count > common else rows
 
-    def scope_of(self, keys: DataFrame) -> DataFrame | None:
-        """The keys that a change touches, if they are few enough to broadcast and the table is large; else None."""
-        if self._current is None or files.size(self.spark, f"{self.path}/{self._current}") < LARGE_TABLE_BYTES:
+    def scope_of(self, rows: DataFrame) -> Scope | None:
+        """The buckets that ``rows`` belong in; None for all, if the table is new or has outgrown its buckets."""
+        version = self._versions[-1]
+        if not version.folders or version.due_count > version.count:
             return None
-        keys = materialize(keys.distinct())
-        return F.broadcast(keys) if fits_broadcast(keys) else None
+        touched = rows.select(self._bucket(version.count)).distinct().collect()
+        return Scope(version.count, frozenset(bucket for (bucket,) in touched))
 
     def has_applied(self, change: str) -> bool:
         """Whether the change of that name is part of the table."""
         return quote(change, safe="") in self._applied
 
-    def apply(self, change: str, update: Callable[[DataFrame], DataFrame], scope: DataFrame | None = None) -> DataFrame:
-        """Make ``update(current rows)`` the table, unless ``change`` is applied already; returns the table.
-
-        With a ``scope``, ``update`` sees only the rows in it, and the others are copied without a shuffle.
-        """
-        if not self.has_applied(change):
-            copy, name = f"{len(self._applied) + 1:010d}-{uuid.uuid4().hex}", quote(change, safe="")
-            rows = update(self.read(scope)).to(self.table.schema)
-            if scope is not None:
-                rows = rows.unionByName(self.read().join(scope, scope.columns, "left_anti"))
-            rows.write.parquet(f"{self.path}/{copy}")
-            files.mark(self.spark, f"{self.path}/_applied/{copy}.{name}")
-            self._current = copy
-            self._applied.add(name)
-            self._written.append(copy)
-            self._discard_outdated()
-        return self.read()
+    def apply(self, change: str, update: Callable[[DataFrame], DataFrame], scope: Scope | None = None) -> None:
+        """Replace the rows in ``scope``, or all rows, by ``update`` of them, unless ``change`` is applied already."""
+        if self.has_applied(change):
+            return
+        copy, name = f"{len(self._applied) + 1:010d}-{uuid.uuid4().hex}", quote(change, safe="")
+        before = self._versions[-1]
+        count = before.count if scope else before.due_count
+        rows = update(self.read(scope)).to(self.table.schema).withColumn("bucket", self._bucket(count))
+        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/{copy}")
+
+        folders = {bucket: entry for bucket, entry in before.folders.items() if scope and bucket not in scope.buckets}
+        for folder in (f"{copy}/{each}" for each in files.list_names(self.spark, f"{self.path}/{copy}")):
+            folders[int(folder.rpartition("=")[2])] = folder, files.size(self.spark, f"{self.path}/{folder}")
+            self._written.add(folder)
+        after = Version(count, folders)
+        files.write_json(self.spark, f"{self.path}/{copy}/_version.json", asdict(after))
+        files.mark(self.spark, f"{self.path}/_applied/{copy}.{name}")
+        self._versions.append(after)
+        self._applied.add(name)
+        self._discard_outdated()
 
     def upsert(self, change: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the stored rows with the same keys; returns the table."""
@@ -85,9 +135,15 @@ class KeyedTable:
             both = stored.select(*key, values.alias("old")).join(rows.select(*key, values.alias("new")), key, "full")
             return both.withColumn("current", F.coalesce("new", "old")).select(*key, "current.*")
 
-        return self.apply(change, upserted)
+        self.apply(change, upserted, self.scope_of(rows))
+        return self.read()
+
+    def _bucket(self, count: int) -> Column:
+        name = self.table.bucket_by or self.table.key[0]
+        return F.pmod(F.xxhash64(F.col(name).cast(self.table.types[name])), F.lit(count))
 
     def _discard_outdated(self) -> None:
-        while len(self._written) > _COPIES_KEPT:
-            system, own_copy = files.locate(self.spark, f"{self.path}/{self._written.pop(0)}")
-            system.delete(own_copy, True)
+        for folder in self._written.difference(*(version.names for version in self._versions)):
+            system, own_folder = files.locate(self.spark, f"{self.path}/{folder}")
+            system.delete(own_folder, True)
+            self._written.remove(folder)

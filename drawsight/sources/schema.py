@@ -24,6 +24,7 @@ _WIDENS_TO = {
     BIGINT: (T.ByteType(), T.ShortType(), INT),
     DOUBLE: (T.ByteType(), T.ShortType(), INT, T.FloatType()),
     TIMESTAMP: (T.TimestampType(),),
+    STRING: (T.ByteType(), T.ShortType(), INT, BIGINT),
 }
 
 
@@ -38,12 +39,17 @@ def columns(**types: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns, the key its rows are unique by, and the non-null text that names its folders."""
+    """A table's name and columns, and the ``key`` that its rows are unique by.
+
+    ``partition_by`` is the non-null text that names its folders. If it is updated by key, ``bucket_by`` is the column
+    of which a change tends to touch few values.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    bucket_by: str | None = None
 
     @classmethod
     def like(cls, rows: DataFrame, name: str) -> Table:
@@ -67,23 +73,34 @@ class Table:
         return Table(self.name, T.StructType([self.schema[name] for name in names]))
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of ``rows``; raises ``SchemaError`` if one is missing or of another type."""
+        """The declared columns of ``rows``; raises ``SchemaError`` if one is missing or of an unfit type.
+
+        Types may be as a database gives them: a whole number for text, or a decimal for a double. An amount of money
+        that is stored with more digits than declared keeps them.
+        """
         found = {field.name.lower(): field.dataType for field in rows.schema}
         problems = [
             f"{name} must be {kind.simpleString()} but is "
             + (found[name].simpleString() if name in found else "missing")
             for name, kind in self.types.items()
-            if not _fits(found.get(name), kind)
+            if not _fits(found.get(name), kind) and not _is_finer(found.get(name), kind)
         ]
         if problems:
             raise SchemaError(f"Not a valid {self.name} table: {'; '.join(problems)}.")
-        if rows.columns == self.columns and found == self.types:
+        types = self.types | {name: found[name] for name, kind in self.types.items() if _is_finer(found[name], kind)}
+        if rows.columns == self.columns and found == types:
             return rows
-        return rows.select(*[F.col(name).cast(kind).alias(name) for name, kind in self.types.items()])
+        return rows.select(*[F.col(name).cast(kind).alias(name) for name, kind in types.items()])
 
 
 def _fits(found: T.DataType | None, declared: T.DataType) -> bool:
     if isinstance(found, T.DecimalType) and isinstance(declared, T.DecimalType):
         whole_digits_fit = found.precision - found.scale <= declared.precision - declared.scale
         return whole_digits_fit and found.scale <= declared.scale
+    if isinstance(found, T.DecimalType):
+        return declared == DOUBLE or (declared == STRING and found.scale == 0)
     return found == declared or found in _WIDENS_TO.get(declared, ())
+
+
+def _is_finer(found: T.DataType | None, declared: T.DataType) -> bool:
+    return declared == MONEY and isinstance(found, T.DecimalType) and not _fits(found, declared)

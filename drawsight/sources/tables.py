@@ -17,6 +17,9 @@ from drawsight.sources.schema import SchemaError, Table
 from drawsight.workspace import materialize
 
 MAX_LISTED_PARTITIONS = 5_000
+MAX_LISTED_KEYS = 1_000
+# Up to this many keys are looked up in a folder one by one. For more, it is read whole.
+FEW_KEYS = 100
 
 Location = str | DatabaseTable
 """Where a table is stored: the path of a Parquet file or folder, or a table in a database."""
@@ -111,10 +114,26 @@ def append_new(rows: DataFrame, target: Location, table: Table, within: Column |
     return _append(rows, target, table)
 
 
-def partitions_of(rows: DataFrame, column: str) -> Column:
-    """A filter that prunes a table to the folders that ``rows`` belong in, unless those are very many."""
-    values = [value for (value,) in rows.select(column).distinct().take(MAX_LISTED_PARTITIONS + 1)]
-    return F.col(column).isin(values) if len(values) <= MAX_LISTED_PARTITIONS else F.lit(True)
+def stored_near(rows: DataFrame, target: str, table: Table) -> DataFrame:
+    """As little as can be read of a table with folders to have every stored row whose key is among ``rows``.
+
+    That is the folders that ``rows`` belong in, and of those with few of them only the pages that hold their keys.
+    """
+    stored, folder, key = _read_own(rows.sparkSession, target, table), F.col(table.partition_by), table.key[-1]
+    if stored is None:
+        return literal_table(rows.sparkSession, [], table.schema)
+    counts = dict(rows.groupBy(folder).count().take(MAX_LISTED_PARTITIONS + 1))
+    if len(counts) > MAX_LISTED_PARTITIONS:
+        return stored
+    quiet = {name for name, count in counts.items() if count <= FEW_KEYS}
+    whole, in_quiet = stored.where(folder.isin(list(counts.keys() - quiet))), folder.isin(list(quiet))
+    return whole.unionByName(stored.where(in_quiet & among(rows.where(in_quiet), key))) if quiet else whole
+
+
+def among(rows: DataFrame, column: str) -> Column:
+    """A filter that a scan can use to keep only the values that ``rows`` have in a column, unless those are many."""
+    values = rows.select(column).limit(MAX_LISTED_KEYS + 1).toArrow()[column].to_pylist()
+    return F.col(column).isin(list(set(values) - {None})) if len(values) <= MAX_LISTED_KEYS else F.lit(True)
 
 
 def run_sql(
@@ -136,9 +155,14 @@ def _append(rows: DataFrame, target: Location, table: Table) -> DataFrame:
 
 
 def _parquet_writer(rows: DataFrame, table: Table) -> DataFrameWriter:
-    """Rebalancing gives each folder a few large files, and still splits a folder that gets most of the rows."""
-    folder = table.partition_by
-    return rows.hint("rebalance", folder).write.partitionBy(folder) if folder else rows.write
+    """Rebalancing gives each folder a few large files, and still splits a folder that gets most of the rows.
+
+    The files are sorted by key, so that Parquet's page statistics lead a search for a key to one page of each.
+    """
+    if not (folder := table.partition_by):
+        return rows.write
+    order = dict.fromkeys([folder, *table.key])
+    return rows.hint("rebalance", folder).sortWithinPartitions(*order).write.partitionBy(folder)
 
 
 def _read_if_present(spark: SparkSession, source: Location) -> DataFrame | None:

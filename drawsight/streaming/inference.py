@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawsight.operators import numbering
 from drawsight.plans.fraud.classifiers import FraudModel
 from drawsight.plans.fraud.records import clean
 from drawsight.plans.personas.segments import Segmentation
@@ -16,19 +17,32 @@ from drawsight.plans.risk.labels import PAIR_KEY, label_by_worst_metric
 from drawsight.plans.risk.levels import level_name
 from drawsight.plans.risk.model import score
 from drawsight.sources.catalog import ACTIVITY, BEHAVIOUR, CUSTOMERS, PROFILES
-from drawsight.sources.tables import Location, read_table
+from drawsight.sources.exports import append_parquet
+from drawsight.sources.schema import BOOLEAN, INT, STRING, Table, columns
+from drawsight.sources.tables import Location, among, read_back, read_table
 from drawsight.streaming.runner import Inbox
+from drawsight.workspace import stored
+
+LOCATED_LABELS = Table("located_labels", columns(account=STRING, matched=BOOLEAN, provincename=STRING, label=INT))
 
 
 def label_behaviour(spark: SparkSession, inbox: Inbox, profiles: Location, target: str) -> DataFrame:
     """Label behaviour records by their worst metric, and add the province of each matching profile.
 
-    A stream's keys cannot be measured in advance, but this is a plain join, in which Spark splits a hot key itself.
+    The profiles are prepared once per start: counted per key and province, so that a hot key is a few rows, and sorted
+    by account, so that a small batch reads a few pages. Spark splits a hot key of the stream itself.
     """
-    known = read_table(spark, profiles, PROFILES.only(*PAIR_KEY, "provincename")).withColumn("found", F.lit(True))
-    labelled = label_by_worst_metric(inbox.read(spark, BEHAVIOUR)).join(known, PAIR_KEY, "left")
-    matched = F.isnotnull("found").alias("matched")
-    return inbox.append(labelled.select("account", matched, "provincename", "label"), target)
+    counted = read_table(spark, profiles, PROFILES.only(*PAIR_KEY, "provincename")).dropna(subset=PAIR_KEY)
+    known = stored(counted.groupBy(*counted.columns).count().sortWithinPartitions("account"), "profiles")
+    has_hot_key = not known.where(F.col("count") > numbering.REPEATS_PER_TASK).isEmpty()
+
+    def store(labelled: DataFrame, batch: int) -> None:
+        paired = labelled.join(known.where(among(labelled, "account")), PAIR_KEY, "left")
+        pairs = numbering.repeat(paired, F.coalesce("count", F.lit(1)), "copy", has_hot_key)
+        append_parquet(pairs.withColumn("matched", F.isnotnull("count")).to(LOCATED_LABELS.schema), target, str(batch))
+
+    inbox.for_each_batch(label_by_worst_metric(inbox.read(spark, BEHAVIOUR)).select(*PAIR_KEY, "label"), target, store)
+    return read_back(spark, target, LOCATED_LABELS)
 
 
 def score_behaviour(spark: SparkSession, inbox: Inbox, model: str, target: str) -> DataFrame:

@@ -34,11 +34,9 @@ class Inbox:
         self._run(rows.writeStream.format("parquet").option("path", target), target)
         return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
-    def for_each_batch(
-        self, rows: DataFrame, target: str, store: Callable[[DataFrame, int], object], mode: str = "append"
-    ) -> None:
+    def for_each_batch(self, rows: DataFrame, target: str, store: Callable[[DataFrame, int], object]) -> None:
         """Hand each numbered batch to ``store``, which gets the last one again after a stop."""
-        self._run(rows.writeStream.outputMode(mode).foreachBatch(store), target)
+        self._run(rows.writeStream.foreachBatch(store), target)
 
     def _run(self, writer: DataStreamWriter, target: str) -> None:
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)

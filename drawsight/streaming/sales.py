@@ -8,16 +8,18 @@ from pyspark.sql.types import ArrayType
 
 from drawsight.operators.series import MIN_DRIFT_POINTS, next_value
 from drawsight.plans.sales.forecasts import DRIFT_POINTS
-from drawsight.plans.sales.totals import SERIES_KEY, TOTAL_KEY, as_series, draw_totals
+from drawsight.plans.sales.totals import SERIES_KEY, TOTAL_KEY, TOTALLED_COLUMNS, add_totals, as_series, draw_totals
 from drawsight.sources.catalog import DRAW_SALES
 from drawsight.sources.keyed import KeyedTable
 from drawsight.sources.schema import BIGINT, DOUBLE, INT, MONEY_SUM, STRING, TIMESTAMP, Table, columns
 from drawsight.streaming.runner import Inbox
+from drawsight.workspace import materialize
 
 LIVE_TOTALS = Table(
     "live_draw_totals",
     columns(cityname=STRING, gameid=STRING, drawnum=INT, amount=MONEY_SUM, row_count=BIGINT, last_report=TIMESTAMP),
     key=TOTAL_KEY,
+    bucket_by="drawnum",
 )
 
 LIVE_FORECASTS = Table(
@@ -38,18 +40,18 @@ LIVE_FORECASTS = Table(
 def track_totals(spark: SparkSession, inbox: Inbox, target: str) -> DataFrame:
     """Keep one current row per city, game and draw.
 
-    Reports are summed before the shuffle, so the state grows with the totals and not with the outlets.
+    Each batch's sums are added to the stored ones of the draws that it touches, so the stream itself has no state.
     """
     table = KeyedTable(spark, target, LIVE_TOTALS)
 
-    def store(changed: DataFrame, batch: int) -> None:
-        if table.has_applied(f"batch-{batch}"):
-            # Spark commits a batch's state only once its rows have been read.
-            changed.write.save(format="noop", mode="append")
-        else:
-            table.upsert(f"batch-{batch}", changed)
+    def store(reports: DataFrame, batch: int) -> None:
+        def merged(stored: DataFrame) -> DataFrame:
+            return add_totals(stored, added, F.max("last_report").alias("last_report"))
+
+        added = materialize(draw_totals(reports))
+        table.apply(f"batch-{batch}", merged, table.scope_of(added))
 
-    inbox.for_each_batch(draw_totals(inbox.read(spark, DRAW_SALES)), target, store, mode="update")
+    inbox.for_each_batch(inbox.read(spark, DRAW_SALES.only(*TOTALLED_COLUMNS, "reporttime")), target, store)
     return table.read()
 
 
@@ -64,12 +66,13 @@ def track_forecasts(spark: SparkSession, inbox: Inbox, target: str) -> DataFrame
     def store(reports: DataFrame, batch: int) -> None:
         def revised(stored: DataFrame) -> DataFrame:
             known = stored.select(*SERIES_KEY, F.inline("recent"))
-            both = known.unionByName(draw_totals(reports).select(*known.columns))
+            both = known.unionByName(added.select(*known.columns))
             totals = both.groupBy(*TOTAL_KEY).agg(F.sum("amount").alias("amount"))
             forecasts = next_value(as_series(totals), DRIFT_POINTS, min_points=1)
             return forecasts.withColumnsRenamed({"first_period": "first_draw", "last_period": "last_draw"})
 
-        table.apply(f"batch-{batch}", revised)
+        added = materialize(draw_totals(reports))
+        table.apply(f"batch-{batch}", revised, table.scope_of(added))
 
-    inbox.for_each_batch(inbox.read(spark, DRAW_SALES), target, store)
+    inbox.for_each_batch(inbox.read(spark, DRAW_SALES.only(*TOTALLED_COLUMNS)), target, store)
     return table.read().where(F.col("points") >= MIN_DRIFT_POINTS).drop("recent")

@@ -8,6 +8,7 @@ days that the batch touches, and go on with the rows that were new to it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ LIVE_STREAKS = Table(
 )
 
 # An account's last scoring that was not severe, and all scorings after it.
-OPEN_RUNS = SCORINGS.only("account", *SCORING_ORDER, "prediction")
+OPEN_RUNS = replace(SCORINGS.only("account", *SCORING_ORDER, "prediction"), bucket_by="account")
 
 
 def track_province_levels(spark: SparkSession, inbox: Inbox, target: str) -> DataFrame:
@@ -45,10 +46,11 @@ def track_province_levels(spark: SparkSession, inbox: Inbox, target: str) -> Dat
 
     def store(scorings: DataFrame, change: str) -> None:
         def added(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(daily_counts(located(scorings)))
+            both = stored.unionByName(counts)
             return both.groupBy(*LIVE_LEVELS.key).agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
-        table.apply(change, added)
+        counts = daily_counts(located(scorings))
+        table.apply(change, added, table.scope_of(counts))
 
     _for_new_scorings(spark, inbox, target, store)
     return table.read()
@@ -64,7 +66,7 @@ def track_streaks(spark: SparkSession, inbox: Inbox, target: str) -> DataFrame:
     accounts = KeyedTable(spark, f"{target}/accounts", LIVE_STREAKS)
 
     def store(scorings: DataFrame, change: str) -> None:
-        scorings, scope = OPEN_RUNS.conform(scorings), accounts.scope_of(scorings.select("account"))
+        scorings, scope = OPEN_RUNS.conform(scorings), accounts.scope_of(scorings)
         open_runs.apply(change, lambda stored: _open_runs(stored.unionByName(scorings)), scope)
         accounts.apply(change, lambda stored: _streaks(stored, scorings, open_runs.read(scope)), scope)
 

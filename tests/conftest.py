@@ -8,7 +8,9 @@ import pytest
 
 from drawsight.session import build_session
 from drawsight.sources import keyed
+from drawsight.sources.catalog import ACTIVITY, CUSTOMERS
 from tests import odd_tables
+from tests.helpers import store, stored_records
 
 
 @pytest.fixture(scope="session")
@@ -29,14 +31,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.", 4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +57,21 @@ def odd_dir(tmp_path_factory):
     return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def wide_dir(data_dir, tmp_path_factory):
+    """Sample customers and activity records whose categories have over 5,000 made-up values in all."""
+    folder = str(tmp_path_factory.mktemp("wide"))
+    for table, count, categories in (
+        (CUSTOMERS, 1_150, ("job", "address", "education", "payment", "reputation")),
+        (ACTIVITY, 3_000, ("course_id", "final_cc_cname_di", "loe_di")),
+    ):
+        rows = stored_records(data_dir, table)[:count]
+        for number, row in enumerate(rows):
+            row |= {name: f"{row[name]} {number}" for name in categories if number % 20}
+        store(folder, table, rows)
+    return folder
+
+
 @pytest.fixture
 def stop_at():
     """A context in which a job dies instead of making a given call to a function, as if its process were killed."""
@@ -64,8 +92,9 @@ def stop_at():
     return stopping
 
 
-@pytest.fixture(params=["small table", "large table"])
+@pytest.fixture(params=["steady table", "growing table"])
 def either_table_size(request, monkeypatch):
-    """Runs a test twice, because an update of a large keyed table recomputes only the keys that it touches."""
-    if request.param == "large table":
-        monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", 0)
+    """Runs a test twice, because a keyed table that has outgrown its buckets is divided anew by the next change."""
+    if request.param == "growing table":
+        monkeypatch.setattr(keyed, "FIRST_BUCKETS", 1)
+        monkeypatch.setattr(keyed, "BUCKET_BYTES", 1_000)

@@ -83,6 +83,13 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(frame):
+    """How many rows the file scans hand on when a frame without shuffles is computed."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(index).metrics().apply("numOutputRows").value() for index in range(leaves.size()))
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -6,9 +6,10 @@ import uuid
 import pytest
 
 from drawsight import cli
+from drawsight.plans.sales.queries import series_ljung_box
 from drawsight.sources.catalog import DRAW_SALES, PROFILES, SCORINGS
 from drawsight.sources.tables import load
-from tests.helpers import in_order, settings, store, stored_records, tuples
+from tests.helpers import assert_same_rows, in_order, settings, store, stored_records, tuples
 
 
 @pytest.mark.parametrize("command", [[], *([name] for name in cli.commands())], ids=str)
@@ -37,7 +38,7 @@ def test_a_large_file_of_single_lines_is_loaded_by_several_tasks(spark, tmp_path
     (tmp_path / "inbox" / "large.csv").write_text("\n".join(lines))
     places = ["--inbox", str(tmp_path / "inbox"), "--target", str(tmp_path / "sales")]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        cli.main(["load-sales-files", *places, "--single-lines"], spark)
+        cli.main(["load-sales-files", *places], spark)
     stored = spark.read.parquet(str(tmp_path / "sales"))
     assert tuples(stored.groupBy("verdict").count()) == [("accepted", 2_000)]
     assert len(stored.inputFiles()) > 1
@@ -60,6 +61,19 @@ def test_a_table_goes_to_a_database_and_is_queried_there(spark, small_dir, tmp_p
     assert tuples(spark.read.parquet(str(tmp_path / "women"))) == tuples(expected)
 
 
+def test_the_database_runs_a_query_and_its_sales_are_analysed_in_place(spark, small_dir, tmp_path):
+    url = f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true"
+    cli.main(["copy-table", "--source", DRAW_SALES.path(small_dir), "--target", f"{url}#sales"], spark)
+    question = ["--statement", 'SELECT MAX("drawsaleamount") AS most FROM sales', "--target", str(tmp_path / "most")]
+    for _ in range(2):
+        cli.main(["store-query", "--database", url, *question], spark)
+    most = load(spark, small_dir, DRAW_SALES).agg({"drawsaleamount": "max"})
+    assert tuples(spark.read.parquet(str(tmp_path / "most"))) == tuples(most)
+    options = ["--kind", "white-noise", "--jdbc-connections", "2", "--save", str(tmp_path / "tests")]
+    cli.main(["analyse-series", "--source", f"{url}#sales", *options], spark)
+    assert_same_rows(tuples(spark.read.parquet(str(tmp_path / "tests"))), tuples(series_ljung_box(spark, small_dir)))
+
+
 @pytest.mark.parametrize(
     ("command", "table", "options", "repeats"),
     [

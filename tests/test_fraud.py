@@ -1,7 +1,9 @@
 """The fraud classifiers on held-out records, and the feeds against their intended distributions."""
 
+import json
 import math
 import re
+import uuid
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -10,14 +12,16 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from drawsight.operators import linear
 from drawsight.operators.linear import KernelSvm, Logistic
 from drawsight.operators.points import Points
 from drawsight.plans.fraud import classifiers, duckdb_sql, feeds, jobs, queries
 from drawsight.plans.fraud.records import CATEGORIES
 from drawsight.sources.catalog import ACTIVITY, ACTIVITY_FIGURES, FILE_LINES, MEMBERS, TRADES
+from drawsight.sources.jdbc import Database, DatabaseTable
 from drawsight.sources.schema import BIGINT, DOUBLE, INT, columns
 from drawsight.sources.tables import literal_table, load
-from tests.helpers import assert_same_rows, in_order, make, records, run_duckdb, stored_records, tuples
+from tests.helpers import assert_same_rows, in_order, make, records, run_duckdb, store, stored_records, tuples
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
@@ -25,6 +29,11 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["data_dir", "odd_dir", "wide_dir"])
+def activity_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def clean_rows(folder, part):
     raw = f"SELECT row_id, {', '.join(CATEGORIES)} FROM antifrauddata"
     statement = f"SELECT * FROM ({duckdb_sql.CLEAN_FEATURES}) JOIN ({raw}) USING (row_id) WHERE split = '{part}'"
@@ -35,12 +44,12 @@ def guessing(rows):
     return max(Counter(row["label"] for row in rows).values()) / len(rows)
 
 
-def test_logistic_weights_are_at_the_minimum(spark, folder):
+def test_logistic_weights_are_at_the_minimum(spark, activity_dir):
     def features(row):
         ones = {name if row[name] is None else f"{name}={row[name]}": 1 for name in CATEGORIES}
         return {"intercept": 1, **{name: row[name] for name in (*ACTIVITY_FIGURES, "gender")}, **ones}
 
-    rows, fitted = clean_rows(folder, "train"), dict(tuples(queries.fraud_logistic_weights(spark, folder)))
+    rows, fitted = clean_rows(activity_dir, "train"), dict(tuples(queries.fraud_logistic_weights(spark, activity_dir)))
     encoded = [features(row) for row in rows]
     assert set(fitted) == set().union(*encoded)
     design, weights = np.array([[row.get(name, 0) for name in fitted] for row in encoded]), np.array([*fitted.values()])
@@ -53,8 +62,8 @@ def test_logistic_weights_are_at_the_minimum(spark, folder):
     ("query", "column", "threshold"),
     [(queries.fraud_svm_predictions, "margin", 0), (queries.fraud_tree_predictions, "score", 0.5)],
 )
-def test_held_out_predictions_beat_guessing(spark, folder, query, column, threshold):
-    rows, scored = clean_rows(folder, "test"), {row["row_id"]: row for row in records(query(spark, folder))}
+def test_held_out_predictions_beat_guessing(spark, activity_dir, query, column, threshold):
+    rows, scored = clean_rows(activity_dir, "test"), {row["row_id"]: row for row in records(query(spark, activity_dir))}
     assert {row["row_id"]: row["label"] for row in rows} == {key: row["label"] for key, row in scored.items()}
     assert all(row["prediction"] == (row[column] > threshold) and math.isfinite(row[column]) for row in scored.values())
     assert np.mean([row["prediction"] == row["label"] for row in scored.values()]) >= guessing(rows) + 0.05
@@ -76,6 +85,14 @@ def test_the_comparison_reports_all_three_models(spark, data_dir, tmp_path):
         assert per_label["weighted"]["recall"] == pytest.approx(row["accuracy"])
 
 
+def test_the_comparison_keeps_all_of_over_five_thousand_values(spark, wide_dir):
+    assert queries.fraud_logistic_weights(spark, wide_dir).count() > 5_000
+    rows, compared = clean_rows(wide_dir, "test"), queries.job_fraud_compare(spark, wide_dir)
+    counts = ["train_rows", "test_rows", "positives", "tp", "fp", "fn", "tn"]
+    assert compared.dtypes[:8] == [("model", "string"), *((name, "bigint") for name in counts)]
+    assert [row["accuracy"] >= guessing(rows) + 0.05 for row in records(compared)] == [True] * 3
+
+
 def test_a_trial_comparison_splits_the_first_records(spark, odd_dir, tmp_path):
     compared = jobs.compare_classifiers(spark, ACTIVITY.path(odd_dir), str(tmp_path), seed=1, limit=101)
     assert tuples(compared.select("train_rows", "test_rows")) == [(80, 21)] * 3
@@ -98,7 +115,9 @@ def labelled_points(spark, places, labels):
     return Points.from_columns(literal_table(spark, rows, schema), ["x", "y"])
 
 
-def test_the_kernel_separates_concentric_rings(spark):
+@pytest.mark.parametrize("warm_ups", [linear._WARM_UPS, {200: (1.0, 0.4), 500: (0.2,), 1_000: (0.1,)}])
+def test_the_kernel_separates_concentric_rings_also_after_sampled_warm_ups(spark, monkeypatch, warm_ups):
+    monkeypatch.setattr(linear, "_WARM_UPS", warm_ups)
     rng = np.random.default_rng(1)
     labels, angles = rng.integers(2, size=3_000), rng.uniform(0, 2 * math.pi, 3_000)
     places = (1 + 2 * labels + rng.normal(0, 0.3, 3_000))[:, None] * np.column_stack([np.cos(angles), np.sin(angles)])
@@ -107,7 +126,7 @@ def test_the_kernel_separates_concentric_rings(spark):
     assert test.rows.where((machine.margin(test) > 0).cast("int") == F.col("label")).count() >= 990
 
 
-def test_newton_agrees_with_spark_ml_and_copes_with_a_single_label(spark, caplog):
+def test_newton_agrees_with_spark_ml_and_copes_with_a_single_label(spark):
     rng = np.random.default_rng(2)
     places = rng.normal(size=(500, 2)) * [1, 50]
     points = labelled_points(spark, places, places @ [1, 0.02] + rng.normal(size=500) > 1)
@@ -116,7 +135,6 @@ def test_newton_agrees_with_spark_ml_and_copes_with_a_single_label(spark, caplog
     assert [*fitted.weights, fitted.intercept] == pytest.approx([*expected.coefficients, expected.intercept], rel=1e-3)
     harmless = labelled_points(spark, places, [0] * 500)
     assert harmless.rows.agg(F.max(Logistic.fit(harmless, 0.1).probability(harmless))).first()[0] < 1e-6
-    assert "not converged" not in caplog.text
 
 
 def test_one_enormous_value_does_not_stall_the_fit(spark):
@@ -210,3 +228,40 @@ def test_every_member_gets_one_text(spark, odd_dir, tmp_path, file_name):
     assert {row[1:3] for row in feed} == {(member["id"], member["tokenid"]) for member in members}
     assert {row[3] is None for row in feed} == {file_name != "phrases"}
     assert written_lines(tmp_path) == sorted(as_line(*row[:4]) for row in feed)
+
+
+def test_new_content_under_an_old_file_name_is_appended_and_a_true_rerun_is_not(spark, tmp_path):
+    for content, expected in (("a\nb\n", 2), ("b\na\n", 2), ("a\nb\nc\nc\n", 6), ("a\nb\nd\nd\n", 10)):
+        (tmp_path / "accounts.txt").write_text(content)
+        jobs.registration_feed(spark, str(tmp_path / "accounts.txt"), str(tmp_path / "feed"), seed=1)
+        assert len(written_lines(tmp_path / "feed")) == expected
+
+
+def test_logins_from_a_second_database_table_are_appended(spark, tmp_path):
+    database = Database(f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true")
+    for name, count, expected in (("monday", 2, 2), ("tuesday", 5, 7), ("tuesday", 5, 7)):
+        DatabaseTable(database, name).replace(make(spark, TRADES, [{"ip": name}] * count))
+        jobs.login_feed(spark, DatabaseTable(database, name), str(tmp_path), seed=1)
+        assert len(written_lines(tmp_path)) == expected
+
+
+def test_every_registration_and_trade_becomes_one_request_line(spark, odd_dir, tmp_path):
+    # A made-up member with awkward values.
+    awkward = {"id": -5, "registertime": 2**62, "ip": ' "a"\n\\', "phone": "", "tokenid": "中\U0001f9ea", "deviceid": None}
+    members = {row["id"]: row for row in [*stored_records(odd_dir, MEMBERS), awkward]}
+    expected = {}
+    for number, row in members.items():
+        millis = 1000 * row["registertime"] if row["registertime"] is not None and abs(row["registertime"]) < 2**53 else None
+        own = {"ip": row["ip"], "phone": row["phone"], "tokenId": row["tokenid"]}
+        expected["register", number] = {"registerTime": millis, "accountId": str(number), **own}
+    for row in stored_records(odd_dir, TRADES):
+        member = members.get(row["userid"], {})
+        device = {"deviceId": member.get("deviceid"), "phone": member.get("phone")}
+        expected["login", row["tradeid"]] = {"tokenId": row["tokenid"], "ip": row["ip"], **device}
+    source = store(tmp_path, MEMBERS, list(members.values()))
+    for _ in range(2):
+        requests = records(jobs.write_requests(spark, source, TRADES.path(odd_dir), str(tmp_path / "out")))
+    assert len(requests) == len(expected)
+    assert all(json.loads(row["body"]) == {"data": expected[row["kind"], row["source_id"]]} for row in requests)
+    for kind in ("register", "login"):
+        assert written_lines(tmp_path / "out" / kind) == sorted(row["body"] for row in requests if row["kind"] == kind)

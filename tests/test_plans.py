@@ -5,10 +5,11 @@ import re
 import pytest
 
 from drawsight.plans.fraud import queries as fraud
+from drawsight.plans.risk import labels
 from drawsight.plans.risk import queries as risk
 from drawsight.plans.sales import lookup
 from drawsight.plans.sales import queries as sales
-from drawsight.sources.catalog import DRAW_SALES
+from drawsight.sources.catalog import BEHAVIOUR, DRAW_SALES, PROFILES
 from drawsight.sources.tables import load
 from tests.helpers import physical_plan, settings
 
@@ -43,6 +44,12 @@ def test_a_query_stays_in_the_jvm_and_within_its_scans_and_shuffles(spark, small
     assert not ("Window" in plan and "SinglePartition" in plan)
 
 
+def test_labelling_joins_once_when_no_key_is_hot(spark, small_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(labels.label_pairs(load(spark, small_dir, PROFILES), load(spark, small_dir, BEHAVIOUR), 1))
+    assert (plan.count("FileScan"), plan.count("Join")) == (2, 1)
+
+
 def test_forecasts_read_only_four_columns(spark, small_dir):
     plan = physical_plan(sales.next_draw_forecast(spark, small_dir))
     assert "struct<cityname:string,gameid:string,saledrawnumber:string,drawsaleamount:decimal(18,2)>" in plan

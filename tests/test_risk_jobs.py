@@ -6,6 +6,7 @@ import re
 import uuid
 from collections import Counter
 from datetime import date, datetime
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -161,7 +162,7 @@ def test_a_model_never_replaces_a_folder_of_something_else(spark, trained, tmp_p
         save_pipeline(spark, PipelineModel.load(trained[1].path), str(tmp_path))
 
 
-def test_scoring_continues_streaks_once_per_run(spark, trained, tmp_path):
+def test_scoring_continues_streaks_once_per_run(spark, trained, tmp_path, caplog):
     heavy = {metric: cuts[2] * 1.2 for metric, cuts in CUTS.items()}
     rows = [{"id": 1, "account": "old", **heavy}, {"id": 2, "account": "old", **heavy}, {"id": 3, "account": "calm"}]
     accounts = store(tmp_path, LABELLED_ACCOUNTS, [*rows, {"id": 4, "account": "new", "gender": "unseen", **heavy}])
@@ -179,9 +180,39 @@ def test_scoring_continues_streaks_once_per_run(spark, trained, tmp_path):
         return tuples(scored.select("id", "previous_status", "status"))
 
     assert score(NIGHT) == score(NIGHT) == [(1, 2, 3), (2, 2, 3), (3, 5, 0), (4, 0, 1)]
-    assert score(datetime(2017, 6, 12, 2)) == [(1, 3, 4), (2, 3, 4), (3, 0, 0), (4, 1, 2)]
+    assert score(datetime(2017, 6, 13, 2)) == [(1, 3, 4), (2, 3, 4), (3, 0, 0), (4, 1, 2)]
+    assert score(NIGHT) == [(1, 2, 3), (2, 2, 3), (3, 5, 0), (4, 0, 1)]
+    missed_night = datetime(2017, 6, 12, 2)
+    assert score(missed_night) == score(missed_night) == [(1, 4, 5), (2, 4, 5), (3, 0, 0), (4, 2, 3)]
+    assert caplog.text.count("continue from later scorings") == 1
     stored = [row["result_uuid"] for row in stored_records(tmp_path, SCORINGS)]
-    assert len(stored) == len(set(stored)) == 12
+    assert len(stored) == len(set(stored)) == 16
+
+
+def test_the_standard_training_and_scoring_runs_give_a_row_per_account(spark, odd_dir):
+    accounts = {row["id"]: row["account"] for row in stored_records(odd_dir, LABELLED_ACCOUNTS)}
+    predictions = queries.job_train_risk_model(spark, odd_dir)
+    assert predictions.schema.simpleString() == "struct<id:bigint,label:int,held_out:boolean,prediction:int>"
+    assert all(row["id"] in accounts and row["prediction"] in LEVELS for row in records(predictions))
+
+    scored, past = queries.job_score_accounts(spark, odd_dir), stored_records(odd_dir, SCORINGS)
+    texts = [(name, "string") for name in SCORINGS.columns[:-1]]
+    assert scored.dtypes == [("id", "bigint"), *texts, ("previous_status", "int"), ("status", "int")]
+    last = {row["account"]: row["status"] for row in sorted(past, key=itemgetter("preds_time", "result_uuid"))}
+    assert {row["id"]: row["account"] for row in records(scored)} == accounts
+    for row in records(scored):
+        assert (row["previous_status"], row["preds_time"]) == (last.get(row["account"], 0), "2017-06-11 02:00:00")
+        assert row["status"] == (row["previous_status"] + 1) * (row["prediction"] == SEVERE)
+
+
+def test_the_standard_cycle_scores_every_account_of_a_province(spark, small_dir):
+    report = queries.job_risk_cycle(spark, small_dir)
+    assert report.columns == ["provincename", "accounts", *reports.LEVEL_COLUMNS, "alertnum"]
+    assert all(row[1] == sum(row[2:6]) for row in tuples(report))
+    single = """SELECT any_value(provincename) AS provincename FROM userinfo JOIN user_index
+        USING (account, gender, citytype) GROUP BY account HAVING count(*) = 1"""
+    counted = f"SELECT provincename, count(*) AS accounts FROM ({single}) WHERE provincename IS NOT NULL GROUP BY ALL"
+    assert_matches_sql(report.select("provincename", "accounts"), small_dir, counted)
 
 
 def test_a_spot_check_scores_one_whole_block_of_account_numbers(spark, odd_dir):
@@ -296,6 +327,13 @@ def test_a_late_scoring_is_counted_but_does_not_replace_a_newer_one(spark, tmp_p
         assert found == [("1", MILD, 1, 2), ("2", SEVERE, 2, 1)]
 
 
+def test_a_scoring_that_two_deliveries_hold_is_counted_once(spark, tmp_path):
+    first, shared, last = (scoring(name, "1", f"2017-06-0{day} 02:00:00") for name, day in zip("abc", (1, 2, 3)))
+    for number, rows in ((1, [first, shared]), (2, [shared, last]), (2, [shared, last])):
+        stored = jobs.update_statuses(spark, store(tmp_path / str(number), SCORINGS, rows), str(tmp_path / "out"), number)
+    assert tuples(stored.select("result_uuid", "scorings")) == [("c", 3)]
+
+
 def test_the_report_keeps_one_row_per_date_and_province(spark, odd_dir, tmp_path):
     for day in (9, 10, 10):
         stored = jobs.report_provinces(spark, SCORINGS.path(odd_dir), str(tmp_path), date(2017, 6, day))

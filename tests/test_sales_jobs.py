@@ -4,14 +4,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from drawsight.plans.sales import duckdb_sql, forecasts, intake, jobs, lookup, totals
 from drawsight.sources import files
 from drawsight.sources.catalog import DAY_SALES, DRAW_SALES
 from drawsight.sources.keyed import KeyedTable
 from drawsight.sources.schema import SchemaError
-from tests.helpers import assert_matches_sql, forget_last_commit, make, records, tuples
+from tests.helpers import assert_matches_sql, forget_last_commit, make, records, store, tuples
 
 TODAY = date(2017, 6, 10)
 HEADER = ",".join(DRAW_SALES.columns)
@@ -155,12 +154,25 @@ def test_csv_rows_are_stored_or_quarantined_exactly_once(spark, tmp_path):
     assert load() == [*expected, ("10003", "accepted", 1, 9)]
 
 
-def test_a_file_with_another_header_is_refused_until_it_is_corrected(spark, tmp_path):
+def test_a_file_with_another_header_is_refused_alone_until_it_is_corrected(spark, tmp_path):
     inbox, target, line = tmp_path / "inbox", str(tmp_path / "sales"), "1,p,1,c,10001,g,2017001,9,1,"
-    deliver(inbox, "good.csv", line)
-    deliver(inbox, "swapped.csv", line, header=HEADER.replace("gameid,gamename", "gamename,gameid"))
-    with pytest.raises(StreamingQueryException, match="header"):
-        intake.load_sales_files(spark, str(inbox), target)
-    assert files.list_names(spark, target) == []
+
+    def load():
+        loaded = intake.load_sales_files(spark, str(inbox), target).count()
+        return loaded, [path.rpartition("/")[2] for (path,) in tuples(intake.refused_sales_files(spark, target))]
+
+    deliver(inbox, "good [1] 100%.csv", line, header="\ufeff" + HEADER)
+    deliver(inbox, "swapped.csv", line, HEADER, header=HEADER.replace("gameid,gamename", "gamename,gameid"))
+    assert load() == (1, ["swapped.csv"])
     deliver(inbox, "swapped.csv", line)
-    assert intake.load_sales_files(spark, str(inbox), target).count() == 2
+    forget_last_commit(target)
+    assert load() == load() == (2, [])
+
+
+@pytest.mark.parametrize(("job", "more"), [(jobs.forecast_arima, []), (jobs.forecast_trend, [TODAY])])
+def test_a_draw_that_was_forecast_before_it_was_sold_gets_its_actual_later(spark, tmp_path, job, more):
+    target, early = str(tmp_path / "forecasts"), [report(2017009, 100)]
+    before = tuples(job(spark, store(tmp_path, DRAW_SALES, early), target, [2017010], *more))
+    after = jobs.refresh_actuals(spark, store(tmp_path / "later", DRAW_SALES, [*early, *[report(2017010, 4)] * 2]), target)
+    assert [row[:-1] for row in tuples(after)] == [row[:-1] for row in before]
+    assert tuples(after.select("gamename", "true_amount")) == [("七乐彩", 0), ("双色球", 8)]

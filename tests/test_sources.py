@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import replace
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,15 +13,16 @@ from pyspark.sql import functions as F
 
 from drawsight import workspace
 from drawsight.functions.text import joined
-from drawsight.sources import exports, files, tables
+from drawsight.sources import exports, files, keyed, tables
 from drawsight.sources.jdbc import Database, DatabaseTable
 from drawsight.sources.jobs import list_copies
 from drawsight.sources.keyed import KeyedTable
-from drawsight.sources.schema import BIGINT, STRING, SchemaError, Table, columns
-from tests.helpers import in_order, physical_plan, tuples
+from drawsight.sources.schema import BIGINT, DOUBLE, MONEY, STRING, SchemaError, Table, columns
+from tests.helpers import in_order, physical_plan, scanned_rows, settings, tuples
 
 NOTES = Table("notes", columns(id=BIGINT, day=STRING, text=STRING), key=("id",))
 DAILY_NOTES = replace(NOTES, partition_by="day")
+NOTES_BY_DAY = replace(NOTES, bucket_by="day")
 SPARK_FAILURE = (Py4JJavaError, PySparkException)
 
 
@@ -108,14 +110,31 @@ def test_a_folder_of_other_tables_is_not_taken_for_an_empty_target(spark, tmp_pa
     assert tables.load(spark, str(tmp_path), NOTES).count() == 1
 
 
-def test_a_database_read_in_ranges_loses_and_repeats_nothing(spark):
+@pytest.mark.parametrize("division", [{}, {"split_by": "id"}, {"predicates": ['"id" < 5', '"id" >= 5', '"id" IS NULL']}])
+def test_a_divided_database_read_loses_and_repeats_nothing(spark, division):
     rows = [(None, None, ""), (None, None, ""), (-7, "a ", "男"), *((index, "A", None) for index in range(20))]
-    table = DatabaseTable(embedded_database(), "notes", split_by="id")
-    stored = tables.append_all(notes(spark, *rows), table, NOTES)
+    stored = tables.append_all(notes(spark, *rows), DatabaseTable(embedded_database(), "notes", **division), NOTES)
     assert stored.rdd.getNumPartitions() == 3
     assert tuples(stored) == in_order(rows)
 
 
+@pytest.mark.parametrize("kind", ["timestamp_ntz", "date"])
+def test_a_read_by_time_gives_its_connections_equal_shares_of_uneven_rows(spark, kind):
+    days = F.when(F.col("id") > 0, F.pow(F.col("id") / 30, 2)).cast("int")
+    rows = spark.range(900).select(F.date_add(F.lit("2017-01-01"), days).cast(kind).alias("time"))
+    table = DatabaseTable(embedded_database(), "times")
+    table.replace(rows)
+    assert tuples(table.read(spark)) == tuples(rows)
+    shares = table.read(spark).groupBy(F.spark_partition_id()).count().collect()
+    assert [count for _, count in shares] == pytest.approx([300] * 3, abs=50)
+
+
+def test_the_schema_check_takes_the_types_that_databases_give(spark):
+    declared = Table("sales", columns(draw=STRING, amount=MONEY, metric=DOUBLE))
+    stored = spark.sql("SELECT 2017001 AS draw, CAST(1.2345 AS DECIMAL(38, 18)) AS amount, 0.13 AS metric")
+    assert tuples(declared.conform(stored)) == [("2017001", Decimal("1.2345"), 0.13)]
+
+
 def test_folder_names_come_back_as_the_text_they_were(spark, tmp_path):
     rows = [(1, "2017-05-12", "a"), (2, "007", "b"), (3, "", "c"), (4, "a/b=c", "d")]
     for _ in range(2):
@@ -185,16 +204,47 @@ def test_a_stopped_change_leaves_the_last_complete_table(spark, tmp_path, stop_a
 
 
 def test_a_writer_discards_only_its_own_outdated_copies(spark, tmp_path):
-    KeyedTable(spark, str(tmp_path), NOTES).upsert("earlier run", notes(spark, (0, "a", "")))
-    table = KeyedTable(spark, str(tmp_path), NOTES)
+    KeyedTable(spark, str(tmp_path), NOTES_BY_DAY).upsert("earlier run", notes(spark, (0, "a", "")))
+    table = KeyedTable(spark, str(tmp_path), NOTES_BY_DAY)
     for number in range(1, 6):
         table.upsert(str(number), notes(spark, (number, "a", "")))
-    assert [int(name.split("-")[0]) for name in files.list_names(spark, str(tmp_path))] == [1, 4, 5, 6]
+    assert sorted(int(folder.parent.name.split("-")[0]) for folder in tmp_path.glob("*/bucket=*")) == [1, 4, 5, 6]
     *outdated, (current, state) = tuples(list_copies(spark, str(tmp_path)))
     assert [state for _, state in outdated] == ["outdated"] * 3
     assert state == "current" and spark.read.parquet(current).count() == 6
 
 
+def test_a_change_of_one_key_leaves_the_files_of_other_buckets_untouched(spark, tmp_path):
+    rows = [(number, "a", "old") for number in range(200)]
+    before = set(KeyedTable(spark, str(tmp_path), NOTES).upsert("first", notes(spark, *rows)).inputFiles())
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    after = KeyedTable(spark, str(tmp_path), NOTES).upsert("second", notes(spark, (0, "a", "new")))
+    assert tuples(after) == in_order([(0, "a", "new"), *rows[1:]])
+    assert len(before) == keyed.FIRST_BUCKETS and len(before - set(after.inputFiles())) == 1
+    assert len(set(tmp_path.rglob("*.parquet")) - written.keys()) == 1
+    assert all(path.stat().st_mtime_ns == time for path, time in written.items())
+
+
+def test_a_table_stored_in_one_folder_gets_more_buckets_as_it_grows(spark, tmp_path, monkeypatch):
+    rows = [(number, "a", "old") for number in range(200)]
+    notes(spark, *rows).write.parquet(str(tmp_path / "0000000001-a"))
+    files.mark(spark, str(tmp_path / "_applied" / "0000000001-a.first"))
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", files.size(spark, str(tmp_path / "0000000001-a")) // 3)
+    grown = KeyedTable(spark, str(tmp_path), NOTES).upsert("second", notes(spark, (200, "b", "new")))
+    assert tuples(grown) == in_order([*rows, (200, "b", "new")]) and len(grown.inputFiles()) == 4
+
+
+def test_a_few_late_rows_read_a_small_part_of_a_table_with_folders(spark, tmp_path):
+    rows = spark.range(90_000).select(F.xxhash64("id").alias("id"), (F.col("id") % 3).cast("string").alias("day"))
+    with settings(spark, {"parquet.page.row.count.limit": "500"}):
+        tables.append_new(rows.withColumn("text", F.lit("old")), str(tmp_path), DAILY_NOTES)
+    late = notes(spark, *((*row, "again") for row in rows.take(6)))
+    near = tables.stored_near(late, str(tmp_path), DAILY_NOTES)
+    assert tuples(near.drop("text")) == tuples(late.drop("text"))
+    # One page of each of the three files for each of the six keys.
+    assert scanned_rows(near) <= 500 * 3 * 6
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark, tmp_path):
     shared = spark.conf.get("spark.checkpoint.dir")
     spark.sparkContext.setCheckpointDir(str(tmp_path))

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from drawsight.operators import numbering
 from drawsight.plans.fraud import classifiers
 from drawsight.plans.fraud.jobs import save_logistic_model
 from drawsight.plans.personas import jobs as persona_jobs
@@ -66,13 +67,14 @@ def test_keyed_streams_survive_stops_before_and_after_storing_a_batch(
     years_ago = 1_000_000_000
     os.utime(sender.send(), (years_ago, years_ago))
     assert_matches_sql(job(spark, sender.inbox, target), odd_dir, statement)
+    assert not (tmp_path / "target" / "_checkpoint" / "state").exists()
 
 
 def test_small_batches_leave_the_other_accounts_of_a_large_table_intact(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 2_500)
     sender = Sender(tmp_path, SCORINGS, stored_records(odd_dir, SCORINGS), parts=1)
     (rows,) = sender.parts
-    for batch in (rows[200:], rows[100:200], rows[:100]):
+    for batch in (rows[100:], rows[3:100], rows[:3]):
         sender.send(batch)
     assert_matches_sql(scorings.track_streaks(spark, sender.inbox, str(tmp_path / "target")), odd_dir, CURRENT_STREAKS)
 
@@ -125,6 +127,16 @@ def test_a_hot_account_in_a_stream_is_joined_by_several_tasks(spark, tmp_path):
     assert labelled.where("account = '0'").select(F.input_file_name()).distinct().count() > 1
 
 
+def test_a_hot_account_among_the_profiles_is_multiplied_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(numbering, "REPEATS_PER_TASK", 1_000)
+    key, sender = {"gender": "男", "citytype": "一线"}, Sender(tmp_path, BEHAVIOUR)
+    sender.send([key | {"account": account} for account in ("0", "1", "unknown")])
+    profiles = store(tmp_path, PROFILES, [key | {"account": str(n % 2 * n)} for n in range(40_000)])
+    labelled = inference.label_behaviour(spark, sender.inbox, profiles, str(tmp_path / "target"))
+    assert tuples(labelled.groupBy("account", "matched").count()) == [("0", True, 20_000), ("1", True, 1), ("unknown", False, 1)]
+    assert labelled.where("account = '0'").select(F.input_file_name()).distinct().count() > 3
+
+
 def test_streamed_risk_levels(spark, odd_dir, tmp_path):
     fitted, saved = model.fit(load(spark, odd_dir, LABELLED_ACCOUNTS), seed=1), str(tmp_path / "model")
     save_pipeline(spark, fitted, saved)
@@ -133,19 +145,22 @@ def test_streamed_risk_levels(spark, odd_dir, tmp_path):
     assert tuples(streamed) == tuples(at_once.select("account", "level", level_name(F.col("level"))))
 
 
-def test_streamed_fraud_scores(spark, odd_dir, tmp_path):
-    saved = str(tmp_path / "model.json")
-    save_logistic_model(spark, ACTIVITY.path(odd_dir), saved)
-    streamed = run_with_a_stop(spark, inference.score_activity, odd_dir, ACTIVITY, tmp_path, saved)
-    with classifiers.training(load(spark, odd_dir, ACTIVITY)) as training:
+@pytest.mark.parametrize("tables", ["odd_dir", "wide_dir"])
+def test_streamed_fraud_scores(spark, request, tables, tmp_path):
+    folder, saved = request.getfixturevalue(tables), str(tmp_path / "model.json")
+    save_logistic_model(spark, ACTIVITY.path(folder), saved)
+    streamed = run_with_a_stop(spark, inference.score_activity, folder, ACTIVITY, tmp_path, saved)
+    with classifiers.training(load(spark, folder, ACTIVITY)) as training:
         assert_same_rows(tuples(streamed), tuples(training.logistic_predictions()))
 
 
-def test_streamed_segments(spark, odd_dir, tmp_path):
-    arguments = (spark, CUSTOMERS.path(odd_dir), str(tmp_path / "personas"), 5, 1)
+@pytest.mark.parametrize("tables", ["odd_dir", "wide_dir"])
+def test_streamed_segments(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    arguments = (spark, CUSTOMERS.path(folder), str(tmp_path / "personas"), 5, 1)
     saved = persona_jobs.save_segmentation(*arguments)
-    streamed = run_with_a_stop(spark, inference.assign_customers, odd_dir, CUSTOMERS, tmp_path, saved)
-    assert streamed.count() == len(stored_records(odd_dir, CUSTOMERS))
+    streamed = run_with_a_stop(spark, inference.assign_customers, folder, CUSTOMERS, tmp_path, saved)
+    assert streamed.count() == len(stored_records(folder, CUSTOMERS))
     assert {row[2:] for row in tuples(streamed.where("NOT usable"))} == {(None, None)}
     at_once = persona_jobs.segment_customers(*arguments)
     assert_same_rows(tuples(streamed.where("usable").drop("usable")), tuples(at_once))
