@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawsight.llm.ragged import Ragged, offsets_of, ranges
-from drawsight.llm.sampling import lottery_order, texts_of
+from drawsight.llm.sampling import lottery_order, luck
 from drawsight.llm.texts import folding, per_text, struct_of, words
+from drawsight.operators.joins import as_lookup
 from drawsight.workspace import Shared
 
 UNDETERMINED = "und"
@@ -101,18 +102,18 @@ def fit(
 ) -> LanguageSamples:
     """Learn from the rows that have a ``doc_id``, a ``lang`` and a letter in their ``text``.
 
-    Up to ``sample_documents`` random documents of each language are cut into passages, of which ``sample_bytes``
+    About ``sample_documents`` random documents of each language are cut into passages, of which ``sample_bytes``
     different ones make its sample. With many languages the samples shrink, to one passage at the least, so that all
     fit in ``model_bytes``; the automata need some 300 times that in each worker.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & _has_letter())
-    names = usable.select("doc_id", F.col("lang").cast("string"))
-    chosen = _first_per_language(names, lottery_order("doc_id"), sample_documents)
-    languages = labelled.select("lang").dropna().distinct().count()
-    count = max(1, min(sample_bytes, model_bytes // max(languages, 1)) // _PASSAGE_BYTES)
-    chosen = chosen.where(F.col("rank") <= 2 * count).drop("rank")
-    cut = texts_of(usable, chosen).select("lang", F.explode(per_text(_passages, "array<binary>")).alias("passage"))
-    kept = _first_per_language(cut.distinct(), lottery_order("passage"), count)
+    named = usable.select("doc_id", "text", F.col("lang").cast("string"))
+    sizes = as_lookup(named.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("documents")))
+    count = max(1, min(sample_bytes, model_bytes // max(sizes.count(), 1)) // _PASSAGE_BYTES)
+    chosen = named.join(sizes, "lang").where(luck("doc_id") * F.col("documents") <= min(sample_documents, 30 * count))
+    cut = chosen.select("lang", F.explode(per_text(_passages, "array<binary>")).alias("passage")).distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*lottery_order("passage")))
+    kept = cut.withColumn("rank", rank).where(F.col("rank") <= count)
     samples: dict[str, bytes] = {}
     for row in sorted(kept.collect(), key=lambda row: row["rank"]):
         samples[row["lang"]] = samples.get(row["lang"], b"") + row["passage"]
@@ -157,12 +158,6 @@ def _has_letter() -> Column:
     return F.col("text").cast("string").rlike(r"\p{L}")
 
 
-def _first_per_language(rows: DataFrame, order: list[Column], count: int) -> DataFrame:
-    """Spark applies a limit on the rank before the shuffle, so a frequent language does not crowd a task."""
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
-    return ranked.where(F.col("rank") <= count)
-
-
 def _passages(texts: Ragged) -> pa.Array:
     texts = normalised(texts)
     places = ranges(np.zeros(len(texts), np.int64), texts.lengths).values

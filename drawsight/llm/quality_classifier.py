@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawsight.llm.ragged import Ragged, changes
-from drawsight.llm.sampling import lottery_order, texts_of
+from drawsight.llm.sampling import lottery_order, uniform_sample
 from drawsight.llm.texts import folding, per_text, struct_of, words
 from drawsight.operators.quasi_newton import descent_step, dot
 from drawsight.workspace import Shared, stored
@@ -74,9 +74,10 @@ def fit(
     they have ``sample_features`` features in all. Null ratings are ignored, and a document with several has its lowest.
     """
     rated = ratings.where(F.col("grade").isNotNull()).groupBy("doc_id").agg(F.min("grade").alias("grade"))
-    chosen = rated.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(*lottery_order("doc_id"))
+    chosen = uniform_sample(rated.join(documents.select("doc_id"), "doc_id", "left_semi"), "doc_id", sample_documents)
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     hashed = per_text(lambda texts: features(texts).to_lists(), "array<int>").alias("features")
-    examples = stored(texts_of(documents, chosen.limit(sample_documents)).select("doc_id", "grade", hashed), "examples")
+    examples = stored(texts.select("doc_id", "grade", hashed), "examples")
     sizes = examples.groupBy("doc_id").agg(F.max(F.size("features")).alias("size"))
     earlier = F.sum("size").over(Window.orderBy(*lottery_order("doc_id"))) - F.col("size")
     fitting = sizes.withColumn("earlier", earlier).where(F.col("earlier") < sample_features).select("doc_id")

@@ -16,6 +16,12 @@ def lottery_order(key: str) -> list[Column]:
     return [F.xxhash64(key), F.col(key)]
 
 
-def texts_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``chosen``, of which the caller has bounded the number, with the ``text`` of their ``doc_id``."""
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+def luck(key: str) -> Column:
+    """A uniform number from 0 to 1 that rises with the ``lottery_order``."""
+    return F.xxhash64(key) / 2.0**64 + 0.5
+
+
+def uniform_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The first ``limit`` rows in the lottery on a unique ``key``. Only rows that stand a chance are sorted."""
+    hopeful = rows.where(luck(key) <= (2 * limit + 100) / max(1, rows.count()))
+    return hopeful.orderBy(*lottery_order(key)).limit(limit)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from drawsight.functions.arrays import constant_array
 from drawsight.llm.components import components, smallest_reachable
 from drawsight.llm.ragged import Ragged, ranges
-from drawsight.llm.sampling import lottery_order
+from drawsight.llm.sampling import uniform_sample
 from drawsight.operators.sums import sum_over_tasks
 from drawsight.workspace import Shared, stored
 
@@ -114,7 +114,7 @@ def _tile_reports(distinct: DataFrame, min_cosine: float, block_vectors: int, pi
     spark, schema, count = distinct.sparkSession, "node bigint, parent bigint, partners bigint", distinct.count()
     if not count:
         return spark.createDataFrame([], schema)
-    sample = distinct.orderBy(*lottery_order("node")).limit(pivot_sample).toArrow()["vector"].combine_chunks()
+    sample = uniform_sample(distinct, "node", pivot_sample).toArrow()["vector"].combine_chunks()
     pivots = Pivots.choose(Ragged.of_lists(sample), math.ceil(2 * count / block_vectors), min_cosine)
     shared, cells = Shared(spark, pivots), len(pivots.points)
 
