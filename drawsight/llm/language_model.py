@@ -143,7 +143,8 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     rows = stored(numbered, "document-scores")
     # Both sides are stored tables, so adaptive execution splits the partition of a word that is frequent only here.
     found = rows.select("row", F.explode("unlisted").alias("word")).join(model.counts, "word")
-    rare = found.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("logs"))
+    log_count = F.log10(F.col("count") + SMOOTHING)
+    rare = found.groupBy("row").agg(F.count("*").alias("known"), F.sum(log_count).alias("logs"))
     unseen = F.col("unlisted") - F.coalesce("known", F.lit(0))
     log_counts = F.col("log_counts") + F.coalesce("logs", F.lit(0.0)) + unseen * math.log10(SMOOTHING)
     log_total = math.log10(model.tokens + SMOOTHING * (model.distinct_tokens + 1))
@@ -178,15 +179,16 @@ def _lexicon(listed: pa.Table, kinds: pa.Table, ends: int, own: int) -> Lexicon:
     masses = np.append(counts[:own] + SMOOTHING, rare)
     order = np.argsort(-masses, kind="stable")
     spellings = listed["word"].combine_chunks().cast(pa.large_binary())
-    return Lexicon(spellings, counts, own, np.argsort(order).astype(np.int32) + 1, np.append(ends + SMOOTHING, masses[order]))
+    symbols = np.argsort(order).astype(np.int32) + 1
+    return Lexicon(spellings, counts, own, symbols, np.append(ends + SMOOTHING, masses[order]))
 
 
 def _training_pass(texts: DataFrame, lexicon: Shared[Lexicon], network: gru.Network, start: np.ndarray) -> np.ndarray:
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        trainer = gru.Trainer(network, start)
+        trainer, known = gru.Trainer(network, start), lexicon.value
         for _, some in portions(batches):
             spaced, bounds = words(some)
-            trainer.learn(lexicon.value.documents(spaced, bounds, lexicon.value.places(spaced, lexicon.value.own)).values)
+            trainer.learn(known.documents(spaced, bounds, known.places(spaced, known.own)).values)
         return np.append(trainer.parameters, 1) * trainer.symbols_seen
 
     sums = sum_over_tasks(texts.select("text"), train, len(start) + 1)

@@ -185,7 +185,9 @@ def _verdict(documents: DataFrame, model: OrdinalModel | None, min_grade: int) -
     return per_text(judge, fields)
 
 
-def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def _minimise(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, costs: np.ndarray
+) -> np.ndarray:
     """Orthant-wise L-BFGS (Andrew and Gao, 2007) on ``loss + costs @ abs(point)``, until its steps stop gaining."""
     value, gradient = loss(point)
     memory, values = deque(maxlen=_REMEMBERED_STEPS), deque([np.inf, value], maxlen=_REMEMBERED_STEPS)

@@ -103,8 +103,8 @@ class _Buckets:
         settled = both.where(F.col("bucket").isNull()).select(*_DOCUMENT, "gaps")
         return settled, both.where(F.col("bucket").isNotNull())
 
-    def segments(self, rows: DataFrame, crowded: Shared[np.ndarray] | None = None, of_crowded: bool = False) -> DataFrame:
-        """The text of each run of windows that starts in the rows' ``gaps``: in the crowded buckets, or in the others."""
+    def segments(self, rows: DataFrame, crowded: Shared | None = None, of_crowded: bool = False) -> DataFrame:
+        """The text of each run of windows that starts in the rows' ``gaps``: in crowded buckets, or in the others."""
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, texts in portions(batches, 1 << 20):
@@ -236,7 +236,8 @@ def _gaps(runs: Column) -> Column:
 
     def between(ordered: Column) -> Column:
         def gap_before(run: Column, place: Column) -> Column:
-            return F.shiftleft(F.coalesce(F.get(ordered, place - 1), F.lit(0)), 32).bitwiseOR(F.shiftrightunsigned(run, 32))
+            previous = F.coalesce(F.get(ordered, place - 1), F.lit(0))
+            return F.shiftleft(previous, 32).bitwiseOR(F.shiftrightunsigned(run, 32))
 
         gaps = F.transform(F.array_append(ordered, F.shiftleft(F.lit(_NO_END), 32)), gap_before)
         return F.filter(gaps, lambda gap: F.shiftrightunsigned(gap, 32) < gap.bitwiseAND((1 << 32) - 1))

@@ -93,7 +93,7 @@ class PieceModel:
         opening = [library.decode([number]).encode() for number in every]
         for byte, number in enumerate(self._byte_ids):
             opening[number] = bytes([byte])
-        inside = [text if odd else p.replace(_SPACE_MARK, " ").encode() for p, text, odd in zip(pieces, opening, special)]
+        inside = [opening[n] if special[n] else pieces[n].replace(_SPACE_MARK, " ").encode() for n in every]
         self._surfaces = Ragged.of_bytes([*inside, *opening, "�".encode()])
         self._raw_bytes = np.full(self.size, SPACE, np.uint8)
         self._raw_bytes[self._byte_ids] = np.arange(256)

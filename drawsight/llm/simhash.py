@@ -53,7 +53,7 @@ def near_duplicates(
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links lead to.
 
     Texts without words share the fingerprint zero and are linked like any others. Each of repeated rows gets a
-    result, rows that share an id are in one component, and rows without an id are left out.
+    result, and rows without an id are left out.
     """
     named = documents.where(F.col("doc_id").isNotNull())
     prints = named.select(F.col("doc_id").cast("bigint"), fingerprint(shingle_words).alias("fingerprint"))
@@ -64,9 +64,9 @@ def link_fingerprints(prints: DataFrame, max_distance: int, variants_per_shard:
     """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``. Equal fingerprints search as one."""
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     found = components(_ball_links(distinct, max_distance, variants_per_shard))
-    labels = distinct.join(found, "node", "left").select("fingerprint", F.coalesce("component_id", "node").alias("root"))
+    labels = distinct.join(found, "node", "left").withColumn("component_id", F.coalesce("component_id", "node"))
     # No aggregate adjoins this join, so adaptive execution splits the partition of a large group of copies.
-    return prints.join(labels, "fingerprint", "left").select("doc_id", "fingerprint", F.col("root").alias("component_id"))
+    return prints.join(labels, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -151,4 +151,4 @@ def _ball(bits: int, radius: int) -> list[int]:
 
 
 def _fold(values: np.ndarray, bits: int) -> np.ndarray:
-    return reduce(np.bitwise_xor, (values >> np.uint64(shift) for shift in range(0, 64, bits))) & np.uint64((1 << bits) - 1)
+    return reduce(np.bitwise_xor, (values >> shift for shift in range(0, 64, bits))) & (1 << bits) - 1

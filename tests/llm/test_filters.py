@@ -33,7 +33,7 @@ def test_the_ledger_judges_every_row_without_python_or_a_shuffle(spark):
 
 
 def test_policies_and_ablations_need_only_the_ledger(spark):
-    failed = [[], ["few_words"], ["few_words"], ["few_words", "shouting"], ["short_lines"], quality_rules.STANDARD.warnings]
+    failed = [[], *[["few_words"]] * 2, ["few_words", "shouting"], ["short_lines"], quality_rules.STANDARD.warnings]
     entries = table(spark, [(quality_rules.mask_of(rules), 10) for rules in failed], "failures long, n_words long")
     policies = quality_rules.MINIMAL, quality_rules.STANDARD, quality_rules.STRICT
     assert [quality_rules.apply_policy(entries, policy).where("kept").count() for policy in policies] == [3, 2, 1]
@@ -47,7 +47,8 @@ def test_ordinal_regression_recovers_planted_weights_and_thresholds():
     chance, weights, thresholds = np.random.default_rng(0), np.array([2, -1.5, 0, 0.7, 0]), np.array([-1, 0.5, 2])
     present = chance.random((20_000, 5)) < 0.4
     ratings = np.array([1, 2, 4, 5])[np.searchsorted(thresholds, present @ weights + chance.logistic(size=20_000))]
-    model = quality_classifier.fit_examples(Ragged.of_lengths(np.nonzero(present)[1], present.sum(axis=1)), ratings, 100)
+    examples = Ragged.of_lengths(np.nonzero(present)[1], present.sum(axis=1))
+    model = quality_classifier.fit_examples(examples, ratings, penalty=100)
     assert model.grades.tolist() == [1, 2, 4, 5] and model.features.tolist() == [0, 1, 3]
     assert model.weights == pytest.approx(weights[[0, 1, 3]], abs=0.2)
     assert model.thresholds == pytest.approx(thresholds, abs=0.2)
@@ -66,9 +67,10 @@ def test_the_classifier_tells_held_out_documents_apart(spark, large_dir):
 def test_the_classifier_scores_odd_rows_whatever_the_ratings(spark, grades):
     source = documents(spark, mixed_texts(), clashing=["grade", "features", "expected_grade"])
     source = source.unionByName(table(spark, [(None, "no id"), (1, "")]), allowMissingColumns=True)
-    ratings = table(spark, [(n if n < 30 else None, grades[n % len(grades)]) for n in range(31)] * 2, "doc_id int, grade int")
+    rated = [(n if n < 30 else None, grades[n % len(grades)]) for n in range(31)]
+    ratings = table(spark, rated * 2, "doc_id int, grade int")
     model = quality_classifier.fit(source, ratings, sample_documents=15, sample_features=2000)
-    scored = [(row["expected_grade"], row["tail_probability"]) for row in records(quality_classifier.score(source, model))]
+    scored = tuples(quality_classifier.score(source, model).select("expected_grade", "tail_probability"))
     assert len(scored) == len(mixed_texts()) + 2
     if len(grades) > 1:
         assert all(0 < tail < 1 and expected == pytest.approx(2 * tail) for expected, tail in scored)

@@ -25,7 +25,7 @@ def plain_log_likelihood(parameters, symbols):
         fed, recalled = parts["input"] @ parts["embedding"][last] + parts["gate_bias"][:, 0], parts["recurrent"] @ state
         update, reset = np.split(1 / (1 + np.exp(-fed[:6] - recalled[:6])), 2)
         state = update * state + (1 - update) * np.tanh(fed[6:] + reset * recalled[6:])
-        by_class, by_symbol = (np.exp(parts[name] @ state + parts[f"{name}_bias"][:, 0]) for name in ("class", "symbol"))
+        by_class, by_symbol = (np.exp(parts[of] @ state + parts[f"{of}_bias"][:, 0]) for of in ("class", "symbol"))
         kind = np.searchsorted(NETWORK.class_bounds, symbol, "right") - 1
         siblings = by_symbol[slice(*NETWORK.class_bounds[kind : kind + 2])]
         total, last = total + math.log(by_class[kind] / by_class.sum() * by_symbol[symbol] / siblings.sum()), symbol
@@ -63,7 +63,8 @@ def test_counts_match_sql_and_the_model_beats_them_on_unseen_text(spark, small_d
 
 def test_the_model_learns_word_order_and_joined_counts_equal_listed_ones(spark):
     source = documents(spark, [f"one two three four {prose(seed, 2)} " * 20 for seed in range(150)])
-    probes = [(1, "one two three four " * 9), (2, "four two one three " * 9), *[(3, prose(1, 2) + " new")] * 2, (None, "")]
+    probes = [(1, "one two three four " * 9), (2, "four two one three " * 9), (None, "")]
+    probes += [(3, prose(1, 2) + " new")] * 2
     models = (language_model.fit(source, own_words=4, listed_words=listed, pass_shares=[1]) for listed in (4, 1000))
     joined, listed = (sorted(language_model.score(table(spark, probes), model).collect()) for model in models)
     assert np.array(joined) == pytest.approx(np.array(listed))

@@ -42,7 +42,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
 
 def test_fingerprints_and_components_follow_their_definition(spark, tmp_path):
     original = prose(7, 1500)
-    texts = [*mixed_texts()[:-1], "A B C D e", "a  b\nc d E", *(f"{original} word{n} {n}" for n in range(20)), "q " * 70_000]
+    texts = [*mixed_texts()[:-1], "A B C D e", "a  b\nc d E", "q " * 70_000]
+    texts += [f"{original} word{n} {n}" for n in range(20)]
     documents(spark, texts, clashing=["fingerprint", "node"]).write.parquet(str(tmp_path / "documents.parquet"))
     prints = [plain_fingerprint(text) for text in texts]
     labels = smallest_linked(range(len(texts)), within(prints, 4))
@@ -56,15 +57,17 @@ def test_ball_hashing_finds_every_link_and_no_other(spark, distance):
     for _ in range(700):
         flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 6)))
         prints.append(chance.choice(prints) ^ flips if chance.random() < 0.8 else chance.getrandbits(64))
-    signed = table(spark, enumerate(np.array(prints, np.uint64).view(np.int64).tolist()), "doc_id long, fingerprint long")
+    as_stored = np.array(prints, np.uint64).view(np.int64).tolist()
+    signed = table(spark, enumerate(as_stored), "doc_id long, fingerprint long")
     found = by_id(simhash.link_fingerprints(signed, distance, variants_per_shard=20_000))
     labels = {number: row["component_id"] for number, row in found.items()}
     assert labels == smallest_linked(range(len(prints)), within(prints, distance))
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(3, prose(1, 80), "a"), (2, prose(1, 80), None), *[(5, prose(2, 80), "b")] * 2, (None, "x", "c"), (9, None, "d")]
-    kept = simhash.drop_near_duplicates(table(spark, [*rows, (10, "", "e")], "doc_id int, text string, count string"))
+    rows = [(3, prose(1, 80), "a"), (2, prose(1, 80), None), *[(5, prose(2, 80), "b")] * 2]
+    rows += [(None, "x", "c"), (9, None, "d"), (10, "", "e")]
+    kept = simhash.drop_near_duplicates(table(spark, rows, "doc_id int, text string, count string"))
     assert tuples(kept) == [rows[1], rows[2], rows[5]]
 
 
@@ -84,8 +87,9 @@ def test_odd_vectors_link_with_nothing(spark):
     alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 1.0, 0.0]]
     together = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.1]), (22, [1.0, 1.1]), (None, [1.0, 1.0])]
     rows = [(*row, "x") for row in [*enumerate(alone), *together]]
-    found = tuples(vector_join.near_duplicates(table(spark, rows, "vec_id int, embedding array<double>, vector string")))
-    assert sorted(found) == [*((n, 0, n, True) for n in range(len(alone))), *((n, 2, 20, n == 20) for n in (20, 21, 22))]
+    source = table(spark, rows, "vec_id int, embedding array<double>, vector string")
+    found = sorted(tuples(vector_join.near_duplicates(source)))
+    assert found == [*((n, 0, n, True) for n in range(len(alone))), *((n, 2, 20, n == 20) for n in (20, 21, 22))]
 
 
 def test_pivots_keep_separate_clusters_from_visiting_each_other():

@@ -1,9 +1,9 @@
 """Repeated passages are found exactly as by counting every window."""
 
-import hashlib
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -45,7 +45,7 @@ def found(frame):
 @given(SHORT_TEXTS, st.integers(1, 24))
 def test_refinement_leaves_exactly_the_unique_windows_alone(texts, length):
     rows = Ragged.of_bytes(texts)
-    placed = [(base + at, part) for base, text in zip(rows.offsets, texts) for at, part in enumerate(windows(text, length))]
+    placed = [each for base, text in zip(rows.offsets, texts) for each in enumerate(windows(text, length), base)]
     counts = Counter(window for _, window in placed)
     assert suffix_buckets.unique_windows(rows, length).tolist() == [at for at, window in placed if counts[window] == 1]
 
@@ -109,7 +109,7 @@ def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
 def test_the_query_matches_counting(spark, small_dir):
     rows = sorted(records(queries.read(spark, small_dir)), key=lambda row: row["doc_id"])
     expected = [
-        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
         for row, (spans, kept) in zip(rows, by_counting([row["text"] for row in rows], 200))
     ]
     assert sorted(tuples(queries.repeated_passages(spark, small_dir))) == expected

@@ -73,11 +73,11 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
 
 
 def test_token_files_hold_every_document_in_id_order(spark, tmp_path):
-    rows = [*((7 * number % 31 - 5, text) for number, text in enumerate(mixed_texts())), (40, "b"), (40, "a"), (40, "a")]
+    rows = [*((7 * n % 31 - 5, text) for n, text in enumerate(mixed_texts())), (40, "b"), (40, "a"), (40, "a")]
     source = table(spark, [(*row, "x") for row in [*rows, (None, "no id")]], "doc_id bigint, text string, start string")
     folder = str(tmp_path / "a corpus")
     shards = records(token_files.write(source, folder, Tokenizer(vocabulary_file(BYTE_BPE), 2), shard_tokens=500))
-    expected = [(number, library_ids(BYTE_BPE, text)) for number, text in sorted(rows, key=lambda r: (r[0], r[1] or ""))]
+    expected = [(n, library_ids(BYTE_BPE, text)) for n, text in sorted((n, text or "") for n, text in rows)]
 
     found = sorted(records(token_files.read(spark, folder)), key=lambda row: row["start"])
     assert [(row["doc_id"], unpacked(row["ids"])) for row in found] == expected
@@ -131,7 +131,8 @@ def test_packing_keeps_every_id_once_and_wastes_little(spark):
 def test_each_of_repeated_rows_is_packed(spark):
     pieces = records(queries.packed_with_checksums(table(spark, [(1, "a b"), (1, "a b"), (None, "c"), (2, None)])))
     expected = [(0, 1, checksum(library_ids(WORD_BPE, "a b"))), (3, 1, checksum(library_ids(WORD_BPE, "a b")))]
-    assert sorted((row["offset"], row["doc_id"], row["ids_crc32"]) for row in pieces) == [*expected, (6, 2, checksum([2]))]
+    found = sorted((row["offset"], row["doc_id"], row["ids_crc32"]) for row in pieces)
+    assert found == [*expected, (6, 2, checksum([2]))]
 
 
 @QUICKLY
@@ -165,7 +166,8 @@ def test_pieces_make_a_round_trip_through_spark(spark):
         assert row["ids"] == library.encode(row["text"] or "", add_eos=True)
         assert row["decoded"] == library.decode(row["ids"]) == (row["text"] or "").replace("▁", " ")
     odd_ids = table(spark, [(0, None), (1, [264, None, 99_999, -1])], "doc_id int, ids array<int>")
-    assert [row["decoded"] for row in records(sentence_pieces.decode(odd_ids, model))] == ["", library.decode([264, 0, 0])]
+    decoded = [row["decoded"] for row in records(sentence_pieces.decode(odd_ids, model))]
+    assert decoded == ["", library.decode([264, 0, 0])]
 
 
 def test_the_piece_digests_match_the_library(spark, small_dir):
