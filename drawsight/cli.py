@@ -11,6 +11,7 @@ import typing
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,11 +44,11 @@ _EPILOG = (
 _PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def commands() -> dict[str, Callable]:
-    """The public functions of those modules that start from a session, by command name."""
+def commands(modules: Sequence[ModuleType] = (*JOB_MODULES, *STREAM_MODULES, *QUERY_MODULES)) -> dict[str, Callable]:
+    """The public functions of the modules that start from a session, by command name."""
     return {
         name.replace("_", "-"): function
-        for module in (*JOB_MODULES, *STREAM_MODULES, *QUERY_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -56,11 +57,11 @@ def commands() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """A parser with one subcommand per command."""
     parser = argparse.ArgumentParser(prog="drawsight", description=__doc__, epilog=_EPILOG)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in commands().items():
+    for name, function in available.items():
         text = inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
         command = subparsers.add_parser(name, help=summary, description=text, epilog=_EPILOG)
@@ -74,12 +75,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, then save or print its result."""
-    given = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    available: Mapping[str, Callable] | None = None,
+) -> None:
+    """Run one of the library's commands, or of the ``available`` ones, then save or print its result."""
+    available = available or commands()
+    given = vars(build_parser(available).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("drawsight").setLevel(logging.INFO)
-    function = commands()[given["command"]]
+    function = available[given["command"]]
     values = _values(function, given)
     try:
         result = function(spark or build_session(), **values)

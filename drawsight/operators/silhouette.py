@@ -113,7 +113,7 @@ def _merge_cells(points: Points, names: Sequence[str], cell_size: float | None)
 def _witnesses(
     points: Points, described: Mapping[str, _Groups], count: int, seed: int
 ) -> list[list[tuple[Batch, np.ndarray]]]:
-    """For each group of each grouping, about ``count`` of its points and the share of the group that each stands for."""
+    """For each group of each grouping, about ``count`` of its points and the share of it that each stands for."""
 
     def best_chance(batch: Batch, *labels: np.ndarray) -> pa.Array:
         return pa.array(np.max([known.chances(batch, of, count) for known, of in zip(described.values(), labels)], 0))

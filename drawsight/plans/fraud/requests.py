@@ -45,4 +45,5 @@ def logins(trades: DataFrame, members: DataFrame) -> DataFrame:
 
 def _with_body(fields: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     data = F.struct(*(F.col(name).alias(key) for key, name in keys.items()))
-    return fields.to(_REQUEST).withColumn("body", F.to_json(F.struct(data.alias("data")), {"ignoreNullFields": "false"}))
+    body = F.to_json(F.struct(data.alias("data")), {"ignoreNullFields": "false"})
+    return fields.to(_REQUEST).withColumn("body", body)

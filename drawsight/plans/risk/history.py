@@ -192,7 +192,8 @@ def _as_stored(scorings: DataFrame, stored: DataFrame) -> DataFrame:
     whole = F.struct(*SCORINGS.columns)
     both = scorings.join(stored.select("result_uuid", whole.alias("stored")).distinct(), "result_uuid", "left")
     restored = both.select("id", "previous_status", F.coalesce("stored", whole).alias("row")).select("*", "row.*")
-    return restored.withColumn("previous_status", F.coalesce(F.when(is_severe(), F.col("status") - 1), "previous_status"))
+    continued_from = F.when(is_severe(), F.col("status") - 1).otherwise(F.col("previous_status"))
+    return restored.withColumn("previous_status", continued_from)
 
 
 def _archive(scorings: DataFrame, target: str, delivery: int) -> tuple[DataFrame, DataFrame]:

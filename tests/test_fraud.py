@@ -247,11 +247,13 @@ def test_logins_from_a_second_database_table_are_appended(spark, tmp_path):
 
 def test_every_registration_and_trade_becomes_one_request_line(spark, odd_dir, tmp_path):
     # A made-up member with awkward values.
-    awkward = {"id": -5, "registertime": 2**62, "ip": ' "a"\n\\', "phone": "", "tokenid": "中\U0001f9ea", "deviceid": None}
+    awkward = {"id": -5, "registertime": 2**62, "ip": ' "a"\n\\', "phone": "", "tokenid": "中\U0001f9ea"}
+    awkward["deviceid"] = None
     members = {row["id"]: row for row in [*stored_records(odd_dir, MEMBERS), awkward]}
     expected = {}
     for number, row in members.items():
-        millis = 1000 * row["registertime"] if row["registertime"] is not None and abs(row["registertime"]) < 2**53 else None
+        seconds = row["registertime"]
+        millis = 1000 * seconds if seconds is not None and abs(1000 * seconds) < 2**63 else None
         own = {"ip": row["ip"], "phone": row["phone"], "tokenId": row["tokenid"]}
         expected["register", number] = {"registerTime": millis, "accountId": str(number), **own}
     for row in stored_records(odd_dir, TRADES):

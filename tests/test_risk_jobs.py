@@ -330,7 +330,8 @@ def test_a_late_scoring_is_counted_but_does_not_replace_a_newer_one(spark, tmp_p
 def test_a_scoring_that_two_deliveries_hold_is_counted_once(spark, tmp_path):
     first, shared, last = (scoring(name, "1", f"2017-06-0{day} 02:00:00") for name, day in zip("abc", (1, 2, 3)))
     for number, rows in ((1, [first, shared]), (2, [shared, last]), (2, [shared, last])):
-        stored = jobs.update_statuses(spark, store(tmp_path / str(number), SCORINGS, rows), str(tmp_path / "out"), number)
+        source = store(tmp_path / str(number), SCORINGS, rows)
+        stored = jobs.update_statuses(spark, source, str(tmp_path / "out"), number)
     assert tuples(stored.select("result_uuid", "scorings")) == [("c", 3)]
 
 

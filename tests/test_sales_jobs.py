@@ -173,6 +173,7 @@ def test_a_file_with_another_header_is_refused_alone_until_it_is_corrected(spark
 def test_a_draw_that_was_forecast_before_it_was_sold_gets_its_actual_later(spark, tmp_path, job, more):
     target, early = str(tmp_path / "forecasts"), [report(2017009, 100)]
     before = tuples(job(spark, store(tmp_path, DRAW_SALES, early), target, [2017010], *more))
-    after = jobs.refresh_actuals(spark, store(tmp_path / "later", DRAW_SALES, [*early, *[report(2017010, 4)] * 2]), target)
+    later = store(tmp_path / "later", DRAW_SALES, [*early, report(2017010, 4), report(2017010, 4)])
+    after = jobs.refresh_actuals(spark, later, target)
     assert [row[:-1] for row in tuples(after)] == [row[:-1] for row in before]
     assert tuples(after.select("gamename", "true_amount")) == [("七乐彩", 0), ("双色球", 8)]

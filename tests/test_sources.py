@@ -110,7 +110,9 @@ def test_a_folder_of_other_tables_is_not_taken_for_an_empty_target(spark, tmp_pa
     assert tables.load(spark, str(tmp_path), NOTES).count() == 1
 
 
-@pytest.mark.parametrize("division", [{}, {"split_by": "id"}, {"predicates": ['"id" < 5', '"id" >= 5', '"id" IS NULL']}])
+@pytest.mark.parametrize(
+    "division", [{}, {"split_by": "id"}, {"predicates": ['"id" < 5', '"id" >= 5', '"id" IS NULL']}]
+)
 def test_a_divided_database_read_loses_and_repeats_nothing(spark, division):
     rows = [(None, None, ""), (None, None, ""), (-7, "a ", "男"), *((index, "A", None) for index in range(20))]
     stored = tables.append_all(notes(spark, *rows), DatabaseTable(embedded_database(), "notes", **division), NOTES)

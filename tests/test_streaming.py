@@ -133,7 +133,8 @@ def test_a_hot_account_among_the_profiles_is_multiplied_by_several_tasks(spark,
     sender.send([key | {"account": account} for account in ("0", "1", "unknown")])
     profiles = store(tmp_path, PROFILES, [key | {"account": str(n % 2 * n)} for n in range(40_000)])
     labelled = inference.label_behaviour(spark, sender.inbox, profiles, str(tmp_path / "target"))
-    assert tuples(labelled.groupBy("account", "matched").count()) == [("0", True, 20_000), ("1", True, 1), ("unknown", False, 1)]
+    counts = tuples(labelled.groupBy("account", "matched").count())
+    assert counts == [("0", True, 20_000), ("1", True, 1), ("unknown", False, 1)]
     assert labelled.where("account = '0'").select(F.input_file_name()).distinct().count() > 3
 
 
