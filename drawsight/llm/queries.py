@@ -21,6 +21,7 @@ from drawsight.llm import (
     vector_join,
 )
 from drawsight.llm.sampling import held_out
+from drawsight.llm.texts import read
 from drawsight.llm.tokenizer import Tokenizer, vocabulary_file
 from drawsight.workspace import new_folder, stored
 
@@ -29,11 +30,6 @@ LANGUAGE_FOLDS = 3
 LANGUAGE_MODEL_FOLDS = 5
 
 
-def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """One of the folder's tables."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
 def packed_with_checksums(documents: DataFrame) -> DataFrame:
     """The pieces of sequences of 4,096 word-BPE tokens, with their ``ids`` and the checksum of those."""
     pieces = packing.pack(documents, Tokenizer(vocabulary_file("word_bpe_49k.json"), END_ID))

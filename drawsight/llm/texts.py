@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawsight.llm.ragged import Ragged
@@ -17,6 +17,11 @@ WHITESPACE = b" \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    """A table from a folder that holds each as ``<name>.parquet``."""
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
 def text_bytes() -> Column:
     """The ``text`` column as UTF-8. Null is empty, and a malformed byte is the replacement character."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).cast("binary")
