@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drawsight import cli
 from drawsight.llm import language_id, quality_classifier, repeats, simhash
-from drawsight.llm.queries import packed_with_checksums, read
+from drawsight.llm.queries import packed_with_checksums
+from drawsight.llm.texts import read
 from drawsight.workspace import stored
 
 
@@ -54,3 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(available={"run": run})
