@@ -21,9 +21,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is more likely poor or toxic than good, as learned from ``labels``. Without labels nothing goes."""
+    """Drop what is more likely poor or toxic than good. If none of the folder's documents is labelled, nothing goes."""
     ratings = quality_classifier.grades_from_flags(read(spark, sf_dir, "labels"))
-    return quality_classifier.select(docs, quality_classifier.fit(docs, ratings))
+    return quality_classifier.select(docs, quality_classifier.fit(read(spark, sf_dir), ratings))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
