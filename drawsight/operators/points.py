@@ -64,6 +64,8 @@ class Batch:
 
     def weighted_sums(self, weights: np.ndarray) -> np.ndarray:
         """The sum of the points under each row of ``weights``."""
+        if len(weights) >= self.width:
+            return weights @ self.dense()
         slots, categories = self.slots.ravel().astype(np.intp), self.slots.shape[1]
         sums = np.array([np.bincount(slots, row.repeat(categories), self.width + 1)[:-1] for row in weights], float)
         sums[:, : self.numbers.shape[1]] = weights @ self.numbers

@@ -51,8 +51,8 @@ def base(request):
         rows=rows,
         unusable=len(stored) - len(rows),
         names=list(features),
-        # The same distances in fewer columns, where there are more features than rows.
-        matrix=matrix if len(matrix) > len(features) else places * singular,
+        # For thousands of features, the same distances but for rounding in far fewer columns.
+        matrix=places * singular if request.param == "wide_dir" else matrix,
         axes=axes,
         shares=singular[:2] ** 2 / (singular @ singular),
         plane=(matrix - matrix.mean(axis=0)) @ axes.T,
