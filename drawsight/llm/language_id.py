@@ -54,7 +54,8 @@ class PhraseAutomaton:
                 table[width + state, number] = width + target
         table[2:width] = table[table[width, 2:]]
         table[:, 0] = len(table) - 1
-        self._table, self._idle = (table * width).ravel(), (len(table) - 1) * width
+        table *= width
+        self._table, self._idle = table.ravel(), (len(table) - 1) * width
 
     def phrases(self, lanes: np.ndarray) -> np.ndarray:
         """Into how many longest matches each column of bytes falls."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from drawsight.llm import gru
 from drawsight.llm.ragged import Ragged, changes
-from drawsight.llm.texts import identified_texts, portions, words
+from drawsight.llm.texts import LARGE_PORTION_BYTES, identified_texts, portions, words
 from drawsight.operators.sums import sum_over_tasks
 from drawsight.workspace import Shared, stored
 
@@ -186,7 +186,7 @@ def _lexicon(listed: pa.Table, kinds: pa.Table, ends: int, own: int) -> Lexicon:
 def _training_pass(texts: DataFrame, lexicon: Shared[Lexicon], network: gru.Network, start: np.ndarray) -> np.ndarray:
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         trainer, known = gru.Trainer(network, start), lexicon.value
-        for _, some in portions(batches):
+        for _, some in portions(batches, LARGE_PORTION_BYTES):
             spaced, bounds = words(some)
             trainer.learn(known.documents(spaced, bounds, known.places(spaced, known.own)).values)
         return np.append(trainer.parameters, 1) * trainer.symbols_seen

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawsight.llm.ragged import Ragged, ranges
-from drawsight.llm.texts import identified_texts, portions
+from drawsight.llm.texts import LARGE_PORTION_BYTES, identified_texts, portions
 from drawsight.llm.tokenizer import ID_TYPE, Tokenizer, id_column
 from drawsight.workspace import Shared
 
@@ -94,7 +94,7 @@ def sequences(pieces: DataFrame, pad_id: int, length: int = SEQUENCE_LENGTH) ->
 
 def _pieces(texts: DataFrame, tokenizer: Shared[Tokenizer], length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, some in portions(batches):
+        for rows, some in portions(batches, LARGE_PORTION_BYTES):
             ids = tokenizer.value.encode(some)
             numbers = ranges(np.zeros(len(ids), np.int64), -(-ids.lengths // length))
             owners, starts = numbers.owners, numbers.values * length

@@ -42,6 +42,12 @@ class Ragged:
         """A view of a list column without nulls."""
         return cls.of_lengths(column.flatten().to_numpy(), column.value_lengths().to_numpy())
 
+    @classmethod
+    def of_parts(cls, parts: Sequence[Ragged]) -> Ragged:
+        """The rows of one or more parts in turn."""
+        values = np.concatenate([part.values for part in parts])
+        return cls.of_lengths(values, np.concatenate([part.lengths for part in parts]))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

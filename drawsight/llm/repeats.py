@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from drawsight.functions.arrays import once
 from drawsight.llm.ragged import Ragged, changes
 from drawsight.llm.suffix_buckets import bucket_runs, excerpts, unique_windows
-from drawsight.llm.texts import identified_texts, portions, text_bytes
+from drawsight.llm.texts import PORTION_BYTES, identified_texts, portions, text_bytes
 from drawsight.workspace import Shared, stored
 
 MIN_LENGTH = 200
@@ -107,7 +107,7 @@ class _Buckets:
         """The text of each run of windows that starts in the rows' ``gaps``: in crowded buckets, or in the others."""
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, texts in portions(batches, 1 << 20):
+            for batch, texts in portions(batches):
                 owners, starts, ends = _open_windows(batch["gaps"], texts, self.length)
                 stretches = excerpts(texts, owners, starts, ends - starts + self.length - 1)
                 runs = bucket_runs(stretches, self.length, self.length - self.slack)
@@ -165,7 +165,7 @@ def _cut_texts(
 
     @F.arrow_udf("spans array<struct<start: bigint, length: bigint>>, kept binary")
     def cut_out(text: pa.Array, gaps: pa.Array) -> pa.Array:
-        some = Ragged.of_binary(text).portions(1 << 22)
+        some = Ragged.of_binary(text).portions(PORTION_BYTES)
         return pa.concat_arrays([_without(part, gaps[rows], length, whole_characters) for rows, part in some])
 
     judged = texts.join(gathered, _DOCUMENT, "left")

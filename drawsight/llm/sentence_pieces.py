@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from drawsight.llm.ragged import Ragged, offsets_of
-from drawsight.llm.texts import PORTION_BYTES, SPACE, per_text, struct_of
+from drawsight.llm.texts import LARGE_PORTION_BYTES, PORTION_BYTES, SPACE, per_text, struct_of
 from drawsight.llm.tokenizer import WordCache
 from drawsight.workspace import Shared
 
@@ -34,7 +34,8 @@ _PROBES = ("", " ", "  Two  words, 12.5%\n\tﬁn Ａ é ▁x 中文 \U0001f9ea"
 def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids``: the pieces of each row's text and the end id. A null or empty text has only the end id."""
     shared = Shared(documents.sparkSession, model)
-    return documents.withColumn("ids", per_text(lambda texts: shared.value.encode(texts).to_lists(), "array<int>"))
+    ids = per_text(lambda texts: shared.value.encode(texts).to_lists(), "array<int>", LARGE_PORTION_BYTES)
+    return documents.withColumn("ids", ids)
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -57,7 +58,7 @@ def round_trip(documents: DataFrame, model: PieceModel) -> DataFrame:
         ids = shared.value.encode(texts)
         return struct_of(ids=ids.to_lists(), decoded=shared.value.decode(ids))
 
-    both = per_text(there_and_back, "ids array<int>, decoded string")
+    both = per_text(there_and_back, "ids array<int>, decoded string", LARGE_PORTION_BYTES)
     return documents.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
 
 

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from drawsight.llm.ragged import Ragged
 
-PORTION_BYTES = 4 << 20
+# Work on a portion takes some twenty times its size in memory. Where each different word is handled once, larger
+# portions pay for that.
+PORTION_BYTES = 1 << 20
+LARGE_PORTION_BYTES = 4 << 20
 SPACE = 0x20
 WHITESPACE = b" \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -40,12 +43,12 @@ def portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> It
             yield batch[rows], texts
 
 
-def per_text(compute: Callable[[Ragged], pa.Array], result_type: str) -> Column:
+def per_text(compute: Callable[[Ragged], pa.Array], result_type: str, size: int = PORTION_BYTES) -> Column:
     """A column that ``compute`` derives from each portion of texts, on a table or a stream."""
 
     @F.arrow_udf(result_type)
     def per_batch(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts) for _, texts in Ragged.of_binary(column).portions(PORTION_BYTES)])
+        return pa.concat_arrays([compute(texts) for _, texts in Ragged.of_binary(column).portions(size)])
 
     return per_batch(text_bytes())
 

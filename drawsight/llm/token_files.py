@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drawsight.llm.ragged import Ragged, offsets_of
-from drawsight.llm.texts import identified_texts, portions
+from drawsight.llm.texts import LARGE_PORTION_BYTES, identified_texts, portions
 from drawsight.llm.tokenizer import Tokenizer, id_column
 from drawsight.sources import files
 from drawsight.workspace import Shared
@@ -47,7 +47,8 @@ def write(documents: DataFrame, folder: str, tokenizer: Tokenizer, shard_tokens:
     folder, shared = files.qualified(spark, folder), Shared(spark, tokenizer)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = ((rows["doc_id"].to_numpy().copy(), shared.value.encode(texts)) for rows, texts in portions(batches))
+        some = portions(batches, LARGE_PORTION_BYTES)
+        encoded = ((rows["doc_id"].to_numpy().copy(), shared.value.encode(texts)) for rows, texts in some)
         for serial, first in enumerate(encoded):
             shard = _write_shard(folder, chain([first], encoded), shard_tokens)
             yield pa.RecordBatch.from_pylist([{**shard, "serial": serial}])

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from numpy.typing import DTypeLike
 
@@ -17,8 +18,9 @@ from drawsight.llm.ragged import Ragged
 from drawsight.llm.texts import SPACE
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 48
+# The bytes of words that a worker remembers; with their ids and offsets they take about four times that.
+CACHED_BYTES = 10 << 20
+_NEW_BYTES_AT_A_TIME = 1 << 17
 _TEXTS_PER_CALL = 256
 
 # The last byte but one of every white-space character outside ASCII is one of these.
@@ -40,26 +42,28 @@ def id_column(ids: Ragged) -> pa.Array:
 
 
 class WordCache:
-    """The ids of the short words that a worker has met. It starts again when it is full."""
+    """The ids of the words that a worker has met, in flat arrays. When it is full, the half met last goes."""
 
     def __init__(self, dtype: DTypeLike):
-        self._dtype = dtype
-        self._ids: dict[bytes, bytes] = {}
+        self._words, self._ids = Ragged.of_bytes([]), Ragged.of_bytes([], dtype)
 
     def encode(self, words: Ragged, encode_new: Callable[[Ragged], Ragged]) -> Ragged:
         """Each word's ids. ``encode_new`` gets the words not met before, once each."""
         distinct, which = words.distinct()
-        spellings = distinct.to_bytes()
-        found = list(map(self._ids.get, spellings))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._ids) + len(new) > CACHED_WORDS:
-            self._ids.clear()
-        if new:
-            for place, ids in zip(new, encode_new(distinct.take(np.array(new))).to_bytes()):
-                found[place] = ids
-                if len(spellings[place]) <= _LONGEST_CACHED_WORD:
-                    self._ids[spellings[place]] = ids
-        return Ragged.of_bytes(found, self._dtype).take(which)
+        # The cache is looked up among these words and not the other way, so that it needs no hash table of its own.
+        places = pc.index_in(self._words.to_large_binary(), distinct.to_large_binary()).fill_null(len(distinct))
+        entries = np.full(len(distinct) + 1, -1, np.int32)
+        entries[places.to_numpy()] = np.arange(len(self._words), dtype=np.int32)
+        new = np.flatnonzero(entries[:-1] < 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+        unknown = distinct.take(new)
+        encoded = [encode_new(some) for _, some in unknown.portions(_NEW_BYTES_AT_A_TIME)]
+        self._words, self._ids = Ragged.of_parts([self._words, unknown]), Ragged.of_parts([self._ids, *encoded])
+        ids = self._ids.take(entries[:-1]).take(which)
+        if len(self._words.values) > CACHED_BYTES:
+            kept = np.flatnonzero(self._words.offsets[1:] <= CACHED_BYTES // 2)
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        return ids
 
 
 class Tokenizer:

@@ -59,7 +59,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(name, texts):
 
 
 def test_a_full_word_cache_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(tokenizer, "CACHED_WORDS", 10)
+    monkeypatch.setattr(tokenizer, "CACHED_BYTES", 100)
     for text in (prose(seed, 50) for seed in range(4)):
         assert encoded(both_tokenizers(BYTE_BPE)[0], [text]) == [library_ids(BYTE_BPE, text)]
 
