@@ -14,30 +14,38 @@ from drawsight.llm.queries import packed_with_checksums
 from drawsight.llm.texts import read
 from drawsight.workspace import stored
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those that none of the languages named in ``lang`` clearly explains best."""
+    _use_small_batches(spark)
     return language_id.keep_identified(docs, language_id.fit(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is more likely poor or toxic than good. If none of the folder's documents is labelled, nothing goes."""
+    _use_small_batches(spark)
     ratings = quality_classifier.grades_from_flags(read(spark, sf_dir, "labels"))
     return quality_classifier.select(docs, quality_classifier.fit(read(spark, sf_dir), ratings))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of SimHash near duplicates. Rows without an id go."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 200 bytes or more that occurs twice, and drop documents of which nothing is left."""
+    _use_small_batches(spark)
     return repeats.without_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 4,096 tokens."""
+    _use_small_batches(spark)
     return packed_with_checksums(docs)
 
 
@@ -58,5 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """The same workers serve all stages and keep the memory of their largest batch. A session's own size stands."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 if __name__ == "__main__":
     cli.main(available={"run": run})
