@@ -198,7 +198,7 @@ def test_refining_from_the_first_customers_resumes_after_a_stop(spark, base, tmp
     finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("iterations/*/*.json")}
     found = jobs.refine_segments(spark, base.source, str(tmp_path), k=5)
     assert len(finished) == 2 and all(path.stat().st_mtime_ns == time for path, time in finished.items())
-    assert np.array_equal(by_id(found, "segment"), expected.argmin(axis=1))
+    assert np.array_equal(by_id(found, "segment"), expected.round(9).argmin(axis=1))
     assert by_id(found, "distance") == pytest.approx(expected.min(axis=1), abs=1e-9)
 
 
