@@ -8,6 +8,7 @@ compacts the arrays to the words that still have a pair.
 from __future__ import annotations
 
 import heapq
+from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -80,7 +81,7 @@ class PieceModel:
         self._byte_ids = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         self._characters = {ord(piece): number for piece, number in ordinary.items() if len(piece) == 1}
         self._neighbours = pd.Index(sorted({_pair(ord(a), ord(b)) for p in ordinary for a, b in zip(p, p[1:])}))
-        merges = {
+        self._merges = merges = {
             _pair(ordinary[piece[:cut]], ordinary[piece[cut:]]): number
             for piece, number in ordinary.items()
             for cut in range(1, len(piece))
@@ -143,7 +144,7 @@ class PieceModel:
         short = parts.lengths <= LONGEST_VECTORISED_WORD
         merged[np.repeat(short, parts.lengths)] = self._merge_together(parts.take(np.flatnonzero(short)))
         for part in np.flatnonzero(~short):
-            merged[parts.offsets[part] : parts.offsets[part + 1]] = self._merge_by_queue(parts[part].tolist())
+            merged[parts.offsets[part] : parts.offsets[part + 1]] = self._merge_by_queue(parts[part])
         remaining = merged != self.size
         return self._spell_out(merged[remaining]).join(offsets_of(remaining)[by_word.offsets])
 
@@ -171,26 +172,28 @@ class PieceModel:
             joined[changed] = self._joined(symbols[changed], symbols[changed + 1])
         return final
 
-    def _merge_by_queue(self, symbols: list[int]) -> list[int]:
-        """The same merges for one long word."""
-        none, count, queue = self.size, len(symbols), []
-        symbols = [*symbols, none]
-        before, after = list(range(-1, count)), list(range(1, count + 2))
+    def _merge_by_queue(self, word: np.ndarray) -> array:
+        """The same merges for one long word, from a heap of numbers that each hold a pair's rank and place."""
+        none, count = self.size, len(word)
+        symbols = array("q", np.append(word, none).tobytes())
+        before, after = array("i", range(-1, count)), array("i", range(1, count + 1))
+        ranks = self._ranks[self._joined(word[:-1], word[1:])]
+        queue = np.sort(_pair(ranks, np.arange(count - 1))[ranks != none]).tolist()
 
-        def offer(left: int, right: int) -> None:
-            if (key := _pair(symbols[left], symbols[right])) in self._pairs:
-                piece = int(self._merged[self._pairs.get_loc(key)])
-                heapq.heappush(queue, (int(self._ranks[piece]), left, right, key, piece))
+        def pair_at(left: int) -> tuple[int, int]:
+            piece = self._merges.get(_pair(symbols[left], symbols[after[left]]), none)
+            return piece, _pair(self._ranks.item(piece), left)
 
-        for place in range(count - 1):
-            offer(place, place + 1)
         while queue:
-            _, left, right, key, piece = heapq.heappop(queue)
-            if _pair(symbols[left], symbols[right]) == key:
+            entry = heapq.heappop(queue)
+            left = entry & (1 << _SYMBOL_BITS) - 1
+            (piece, current), right = pair_at(left), after[left]
+            if current == entry:
                 symbols[left], symbols[right] = piece, none
                 after[left], before[after[right]] = after[right], left
-                offer(before[left], left)
-                offer(left, after[left])
+                for piece, entry in (pair_at(before[left]), pair_at(left)):
+                    if piece != none:
+                        heapq.heappush(queue, entry)
         return symbols[:-1]
 
     def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
