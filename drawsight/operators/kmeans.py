@@ -49,9 +49,9 @@ def fit(points: Points, count: int, ks: Sequence[int], seed: int) -> dict[int, C
     while moving:
         fitted.update(zip(moving, measure(points, list(moving.values()))))
         for k in list(moving):
-            centres, sizes, means, _, mean_squared = fitted[k]
-            if sizes.min() == 0 and mean_squared * count > TIE:
-                moving[k] = np.vstack([np.delete(means, sizes.argmin(), axis=0), _farthest(points, centres)])
+            centres, sizes, means, *_ = fitted[k]
+            if sizes.min() == 0 and _remoteness(farthest := _farthest(points, centres), centres)[0] > 4 * TIE:
+                moving[k] = np.vstack([np.delete(means, sizes.argmin(), axis=0), farthest.dense()])
             elif np.linalg.norm(means - centres, axis=1).max() > (tolerance if k > 1 else TIE):
                 moving[k] = means
             else:
@@ -103,9 +103,9 @@ def _clustering(centres: np.ndarray, sums: np.ndarray) -> Clustering:
     return Clustering(centres, sizes[:, 0].astype(np.int64), means, float(distance / count), float(squared / count))
 
 
-def _farthest(points: Points, centres: np.ndarray) -> np.ndarray:
+def _farthest(points: Points, centres: np.ndarray) -> Batch:
     remote_first = points.rows.orderBy(nearest_centre(points, centres)["distance"].desc(), points.key)
-    return replace(points, rows=remote_first).take(1)[0].dense()
+    return replace(points, rows=remote_first).take(1)[0]
 
 
 def _starting_centres(sample: Batch, k: int, seed: int) -> np.ndarray:

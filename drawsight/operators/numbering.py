@@ -54,14 +54,15 @@ def repeat(rows: DataFrame, times: Column, name: str, may_be_many: bool = True)
     A row with very many repeats is first divided into portions, which go to different tasks. That takes a second
     look at ``rows``, which a caller who knows of no such row can spare by denying ``may_be_many``.
     """
-    if not may_be_many:
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("bigint"), times - 1)))
-    few = rows.where(times <= REPEATS_PER_TASK).withColumn("_from", F.lit(0).cast("bigint"))
-    starts = F.sequence(F.lit(0), times - 1, F.lit(REPEATS_PER_TASK))
-    many = rows.where(times > REPEATS_PER_TASK).withColumn("_from", F.explode(starts))
-    # An explicit count, because adaptive execution would merge these few rows into one task again.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    portions = few.unionByName(many.repartition(tasks, *many.columns))
+    starts = F.explode(F.sequence(F.lit(0).cast("bigint"), times - 1, F.lit(REPEATS_PER_TASK)))
+    if may_be_many:
+        few = rows.where(times <= REPEATS_PER_TASK).withColumn("_from", F.lit(0).cast("bigint"))
+        many = rows.where(times > REPEATS_PER_TASK).withColumn("_from", starts)
+        # An explicit count, because adaptive execution would merge these few rows into one task again.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        portions = few.unionByName(many.repartition(tasks, *many.columns))
+    else:
+        portions = rows.withColumn("_from", starts)
     numbers = F.sequence(F.col("_from"), F.least(F.col("_from") + REPEATS_PER_TASK, times) - 1)
     return portions.withColumn(name, F.explode(numbers)).drop("_from")
 

@@ -28,6 +28,12 @@ class Scope(NamedTuple):
     count: int
     buckets: frozenset[int]
 
+    def among(self, count: int) -> Scope:
+        """The fewest of ``count`` buckets that hold all keys of this scope."""
+        common = min(count, self.count)
+        wanted = {bucket % common for bucket in self.buckets}
+        return Scope(count, frozenset(bucket for bucket in range(count) if bucket % common in wanted))
+
 
 @dataclass(frozen=True)
 class Version:
@@ -85,13 +91,12 @@ class KeyedTable:
         """
         version = self._versions[-1]
         scope = scope or Scope(1, frozenset([0]))
-        common = min(scope.count, version.count)
-        wanted = {bucket % common for bucket in scope.buckets}
-        paths = [f"{self.path}/{name}" for bucket, (name, _) in version.folders.items() if bucket % common in wanted]
+        wanted = scope.among(version.count).buckets
+        paths = [f"{self.path}/{name}" for bucket, (name, _) in version.folders.items() if bucket in wanted]
         if not paths:
             return literal_table(self.spark, [], self.table.schema)
         rows = self.spark.read.schema(self.table.schema).parquet(*paths)
-        return rows.where(self._bucket(scope.count).isin(*scope.buckets)) if scope.count > common else rows
+        return rows.where(self._bucket(scope.count).isin(*scope.buckets)) if scope.count > version.count else rows
 
     def scope_of(self, rows: DataFrame) -> Scope | None:
         """The buckets that ``rows`` belong in; None for all, if the table is new or has outgrown its buckets."""
@@ -101,6 +106,11 @@ class KeyedTable:
         touched = rows.select(self._bucket(version.count)).distinct().collect()
         return Scope(version.count, frozenset(bucket for (bucket,) in touched))
 
+    def widen(self, scope: Scope | None) -> Scope | None:
+        """This table's scope for the keys in another table's, to be used like that of ``scope_of``."""
+        version = self._versions[-1]
+        return scope.among(version.count) if scope and version.due_count == version.count else None
+
     def has_applied(self, change: str) -> bool:
         """Whether the change of that name is part of the table."""
         return quote(change, safe="") in self._applied
@@ -111,6 +121,8 @@ class KeyedTable:
             return
         copy, name = f"{len(self._applied) + 1:010d}-{uuid.uuid4().hex}", quote(change, safe="")
         before = self._versions[-1]
+        if scope and scope.count != before.count:
+            raise ValueError("The scope of a change must consist of this table's own buckets.")
         count = before.count if scope else before.due_count
         rows = update(self.read(scope)).to(self.table.schema).withColumn("bucket", self._bucket(count))
         rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/{copy}")

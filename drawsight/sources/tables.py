@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
 import pyarrow as pa
@@ -66,7 +67,7 @@ def replace_table(rows: DataFrame, target: Location, table: Table) -> DataFrame:
     After a stop during the write itself, run the job again.
     """
     spark, rows = rows.sparkSession, table.conform(rows)
-    if _read_own(spark, target, table) is not None:
+    if _holds_own(spark, target, table):
         rows = materialize(rows)
     if isinstance(target, DatabaseTable):
         target.replace(rows)
@@ -84,7 +85,7 @@ def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def replace_partitions(rows: DataFrame, target: str, table: Table) -> DataFrame:
     """Replace the folders that ``rows`` has rows for, keep the others, and return what is now stored."""
     spark = rows.sparkSession
-    _read_own(spark, target, table)
+    _holds_own(spark, target, table)
     writer = _parquet_writer(table.conform(rows), table)
     writer.option("partitionOverwriteMode", "dynamic").parquet(target, mode="overwrite")
     return read_back(spark, target, table)
@@ -92,7 +93,7 @@ def replace_partitions(rows: DataFrame, target: str, table: Table) -> DataFrame:
 
 def append_all(rows: DataFrame, target: Location, table: Table) -> DataFrame:
     """Append ``rows``, repeated ones included, and return what is now stored."""
-    _read_own(rows.sparkSession, target, table)
+    _holds_own(rows.sparkSession, target, table)
     return _append(table.conform(rows), target, table)
 
 
@@ -172,6 +173,13 @@ def _read_if_present(spark: SparkSession, source: Location) -> DataFrame | None:
     return spark.read.parquet(source) if files.has_content(spark, source) else None
 
 
+def _holds_own(spark: SparkSession, target: Location, table: Table) -> bool:
+    """Like ``_read_own`` where no row is needed, which spares a database the counting that divides a read."""
+    if isinstance(target, DatabaseTable):
+        target = replace(target, database=replace(target.database, connections=1))
+    return _read_own(spark, target, table) is not None
+
+
 def _read_own(spark: SparkSession, target: Location, table: Table) -> DataFrame | None:
     """What a target holds before a write. Writing to some other table would damage it."""
     stored = _read_if_present(spark, target)

@@ -67,7 +67,7 @@ def track_streaks(spark: SparkSession, inbox: Inbox, target: str) -> DataFrame:
 
     def store(scorings: DataFrame, change: str) -> None:
         scorings, scope = OPEN_RUNS.conform(scorings), accounts.scope_of(scorings)
-        open_runs.apply(change, lambda stored: _open_runs(stored.unionByName(scorings)), scope)
+        open_runs.apply(change, lambda stored: _open_runs(stored.unionByName(scorings)), open_runs.widen(scope))
         accounts.apply(change, lambda stored: _streaks(stored, scorings, open_runs.read(scope)), scope)
 
     _for_new_scorings(spark, inbox, target, store)

@@ -70,11 +70,15 @@ def test_keyed_streams_survive_stops_before_and_after_storing_a_batch(
     assert not (tmp_path / "target" / "_checkpoint" / "state").exists()
 
 
-def test_small_batches_leave_the_other_accounts_of_a_large_table_intact(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "BUCKET_BYTES", 2_500)
+@pytest.mark.parametrize("run_buckets", [2, 32])
+def test_small_batches_leave_the_other_accounts_intact(spark, odd_dir, tmp_path, monkeypatch, run_buckets):
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed, "FIRST_BUCKETS", run_buckets)
+        open_runs = keyed.KeyedTable(spark, str(tmp_path / "target" / "open_runs"), scorings.OPEN_RUNS)
+        open_runs.apply("with other buckets than the accounts", lambda nothing: nothing)
     sender = Sender(tmp_path, SCORINGS, stored_records(odd_dir, SCORINGS), parts=1)
     (rows,) = sender.parts
-    for batch in (rows[100:], rows[3:100], rows[:3]):
+    for batch in (rows[100:], rows[:3], rows[3:100]):
         sender.send(batch)
     assert_matches_sql(scorings.track_streaks(spark, sender.inbox, str(tmp_path / "target")), odd_dir, CURRENT_STREAKS)
 
