@@ -32,6 +32,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 VARIANTS_PER_SHARD = 1 << 19
 _SEED = 42
+_SENT_ROWS_PER_TASK = 20_000_000
 _SHINGLES_AT_A_TIME = 1 << 16
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -106,9 +107,9 @@ def _fingerprints(texts: Ragged, shingle_words: int) -> np.ndarray:
 
 def _ball_links(distinct: DataFrame, max_distance: int, variants_per_shard: int) -> DataFrame:
     """Links that connect the same nodes as all pairs of fingerprints within ``max_distance`` do."""
-    radius = math.ceil(max_distance / 2)
+    radius, count = math.ceil(max_distance / 2), distinct.count()
     flips = np.array(_ball(64, radius), np.uint64)
-    bits = max(4, math.ceil(math.log2(1 + distinct.count() * len(flips) / variants_per_shard)))
+    bits = max(4, math.ceil(math.log2(1 + count * len(flips) / variants_per_shard)))
     steps = _fold(flips, bits)
     flips_by_step = {step: flips[steps == step] for step in np.unique(steps).tolist()}
 
@@ -125,7 +126,9 @@ def _ball_links(distinct: DataFrame, max_distance: int, variants_per_shard: int)
 
     chunks = (F.shiftrightunsigned("fingerprint", shift) for shift in range(0, 64, bits))
     home = reduce(lambda so_far, chunk: so_far.bitwiseXOR(chunk), chunks).bitwiseAND((1 << bits) - 1)
-    sent = distinct.select("*", home.alias("home"), F.explode(constant_array(flips_by_step, "bigint")).alias("step"))
+    # Each stored row is about to become hundreds, so their size on disk says little about the tasks that they need.
+    spread = distinct.repartition(1 + count * len(flips_by_step) // _SENT_ROWS_PER_TASK, "node")
+    sent = spread.select("*", home.alias("home"), F.explode(constant_array(flips_by_step, "bigint")).alias("step"))
     routed = sent.select(F.col("home").bitwiseXOR(F.col("step")).alias("shard"), "fingerprint", "node")
     return routed.groupBy("shard").applyInArrow(meet, LINKS)
 

@@ -135,7 +135,9 @@ def _tile_reports(distinct: DataFrame, min_cosine: float, block_vectors: int, pi
             yield part.append_column("home", pa.array(homes)).append_column("cells", visited.to_lists())
 
     blocks = np.ceil(sum_over_tasks(distinct, census, 2 * cells).reshape(2, cells) / block_vectors).clip(min=1)
-    members = distinct.mapInArrow(memberships, f"{distinct.schema.toDDL()},home bigint,cells array<int>")
+    # A vector is about to be copied to many tiles, so each task takes no more of them than a cell has.
+    spread = distinct.repartition(math.ceil(2 * count / block_vectors), "node")
+    members = spread.mapInArrow(memberships, f"{distinct.schema.toDDL()},home bigint,cells array<int>")
     tiles = _deal_to_tiles(members, *blocks.astype(int).tolist())
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
