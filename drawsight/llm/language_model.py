@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from drawsight.llm import gru
 from drawsight.llm.ragged import Ragged, changes
+from drawsight.llm.sampling import most_frequent
 from drawsight.llm.texts import LARGE_PORTION_BYTES, identified_texts, portions, words
 from drawsight.operators.sums import sum_over_tasks
 from drawsight.workspace import Shared, stored
@@ -92,7 +93,7 @@ def fit(
     counts = stored(partial.groupBy("word", "kind").agg(F.sum("count").alias("count")), "word-counts")
     kinds = counts.groupBy("kind").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toArrow()
     short = counts.where(F.octet_length("word") <= _LONGEST_LISTED_WORD)
-    listed = short.orderBy(F.desc("count"), "word").limit(max(listed_words, own_words)).toArrow()
+    listed = most_frequent(short, "word", max(listed_words, own_words))
     ends = texts.count()
 
     lexicon = _lexicon(listed, kinds, ends, min(own_words, len(listed)))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from drawsight.functions.arrays import once
 from drawsight.llm.ragged import Ragged, changes
+from drawsight.llm.sampling import most_frequent
 from drawsight.llm.suffix_buckets import bucket_runs, excerpts, unique_windows
 from drawsight.llm.texts import PORTION_BYTES, identified_texts, portions, text_bytes
 from drawsight.workspace import Shared, stored
@@ -137,7 +138,8 @@ class _Buckets:
             yield distinct
             return
         finer = replace(self, slack=self.slack // 6)
-        crowded = _listed(finer.segments(distinct).groupBy("bucket").count().where(F.col("count") > crowd))
+        counted = finer.segments(distinct).groupBy("bucket").count()
+        crowded = _listed(stored(counted.where(F.col("count") > crowd), "crowded-buckets"))
         yield finer.segments(distinct, crowded)
         if crowded:
             yield from finer.thinned(finer.segments(distinct, crowded, of_crowded=True), crowd)
@@ -215,8 +217,8 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _listed(counted: DataFrame) -> Shared[np.ndarray] | None:
     """The most crowded buckets, for every task. One that the list has no room for is still refined, just not split."""
-    top = counted.orderBy(F.desc("count"), "bucket").limit(MAX_CROWDED_BUCKETS)
-    buckets = np.sort(top.select("bucket").toArrow()["bucket"].to_numpy())
+    top = most_frequent(counted.select("bucket", "count"), "bucket", MAX_CROWDED_BUCKETS)
+    buckets = np.sort(top["bucket"].to_numpy())
     return Shared(counted.sparkSession, buckets) if len(buckets) else None
 
 

@@ -1,7 +1,8 @@
-"""Bounded samples to fit small models on, and hold-out folds."""
+"""Bounded selections to fit small models on, and hold-out folds."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +26,18 @@ def uniform_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """The first ``limit`` rows in the lottery on a unique ``key``. Only rows that stand a chance are sorted."""
     hopeful = rows.where(luck(key) <= (2 * limit + 100) / max(1, rows.count()))
     return hopeful.orderBy(*lottery_order(key)).limit(limit)
+
+
+def most_frequent(counted: DataFrame, key: str, limit: int) -> pa.Table:
+    """Collect the ``limit`` rows of greatest ``count`` from a stored table, those first. The lottery decides ties.
+
+    A sort with a limit would send that many rows of every partition to one task. A histogram of the counts, whose
+    length is about the root of their sum at most, gives the least count wanted instead.
+    """
+    histogram, count = sorted(counted.groupBy("count").agg(F.count("*")).collect(), reverse=True), F.col("count")
+    for edge, rows in histogram:
+        if rows > limit:
+            counted = counted.where(count > edge).unionByName(uniform_sample(counted.where(count == edge), key, limit))
+            break
+        limit -= rows
+    return counted.toArrow().sort_by([("count", "descending"), (key, "ascending")])
