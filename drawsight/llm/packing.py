@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from drawsight.llm.ragged import Ragged, ranges
 from drawsight.llm.texts import LARGE_PORTION_BYTES, identified_texts, portions
 from drawsight.llm.tokenizer import ID_TYPE, Tokenizer, id_column
+from drawsight.operators.numbering import with_copy_number
 from drawsight.workspace import Shared
 
 SEQUENCE_LENGTH = 4096
 GROUP_PIECES = 2048
+# The rows of one id may stay together while they fill no more than this share of a group.
+_SHARE_OF_ONE_ID = 1 / 8
 
 
 class CapacityTree:
@@ -57,11 +60,12 @@ def pack(
     rows are stored. Sequence ids are unique but not consecutive.
 
     A null or empty text is one piece that holds the end id. Pieces of equal length go in ``doc_id`` order, and each
-    of repeated rows is packed. Rows without an id are left out.
+    of repeated rows is packed; many rows of one id are spread over the groups. Rows without an id are left out.
     """
     texts = identified_texts(documents)
-    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    groups = max(1, math.ceil((rows + (size or 0) / length) / group_pieces))
+    per_id = texts.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("size"))
+    rows, size, most_of_one_id = per_id.agg(F.sum("rows"), F.sum("size"), F.max("rows")).fillna(0).first()
+    groups = max(1, math.ceil((rows + size / length) / group_pieces))
     pieces = _pieces(texts, Shared(documents.sparkSession, tokenizer), length)
 
     def pack_group(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
@@ -71,7 +75,10 @@ def pack(
         group = group.drop_columns("group").append_column("sequence_id", pa.array((key[0].as_py() << 32) + bins))
         return group.append_column("offset", pa.array(offsets))
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), F.lit(groups)))
+    distinct, identity = pieces, ["doc_id", "start"]
+    if most_of_one_id > max(1, _SHARE_OF_ONE_ID * group_pieces):
+        distinct, identity = with_copy_number(pieces, "copy"), [*identity, "ids", "copy"]
+    dealt = distinct.select(*pieces.columns, F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(groups)).alias("group"))
     return dealt.groupBy("group").applyInArrow(pack_group, f"{pieces.schema.toDDL()},sequence_id bigint,offset bigint")
 
 

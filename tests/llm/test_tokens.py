@@ -3,7 +3,7 @@
 import hashlib
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
@@ -135,6 +135,15 @@ def test_each_of_repeated_rows_is_packed(spark):
     assert found == [*expected, (6, 2, checksum([2]))]
 
 
+def test_many_rows_of_one_id_crowd_no_group(spark):
+    rows = [(0, "a b")] * 500 + [(number % 2 * number, prose(number, 3)) for number in range(1_000)]
+    pieces = records(packing.pack(table(spark, rows), Tokenizer(vocabulary_file(WORD_BPE), 2), group_pieces=50))
+    expected = Counter((number, *library_ids(WORD_BPE, text)) for number, text in rows)
+    assert Counter((piece["doc_id"], *unpacked(piece["ids"])) for piece in pieces) == expected
+    # All the pieces of a group fit in one sequence.
+    assert max(Counter(piece["sequence_id"] for piece in pieces).values()) < 100
+
+
 @QUICKLY
 @given(AWKWARD)
 def test_merged_pieces_equal_the_librarys(texts):
