@@ -127,10 +127,12 @@ def _ball_links(distinct: DataFrame, max_distance: int, variants_per_shard: int)
     chunks = (F.shiftrightunsigned("fingerprint", shift) for shift in range(0, 64, bits))
     home = reduce(lambda so_far, chunk: so_far.bitwiseXOR(chunk), chunks).bitwiseAND((1 << bits) - 1)
     # Each stored row is about to become hundreds, so their size on disk says little about the tasks that they need.
-    spread = distinct.repartition(1 + count * len(flips_by_step) // _SENT_ROWS_PER_TASK, "node")
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(count * len(flips_by_step) / _SENT_ROWS_PER_TASK))
+    spread = distinct.repartition(tasks, "node")
     sent = spread.select("*", home.alias("home"), F.explode(constant_array(flips_by_step, "bigint")).alias("step"))
     routed = sent.select(F.col("home").bitwiseXOR(F.col("step")).alias("shard"), "fingerprint", "node")
-    return routed.groupBy("shard").applyInArrow(meet, LINKS)
+    return routed.repartition(tasks, "shard").groupBy("shard").applyInArrow(meet, LINKS)
 
 
 def _collisions(variants: np.ndarray, owners: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

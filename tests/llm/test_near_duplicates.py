@@ -64,6 +64,12 @@ def test_ball_hashing_finds_every_link_and_no_other(spark, distance):
     assert labels == smallest_linked(range(len(prints)), within(prints, distance))
 
 
+def test_even_few_fingerprints_meet_in_a_task_per_core(spark):
+    distinct = spark.range(100).selectExpr("xxhash64(id) AS fingerprint", "id AS node")
+    links = simhash._ball_links(distinct, simhash.MAX_DISTANCE, simhash.VARIANTS_PER_SHARD)
+    assert links.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, prose(1, 80), "a"), (2, prose(1, 80), None), *[(5, prose(2, 80), "b")] * 2]
     rows += [(None, "x", "c"), (9, None, "d"), (10, "", "e")]
